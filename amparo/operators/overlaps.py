@@ -1,0 +1,78 @@
+"""Exact nearest neighbours by shared keywords, without comparing pairs of items."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from amparo.operators.lookup import lookup
+from amparo.operators.running import first_per_group
+
+
+def strongest_overlaps(items: DataFrame, count: int) -> DataFrame:
+    """For each item, the ``count`` items of other owners that share the most keyword weight with it.
+
+    ``items`` has ``id``, ``owner`` and ``keywords``: a short sorted array of ``(word, weight)``,
+    in which a word always has the same whole weight. Each owner is suggested at most once, and on
+    a tie the higher id wins. Returns ``id``, ``place``, ``match_id``, ``match_owner``, the
+    ``shared`` words, and as ``score`` their share of the item's own weight.
+
+    What two items share is a subset of the keywords of either. Among all the items that have a
+    subset, only the highest id of each of the leading ``count + 1`` owners can be anybody's answer.
+    So items are filed under each subset, and every distinct set of keywords reads its subsets'
+    leaders. The work is linear in the items however common a keyword is, and doubles with each
+    keyword that an item may have.
+    """
+    offers = (
+        _by_subset(items.groupBy("keywords", "owner").agg(F.max("id").alias("id")))
+        .groupBy("shared", "owner")
+        .agg(F.max("id").alias("id"))
+    )
+    leaders = (
+        first_per_group(offers, ["shared"], [F.desc("id")], count + 1)
+        .groupBy("shared")
+        .agg(F.collect_list(F.struct("id", "owner")).alias("leaders"))
+        .where(F.size("leaders") > 1)
+    )
+
+    def as_match(leader: Column) -> Column:
+        return F.struct(
+            "weight", leader["id"].alias("match_id"), leader["owner"].alias("match_owner"), "shared"
+        )
+
+    def add_if_new_owner(kept: Column, match: Column) -> Column:
+        done = (F.size(kept) > count) | F.array_contains(kept["match_owner"], match["match_owner"])
+        return F.when(done, kept).otherwise(F.array_append(kept, match))
+
+    asked = _by_subset(items.select("keywords").distinct()).withColumn("weight", _weight("subset"))
+    best = (
+        lookup(asked, leaders, "shared", spread_by="keywords")
+        .groupBy("keywords")
+        .agg(F.flatten(F.collect_list(F.transform("leaders", as_match))).alias("matches"))
+        .withColumn(
+            "matches",
+            F.aggregate(F.sort_array("matches", False), F.slice("matches", 1, 0), add_if_new_owner),
+        )
+    )
+    foreign = F.filter("matches", lambda match: match["match_owner"] != F.col("owner"))
+    score = F.zeroifnull(F.try_divide("match.weight", "own_weight"))
+    return (
+        lookup(items, best, "keywords", spread_by="id")
+        .withColumn("own_weight", _weight("keywords"))
+        .select("id", "own_weight", F.posexplode(F.slice(foreign, 1, count)).alias("index", "match"))
+        .select("id", (F.col("index") + 1).alias("place"), "match.*", score.alias("score"))
+        .drop("weight")
+    )
+
+
+def _weight(keywords: str) -> Column:
+    return F.aggregate(f"{keywords}.weight", F.lit(0).cast("long"), lambda total, one: total + one)
+
+
+def _by_subset(rows: DataFrame) -> DataFrame:
+    """One row for each ``subset`` of a row's keywords, whose words are joined in ``shared``."""
+    masks = F.sequence(F.lit(0), F.call_function("shiftleft", F.lit(1), F.size("keywords")) - 1)
+    subset = F.filter("keywords", lambda _, index: F.bit_get("mask", index) == 1)
+    return (
+        rows.withColumn("mask", F.explode(masks))
+        .withColumn("subset", subset)
+        .withColumn("shared", F.array_join("subset.word", " "))
+    )
