@@ -109,7 +109,7 @@ def approx_heavy_callers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
             F.call_function("approx_top_k_accumulate", F.col("caller"), tracked).alias("sketch"),
             F.count("*").alias("n_total"),
         )
-        .groupBy(F.lit(0))
+        .groupBy(F.lit("all"))
         .agg(
             F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
             F.sum("n_total").alias("n_total"),

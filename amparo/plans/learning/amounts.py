@@ -7,13 +7,19 @@ in the words that name the goods. A ridge regression learns both.
 import math
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amparo.functions.text import case_text
-from amparo.plans.learning.models import WORD_FEATURES, case_words, held_out, load_model, save_model
+from amparo.plans.learning.models import (
+    case_tokens,
+    held_out,
+    load_model,
+    save_model,
+    word_vectorizer,
+)
 from amparo.sources.outputs import Output
 from amparo.sources.sizes import use_all_cores
 from amparo.sources.tables import DataDir, read_table
@@ -30,7 +36,7 @@ def amount_features(incidents: DataFrame) -> DataFrame:
     quantity = F.least(F.greatest(number, F.lit(1.0)), F.lit(HIGHEST_QUANTITY))
     return incidents.select(
         "*",
-        case_words(),
+        case_tokens(),
         F.log(quantity).alias("log_quantity"),
         number.isNull().alias("no_quantity"),
     ).drop("title", "description")
@@ -42,9 +48,9 @@ def fit_amounts(features: DataFrame) -> PipelineModel | None:
     if not n_cases:
         return None
     stages = [
-        HashingTF(inputCol="words", outputCol="hashed", numFeatures=WORD_FEATURES, binary=True),
-        VectorAssembler(inputCols=["hashed", "log_quantity", "no_quantity"], outputCol="features"),
-        LinearRegression(solver="l-bfgs", regParam=5 / n_cases, standardization=False, maxIter=40),
+        word_vectorizer(),
+        VectorAssembler(inputCols=["present", "log_quantity", "no_quantity"], outputCol="features"),
+        LinearRegression(solver="normal", regParam=5 / n_cases, standardization=False),
     ]
     return Pipeline(stages=stages).fit(features.withColumn("label", F.log("value")))
 

@@ -1,6 +1,7 @@
 """What the learning jobs share: the held-out split, the words of a case, and saved models."""
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,8 +9,13 @@ from amparo.functions.text import case_text, fold
 from amparo.sources.files import unique_name
 from amparo.sources.outputs import Output
 
-# Words are hashed into this many features, so no vocabulary has to be gathered or shipped.
-WORD_FEATURES = 2**16
+# Models know the most common words. One in a smaller share of the cases, such as the name of a
+# village, says too little about the others to be learned from.
+VOCABULARY_SIZE = 2000
+MIN_WORD_SHARE = 0.002
+
+# Every case has this word, so that even empty texts give a vocabulary and a vector.
+_ANY_CASE = "*"
 
 HELD_OUT_EVERY = 5
 
@@ -24,6 +30,18 @@ def case_words() -> Column:
     return F.regexp_extract_all(fold(case_text()), F.lit(r"\p{L}{3,}"), 0).alias("words")
 
 
+def case_tokens() -> Column:
+    """What ``word_vectorizer`` reads of a case."""
+    return F.array_union(case_words(), F.array(F.lit(_ANY_CASE))).alias("words")
+
+
+def word_vectorizer() -> CountVectorizer:
+    """The first stage of every model: from ``words`` to a vector of which are ``present``."""
+    return CountVectorizer(
+        inputCol="words", outputCol="present", vocabSize=VOCABULARY_SIZE, minDF=MIN_WORD_SHARE
+    )
+
+
 def save_model(output: Output, model: PipelineModel | None) -> dict:
     """Save a model in a new folder. Returns the marks to publish, which name that folder."""
     if model is None:

@@ -2,12 +2,12 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.feature import IDF, Normalizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from amparo.operators.running import first_per_group
-from amparo.plans.learning.models import WORD_FEATURES, case_words, load_model, save_model
+from amparo.plans.learning.models import case_tokens, load_model, save_model, word_vectorizer
 from amparo.sources.outputs import Output
 from amparo.sources.sizes import use_all_cores
 from amparo.sources.tables import DataDir, read_table
@@ -15,18 +15,14 @@ from amparo.sources.workspace import stage
 
 TYPICAL_WORDS = 10
 
-# A word in a smaller share of the cases, such as the name of a village, cannot mark a theme.
-MIN_WORD_SHARE = 0.002
-
 
 def fit_themes(cases: DataFrame, n_themes: int) -> PipelineModel | None:
     """Learn themes from the cases' ``words``; no model without any case."""
-    n_cases = cases.count()
-    if not n_cases:
+    if cases.isEmpty():
         return None
     stages = [
-        HashingTF(inputCol="words", outputCol="hashed", numFeatures=WORD_FEATURES, binary=True),
-        IDF(inputCol="hashed", outputCol="weighted", minDocFreq=int(MIN_WORD_SHARE * n_cases)),
+        word_vectorizer(),
+        IDF(inputCol="present", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
         KMeans(k=n_themes, seed=0, predictionCol="theme"),
     ]
@@ -67,7 +63,7 @@ def incident_themes(
     most typical words.
     """
     incidents = use_all_cores(read_table(spark, data_dir, "incidents"))
-    cases = stage(incidents.select("id", "ong_id", case_words()))
+    cases = stage(incidents.select("id", "ong_id", case_tokens()))
     output = Output(spark, output_dir)
     marks = save_model(output, fit_themes(cases, n_themes))
     themed = stage(with_theme(cases, load_model(output, marks)))

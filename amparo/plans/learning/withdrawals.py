@@ -2,13 +2,19 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amparo.operators.running import Measure, Slices, running
-from amparo.plans.learning.models import WORD_FEATURES, case_words, held_out, load_model, save_model
+from amparo.plans.learning.models import (
+    case_tokens,
+    held_out,
+    load_model,
+    save_model,
+    word_vectorizer,
+)
 from amparo.plans.owners.profiles import withdrawal_claims
 from amparo.sources.outputs import Output
 from amparo.sources.sizes import use_all_cores
@@ -20,7 +26,7 @@ def withdrawal_features(incidents: DataFrame) -> DataFrame:
     """Replace the texts by their ``words``, and add the order of magnitude of the amount."""
     log_value = F.log1p(F.greatest("value", F.lit(0))).alias("log_value")
     no_value = (F.col("value") <= 0).alias("no_value")
-    return incidents.select("*", case_words(), log_value, no_value).drop("title", "description")
+    return incidents.select("*", case_tokens(), log_value, no_value).drop("title", "description")
 
 
 def fit_withdrawals(features: DataFrame) -> PipelineModel | None:
@@ -29,8 +35,8 @@ def fit_withdrawals(features: DataFrame) -> PipelineModel | None:
     if not n_cases:
         return None
     stages = [
-        HashingTF(inputCol="words", outputCol="hashed", numFeatures=WORD_FEATURES, binary=True),
-        VectorAssembler(inputCols=["hashed", "log_value", "no_value"], outputCol="features"),
+        word_vectorizer(),
+        VectorAssembler(inputCols=["present", "log_value", "no_value"], outputCol="features"),
         LogisticRegression(family="binomial", regParam=30 / n_cases, standardization=False, maxIter=30),
     ]
     return Pipeline(stages=stages).fit(features.withColumn("label", F.col("withdrawn").cast("double")))
