@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amparo.plans.feed.pages import FEED_COLUMNS, with_owner
-from amparo.plans.writes.changes import DEFAULT_SEED, Changes, load_changes
+from amparo.plans.writes.changes import Changes, load_changes
+from amparo.plans.writes.registry import DEFAULT_SEED
 from amparo.sources.outputs import Merge, Output, Version
 from amparo.sources.tables import DataDir
 from amparo.sources.workspace import stage
@@ -16,11 +17,11 @@ def feed_changes(changes: Changes) -> DataFrame:
     A stored orphan is added if the batch registers its owner. A case that the batch both creates
     and deletes never appears.
     """
-    stored, gone = changes.registry, changes.deleted.select("id")
-    posted = with_owner(changes.new_incidents, changes.ongs)
-    adopted = with_owner(stored.incidents, changes.new_ongs)
-    added = posted.unionByName(adopted).join(gone, "id", "left_anti")
-    removed = with_owner(stored.incidents.join(gone, "id", "left_semi"), stored.ongs)
+    stored = changes.before
+    posted = with_owner(changes.new_incidents, stored.ongs.unionByName(changes.new_ongs))
+    adopted = changes.deletes.remove_from(with_owner(stored.incidents, changes.new_ongs))
+    added = posted.unionByName(adopted)
+    removed = with_owner(stored.incidents.join(changes.deleted, "id", "left_semi"), stored.ongs)
     return added.withColumn("action", F.lit("added")).unionByName(
         removed.withColumn("action", F.lit("removed"))
     )
@@ -44,9 +45,9 @@ def refresh_feed(
 
     Publishes ``feed`` as it was, and then a version with the merge and its ``feed_changes``.
     """
-    changes = load_changes(spark, data_dir, seed)
+    changes = load_changes(spark, data_dir, seed, keep_texts=True)
     output = Output(spark, output_dir)
-    output.publish({"feed": with_owner(changes.registry.incidents, changes.registry.ongs)})
+    output.publish({"feed": with_owner(changes.before.incidents, changes.before.ongs)})
     merged = merge_feed_changes(output, stage(feed_changes(changes)))
     return merged.read("feed_changes").select(
         "id", "action", "title", "value", "ong_id", "name", "uf"

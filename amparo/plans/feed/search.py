@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amparo.functions.paging import page_of
-from amparo.functions.text import case_text, words
-from amparo.operators.running import numbered, ranked
+from amparo.functions.text import case_text, may_contain, words
+from amparo.operators.running import Slices, numbered, ranked
 from amparo.plans.feed.pages import with_owner
-from amparo.sources.sizes import use_all_cores
 from amparo.sources.tables import DataDir, read_tables
 from amparo.sources.workspace import stage
 
@@ -25,6 +24,8 @@ def matching_incidents(incidents: DataFrame, terms: Sequence[str]) -> DataFrame:
     found = F.filter(words(case_text()), lambda word: F.array_contains(wanted, word))
     # As a generator over a list of one, the condition reads each text once and not once per use.
     complete = F.filter(F.array(found), lambda hits: F.size(F.array_except(wanted, hits)) == 0)
+    for term in query.split():
+        incidents = incidents.where(may_contain(case_text(), term))
     return incidents.withColumn("n_hits", F.explode(F.transform(complete, F.size)))
 
 
@@ -36,10 +37,9 @@ def search_feed(
     Cases with more hits come first, and among equals the older one.
     """
     incidents, ongs = read_tables(spark, data_dir, "incidents", "ongs")
-    matches = with_owner(matching_incidents(use_all_cores(incidents), terms), ongs, ["name"])
-    results = stage(matches.select("id", "title", "value", "name", "n_hits"))
+    matches = stage(matching_incidents(incidents, terms).drop("description"))
+    results = with_owner(matches, ongs, ["name"]).select("id", "title", "value", "name", "n_hits")
     by_hits = ranked(results, "rank", "n_hits", spread_by="id")
     position = F.col("rank") + F.col("among_equals") - 1
-    return numbered(by_hits, "among_equals", "id", ["n_hits"]).select(
-        *results.columns, page_of(position).alias("page")
-    )
+    ordered = numbered(by_hits, "among_equals", "id", ["n_hits"], slices=Slices.of(matches, "id"))
+    return ordered.select(*results.columns, page_of(position).alias("page"))

@@ -27,7 +27,7 @@ def incident_history(
     Late requests can make ``open_ms`` negative. Publishes the table ``history``.
     """
     open_ms = millis_between(F.col("created_at"), F.col("deleted_at"))
-    rows = history(load_changes(spark, data_dir, keep_texts=False)).withColumn("open_ms", open_ms)
+    rows = history(load_changes(spark, data_dir, with_ongs=False)).withColumn("open_ms", open_ms)
     return Output(spark, output_dir).publish({"history": rows}).read("history")
 
 
@@ -36,7 +36,7 @@ def daily_backlog(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
     A request counts on the UTC date on which it was made, however late it arrived.
     """
-    changes = load_changes(spark, data_dir, keep_texts=False)
+    changes = load_changes(spark, data_dir, with_ongs=False)
     day = utc_day(F.col("requested_at")).alias("day")
     status = F.col("status")
     removals = changes.deleted.select(day, F.lit("deleted").alias("status"), -F.col("value"))
@@ -58,7 +58,7 @@ def daily_backlog(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     def balance(opening: Column, change: Column) -> Column:
         # One row per calendar day, so a single window holds them all.
         so_far = F.sum(change).over(Window.orderBy("day"))
-        return changes.registry.incidents.agg(opening).scalar() + F.zeroifnull(so_far)
+        return changes.before.incidents.agg(opening).scalar() + F.zeroifnull(so_far)
 
     return (
         calendar.join(busy_days, "day", "left")

@@ -15,7 +15,8 @@ from amparo.operators.running import Measure, running
 from amparo.operators.shifting_list import members_at
 from amparo.plans.feed.requests import feed_requests
 from amparo.plans.history.lifetimes import history
-from amparo.plans.writes.changes import DEFAULT_SEED, Changes, load_changes
+from amparo.plans.writes.changes import Changes, load_changes
+from amparo.plans.writes.registry import DEFAULT_SEED
 from amparo.schemas import READ_ROUTES
 from amparo.sources.tables import DataDir, read_table, read_tables
 from amparo.sources.workspace import stage
@@ -52,7 +53,7 @@ def replay_service(spark: SparkSession, data_dir: DataDir, *, seed: str = DEFAUL
     A login, under the route ``sessions``, finds its organisation or not, and a profile finds the
     caller's incidents. The list and the feed find all organisations and all incidents.
     """
-    changes = load_changes(spark, data_dir, seed, keep_texts=False)
+    changes = load_changes(spark, data_dir, seed)
     logins, reads = read_tables(spark, data_dir, "logins", "read_requests")
     subject = F.when(F.col("route") == "profile", F.col("caller")).otherwise("").alias("subject")
     questions = distinct_requests(
@@ -92,7 +93,7 @@ def replay_feed_pages(
     spark: SparkSession, data_dir: DataDir, *, seed: str = DEFAULT_SEED
 ) -> DataFrame:
     """Reconstruct what each feed request showed, while creates and deletes shifted the pages."""
-    changes = load_changes(spark, data_dir, seed, keep_texts=False)
+    changes = load_changes(spark, data_dir, seed)
     requests = stage(feed_requests(read_table(spark, data_dir, "read_requests")).dropna())
     return (
         requests.unionByName(shown_incidents(requests, changes), allowMissingColumns=True)

@@ -10,8 +10,10 @@ from amparo.operators.deliveries import distinct_requests
 from amparo.operators.lookup import lookup
 from amparo.operators.timelines import next_request_within
 from amparo.plans.feed.pages import with_owner
-from amparo.plans.writes.changes import DEFAULT_SEED, load_changes
+from amparo.plans.writes.changes import load_changes
+from amparo.plans.writes.registry import DEFAULT_SEED
 from amparo.plans.writes.submissions import read_cases
+from amparo.sources.sizes import use_all_cores
 from amparo.sources.tables import DataDir, read_table, read_tables
 from amparo.sources.workspace import stage
 
@@ -35,7 +37,7 @@ def onboarding_funnel(
 
     They are counted by the week in which the change log registers them.
     """
-    changes = load_changes(spark, data_dir, seed, keep_texts=False)
+    changes = load_changes(spark, data_dir, seed)
     logins = read_table(spark, data_dir, "logins").withColumnRenamed("login", "ong_id")
     steps = {"n_logged_in": logins, "n_posted": changes.created, "n_deleted": changes.deleted}
     reached = changes.registered.select(
@@ -85,7 +87,7 @@ def lost_submissions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     with the same caller and title.
     """
     submissions, ongs = read_tables(spark, data_dir, "incident_submissions", "ongs")
-    titled = read_cases(submissions).dropna(subset=["caller", "title"])
+    titled = read_cases(use_all_cores(submissions)).dropna(subset=["caller", "title"])
     requests = stage(
         distinct_requests(titled, "requested_at", "status", F.col("caller").alias("ong_id"), "title")
     )

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from amparo.functions.times import millis_between
 from amparo.operators.graphs import reach
-from amparo.operators.lookup import lookup
 from amparo.operators.running import first_per_group
 from amparo.operators.timelines import nearest_request
 from amparo.plans.owners.logins import only_registered, with_registered
+from amparo.plans.writes.deletes import with_target
 from amparo.sources.tables import DataDir, read_tables
 from amparo.sources.workspace import stage
 
@@ -21,12 +21,6 @@ MIN_GUESSES = 10
 MIN_GUESS_PERCENT = 80
 
 
-def with_target_owner(deletes: DataFrame, incidents: DataFrame) -> DataFrame:
-    """Each delete request once, with the ``owner`` of its target if that is a stored incident."""
-    owners = incidents.select(F.col("id").alias("incident_id"), F.col("ong_id").alias("owner"))
-    return lookup(deletes.distinct(), owners, "incident_id", "left", spread_by="seq")
-
-
 def tried_ids(logins: DataFrame, ongs: DataFrame) -> DataFrame:
     """Each distinct ``login`` that a ``device`` tried, and whether it is ``registered``."""
     tried = logins.select("device", "login").dropna().distinct()
@@ -56,7 +50,7 @@ def forbidden_delete_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
         "last_at": F.max(if_foreign("requested_at")),
     }
     callers = (
-        with_target_owner(deletes.dropna(subset="caller"), incidents)
+        with_target(deletes.dropna(subset="caller").distinct(), incidents)
         .groupBy("caller")
         .agg(*[figure.alias(name) for name, figure in figures.items()])
         .where("n_foreign > 0")

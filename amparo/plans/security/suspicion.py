@@ -15,7 +15,8 @@ from amparo.functions.contacts import email_verdict, phone_number, state_code
 from amparo.operators.lookup import lookup
 from amparo.operators.running import Measure, ranked, running
 from amparo.plans.matching.ongs import ong_contacts
-from amparo.plans.security.audits import guessing_devices, tried_ids, with_target_owner
+from amparo.plans.security.audits import guessing_devices, tried_ids
+from amparo.plans.writes.deletes import with_target
 from amparo.sources.tables import DataDir, read_tables
 from amparo.sources.workspace import stage
 
@@ -84,7 +85,7 @@ def login_signals(logins: DataFrame, ongs: DataFrame) -> DataFrame:
 def delete_signals(deletes: DataFrame, incidents: DataFrame) -> DataFrame:
     return _signals(
         "deletes",
-        with_target_owner(deletes, incidents),
+        with_target(deletes.distinct(), incidents),
         "caller",
         deletes_cases_of_others=_share(F.col("owner") != F.col("caller")),
         deletes_unknown_cases=_share(F.isnull("owner")),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from amparo.functions.findings import null_columns
 from amparo.functions.money import parse_amount
 from amparo.operators.running import first_per_group
-from amparo.plans.writes.changes import counter_table, highest_id
+from amparo.plans.writes.registry import counter_table, highest_id
 from amparo.schemas import INCIDENT_COLUMNS, ONG_COLUMNS
 from amparo.sources.outputs import Output
 from amparo.sources.tables import DataDir, read_tables

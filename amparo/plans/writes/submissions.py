@@ -1,10 +1,10 @@
 """Reading and validating the bodies of write requests.
 
 Only what the service cannot store is rejected. Empty and overlong texts, invalid addresses and
-unknown owners pass. Everything here is row by row, and works on streams too.
+unknown owners pass.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from amparo.functions.bodies import parse_body
 from amparo.functions.money import parse_amount
 from amparo.schemas import INCIDENT_FIELDS, ONG_FIELDS
+from amparo.sources.sizes import use_all_cores
+from amparo.sources.workspace import stage
 
 # The statuses of requests that are invalid in themselves, whatever the tables hold.
 INVALID = ("malformed", "missing_field", "bad_value", "unknown_op")
@@ -45,6 +47,41 @@ def read_writes(requests: DataFrame) -> DataFrame:
     return writes.withColumn("status", status)
 
 
+def stage_requests(
+    log: DataFrame, read: Callable[[DataFrame], DataFrame], *, keep_texts: bool = True
+) -> DataFrame:
+    """Each request of a log once, as ``read`` sees it. Only invalid ones keep their raw body.
+
+    Without ``keep_texts``, neither bodies nor their text fields are shuffled or staged.
+    """
+    raw_body = F.when(F.col("status").isin(*INVALID), F.col("body"))
+    requests = read(use_all_cores(log)).withColumn("body", raw_body).drop("malformed", "value_text")
+    if not keep_texts:
+        requests = requests.drop("body", "title", "description", *ONG_FIELDS)
+    return stage(requests.distinct())
+
+
+def accepted_registrations(requests: DataFrame) -> DataFrame:
+    """The valid registrations: ``seq``, ``requested_at`` and an organisation that lacks its id."""
+    return _select_kept(requests.where("status = 'registered'"), ONG_FIELDS)
+
+
+def accepted_cases(requests: DataFrame) -> DataFrame:
+    """The valid creates: ``seq``, ``requested_at`` and an incident that lacks its id."""
+    cases = requests.where("status = 'created'").withColumnRenamed("caller", "ong_id")
+    return _select_kept(cases, (*INCIDENT_FIELDS, "ong_id"))
+
+
+def invalid(requests: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The given columns of the invalid requests, and their ``status``."""
+    return requests.where(F.col("status").isin(*INVALID)).select(*columns, "status")
+
+
+def _select_kept(requests: DataFrame, fields: Sequence[str]) -> DataFrame:
+    kept = [name for name in fields if name in requests.columns]
+    return requests.select("seq", "requested_at", *kept)
+
+
 def _with_fields(requests: DataFrame, fields: Sequence[str]) -> DataFrame:
     # No filter is pushed through a generator, so a body is parsed once however it is used.
     parsed = requests.withColumn("_body", F.explode(F.array(parse_body(F.col("body"), fields))))

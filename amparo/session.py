@@ -1,14 +1,18 @@
-"""Building a Spark session, and reading the settings that size the jobs' plans."""
+"""Building a Spark session, and working with its settings and its threads."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Tuning only: results depend on none of these.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -36,6 +40,17 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps side by side, so that their Spark jobs share the cluster.
+
+    Returns their results in order. If one fails, its error is raised once all have ended.
+    """
+    in_this_session = inheritable_thread_target(spark)
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(copy_context().run, in_this_session(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether all tasks see the same local disk."""
     return spark.sparkContext.master.startswith("local")

@@ -15,17 +15,17 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
+from amparo.session import concurrently
 from amparo.sources.files import SharedPath, unique_name
 from amparo.sources.sizes import estimated_bytes
-from amparo.sources.workspace import shared_folder
+from amparo.sources.workspace import WRITE_OPTIONS, shared_folder
 
 # A table's changes are folded together when they would take more folders than this.
 MAX_CHANGE_FOLDERS = 16
@@ -139,17 +139,12 @@ class Output:
         Tables and marks that are not named carry over from the previous version.
         """
         previous = self.latest()
-        with ThreadPoolExecutor() as pool:
-            pending = {
-                name: pool.submit(
-                    inheritable_thread_target(self.spark)(self._write), previous, name, write
-                )
-                for name, write in writes.items()
-            }
+        steps = [partial(self._write, previous, name, write) for name, write in writes.items()]
+        written = concurrently(self.spark, *steps)
         version = Version(
             self.root,
             previous.number + 1,
-            {**previous.tables, **{name: write.result() for name, write in pending.items()}},
+            {**previous.tables, **dict(zip(writes, written, strict=True))},
             {**previous.marks, **(marks or {})},
         )
         manifest = {
@@ -196,5 +191,6 @@ class Output:
         self, previous: Version, name: str, rows: DataFrame, file_format: str = "parquet"
     ) -> str:
         folder = unique_name(f"{name}/{previous.number + 1:010d}")
-        rows.write.option("ignoreNullFields", "false").save((self.root / folder).uri, file_format)
+        writer = rows.write.options(ignoreNullFields=False, **WRITE_OPTIONS)
+        writer.save((self.root / folder).uri, file_format)
         return folder

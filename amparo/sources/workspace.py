@@ -12,6 +12,9 @@ from amparo.sources.files import OwnFolder, SharedPath, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# No folder is read before its write has returned, so none needs a success marker.
+WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _application_scratch: dict[str, str] = {}
 _scoped_scratch: ContextVar[SharedPath | None] = ContextVar("scoped_scratch", default=None)
 
@@ -62,5 +65,5 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "stage").uri
-    rows.write.parquet(path)
+    rows.write.options(**WRITE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

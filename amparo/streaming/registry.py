@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from amparo.functions.money import as_total
 from amparo.operators.lookup import lookup
 from amparo.plans.feed.pages import with_owner
-from amparo.plans.writes.changes import DEFAULT_SEED, Changes, Registry, Snapshot, counter_table
-from amparo.plans.writes.submissions import read_cases
+from amparo.plans.writes.changes import Changes
+from amparo.plans.writes.registry import DEFAULT_SEED, Registry, counter_table
+from amparo.plans.writes.submissions import invalid, read_cases
 from amparo.schemas import OWNER_CONTACTS, SCHEMAS
 from amparo.sources.outputs import Append, Merge, Version
 from amparo.sources.tables import DataDir
@@ -28,7 +29,7 @@ def _is_new(current: Version) -> Column:
 
 def _progress(changes: Changes) -> dict:
     last_seq = changes.requests.agg(F.max("seq")).first()[0]
-    return {} if last_seq is None else {"last_seq": last_seq, "last_id": changes.last_id}
+    return {} if last_seq is None else {"last_seq": last_seq, "last_id": changes.after.last_id}
 
 
 class RegistryStream(StreamJob):
@@ -41,7 +42,7 @@ class RegistryStream(StreamJob):
         self.seed = seed
 
     def initial(self) -> Update:
-        stored = Registry(self.spark, self.data_dir)
+        stored = Registry.load(self.spark, self.data_dir)
         tables = {
             "ongs": stored.ongs,
             "incidents": stored.incidents,
@@ -50,17 +51,17 @@ class RegistryStream(StreamJob):
         return Update(tables, {"last_seq": None, "last_id": stored.last_id})
 
     def apply(self, batch: DataFrame, current: Version) -> Update:
-        before = Snapshot(current.read("incidents"), current.marks["last_id"], current.read("ongs"))
-        changes = Changes(batch.where(_is_new(current)), before, self.seed)
-        outcomes, quarantine = changes.outcomes, changes.quarantine
+        before = Registry(current.read("incidents"), current.marks["last_id"], current.read("ongs"))
+        changes = Changes.of(batch.where(_is_new(current)), before, self.seed)
+        outcomes, quarantine = changes.outcomes, invalid(changes.requests, batch.columns)
         if "outcomes" in current.tables:
             strays = _out_of_order(batch.where(~_is_new(current)), current.read("outcomes"))
             outcomes = outcomes.unionByName(strays.select("seq", "op", "status"), True)
             quarantine = quarantine.unionByName(strays)
         writes = {
             "ongs": Merge(["id"], changes.new_ongs),
-            "incidents": Merge(["id"], changes.surviving(changes.new_incidents), changes.deleted),
-            "incident_counter": counter_table(self.spark, changes.last_id),
+            "incidents": Merge(["id"], changes.new_incidents, changes.deleted),
+            "incident_counter": counter_table(self.spark, changes.after.last_id),
             "outcomes": Append(outcomes),
             "quarantine": Append(quarantine),
         }
@@ -79,14 +80,14 @@ class OwnerTotalsStream(StreamJob):
     logs = ("change_log",)
 
     def initial(self) -> Update:
-        stored = Registry(self.spark, self.data_dir)
+        stored = Registry.load(self.spark, self.data_dir, with_ongs=False)
         incidents = stored.incidents.select("id", "ong_id", "value")
         tables = {"open_incidents": incidents, "totals": _sum_up(_movements(incidents, opened=1))}
         return Update(tables, {"last_seq": None, "last_id": stored.last_id})
 
     def apply(self, batch: DataFrame, current: Version) -> Update:
-        before = Snapshot(current.read("open_incidents"), current.marks["last_id"])
-        changes = Changes(batch.where(_is_new(current)), before, keep_texts=False)
+        before = Registry(current.read("open_incidents"), current.marks["last_id"])
+        changes = Changes.of(batch.where(_is_new(current)), before, keep_texts=False)
         moved = stage(
             _sum_up(
                 _movements(changes.created, created=1, opened=1),
@@ -94,9 +95,8 @@ class OwnerTotalsStream(StreamJob):
             )
         )
         so_far = lookup(current.read("totals"), moved, "ong_id", "left_semi", spread_by="ong_id")
-        opened = changes.surviving(changes.created.select(before.incidents.columns))
         writes = {
-            "open_incidents": Merge(["id"], opened, changes.deleted),
+            "open_incidents": Merge(["id"], changes.new_incidents, changes.deleted),
             "totals": Merge(["ong_id"], _sum_up(so_far, moved)),
         }
         return Update(writes, _progress(changes))
