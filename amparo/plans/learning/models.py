@@ -15,7 +15,7 @@ VOCABULARY_SIZE = 2000
 MIN_WORD_SHARE = 0.002
 
 # Every case has this word, so that even empty texts give a vocabulary and a vector.
-_ANY_CASE = "*"
+ANY_CASE = "*"
 
 HELD_OUT_EVERY = 5
 
@@ -32,7 +32,7 @@ def case_words() -> Column:
 
 def case_tokens() -> Column:
     """What ``word_vectorizer`` reads of a case."""
-    return F.array_union(case_words(), F.array(F.lit(_ANY_CASE))).alias("words")
+    return F.array_union(case_words(), F.array(F.lit(ANY_CASE))).alias("words")
 
 
 def word_vectorizer() -> CountVectorizer:

@@ -1,46 +1,94 @@
-"""Sorting cases into themes, by k-means over the TF-IDF vectors of their texts."""
+"""Sorting cases into themes that are learned from which words occur together.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, Normalizer
+One pass over the cases gives the correlations between the vocabulary's words. Clustering that
+matrix, whose size does not depend on the number of cases, gives each theme a few anchor words. The
+cases that use anchors then teach a naive Bayes model the rest of each theme's words. Compared with
+k-means over the cases, this reads them a few times instead of dozens, and does not depend on a lucky
+start or on how the rows are partitioned.
+"""
+
+import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from amparo.operators.running import first_per_group
-from amparo.plans.learning.models import case_tokens, load_model, save_model, word_vectorizer
+from amparo.plans.learning.models import (
+    ANY_CASE,
+    case_tokens,
+    load_model,
+    save_model,
+    word_vectorizer,
+)
 from amparo.sources.outputs import Output
 from amparo.sources.sizes import use_all_cores
 from amparo.sources.tables import DataDir, read_table
 from amparo.sources.workspace import stage
 
+ANCHORS_PER_THEME = 20
 TYPICAL_WORDS = 10
+RESTARTS, ITERATIONS = 100, 15
+
+
+def anchor_words(correlations: np.ndarray, n_themes: int) -> list[np.ndarray]:
+    """The indices of each theme's most central words, by spectral clustering.
+
+    The leading eigenvectors contrast the themes, so a theme's words point the same way in them, and
+    words that all themes share stay near the origin.
+    """
+    strengths, directions = np.linalg.eigh(np.nan_to_num(correlations))
+    words = (directions * np.sqrt(strengths.clip(0)))[:, -max(1, n_themes - 1) :]
+    random = np.random.default_rng(0)
+
+    def cluster() -> np.ndarray:
+        centres = random.permutation(words)[:n_themes]
+        for _ in range(ITERATIONS):
+            affinity = words @ centres.T / np.linalg.norm(centres, axis=1).clip(1e-12)
+            centres = np.eye(len(centres))[affinity.argmax(axis=1)].T @ words
+        return affinity
+
+    best = max((cluster() for _ in range(RESTARTS)), key=lambda found: found.max(axis=1).sum())
+    by_affinity = np.argsort(-best.max(axis=1), kind="stable")
+    themes = best.argmax(axis=1)[by_affinity]
+    return [by_affinity[themes == theme][:ANCHORS_PER_THEME] for theme in dict.fromkeys(themes)]
 
 
 def fit_themes(cases: DataFrame, n_themes: int) -> PipelineModel | None:
-    """Learn themes from the cases' ``words``; no model without any case."""
-    if cases.isEmpty():
+    """Learn themes from the cases' ``words``; no model from fewer than two cases."""
+    if cases.count() < 2:
         return None
-    stages = [
-        word_vectorizer(),
-        IDF(inputCol="present", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=n_themes, seed=0, predictionCol="theme"),
+    vectorizer = word_vectorizer().fit(cases)
+    vectors = vectorizer.transform(cases)
+    correlations = Correlation.corr(vectors, "present").first()[0].toArray()
+    vocabulary = np.array(vectorizer.vocabulary)
+    hits = [
+        F.size(F.array_intersect("words", F.lit(vocabulary[anchors].tolist())))
+        for anchors in anchor_words(correlations, n_themes)
     ]
-    return Pipeline(stages=stages).fit(cases)
+    examples = (
+        vectors.withColumn("hits", F.array(*hits))
+        .withColumn("label", F.array_position("hits", F.array_max("hits")) - 1)
+        .withColumn("confidence", F.array_max("hits"))
+    )
+    classifier = NaiveBayes(featuresCol="present", weightCol="confidence").fit(examples)
+    return PipelineModel([vectorizer, classifier])
 
 
 def with_theme(cases: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Add the ``theme`` of each case's ``words``. Without a model it is 0."""
     if model is None:
         return cases.withColumn("theme", F.lit(0))
-    return model.transform(cases).select(*cases.columns, "theme")
+    theme = F.col("prediction").cast("int").alias("theme")
+    return model.transform(cases).select(*cases.columns, theme)
 
 
 def describe_themes(themed: DataFrame) -> DataFrame:
     """Each theme's size and typical words: those frequent in it and seldom used elsewhere."""
     elsewhere_too = F.sum("count").over(Window.partitionBy("word"))
     usage = (
-        themed.select("theme", F.explode(F.array_distinct("words")).alias("word"))
+        themed.select("theme", F.explode(F.array_remove("words", ANY_CASE)).alias("word"))
         .groupBy("theme", "word")
         .count()
         .withColumn("typicality", F.col("count") * F.pow(F.col("count") / elsewhere_too, 2))

@@ -10,6 +10,9 @@ from amparo.operators.running import Slices
 from amparo.schemas import SCHEMAS
 from amparo.sources.files import OwnFolder, SharedPath, unique_name
 
+# By default Spark passes over a file that is a week older than the newest it has seen.
+ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -20,7 +23,7 @@ class Inbox:
         folder = self.root / log
         folder.make_folder()
         reader = self.root.spark.readStream.schema(SCHEMAS[log])
-        return reader.option("recursiveFileLookup", "true").parquet(folder.uri)
+        return reader.options(recursiveFileLookup=True, maxFileAge=ANY_AGE).parquet(folder.uri)
 
     def deliver(self, log: str, files: SharedPath) -> None:
         """Move a finished folder of files in, so that one batch sees all of them."""

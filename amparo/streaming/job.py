@@ -106,9 +106,10 @@ class StreamJob(ABC):
             # Even a batch that is already published must be computed, to commit the query's state.
             batch = stage(rows, self.spark)
             current = self.output.latest()
-            if current.marks.get("batch") == number:
-                return
-            if current.marks.get("batch", -1) != number - 1:
+            query = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            published = current.marks.get("batch", -1)
+            if current.marks.get("query", query) != query or number not in (published, published + 1):
                 raise RuntimeError(f"the checkpoint does not match the tables in {current.root.uri}")
-            update = self.apply(batch, current)
-            self.output.publish(update.writes, {**update.marks, "batch": number})
+            if number > published:
+                update = self.apply(batch, current)
+                self.output.publish(update.writes, {**update.marks, "query": query, "batch": number})

@@ -7,8 +7,8 @@ from decimal import ROUND_HALF_UP, Decimal
 from itertools import count
 
 
-def key(seq: int, attempt: int = 0, seed: str = "seed", digits: int = 8) -> str:
-    return hashlib.sha256(f"{seed}:{seq}:{attempt}".encode()).hexdigest()[:digits]
+def key(claimant: int | str, attempt: int = 0, seed: str = "seed", digits: int = 8) -> str:
+    return hashlib.sha256(f"{seed}:{claimant}:{attempt}".encode()).hexdigest()[:digits]
 
 
 def _refuse(constant: str):
@@ -61,6 +61,10 @@ class Service:
             self.outcomes.append((seq, op, *map(answer.get, columns)))
         return self
 
+    def table(self, name: str) -> list[tuple]:
+        rows = {"ongs": self.ongs, "incidents": self.incidents}
+        return [(self.last_id,)] if name == "incident_counter" else list(rows[name].values())
+
     def _register(self, seq, body) -> dict:
         fields = read_body(body, "name", "email", "whatsapp", "city", "uf")
         if fields is None or None in fields:
