@@ -23,7 +23,9 @@ def _add_job(commands, name: str, job: Callable) -> None:
         metavar="FOLDER",
         help="where the tables are; if repeated, the first folder that has a table wins",
     )
-    parser.add_argument("--result-dir", help="publish the returned rows here, as the table 'result'")
+    parser.add_argument(
+        "--result-dir", help="publish the returned rows here, as the table 'result'"
+    )
     parser.add_argument("--show", type=int, default=20, help="how many returned rows to print")
     for parameter in inspect.signature(job).parameters.values():
         default = parameter.default
@@ -31,7 +33,7 @@ def _add_job(commands, name: str, job: Callable) -> None:
             parser.add_argument(
                 "--" + parameter.name.replace("_", "-"),
                 default=default,
-                type=int if isinstance(default, int) else str,
+                type=int if parameter.annotation in (int, int | None) else str,
                 nargs="+" if isinstance(default, tuple) else None,
                 required=parameter.name == "output_dir",
                 help=None if default is None else "default: %(default)s",

@@ -15,7 +15,7 @@ from amparo.plans.feed.pages import (
 from amparo.plans.feed.refresh import refresh_feed
 from amparo.plans.feed.requests import answer_feed_requests, incident_impressions
 from amparo.plans.feed.search import search_feed
-from amparo.plans.history.lifetimes import daily_backlog, incident_history
+from amparo.plans.history.lifetimes import daily_backlog, incident_history, incident_id_gaps
 from amparo.plans.history.replay import replay_feed_pages, replay_service
 from amparo.plans.learning.amounts import suggest_amount
 from amparo.plans.learning.related import related_incidents
@@ -25,6 +25,7 @@ from amparo.plans.learning.withdrawals import predict_withdrawal
 from amparo.plans.matching.incidents import repeated_incidents, suggest_orphan_owners
 from amparo.plans.matching.ongs import merge_duplicate_ongs, similar_ong_names
 from amparo.plans.owners.logins import resolve_logins
+from amparo.plans.owners.lookups import lookup_incident_owner, lookup_ong_name, scan_incidents
 from amparo.plans.owners.profiles import exclude_incidents, profile_incidents, profile_report
 from amparo.plans.quality.amounts import amount_outliers
 from amparo.plans.quality.deliveries import log_delivery_audit
@@ -43,6 +44,7 @@ from amparo.plans.reports.funding import (
     top_incidents_per_state,
 )
 from amparo.plans.security.audits import exposed_id_logins, forbidden_delete_audit, guessing_reach
+from amparo.plans.security.automation import delete_sweeps, find_crawlers
 from amparo.plans.security.rotation import rotate_ong_ids
 from amparo.plans.security.suspicion import score_suspicious_ongs
 from amparo.plans.transfer.exports import database_roundtrip, list_ongs, table_lifecycle
@@ -53,6 +55,7 @@ from amparo.plans.writes.batches import (
     delete_incidents,
     register_ongs,
 )
+from amparo.plans.writes.previews import authorize_deletes, ingest_incidents_json, ingest_ongs_json
 from amparo.streaming.logins import stream_login_followups, stream_login_guessing
 from amparo.streaming.registry import stream_changes, stream_new_incidents, stream_owner_totals
 from amparo.streaming.traffic import stream_route_traffic, stream_visits
@@ -70,6 +73,9 @@ JOBS = {
         incident_impressions,
         search_feed,
         resolve_logins,
+        scan_incidents,
+        lookup_ong_name,
+        lookup_incident_owner,
         profile_incidents,
         profile_report,
         exclude_incidents,
@@ -77,6 +83,9 @@ JOBS = {
         create_incidents,
         delete_incidents,
         apply_changes,
+        ingest_ongs_json,
+        ingest_incidents_json,
+        authorize_deletes,
         list_ongs,
         database_roundtrip,
         table_lifecycle,
@@ -105,11 +114,14 @@ JOBS = {
         top_incidents_per_state,
         incident_history,
         daily_backlog,
+        incident_id_gaps,
         replay_service,
         replay_feed_pages,
         forbidden_delete_audit,
         exposed_id_logins,
         guessing_reach,
+        delete_sweeps,
+        find_crawlers,
         rotate_ong_ids,
         score_suspicious_ongs,
         approx_active_devices,

@@ -12,6 +12,9 @@ from amparo.sources.sizes import fits_in_broadcast
 # A stream's hot keys cannot be counted in advance, so every key is split this many ways.
 STREAM_FANOUT = 16
 
+# A hot key's parts are hashed to tasks; making them smaller than a task evens out the collisions.
+PARTS_PER_TASK = 4
+
 
 def lookup(
     rows: DataFrame,
@@ -27,7 +30,7 @@ def lookup(
 
     * a table within the broadcast threshold is broadcast, and ``rows`` are not shuffled;
     * if instead the rows' keys are within it, they filter the table before it is shuffled;
-    * otherwise each hot key is salted over as many tasks as it would fill. ``spread_by`` picks a
+    * otherwise each hot key is salted in proportion to its rows. ``spread_by`` picks a
       row's task, and should differ between rows with the same key.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -56,10 +59,10 @@ def _key_hash(keys: list[str]) -> Column:
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
-    """The keys with more than one task's share of the rows: always fewer than there are tasks."""
-    tasks = shuffle_partitions(rows.sparkSession)
+    """The keys that hold more than one part of the rows: always fewer than there are parts."""
+    parts = PARTS_PER_TASK * shuffle_partitions(rows.sparkSession)
     counts = rows.groupBy(_key_hash(keys)).count()
-    share = counts.agg(F.sum("count") / tasks).scalar()
+    share = counts.agg(F.sum("count") / parts).scalar()
     fanouts = counts.select("_key_hash", F.ceil(F.col("count") / share).alias("_fanout"))
     hot = [row.asDict() for row in fanouts.where("_fanout > 1").collect()]
     return rows.sparkSession.createDataFrame(pa.Table.from_pylist(hot)) if hot else None

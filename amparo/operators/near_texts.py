@@ -5,16 +5,19 @@ An edit inserts, removes or replaces one code point.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from amparo.functions.times import floor_div
 from amparo.operators.lookup import lookup
 from amparo.operators.running import first_per_group
 from amparo.sources.workspace import stage
 
 # A bucket with more texts than this is split further instead of being searched.
-BUCKET_SIZE = 48
+BUCKET_SIZE = 32
+
+# How much length counts beside variety when cutting, so that a stretch without any goes in one
+# step.
+LENGTH_WEIGHT = 0.25
 
 
 def within_one_edit(typed: DataFrame, known: DataFrame) -> DataFrame:
@@ -66,10 +69,11 @@ def nearest_within_two_edits(texts: DataFrame, bucket_size: int = BUCKET_SIZE) -
     Texts are distinct within a block. Returns ``id``, ``match_id`` and ``distance``; of equally
     near texts the lowest id wins.
 
-    Two edits leave one third of a text intact, so texts are filed under their thirds and looked up
-    by the few substrings that can line up with one (Pass-Join; Li, Deng, Wang and Feng, 2011).
-    Common words make some buckets huge. There the shared third is cut out of both sides and the
-    rest is split again, until the bucket is small or at most two characters are left to differ.
+    However a text is cut in three, two edits leave one piece intact. So texts are filed under their
+    pieces and looked up by the few substrings that can line up with one (Pass-Join; Li, Deng, Wang
+    and Feng, 2011). Common words make some buckets huge. There the shared piece is taken out of
+    both sides and the rest is cut again, until the bucket is small or at most two characters are
+    left to differ.
     """
     length = F.length("text")
     filed = texts.withColumns({"probes": F.lit(False), "width": length})
@@ -87,18 +91,22 @@ def nearest_within_two_edits(texts: DataFrame, bucket_size: int = BUCKET_SIZE) -
     )
     searchable, exhausted = [], []
     while True:
-        exhausted.append(entries.where("width < 3"))
-        entries = _split_in_thirds(entries.where("width >= 3"))
         sizes = entries.where("NOT probes").groupBy("bucket").agg(F.count("*").alias("size"))
         sized = stage(lookup(entries, sizes, "bucket", spread_by="id"))
         searchable.append(sized.where(F.col("size") <= bucket_size))
-        entries = sized.where(F.col("size") > bucket_size).drop("size")
-        if entries.isEmpty():
+        crowded = sized.where(F.col("size") > bucket_size).drop("size")
+        exhausted.append(crowded.where("width < 3"))
+        divisible = crowded.where("width >= 3")
+        if divisible.isEmpty():
             break
+        cuts = stage(_choose_cuts(divisible.where("NOT probes")))
+        entries = _split_in_three(lookup(divisible, cuts, "bucket", spread_by="id"))
 
     searchable.append(_split_by_characters(reduce(DataFrame.unionByName, exhausted)))
     entries = reduce(
-        DataFrame.unionByName, [part.select("bucket", "id", "text", "probes") for part in searchable]
+        DataFrame.unionByName, [
+            part.select("bucket", "id", "text", "probes") for part in searchable
+        ]
     )
     members = entries.where("NOT probes").select(
         "bucket", F.col("id").alias("match_id"), F.col("text").alias("match_text")
@@ -112,12 +120,41 @@ def nearest_within_two_edits(texts: DataFrame, bucket_size: int = BUCKET_SIZE) -
     return first_per_group(near, ["id"], ["distance", "match_id"])
 
 
-def _split_in_thirds(entries: DataFrame) -> DataFrame:
-    """File each entry under the thirds of its rest, and cut that third out of the rest."""
+def _choose_cuts(filed: DataFrame) -> DataFrame:
+    """The lengths of each bucket's ``first`` and ``last`` piece.
+
+    Any cuts give the right result. These share the variety of the bucket's texts out evenly, so
+    that every piece tells them apart. A position's variety is the collision entropy of its
+    characters.
+    """
+    count, width = F.col("count").cast("double"), F.col("width")
+    variety = F.log(F.pow(F.sum(count), 2) / F.sum(count * count)).alias("variety")
+    bucket = Window.partitionBy("bucket")
+    weight = F.zeroifnull(F.try_divide("variety", F.sum("variety").over(bucket)))
+    midpoint = F.sum("weight").over(bucket.orderBy("pos")) - F.col("weight") / 2
+    first = F.greatest(F.lit(1), F.least(F.count_if(F.col("piece") < 1), width - 2))
+    last = F.greatest(F.lit(1), F.least(F.count_if(F.col("piece") > 2), width - first - 1))
+    return (
+        filed.select("bucket", "width", F.posexplode(F.split("rest", "")))
+        .groupBy("bucket", "width", "pos", "col")
+        .count()
+        .groupBy("bucket", "width", "pos")
+        .agg(variety)
+        .withColumn("weight", weight + LENGTH_WEIGHT / width)
+        .withColumn("piece", 3 * midpoint / (1 + LENGTH_WEIGHT))
+        .groupBy("bucket", "width")
+        .agg(first.cast("int").alias("first"), last.cast("int").alias("last"))
+        .drop("width")
+    )
+
+
+def _split_in_three(entries: DataFrame) -> DataFrame:
+    """File each entry under the pieces of its rest, and take that piece out of the rest."""
     rest, width, left = F.col("rest"), F.col("width"), F.length("rest")
-    first, middle, last = (floor_div(width + extra, 3).cast("int") for extra in range(3))
+    first, last = F.col("first"), F.col("last")
+    middle = width - first - last
 
-    def third(label: str, start: Column, size: Column, allowed: Column | bool = True) -> Column:
+    def piece(label: str, start: Column, size: Column, allowed: Column | bool = True) -> Column:
         entry = F.struct(
             F.concat("bucket", F.lit(label), rest.substr(start + 1, size)).alias("bucket"),
             F.overlay(rest, F.lit(""), start + 1, size).alias("rest"),
@@ -127,16 +164,16 @@ def _split_in_thirds(entries: DataFrame) -> DataFrame:
 
     # The middle matters only if each end holds one of the edits, which shifts it by at most one.
     shifted = [
-        third("2", first + shift, middle, F.col("probes") & (F.abs(left - width - shift) <= 1))
+        piece("2", first + shift, middle, F.col("probes") & (F.abs(left - width - shift) <= 1))
         for shift in (-1, 1)
     ]
-    thirds = F.array(
-        third("1", F.lit(0), first),
-        third("2", first, middle, F.abs(left - width) <= 1),
-        third("3", left - last, last),
+    pieces = F.array(
+        piece("1", F.lit(0), first),
+        piece("2", first, middle, F.abs(left - width) <= 1),
+        piece("3", left - last, last),
         *shifted,
     )
-    return entries.select("id", "text", "probes", F.inline(F.array_distinct(F.array_compact(thirds))))
+    return entries.select("id", "text", "probes", F.inline(F.array_distinct(pieces))).dropna()
 
 
 def _split_by_characters(entries: DataFrame) -> DataFrame:

@@ -7,13 +7,13 @@ from amparo.operators.lookup import lookup
 from amparo.operators.running import first_per_group
 
 
-def strongest_overlaps(items: DataFrame, count: int) -> DataFrame:
-    """For each item, the ``count`` items of other owners that share the most keyword weight with it.
+def strongest_overlaps(items: DataFrame, count: int, max_keywords: int) -> DataFrame:
+    """For each item, the ``count`` items of other owners that share the most keyword weight.
 
-    ``items`` has ``id``, ``owner`` and ``keywords``: a short sorted array of ``(word, weight)``,
-    in which a word always has the same whole weight. Each owner is suggested at most once, and on
-    a tie the higher id wins. Returns ``id``, ``place``, ``match_id``, ``match_owner``, the
-    ``shared`` words, and as ``score`` their share of the item's own weight.
+    ``items`` has ``id``, ``owner`` and ``keywords``: a sorted array of at most ``max_keywords``
+    ``(word, weight)``, in which a word always has the same whole weight. Each owner is suggested at
+    most once, and on a tie the higher id wins. Returns ``id``, ``place``, ``match_id``,
+    ``match_owner``, the ``shared`` words, and as ``score`` their share of the item's own weight.
 
     What two items share is a subset of the keywords of either. Among all the items that have a
     subset, only the highest id of each of the leading ``count + 1`` owners can be anybody's answer.
@@ -21,8 +21,9 @@ def strongest_overlaps(items: DataFrame, count: int) -> DataFrame:
     leaders. The work is linear in the items however common a keyword is, and doubles with each
     keyword that an item may have.
     """
+    items = items.withColumn("profile", F.array_join("keywords.word", " "))
     offers = (
-        _by_subset(items.groupBy("keywords", "owner").agg(F.max("id").alias("id")))
+        _by_subset(items, max_keywords)
         .groupBy("shared", "owner")
         .agg(F.max("id").alias("id"))
     )
@@ -42,10 +43,10 @@ def strongest_overlaps(items: DataFrame, count: int) -> DataFrame:
         done = (F.size(kept) > count) | F.array_contains(kept["match_owner"], match["match_owner"])
         return F.when(done, kept).otherwise(F.array_append(kept, match))
 
-    asked = _by_subset(items.select("keywords").distinct()).withColumn("weight", _weight("subset"))
+    asked = _by_subset(items.select("profile", "keywords").distinct(), max_keywords)
     best = (
-        lookup(asked, leaders, "shared", spread_by="keywords")
-        .groupBy("keywords")
+        lookup(asked, leaders, "shared", spread_by="profile")
+        .groupBy("profile")
         .agg(F.flatten(F.collect_list(F.transform("leaders", as_match))).alias("matches"))
         .withColumn(
             "matches",
@@ -53,26 +54,29 @@ def strongest_overlaps(items: DataFrame, count: int) -> DataFrame:
         )
     )
     foreign = F.filter("matches", lambda match: match["match_owner"] != F.col("owner"))
+    own_weight = F.aggregate(
+        "keywords.weight", F.lit(0).cast("long"), lambda total, one: total + one
+    )
     score = F.zeroifnull(F.try_divide("match.weight", "own_weight"))
     return (
-        lookup(items, best, "keywords", spread_by="id")
-        .withColumn("own_weight", _weight("keywords"))
-        .select("id", "own_weight", F.posexplode(F.slice(foreign, 1, count)).alias("index", "match"))
+        lookup(items.withColumn("own_weight", own_weight), best, "profile", spread_by="id")
+        .select(
+            "id", "own_weight", F.posexplode(F.slice(foreign, 1, count)).alias("index", "match")
+        )
         .select("id", (F.col("index") + 1).alias("place"), "match.*", score.alias("score"))
         .drop("weight")
     )
 
 
-def _weight(keywords: str) -> Column:
-    return F.aggregate(f"{keywords}.weight", F.lit(0).cast("long"), lambda total, one: total + one)
-
-
-def _by_subset(rows: DataFrame) -> DataFrame:
-    """One row for each ``subset`` of a row's keywords, whose words are joined in ``shared``."""
+def _by_subset(rows: DataFrame, max_keywords: int) -> DataFrame:
+    """One row for each subset of a row's keywords, with its ``shared`` words and ``weight``."""
     masks = F.sequence(F.lit(0), F.call_function("shiftleft", F.lit(1), F.size("keywords")) - 1)
-    subset = F.filter("keywords", lambda _, index: F.bit_get("mask", index) == 1)
+    chosen = [
+        F.when(F.bit_get("mask", F.lit(index)) == 1, F.get("keywords", index))
+        for index in range(max_keywords)
+    ]
     return (
         rows.withColumn("mask", F.explode(masks))
-        .withColumn("subset", subset)
-        .withColumn("shared", F.array_join("subset.word", " "))
+        .withColumn("shared", F.concat_ws(" ", *[keyword["word"] for keyword in chosen]))
+        .withColumn("weight", sum(F.zeroifnull(keyword["weight"]) for keyword in chosen))
     )

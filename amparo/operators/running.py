@@ -22,6 +22,9 @@ from amparo.sources.workspace import stage
 # Slices are hashed to tasks; several per task even out the collisions.
 SLICES_PER_TASK = 4
 
+# Bounds the quantile summary, and the number of rows in any group's window over its slices.
+MAX_SLICES = 16_384
+
 _SLICE = "_slice"
 _OPENING = "_opening"
 
@@ -44,9 +47,9 @@ class Slices:
     @classmethod
     def of(cls, rows: DataFrame, column: str, count: int | None = None) -> Slices:
         """About ``count`` equally full slices, found in one pass over the column."""
-        count = count or SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+        count = count or min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES)
         quantiles = [place / count for place in range(1, count)]
-        cuts = rows.approxQuantile(column, quantiles, min(0.01, 0.25 / count)) if quantiles else []
+        cuts = rows.approxQuantile(column, quantiles, min(0.01, 1 / count)) if quantiles else []
         return cls(tuple(sorted(set(cuts))))
 
     def label(self, rows: DataFrame, column: str, name: str) -> DataFrame:
@@ -95,7 +98,9 @@ def running(
     for name, measure in measures.items():
         total = measure.aggregate(name)
         summary.append(total.alias(name))
-        opening.append(total.over(all_slices if measure.whole_group else earlier_slices).alias(name))
+        opening.append(
+            total.over(all_slices if measure.whole_group else earlier_slices).alias(name)
+        )
         result[name] = (F.first(name) if measure.whole_group else total).over(so_far)
 
     openings = (

@@ -53,18 +53,15 @@ def _narrow(
 ) -> DataFrame:
     """Move each read from its range into those of the range's parts that hold its positions."""
     part = floor_div(F.col("place"), part_size)
-    located = changes.withColumns({"range": floor_div(part, fanout), "part": part % fanout})
-    relevant = (
-        lookup(located, reads.select("range").distinct(), "range", "left_semi", spread_by="place")
-        .groupBy("range", "part", "seq")
-        .agg(F.sum("delta").alias("delta"))
-    )
+    net_changes = changes.groupBy(
+        floor_div(part, fanout).alias("range"), (part % fanout).alias("part"), "seq"
+    ).agg(F.sum("delta").alias("delta"))
     # A read has no part, so it sorts before the changes that share its seq and does not see them.
     bounds = {
         f"before_{index}": Measure(F.sum, F.expr(f"IF(part < {index}, delta, 0)"))
         for index in range(fanout + 1)
     }
-    timeline = reads.unionByName(relevant, allowMissingColumns=True)
+    timeline = reads.unionByName(net_changes, allowMissingColumns=True)
     counted = (
         running(timeline, bounds, ["seq", "part"], ["range"], slices=slices)
         .where("part IS NULL")

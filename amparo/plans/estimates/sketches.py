@@ -19,7 +19,8 @@ AUDIENCE_PRECISION = 15
 QUANTILE_SKETCH_SIZE = 4096
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# A frequent-items sketch that tracks this many callers misses a count by at most 0.011% of the rows.
+# A frequent-items sketch that tracks this many callers misses a count by at most 0.011% of the
+# rows.
 TRACKED_CALLERS = 20_000
 HEAVY_SHARE = 0.001
 
@@ -114,7 +115,9 @@ def approx_heavy_callers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
             F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
             F.sum("n_total").alias("n_total"),
         )
-        .select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), most)), "n_total")
+        .select(
+            F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), most)), "n_total"
+        )
         .toDF("caller", "n_estimated", "n_total")
         .where(F.col("n_estimated") >= F.col("n_total") * reported_share)
     )

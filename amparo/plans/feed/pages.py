@@ -4,6 +4,7 @@ The feed is every incident whose owner is registered, in ascending id. The total
 a page counts all incidents, orphans included, and so can exceed the feed's length.
 """
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,7 +69,7 @@ def one_page(incidents: DataFrame, ongs: DataFrame, page: int = 1) -> DataFrame:
     if page <= MAX_TOP_K_PAGE:
         keys = in_feed(keys, ongs).orderBy("id").offset((page - 1) * PAGE_SIZE).limit(PAGE_SIZE)
     else:
-        keys = paged_feed(keys, ongs, ()).where(F.col("page") == F.lit(str(page)).try_cast("long"))
+        keys = paged_feed(keys, ongs, ()).where(F.col("page") == min(page, sys.maxsize))
     found = keys.collect()
     return with_owner(
         incidents.where(F.col("id").isin([row.id for row in found])),

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from amparo.functions.money import as_total
 from amparo.functions.times import millis_between, utc_day
+from amparo.operators.running import Measure, Slices, running
 from amparo.plans.writes.changes import Changes, load_changes
+from amparo.plans.writes.registry import Registry, counter_table
 from amparo.sources.outputs import Output
 from amparo.sources.tables import DataDir
 from amparo.sources.workspace import stage
@@ -47,7 +49,10 @@ def daily_backlog(spark: SparkSession, data_dir: DataDir) -> DataFrame:
         .groupBy("day")
         .agg(
             F.count_if(~status.eqNullSafe("deleted")).alias("n_requests"),
-            *[F.count_if(status == done).alias(f"n_{done}") for done in ("registered", "created", "deleted")],
+            *[
+                F.count_if(status == done).alias(f"n_{done}")
+                for done in ("registered", "created", "deleted")
+            ],
             F.sum(F.when(status.isin("created", "deleted"), F.col("value"))).alias("net_value"),
         )
     )
@@ -73,3 +78,21 @@ def daily_backlog(spark: SparkSession, data_dir: DataDir) -> DataFrame:
             as_total(balance(as_total(F.sum("value")), F.col("net_value"))).alias("open_value"),
         )
     )
+
+
+def incident_id_gaps(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """List the ranges of ids that were issued but are no longer stored.
+
+    They are the only trace of the deletes that came before the change log.
+    """
+    stored = Registry.load(spark, data_dir, with_ongs=False)
+    ids = stored.incidents.select("id").where("id > 0")
+    # A gap ends just below a stored id, or at the counter, and starts above the stored id before.
+    ends = ids.selectExpr("id - 1 AS last_id").union(counter_table(spark, stored.last_id))
+    points = ends.withColumn("is_end", F.lit(True)).union(ids.select("id", F.lit(False)))
+    before = {"before": Measure(F.max, F.expr("IF(is_end, 0, last_id)"))}
+    return (
+        running(points, before, ["last_id", "is_end"], slices=Slices.of(ids, "id"))
+        .where("is_end AND before < last_id")
+        .selectExpr("before + 1 AS first_id", "last_id", "last_id - before AS n_missing")
+    )

@@ -47,7 +47,9 @@ def _tally_changes(changes: Changes) -> DataFrame:
     )
 
 
-def replay_service(spark: SparkSession, data_dir: DataDir, *, seed: str = DEFAULT_SEED) -> DataFrame:
+def replay_service(
+    spark: SparkSession, data_dir: DataDir, *, seed: str = DEFAULT_SEED
+) -> DataFrame:
     """Tell how many rows each login and each read found while the change log was being applied.
 
     A login, under the route ``sessions``, finds its organisation or not, and a profile finds the

@@ -58,7 +58,8 @@ FROM questions WHERE route IN ('incidents', 'profile')
 # Builds the whole feed anew for every request.
 REPLAYED_PAGES = f"""{CHANGES}, {FEED_REQUESTS},
 candidates AS (
-    SELECT list(struct_pack(h.id, created_seq, deleted_seq, owner_seq := o.seq) ORDER BY h.id) AS cases
+    SELECT list(struct_pack(h.id, created_seq, deleted_seq, owner_seq := o.seq) ORDER BY h.id)
+           AS cases
     FROM history h JOIN final_ongs o ON o.id = h.ong_id
 ),
 replayed AS MATERIALIZED (
@@ -77,3 +78,14 @@ REPLAY_FEED_PAGES = f"""
 WITH RECURSIVE {REPLAYED_PAGES}
 SELECT seq, page, coalesce(array_to_string(ids, ','), '') AS incident_ids FROM replayed
 """
+
+INCIDENT_ID_GAPS = """
+WITH ids AS (SELECT id FROM incidents WHERE id > 0 UNION ALL SELECT 0),
+gaps AS (
+    SELECT id + 1 AS first_id,
+           coalesce(lead(id) OVER (ORDER BY id) - 1, (SELECT max(last_id) FROM incident_counter))
+               AS last_id
+    FROM ids
+)
+SELECT *, last_id - first_id + 1 AS n_missing FROM gaps WHERE last_id >= first_id
+"""

@@ -73,7 +73,9 @@ def suggest_amount(
     the held-out cases, beside that of always suggesting the median.
     """
     incidents = use_all_cores(read_table(spark, data_dir, "incidents"))
-    features = stage(amount_features(incidents.select("id", held_out(), "value", "title", "description")))
+    features = stage(
+        amount_features(incidents.select("id", held_out(), "value", "title", "description"))
+    )
     training = features.where("NOT held_out AND value > 0")
     output = Output(spark, output_dir)
     marks = save_model(output, fit_amounts(training))
@@ -89,4 +91,5 @@ def suggest_amount(
         error(F.col("suggested_value")).alias("error"),
         error(F.lit(median)).alias("baseline_error"),
     )
-    return output.publish({"suggestions": suggestions, "quality": quality}, marks).read("suggestions")
+    tables = {"suggestions": suggestions, "quality": quality}
+    return output.publish(tables, marks).read("suggestions")

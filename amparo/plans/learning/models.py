@@ -25,14 +25,14 @@ def held_out() -> Column:
     return (F.col("id") % HELD_OUT_EVERY == 0).alias("held_out")
 
 
-def case_words() -> Column:
-    """The folded words of title and description, without numbers and one- or two-letter words."""
-    return F.regexp_extract_all(fold(case_text()), F.lit(r"\p{L}{3,}"), 0).alias("words")
+def content_words(text: Column) -> Column:
+    """A text's distinct folded words, without numbers and one- or two-letter words."""
+    return F.array_distinct(F.regexp_extract_all(fold(text), F.lit(r"\p{L}{3,}"), 0))
 
 
 def case_tokens() -> Column:
     """What ``word_vectorizer`` reads of a case."""
-    return F.array_union(case_words(), F.array(F.lit(ANY_CASE))).alias("words")
+    return F.array_append(content_words(case_text()), ANY_CASE).alias("words")
 
 
 def word_vectorizer() -> CountVectorizer:

@@ -3,8 +3,8 @@
 One pass over the cases gives the correlations between the vocabulary's words. Clustering that
 matrix, whose size does not depend on the number of cases, gives each theme a few anchor words. The
 cases that use anchors then teach a naive Bayes model the rest of each theme's words. Compared with
-k-means over the cases, this reads them a few times instead of dozens, and does not depend on a lucky
-start or on how the rows are partitioned.
+k-means over the cases, this reads them a few times instead of dozens, and does not depend on a
+lucky start or on how the rows are partitioned.
 """
 
 import numpy as np

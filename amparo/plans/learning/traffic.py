@@ -19,7 +19,9 @@ def hourly_traffic(requests: DataFrame) -> DataFrame:
     The seven days that end with the last request are the ``test`` week.
     """
     hour = period_number(F.col("requested_at"), HOUR).alias("hour")
-    counts = stage(distinct_requests(requests, hour).groupBy("hour").agg(F.count("*").alias("actual")))
+    counts = stage(
+        distinct_requests(requests, hour).groupBy("hour").agg(F.count("*").alias("actual"))
+    )
     day = floor_div(F.col("hour"), HOURS_PER_DAY)
     test_start = F.col("last_day") - (DAYS_PER_WEEK - 1)
     return (
@@ -45,7 +47,9 @@ def with_forecast(hours: DataFrame) -> DataFrame:
     one row per calendar hour, so the windows stay small however large the log is.
     """
     known = F.avg(F.when(~F.col("test"), F.col("actual")))
-    by_weekday, by_hour = (known.over(Window.partitionBy(key)) for key in ("weekday", "hour_of_day"))
+    by_weekday, by_hour = (
+        known.over(Window.partitionBy(key)) for key in ("weekday", "hour_of_day")
+    )
     return hours.withColumn("baseline", F.zeroifnull(hours.agg(known).scalar())).withColumn(
         "forecast", F.zeroifnull(F.try_divide(by_weekday * by_hour, "baseline"))
     )

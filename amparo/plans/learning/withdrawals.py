@@ -37,9 +37,13 @@ def fit_withdrawals(features: DataFrame) -> PipelineModel | None:
     stages = [
         word_vectorizer(),
         VectorAssembler(inputCols=["present", "log_value", "no_value"], outputCol="features"),
-        LogisticRegression(family="binomial", regParam=30 / n_cases, standardization=False, maxIter=30),
+        LogisticRegression(
+            family="binomial", regParam=30 / n_cases, standardization=False, maxIter=30
+        ),
     ]
-    return Pipeline(stages=stages).fit(features.withColumn("label", F.col("withdrawn").cast("double")))
+    return Pipeline(stages=stages).fit(
+        features.withColumn("label", F.col("withdrawn").cast("double"))
+    )
 
 
 def with_withdrawal_score(features: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -33,7 +33,7 @@ def similar_ong_names(spark: SparkSession, data_dir: DataDir) -> DataFrame:
         .groupBy("block", "text")
         .agg(F.min("id").alias("lowest"), F.max("id").alias("second"))
     )
-    other_namesake = F.when(F.col("id") == F.col("lowest"), F.col("second")).otherwise(F.col("lowest"))
+    other_namesake = F.expr("IF(id = lowest, second, lowest)")
     namesakes = lookup(
         named, names.where("lowest != second"), ["block", "text"], spread_by="id"
     ).select("id", other_namesake.alias("match_id"), F.lit(0).alias("distance"))
@@ -49,7 +49,7 @@ def ong_contacts(ongs: DataFrame) -> DataFrame:
 
 
 def contact_groups(ongs: DataFrame) -> DataFrame:
-    """The ``survivor_id`` of each ``id`` that shares a contact: the lowest id that a chain reaches."""
+    """The ``survivor_id`` of each ``id`` that shares a contact: the lowest id linked to it."""
     contacts = ong_contacts(ongs)
     # Linking all holders of a contact to the lowest connects them with one link apiece.
     lowest = contacts.groupBy("contact").agg(F.min("id").alias("lowest"), F.count("*").alias("n"))
@@ -75,7 +75,9 @@ def merge_duplicate_ongs(
     groups = (
         members.join(incidents.groupBy(F.col("ong_id").alias("id")).count(), "id", "left")
         .groupBy("survivor_id")
-        .agg(F.count("*").alias("group_size"), F.zeroifnull(F.sum("count")).alias("group_incidents"))
+        .agg(
+            F.count("*").alias("group_size"), F.zeroifnull(F.sum("count")).alias("group_incidents")
+        )
     )
     merges = lookup(members, groups, "survivor_id", spread_by="id")
     tables = {

@@ -1,4 +1,4 @@
-"""The matching jobs' results in DuckDB's SQL, by brute force. The tests compare the jobs with it."""
+"""The matching jobs' results in DuckDB's SQL. The tests compare the jobs with these statements."""
 
 REPEATED_INCIDENTS = r"""
 SELECT id, ong_id, value, min(id) OVER same AS first_id, count(*) OVER same AS n_postings

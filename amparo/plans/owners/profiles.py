@@ -20,7 +20,7 @@ def incidents_of(incidents: DataFrame, callers: DataFrame) -> DataFrame:
 
 
 def hand_over(incidents: DataFrame, successors: DataFrame) -> DataFrame:
-    """Give incidents to new owners, by a table of old and new ids. Other incidents stay as they are."""
+    """Give incidents to new owners, by a table of old and new ids. Others stay as they are."""
     successors = successors.toDF("ong_id", "successor")
     return (
         lookup(incidents, successors, "ong_id", "left", spread_by="id")
@@ -30,7 +30,7 @@ def hand_over(incidents: DataFrame, successors: DataFrame) -> DataFrame:
 
 
 def withdrawal_claims(deletes: DataFrame) -> DataFrame:
-    """The distinct ``(id, ong_id)`` that delete requests claim. Those that match an incident hold."""
+    """The distinct ``(id, ong_id)`` that delete requests claim. A true claim deletes."""
     claims = deletes.select(F.col("incident_id").alias("id"), F.col("caller").alias("ong_id"))
     return claims.dropna().distinct()
 
@@ -38,7 +38,10 @@ def withdrawal_claims(deletes: DataFrame) -> DataFrame:
 def profile_incidents(
     spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
-    """Fetch the incidents of every caller who asked for a profile. Publishes ``profiles`` as JSON."""
+    """Fetch the incidents of every caller who asked for a profile.
+
+    Publishes ``profiles`` as JSON.
+    """
     reads, incidents = read_tables(spark, data_dir, "read_requests", "incidents")
     profiles = incidents_of(incidents, reads.where(F.col("route") == "profile").select("caller"))
     return Output(spark, output_dir).publish({"profiles": AsJson(profiles)}).read("profiles")

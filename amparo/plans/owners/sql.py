@@ -21,3 +21,11 @@ FROM incidents i JOIN ongs o ON o.id = i.ong_id
 EXCLUDE_INCIDENTS = """
 SELECT * FROM incidents ANTI JOIN delete_requests ON incident_id = id AND caller = ong_id
 """
+
+SCAN_INCIDENTS = "SELECT * FROM incidents"
+
+LOOKUP_ONG_NAME = "SELECT id, name FROM ongs WHERE id IN (SELECT login FROM logins)"
+
+LOOKUP_INCIDENT_OWNER = """
+SELECT id, ong_id FROM incidents WHERE id IN (SELECT incident_id FROM delete_requests)
+"""

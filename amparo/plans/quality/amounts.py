@@ -40,7 +40,9 @@ def amount_outliers(
         .when(value * factor < usual, "too_low")
     )
     return (
-        lookup(incidents, stage(usual_values(incidents, min_cases)), "ong_id", "left", spread_by="id")
+        lookup(
+            incidents, stage(usual_values(incidents, min_cases)), "ong_id", "left", spread_by="id"
+        )
         .select(*incidents.columns, usual, flag.alias("flag"))
         .where("flag IS NOT NULL")
     )

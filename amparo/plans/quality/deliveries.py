@@ -19,7 +19,10 @@ def log_delivery_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     A request's lag is how far its time lies behind the latest time that had arrived by then.
     """
     deliveries = stack_tables(
-        {name: read_table(spark, data_dir, name).select("seq", "requested_at") for name in LIVE_LOGS}
+        {
+            name: read_table(spark, data_dir, name).select("seq", "requested_at")
+            for name in LIVE_LOGS
+        }
     )
     requests = deliveries.groupBy("table_name", "seq", "requested_at").count()
     latest = {"latest": Measure(F.max, F.col("requested_at"))}

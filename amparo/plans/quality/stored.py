@@ -99,11 +99,11 @@ def strict_migration(
     """
     ongs, incidents = migration_verdicts(*read_tables(spark, data_dir, "ongs", "incidents"))
     loadable = F.col("verdict") == "loadable"
-    declared_value = F.col("value").cast(DECLARED_MONEY)
+    narrowed = incidents.where(loadable).withColumn("value", F.col("value").cast(DECLARED_MONEY))
     version = Output(spark, output_dir).publish(
         {
             "ongs": ongs.where(loadable).drop("verdict"),
-            "incidents": incidents.where(loadable).drop("verdict").withColumn("value", declared_value),
+            "incidents": narrowed.drop("verdict"),
             "refused_ongs": ongs.where(~loadable),
             "refused_incidents": incidents.where(~loadable),
         }

@@ -24,7 +24,8 @@ def field_usage(submissions: DataFrame, used: Sequence[str]) -> DataFrame:
     """Count the well-formed requests by top-level field and JSON type."""
     members = F.reverse(body_members(F.col("body")))
     last_of_its_name = F.filter(
-        "members", lambda member, index: F.array_position("members.field", member.field) == index + 1
+        "members",
+        lambda member, index: F.array_position("members.field", member.field) == index + 1,
     )
     return (
         distinct_requests(submissions, members.alias("members"))
@@ -43,7 +44,9 @@ def _violations(rules: Sequence[Rule]) -> Column:
     def violation(rule: str, field: str) -> Column:
         severity = "error" if rule in INVALID else "warning"
         return F.struct(
-            F.lit(rule).alias("rule"), F.lit(field).alias("field"), F.lit(severity).alias("severity")
+            F.lit(rule).alias("rule"),
+            F.lit(field).alias("field"),
+            F.lit(severity).alias("severity"),
         )
 
     broken = those_that_apply((when, violation(rule, field)) for when, rule, field in rules)
@@ -59,7 +62,9 @@ def screen_registrations(submissions: DataFrame) -> DataFrame:
         *[(F.length(name) > limits[name], "too_long", name) for name in ONG_FIELDS],
         (email_verdict(F.col("email")) == "invalid", "bad_email", "email"),
     ]
-    return read_registrations(submissions.distinct()).select(*submissions.columns, _violations(rules))
+    return read_registrations(submissions.distinct()).select(
+        *submissions.columns, _violations(rules)
+    )
 
 
 def screen_cases(submissions: DataFrame, ongs: DataFrame) -> DataFrame:
@@ -97,14 +102,11 @@ def screen_submissions(
         spark, data_dir, "ong_submissions", "incident_submissions", "ongs"
     )
     no_caller = F.lit(None).cast("string")
-    screened = stage(
-        stack_tables(
-            {
-                "ong_submissions": screen_registrations(registrations).withColumn("caller", no_caller),
-                "incident_submissions": screen_cases(cases, ongs),
-            }
-        )
-    )
+    logs = {
+        "ong_submissions": screen_registrations(registrations).withColumn("caller", no_caller),
+        "incident_submissions": screen_cases(cases, ongs),
+    }
+    screened = stage(stack_tables(logs))
     clean = screened.where(F.size("violations") == 0)
     tables = {
         name: clean.where(F.col("table_name") == name).select(log.columns)

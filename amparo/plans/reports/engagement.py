@@ -89,13 +89,18 @@ def lost_submissions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     submissions, ongs = read_tables(spark, data_dir, "incident_submissions", "ongs")
     titled = read_cases(use_all_cores(submissions)).dropna(subset=["caller", "title"])
     requests = stage(
-        distinct_requests(titled, "requested_at", "status", F.col("caller").alias("ong_id"), "title")
+        distinct_requests(
+            titled, "requested_at", "status", F.col("caller").alias("ong_id"), "title"
+        )
     )
     case = ["ong_id", "title"]
-    failures = stage(with_owner(requests.where("status != 'created'"), ongs, ["email"], spread_by="seq"))
+    failures = stage(
+        with_owner(requests.where("status != 'created'"), ongs, ["email"], spread_by="seq")
+    )
     created = requests.where("status = 'created'")
     retries = lookup(created, failures.select(case).distinct(), case, "left_semi", spread_by="seq")
-    return failures.join(next_request_within(failures, retries, case, RETRY_WITHIN), "seq", "left").select(
+    first_retries = next_request_within(failures, retries, case, RETRY_WITHIN)
+    return failures.join(first_retries, "seq", "left").select(
         "seq",
         "status",
         "ong_id",

@@ -31,7 +31,9 @@ def with_needs(ongs: DataFrame, incidents: DataFrame) -> DataFrame:
 def ong_funding_summary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give every organisation its open cases, the money it needs and its rank by that need."""
     ongs, incidents = read_tables(spark, data_dir, "ongs", "incidents")
-    needs = stage(with_needs(ongs.select("id", "name"), incidents).withColumnRenamed("id", "ong_id"))
+    needs = stage(
+        with_needs(ongs.select("id", "name"), incidents).withColumnRenamed("id", "ong_id")
+    )
     return ranked(needs, "need_rank", "total_value", spread_by="ong_id")
 
 
@@ -45,7 +47,9 @@ def need_by_location(spark: SparkSession, data_dir: DataDir) -> DataFrame:
         "id", state_code(F.col("uf")).alias("state"), fold(F.trim("city")).alias("city")
     )
     level = (
-        F.when(F.grouping("state") == 1, "all").when(F.grouping("city") == 1, "state").otherwise("city")
+        F.when(F.grouping("state") == 1, "all")
+        .when(F.grouping("city") == 1, "state")
+        .otherwise("city")
     )
     return (
         with_needs(places, incidents)

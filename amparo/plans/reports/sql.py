@@ -43,7 +43,8 @@ logged_in AS (
     FROM registered g
 ),
 posted AS (
-    SELECT *, (SELECT min(c.seq) FROM created c WHERE ong_id = g.id AND c.seq > login_seq) AS post_seq
+    SELECT *, (SELECT min(c.seq) FROM created c WHERE ong_id = g.id AND c.seq > login_seq)
+              AS post_seq
     FROM logged_in g
 ),
 withdrew AS (
@@ -60,7 +61,8 @@ OWNER_RETENTION = f"""
 WITH active AS (SELECT DISTINCT id, {_WEEK} AS week FROM logins JOIN ongs ON id = login),
 cohorts AS (SELECT id, min(week) AS cohort_week FROM active GROUP BY id),
 weeks AS (
-    SELECT *, unnest(range(((SELECT max(week) FROM active) - cohort_week) // 7 + 1))::INT AS weeks_later
+    SELECT *, unnest(range(((SELECT max(week) FROM active) - cohort_week) // 7 + 1))::INT
+              AS weeks_later
     FROM cohorts
 )
 SELECT cohort_week, weeks_later, count(*) AS cohort_size, count(a.id) AS n_active,

@@ -1,5 +1,7 @@
 """The audits' results in DuckDB's SQL. The tests compare the jobs with these statements."""
 
+from amparo.plans.feed.sql import FEED_REQUESTS
+
 FORBIDDEN_DELETE_AUDIT = """
 SELECT caller, caller IN (SELECT id FROM ongs) AS registered, count(*) AS n_requests,
        count(id) AS n_foreign, count(DISTINCT id) AS n_targets, count(DISTINCT ong_id) AS n_victims,
@@ -43,3 +45,28 @@ reached(ong_id, hops, origin_device) USING KEY (ong_id) AS (
 )
 SELECT * FROM reached
 """
+
+DELETE_SWEEPS = """
+WITH runs AS (
+    SELECT *, incident_id::HUGEINT - dense_rank() OVER (PARTITION BY caller ORDER BY incident_id)
+              AS run
+    FROM delete_requests WHERE caller IS NOT NULL AND incident_id IS NOT NULL
+)
+SELECT caller, min(incident_id) AS first_id, max(incident_id) AS last_id,
+       count(DISTINCT incident_id) AS n_targets,
+       min(requested_at) AS first_at, max(requested_at) AS last_at
+FROM runs GROUP BY caller, run HAVING n_targets >= 5
+"""
+
+FIND_CRAWLERS = f"""
+WITH {FEED_REQUESTS},
+days AS (
+    SELECT device, count(DISTINCT seq) AS n,
+           count(DISTINCT floor(epoch(requested_at) / 3600)) AS hours
+    FROM read_requests WHERE device IS NOT NULL GROUP BY device, floor(epoch(requested_at) / 86400)
+)
+SELECT device, sum(n)::BIGINT AS n_requests, count(*) AS n_days,
+       count(*) FILTER (hours >= 12) AS n_long_days,
+       (SELECT max(page) FROM feed_requests f WHERE f.device = days.device) AS deepest_page
+FROM days GROUP BY device HAVING n_long_days > 0
+"""

@@ -6,6 +6,7 @@ share of organisations with one at least as high. The score adds up the surprise
 neither scaling nor weights (the idea of ECOD; Li and others, 2022).
 """
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,9 @@ from amparo.sources.workspace import stage
 ASPECTS = ("contacts", "amounts", "logins", "deletes")
 MAX_REASONS = 3
 
+# A signal is named as a reason if fewer than one organisation in ten has it as strongly.
+REASON_SURPRISE = math.log(10)
+
 # Shares are taken as if there were this many more harmless rows, so one of one is not extreme.
 SHARE_PRIOR = 5
 
@@ -105,7 +109,7 @@ def with_surprise(signals: DataFrame, population: int) -> DataFrame:
 
 
 def score_suspicious_ongs(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Rank organisations for moderators by how unusual their contacts, amounts, logins and deletes are.
+    """Rank organisations by how unusual their contacts, amounts, logins and deletes are.
 
     Every organisation gets a ``score``, its part for each of the four aspects, the signals that
     weigh most as ``reasons``, and a ``suspicion_rank`` from 1 for the most unusual.
@@ -121,13 +125,16 @@ def score_suspicious_ongs(spark: SparkSession, data_dir: DataDir) -> DataFrame:
         delete_signals(deletes, incidents),
     ]
     signals = stage(
-        reduce(DataFrame.unionByName, parts).where("strength > 0").join(names, "ong_id", "left_semi")
+        reduce(DataFrame.unionByName, parts).where("strength > 0").join(
+            names, "ong_id", "left_semi"
+        )
     )
     scores = {"score": F.sum("surprise")} | {
         f"{aspect}_score": F.sum(F.when(F.col("aspect") == aspect, F.col("surprise")))
         for aspect in ASPECTS
     }
-    by_weight = F.sort_array(F.collect_list(F.struct("surprise", "signal")), False)["signal"]
+    reason = F.when(F.col("surprise") > REASON_SURPRISE, F.struct("surprise", "signal"))
+    by_weight = F.sort_array(F.collect_list(reason), False)["signal"]
     scored = (
         with_surprise(signals, ongs.count())
         .where("surprise > 0")

@@ -45,7 +45,7 @@ class Deletes:
 
     @property
     def effective(self) -> DataFrame:
-        """The ``id``, ``ong_id`` and ``value`` of each deleted incident, with the deleting request."""
+        """Each deleted incident's ``id``, ``ong_id`` and ``value``, with the deleting request."""
         return (
             self.attempts.where("caller = owner")
             .groupBy(F.col("incident_id").alias("id"), F.col("owner").alias("ong_id"), "value")

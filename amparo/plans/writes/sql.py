@@ -139,7 +139,9 @@ WITH judged AS (
                 ELSE 'forbidden'
            END AS status
     FROM (SELECT DISTINCT * FROM delete_requests) LEFT JOIN incidents ON id = incident_id
-    WINDOW earlier AS (PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    WINDOW earlier AS (
+        PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )
 )
 SELECT seq, incident_id, status, CASE WHEN status <> 'not_found' THEN ong_id END AS owner
 FROM judged
@@ -156,3 +158,21 @@ LEFT JOIN registered g ON g.seq = a.seq
 LEFT JOIN created c ON c.seq = a.seq
 LEFT JOIN final_ongs o ON o.id = c.ong_id
 """
+
+INGEST_ONGS_JSON = f"""
+WITH {REGISTRATION_LOG}, {REQUESTS}
+SELECT seq, name, email, whatsapp, city, uf, status = 'registered' AS valid FROM requests
+"""
+
+INGEST_INCIDENTS_JSON = f"""
+WITH {CASE_LOG}, {REQUESTS}
+SELECT seq, title, description, value, value_text, caller AS ong_id, status = 'created' AS valid
+FROM requests
+"""
+
+AUTHORIZE_DELETES = f"""
+SELECT incident_id, max(owner) AS owner, max(seq) FILTER (status = 'deleted') AS deleted_seq,
+       count(*) FILTER (status = 'forbidden') AS n_forbidden,
+       count(*) FILTER (status = 'not_found') AS n_not_found
+FROM ({DELETE_INCIDENTS}) GROUP BY incident_id
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from amparo.session import runs_on_one_machine
+from amparo.session import runs_in_one_process
 
 URL_SETTING = "spark.amparo.database.url"
 
@@ -36,7 +36,7 @@ class Database:
         url = url or spark.conf.get(URL_SETTING, None)
         if url:
             return cls(spark, url, **options)
-        if not runs_on_one_machine(spark):
+        if not runs_in_one_process(spark):
             raise ValueError(f"set {URL_SETTING} to a database that all executors can reach")
         # Otherwise the embedded database leaves its log file in the working directory.
         spark._jvm.System.setProperty(
@@ -59,8 +59,10 @@ class Database:
         rows.write.jdbc(self.url, table, "overwrite", options)
         return n_rows
 
-    def read(self, table: str, schema: StructType, key: str, cuts: Sequence[int | str]) -> DataFrame:
-        """Read ``table`` as ``schema``, with one query for each range of ``key`` between ``cuts``."""
+    def read(
+        self, table: str, schema: StructType, key: str, cuts: Sequence[int | str]
+    ) -> DataFrame:
+        """Read ``table`` as ``schema``, with one query per range of ``key`` between ``cuts``."""
         column = self._quoted(key)
         bounds = [_literal(cut) for cut in cuts]
         ranges = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(bounds)]

@@ -14,7 +14,7 @@ An output folder takes one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
@@ -27,10 +27,10 @@ from amparo.sources.files import SharedPath, unique_name
 from amparo.sources.sizes import estimated_bytes
 from amparo.sources.workspace import WRITE_OPTIONS, shared_folder
 
-# A table's changes are folded together when they would take more folders than this.
-MAX_CHANGE_FOLDERS = 16
+# This many appended or merged folders are folded into one, and as many of those into one again. So
+# both the number of folders and the number of times that a row is rewritten grow logarithmically.
+FOLD_EVERY = 16
 
-_MANIFESTS = "_versions"
 _VERSION = "_version"
 _DELETED = "_deleted"
 
@@ -66,14 +66,45 @@ Write = DataFrame | AsJson | Append | Merge
 
 @dataclass(frozen=True)
 class TableFiles:
-    """A table's entry in a manifest: folders of rows, and of the changes made to them since."""
+    """A table's entry in a manifest: folders of rows, and of the changes merged into them since."""
 
     schema: dict
-    format: str = "parquet"
-    folders: list[str] = field(default_factory=list)
+    format: str
+    folders: list[str]
+    n_appends: int = 1
     changes: list[str] = field(default_factory=list)
+    n_merges: int = 0
     key: list[str] = field(default_factory=list)
 
+    def read(self, root: SharedPath) -> DataFrame:
+        rows = self.read_rows(root, self.folders)
+        if not self.changes:
+            return rows
+        changes = self.read_changes(root, self.changes)
+        return (
+            rows.join(changes, self.key, "left_anti")
+            .select(rows.columns)
+            .unionByName(changes.where(~F.col(_DELETED)).select(rows.columns))
+        )
+
+    def read_rows(self, root: SharedPath, folders: list[str]) -> DataFrame:
+        return _load(root, folders, StructType.fromJson(self.schema), self.format)
+
+    def read_changes(self, root: SharedPath, folders: list[str]) -> DataFrame:
+        """The last change to each key in the given folders of changes."""
+        schema = StructType.fromJson(self.schema)
+        schema.add(_DELETED, BooleanType()).add(_VERSION, LongType())
+        changes = _load(root, folders, schema, "parquet")
+        if len(folders) == 1:
+            return changes
+        recency = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_VERSION)))
+        return changes.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
+
+
+def _load(root: SharedPath, folders: list[str], schema: StructType, file_format: str) -> DataFrame:
+    reader = root.spark.read.schema(schema).option("mode", "FAILFAST")
+    return reader.load([(root / folder).uri for folder in folders], file_format)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -86,31 +117,11 @@ class Version:
 
     def read(self, name: str) -> DataFrame:
         """A table as of this version, read with the schema that it was written with."""
-        table = self.tables[name]
-        rows = self._load(table.folders, StructType.fromJson(table.schema), table.format)
-        if not table.changes:
-            return rows
-        changes = self.net_changes(name)
-        return (
-            rows.join(changes, table.key, "left_anti")
-            .select(rows.columns)
-            .unionByName(changes.where(~F.col(_DELETED)).select(rows.columns))
-        )
+        return self.tables[name].read(self.root)
 
-    def net_changes(self, name: str) -> DataFrame:
-        """The last change to each key of a table since it was last written in full."""
-        table = self.tables[name]
-        schema = StructType.fromJson(table.schema)
-        schema.add(_DELETED, BooleanType()).add(_VERSION, LongType())
-        changes = self._load(table.changes, schema, "parquet")
-        if len(table.changes) == 1:
-            return changes
-        recency = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc(_VERSION)))
-        return changes.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
 
-    def _load(self, folders: list[str], schema: StructType, file_format: str) -> DataFrame:
-        reader = self.root.spark.read.schema(schema).option("mode", "FAILFAST")
-        return reader.load([(self.root / folder).uri for folder in folders], file_format)
+def _manifest_name(number: int) -> str:
+    return f"{number:010d}.json"
 
 
 class Output:
@@ -122,14 +133,20 @@ class Output:
             self.root = shared_folder(spark) / unique_name("amparo-output")
         else:
             self.root = SharedPath(spark, str(folder))
+        self._manifests = self.root / "_versions"
+        self._newest_seen = 0
 
     def latest(self) -> Version:
         """The newest complete version; number 0, without tables, if there is none."""
-        manifests = self.root / _MANIFESTS
-        names = [name for name in manifests.names() if name.endswith(".json")]
-        if not names:
+        # A stream asks with every batch, so only the first call lists all the manifests.
+        if not self._newest_seen:
+            names = (name.removesuffix(".json") for name in self._manifests.names())
+            self._newest_seen = max((int(name) for name in names if name.isdigit()), default=0)
+        while (self._manifests / _manifest_name(self._newest_seen + 1)).exists():
+            self._newest_seen += 1
+        if not self._newest_seen:
             return Version(self.root)
-        manifest = json.loads((manifests / names[-1]).read_text())
+        manifest = json.loads((self._manifests / _manifest_name(self._newest_seen)).read_text())
         tables = {name: TableFiles(**table) for name, table in manifest["tables"].items()}
         return Version(self.root, manifest["number"], tables, manifest["marks"])
 
@@ -139,7 +156,9 @@ class Output:
         Tables and marks that are not named carry over from the previous version.
         """
         previous = self.latest()
-        steps = [partial(self._write, previous, name, write) for name, write in writes.items()]
+        steps = [
+            partial(_TableWriter(previous, name).write, write) for name, write in writes.items()
+        ]
         written = concurrently(self.spark, *steps)
         version = Version(
             self.root,
@@ -152,45 +171,63 @@ class Output:
             "marks": version.marks,
             "tables": {name: asdict(table) for name, table in version.tables.items()},
         }
-        (self.root / _MANIFESTS).add_file(f"{version.number:010d}.json", json.dumps(manifest))
+        self._manifests.add_file(_manifest_name(version.number), json.dumps(manifest))
         return version
 
-    def _write(self, previous: Version, name: str, write: Write) -> TableFiles:
-        table = previous.tables.get(name)
+
+@dataclass(frozen=True)
+class _TableWriter:
+    """Writes the files of one table for the version after ``previous``."""
+
+    previous: Version
+    name: str
+
+    def write(self, write: Write) -> TableFiles:
+        table = self.previous.tables.get(self.name)
+        if table and isinstance(write, Append):
+            return self._append(table, write.rows)
         if table and isinstance(write, Merge):
-            return self._merge(previous, name, write)
-        rows = write if isinstance(write, DataFrame) else write.rows
-        file_format = "json" if isinstance(write, AsJson) else "parquet"
-        kept = table.folders if table and isinstance(write, Append) else []
-        folder = self._save(previous, name, rows, file_format)
-        return TableFiles(rows.schema.jsonValue(), file_format, [*kept, folder])
-
-    def _merge(self, previous: Version, name: str, merge: Merge) -> TableFiles:
+            return self._merge(table, write)
+        if isinstance(write, AsJson):
+            return self._replace(write.rows, "json")
+        return self._replace(write if isinstance(write, DataFrame) else write.rows)
+
+    def _replace(self, rows: DataFrame, file_format: str = "parquet") -> TableFiles:
+        return TableFiles(rows.schema.jsonValue(), file_format, [self._save(rows, file_format)])
+
+    def _append(self, table: TableFiles, rows: DataFrame) -> TableFiles:
+        count = table.n_appends + 1
+        folders = self._fold([*table.folders, self._save(rows)], count, table.read_rows)
+        return replace(table, folders=folders, n_appends=count)
+
+    def _merge(self, table: TableFiles, merge: Merge) -> TableFiles:
         changes = merge.rows.withColumn(_DELETED, F.lit(False))
         if merge.deletes is not None:
             deletes = merge.deletes.select(*merge.key, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(deletes, allowMissingColumns=True)
-        changes = changes.withColumn(_VERSION, F.lit(previous.number + 1).cast("long"))
-        table = previous.tables[name]
-        folders = [*table.changes, self._save(previous, name, changes)]
-        table = replace(table, key=list(merge.key), changes=folders)
-        if len(folders) <= MAX_CHANGE_FOLDERS:
-            return table
-        return self._fold(replace(previous, tables={name: table}), name)
-
-    def _fold(self, version: Version, name: str) -> TableFiles:
-        """Fold a table's changes into one folder, or into the table once they outweigh it."""
-        table = version.tables[name]
-        changes = version.net_changes(name)
-        unchanged = replace(version, tables={name: replace(table, changes=[])}).read(name)
-        if estimated_bytes(changes) < estimated_bytes(unchanged):
-            return replace(table, changes=[self._save(version, name, changes)])
-        return replace(table, folders=[self._save(version, name, version.read(name))], changes=[])
-
-    def _save(
-        self, previous: Version, name: str, rows: DataFrame, file_format: str = "parquet"
-    ) -> str:
-        folder = unique_name(f"{name}/{previous.number + 1:010d}")
+        changes = changes.withColumn(_VERSION, F.lit(self.previous.number + 1).cast("long"))
+        table = replace(table, key=list(merge.key), n_merges=table.n_merges + 1)
+        folders = [*table.changes, self._save(changes)]
+
+        root = self.previous.root
+        if table.n_merges % FOLD_EVERY == 0:
+            weight = estimated_bytes(table.read_changes(root, folders))
+            if weight >= estimated_bytes(table.read_rows(root, table.folders)):
+                return self._replace(replace(table, changes=folders).read(root))
+        return replace(table, changes=self._fold(folders, table.n_merges, table.read_changes))
+
+    def _fold(
+        self, folders: list[str], count: int, read: Callable[[SharedPath, list[str]], DataFrame]
+    ) -> list[str]:
+        """Fold the newest folders after write number ``count``, as a counter carries its digits."""
+        while count % FOLD_EVERY == 0:
+            newest = read(self.previous.root, folders[-FOLD_EVERY:])
+            folders = [*folders[:-FOLD_EVERY], self._save(newest)]
+            count //= FOLD_EVERY
+        return folders
+
+    def _save(self, rows: DataFrame, file_format: str = "parquet") -> str:
+        folder = unique_name(f"{self.name}/{self.previous.number + 1:010d}")
         writer = rows.write.options(ignoreNullFields=False, **WRITE_OPTIONS)
-        writer.save((self.root / folder).uri, file_format)
+        writer.save((self.previous.root / folder).uri, file_format)
         return folder

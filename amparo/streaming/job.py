@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from amparo.session import default_settings
+from amparo.session import default_settings, runs_in_one_process
 from amparo.sources.files import SharedPath
 from amparo.sources.outputs import Output, Version, Write
 from amparo.sources.tables import DataDir, read_table
@@ -80,10 +80,9 @@ class StreamJob(ABC):
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep running with a batch ``every`` interval."""
-        if not self.output.latest().tables:
-            self.output.publish(*self.initial())
+        self._current()
         rows = self.transform(*map(self.inbox.stream, self.logs))
-        with default_settings(self.spark, STATE_SETTINGS):
+        with default_settings(self.spark, self._settings()):
             return (
                 rows.writeStream.outputMode(self.output_mode)
                 .option("checkpointLocation", (self.output.root / "_checkpoint").uri)
@@ -95,11 +94,24 @@ class StreamJob(ABC):
     def run(self, batches: int = REPLAY_BATCHES) -> Version:
         """Catch up with the inbox, or replay the stored logs with a restart after each batch."""
         if self.replays:
-            for _ in self.inbox.replay({log: self.table(log) for log in self.logs}, batches):
+            arrivals = self.inbox.replay({log: self.table(log) for log in self.logs}, batches)
+            for _ in arrivals:
                 self.start().awaitTermination()
-        if not (self.replays and self.output.latest().tables):
+        else:
             self.start().awaitTermination()
-        return self.output.latest()
+        return self._current()
+
+    def _current(self) -> Version:
+        """The latest version, after publishing the initial one if there is none."""
+        latest = self.output.latest()
+        return latest if latest.tables else self.output.publish(*self.initial())
+
+    def _settings(self) -> dict[str, str]:
+        if not runs_in_one_process(self.spark):
+            return STATE_SETTINGS
+        # Every partition has its own state store, and one machine gains nothing from hundreds.
+        cores = self.spark.sparkContext.defaultParallelism
+        return {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
 
     def _publish_batch(self, rows: DataFrame, number: int) -> None:
         with scratch_scope(self.spark):
@@ -108,8 +120,15 @@ class StreamJob(ABC):
             current = self.output.latest()
             query = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             published = current.marks.get("batch", -1)
-            if current.marks.get("query", query) != query or number not in (published, published + 1):
-                raise RuntimeError(f"the checkpoint does not match the tables in {current.root.uri}")
+            if current.marks.get("query", query) != query or number not in (
+                published,
+                published + 1,
+            ):
+                raise RuntimeError(
+                    f"the checkpoint does not match the tables in {current.root.uri}"
+                )
             if number > published:
                 update = self.apply(batch, current)
-                self.output.publish(update.writes, {**update.marks, "query": query, "batch": number})
+                self.output.publish(
+                    update.writes, {**update.marks, "query": query, "batch": number}
+                )

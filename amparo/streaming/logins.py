@@ -73,7 +73,9 @@ class FollowUpStream(StreamJob):
         ).dropna()
 
     def apply(self, batch: DataFrame, current: Version) -> Update:
-        in_reach = F.col("requested_at").between(*time_range(batch, "requested_at", FOLLOW_UP_WITHIN))
+        in_reach = F.col("requested_at").between(
+            *time_range(batch, "requested_at", FOLLOW_UP_WITHIN)
+        )
 
         def arrived(kind: str) -> DataFrame:
             return batch.where(F.col("table_name") == kind).drop("table_name")
@@ -94,7 +96,10 @@ class FollowUpStream(StreamJob):
             millis_between(F.col("requested_at"), F.col("match_at")).alias("delay_ms"),
         )
         return Update(
-            {"followups": Merge(["seq"], followups), "profile_requests": Append(profiles.distinct())}
+            {
+                "followups": Merge(["seq"], followups),
+                "profile_requests": Append(profiles.distinct()),
+            }
         )
 
 

@@ -102,7 +102,9 @@ class OwnerTotalsStream(StreamJob):
         return Update(writes, _progress(changes))
 
 
-def _movements(incidents: DataFrame, *, opened: int, created: int = 0, deleted: int = 0) -> DataFrame:
+def _movements(
+    incidents: DataFrame, *, opened: int, created: int = 0, deleted: int = 0
+) -> DataFrame:
     return incidents.select(
         "ong_id",
         F.lit(created).alias("n_created"),
@@ -124,25 +126,27 @@ class AnnouncementStream(StreamJob):
     logs = ("incident_submissions",)
 
     def initial(self) -> Update:
-        return self._announce(self.empty(SCHEMAS["incident_submissions"].toDDL()))
+        no_submissions = self.empty(SCHEMAS["incident_submissions"].toDDL())
+        return self._announce(self.transform(no_submissions))
 
     def transform(self, submissions: DataFrame) -> DataFrame:
-        return submissions.dropDuplicates(["seq"])
+        cases = read_cases(submissions.dropDuplicates(["seq"]))
+        return cases.select(*submissions.columns, "title", "value", "status")
 
     def apply(self, batch: DataFrame, current: Version) -> Update:
         return self._announce(batch)
 
-    def _announce(self, submissions: DataFrame) -> Update:
-        cases = read_cases(submissions).withColumn("ong_id", F.col("caller"))
+    def _announce(self, cases: DataFrame) -> Update:
         contacts = [*OWNER_CONTACTS, F.lit(True).alias("known")]
+        cases = cases.withColumn("ong_id", F.col("caller"))
+        cases = with_owner(cases, self.table("ongs"), contacts, "left", spread_by="seq")
         unknown = (F.col("status") == "created") & F.isnull("known")
-        judged = with_owner(cases, self.table("ongs"), contacts, "left", spread_by="seq").withColumn(
-            "status", F.when(unknown, "unknown_owner").otherwise(F.col("status"))
-        )
-        announced = judged.where("status = 'created'").select(
+        cases = cases.withColumn("status", F.when(unknown, "unknown_owner").otherwise(cases.status))
+        announced = cases.where("status = 'created'").select(
             "seq", "requested_at", "title", "value", "ong_id", *OWNER_CONTACTS
         )
-        refused = judged.where("status != 'created'").select(*submissions.columns, "status")
+        request = SCHEMAS["incident_submissions"].names
+        refused = cases.where("status != 'created'").select(*request, "status")
         return Update({"announcements": Append(announced), "quarantine": Append(refused)})
 
 

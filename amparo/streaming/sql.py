@@ -41,7 +41,8 @@ FROM requests GROUP BY ALL
 
 STREAM_LOGIN_GUESSING = """
 WITH attempts AS (
-    SELECT *, to_timestamp((floor(epoch(requested_at) / 300) - unnest([0, 1])) * 300) AS window_start
+    SELECT *, to_timestamp((floor(epoch(requested_at) / 300) - unnest([0, 1])) * 300)
+              AS window_start
     FROM (SELECT DISTINCT * FROM logins WHERE device IS NOT NULL)
 )
 SELECT device, window_start, count(*) - count(id) AS n_failed, count(id) AS n_ok

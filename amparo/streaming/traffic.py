@@ -24,7 +24,9 @@ class RouteTrafficStream(StreamJob):
     output_mode = "update"
 
     def initial(self) -> Update:
-        return Update({"traffic": self.empty("hour_start timestamp, route string, n_requests bigint")})
+        return Update(
+            {"traffic": self.empty("hour_start timestamp, route string, n_requests bigint")}
+        )
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         def known(column: str, routes: tuple[str, ...]) -> Column:

@@ -33,7 +33,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def large_spark(spark):
-    """A session in which nothing fits in a broadcast, so small inputs get the plans of huge ones."""
+    """A session that broadcasts nothing, so small inputs get the plans of huge ones."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session

@@ -38,7 +38,12 @@ PAGES = [None, None, "1", "2", "02", "3", "7", "20", "24", "30", "9" * 18, "9" *
 # Each limit that a job applies to a gap, and a microsecond more.
 GAPS = [timedelta(minutes=minutes) for minutes in (0, 0, 1, 5, 10, 30, 60, 24 * 60)]
 GAPS += [gap + timedelta(microseconds=1) for gap in GAPS]
-MOMENTS = [at(hours=1), at(hours=1), at(days=6, hours=23, minutes=55), at(days=22, microseconds=999)]
+MOMENTS = [
+    at(hours=1),
+    at(hours=1),
+    at(days=6, hours=23, minutes=55),
+    at(days=22, microseconds=999),
+]
 
 
 class _Maker:
@@ -112,7 +117,8 @@ class _Maker:
         caller, body = self.creation(seq)
         if self.random.random() < 0.5:
             return "delete", *self.deletion(seq), self.pick([None, body])
-        return self.mostly("create", [None, "update", "Create"], 0.9), caller, self.pick([None, 0]), body
+        op = self.mostly("create", [None, "update", "Create"], 0.9)
+        return op, caller, self.pick([None, 0]), body
 
     def login(self, _):
         if self.random.random() < 0.25:
@@ -151,16 +157,21 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         (number, *make.case(), Decimal(make.pick(VALUES)), owner)
         for number, owner in make.owners.items()
     ]
+    # Just enough, and just too little, to count as a sweep and as a crawler.
+    swept = [(f"sweeps{size}", -(2**63) + n) for size in (4, 5) for n in range(size)]
+    sweeps = [(seq, at(seconds=seq), *row) for seq, row in enumerate(swept)]
+    crawled = [(at(hours=2 * n), f"crawls{size}") for size in (11, 12) for n in range(size)]
+    crawls = [(seq, *row, "incidents", None, str(seq)) for seq, row in enumerate(crawled)]
     return {
         "ongs": ongs,
         "incidents": incidents,
         "incident_counter": [(3,), (LAST_ID,)],
         "ong_submissions": make.log(make.registration, 80),
         "incident_submissions": make.log(make.creation, 300),
-        "delete_requests": make.log(make.deletion, 150),
+        "delete_requests": make.log(make.deletion, 150) + sweeps,
         "change_log": make.log(make.change, 400),
         "logins": make.log(make.login, 350),
-        "read_requests": make.log(make.read, 400),
+        "read_requests": make.log(make.read, 400) + crawls,
         "ong_extracts": make.extracts(ongs, UNKNOWN_IDS, make.ong),
         "incident_extracts": make.extracts(
             [(*row[:3], str(row[3]), row[4]) for row in incidents],

@@ -82,7 +82,13 @@ class Service:
         if read_amount(value) is None:
             return {"status": "bad_value"}
         self.last_id += 1
-        self.incidents[self.last_id] = (self.last_id, title, description, read_amount(value), caller)
+        self.incidents[self.last_id] = (
+            self.last_id,
+            title,
+            description,
+            read_amount(value),
+            caller,
+        )
         return {"status": "created", "incident_id": self.last_id, "orphan": caller not in self.ongs}
 
     def _delete(self, caller, incident_id) -> dict:

@@ -37,7 +37,9 @@ def test_migration_loses_no_row_and_leaves_no_orphan(spark, awkward, awkward_dir
 
 
 def test_survivors_take_over_the_incidents(spark, awkward, awkward_dir, out):
-    survivor = dict(rows_of(merge_duplicate_ongs(spark, awkward_dir, out).select("id", "survivor_id")))
+    survivor = dict(
+        rows_of(merge_duplicate_ongs(spark, awkward_dir, out).select("id", "survivor_id"))
+    )
     version = Output(spark, out).latest()
     assert bag(version.read("ongs")) == bag(o for o in awkward["ongs"] if survivor[o[0]] == o[0])
     moved = [(*row, survivor.get(owner, owner)) for *row, owner in awkward["incidents"]]
@@ -59,7 +61,9 @@ def test_rotation_avoids_every_id_in_use(large_spark, awkward, tmp_path, out):
     assert new[HOT] == third
     assert len(set(new.values()) - set(new) - set(owned)) == len(ongs)
     assert all(re.fullmatch("[0-9a-f]{8}", new_id) for new_id in new.values())
-    assert bag(result) == bag((o, new[o], name, len(owned[o]), sum(owned[o])) for o, name, *_ in ongs)
+    assert bag(result) == bag(
+        (o, new[o], name, len(owned[o]), sum(owned[o])) for o, name, *_ in ongs
+    )
     version = Output(large_spark, out).latest()
     assert bag(version.read("ongs")) == bag((new[old], *row) for old, *row in ongs)
     assert bag(version.read("incidents")) == bag((*row, new.get(o, o)) for *row, o in incidents)
@@ -67,7 +71,9 @@ def test_rotation_avoids_every_id_in_use(large_spark, awkward, tmp_path, out):
 
 def test_rotation_keeps_published_ids_and_is_otherwise_unpredictable(spark, awkward_dir, out):
     def rotate(output_dir):
-        return dict(rows_of(rotate_ong_ids(spark, awkward_dir, output_dir).select("old_id", "new_id")))
+        return dict(
+            rows_of(rotate_ong_ids(spark, awkward_dir, output_dir).select("old_id", "new_id"))
+        )
 
     stopped_early = frame(spark, "old_id string, new_id string", [(HOT, "11111111")])
     Output(spark, out).publish({"id_map": stopped_early})

@@ -29,7 +29,8 @@ def test_every_job_accepts_its_parsed_options():
         signature = inspect.signature(job)
         output = ["--output-dir", "out"] if "output_dir" in signature.parameters else []
         options = vars(parser.parse_args([name, "--data", "tables", *output]))
-        assert options.keys() - {"job", "result_dir", "show"} == signature.parameters.keys() - {"spark"}
+        passed_on = options.keys() - {"job", "result_dir", "show"}
+        assert passed_on == signature.parameters.keys() - {"spark"}
 
 
 def test_the_readme_lists_every_job():

@@ -27,7 +27,9 @@ def quality(spark, out):
 
 def test_suggested_amounts_beat_the_median(spark, medium_dir, out):
     cases = suggest_amount(spark, medium_dir, out).toPandas().astype({"value": float})
-    tested, trained = (cases[(cases.held_out == side) & (cases.value > 0)] for side in (True, False))
+    tested, trained = (
+        cases[(cases.held_out == side) & (cases.value > 0)] for side in (True, False)
+    )
     error = np.log(tested.suggested_value / tested.value).abs().mean()
     baseline = np.log(trained.value.median() / tested.value).abs().mean()
     assert error <= 0.5 * baseline
@@ -61,7 +63,9 @@ def test_withdrawal_scores_rank_well_and_are_calibrated(spark, medium_dir, out):
 def test_held_out_deletes_influence_no_score(spark, awkward, awkward_dir, tmp_path):
     deletes = [row for row in awkward["delete_requests"] if (row[-1] or 0) % 5]
     blind = write_tables(tmp_path, incidents=awkward["incidents"], delete_requests=deletes)
-    first, second = (sorted(rows_of(predict_withdrawal(spark, data))) for data in (awkward_dir, blind))
+    first, second = (
+        sorted(rows_of(predict_withdrawal(spark, data))) for data in (awkward_dir, blind)
+    )
     assert [row[-1] for row in first] == pytest.approx([row[-1] for row in second])
     claims = {(target, caller) for *_, caller, target in awkward["delete_requests"]}
     labels = [(n, n % 5 == 0, (n, owner) in claims) for n, *_, owner in awkward["incidents"]]
@@ -74,7 +78,7 @@ def test_next_to_nothing_to_learn_from(spark, tmp_path, ids, title):
     data = write_tables(tmp_path, incidents=[(n, title, "", Decimal(20), "owner") for n in ids])
     amounts = [row.suggested_value for row in suggest_amount(spark, data).collect()]
     assert amounts == pytest.approx([20 if 1 in ids else 1] * len(ids))
-    assert [0 <= row.score <= 0.5 for row in predict_withdrawal(spark, data).collect()] == [True] * len(ids)
+    assert predict_withdrawal(spark, data).where("score BETWEEN 0 AND 0.5").count() == len(ids)
     assert len({row.theme for row in incident_themes(spark, data).collect()}) == 1
 
 
@@ -140,7 +144,9 @@ def test_related_cases_ask_for_like_things(spark, medium_dir):
     titles = {row[0]: set(row[1].lower().split()) for row in sql_rows(INCIDENT_FEED, medium_dir)}
 
     def likeness(pairs):
-        return np.mean([len(titles[a] & titles[b]) / (len(titles[a] | titles[b]) or 1) for a, b in pairs])
+        return np.mean(
+            [len(titles[a] & titles[b]) / (len(titles[a] | titles[b]) or 1) for a, b in pairs]
+        )
 
     related = rows_of(related_incidents(spark, medium_dir).select("id", "related_id"))
     assert likeness(related) >= 3 * likeness(pairwise(titles))
@@ -151,7 +157,9 @@ def test_planted_offenders_lead_the_moderators_list(large_spark, tmp_path):
     ids = [f"ong{number:02}" for number in range(60)]
     ongs = [(o, "Casa", f"{o}@x.example", f"119000000{o[3:]}", "Recife", "PE") for o in ids]
     ongs[0] = (ids[0], "", "none", "0", "", "?")
-    incidents = [(n, "t", "d", Decimal(10**8 if n in (0, 1) else 100), o) for n, o in enumerate(ids)]
+    incidents = [
+        (n, "t", "d", Decimal(10**8 if n in (0, 1) else 100), o) for n, o in enumerate(ids)
+    ]
     logins = [("guesser", f"guess{n}") for n in range(20)] + [("guesser", ids[2]), *zip(ids, ids)]
     deletes = [(ids[3], target) for target in range(10, 20)] + [(ids[9], 9), ("stranger", 1)]
     data = write_tables(

@@ -40,7 +40,9 @@ def wide_spark(spark):
 
 
 def half_hot(spark, hot):
-    return spark.range(20_000).withColumn("key", F.when(F.col("id") % 2 == 0, hot).otherwise(F.col("id")))
+    return spark.range(20_000).withColumn(
+        "key", F.when(F.col("id") % 2 == 0, hot).otherwise(F.col("id"))
+    )
 
 
 def largest_task_share(rows) -> float:
@@ -172,7 +174,13 @@ def test_spans_unite_up_to_the_gap(spark):
 
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark, random):
     chain = random.sample(range(1000), 1000)
-    links = [*pairwise(chain), *((2500, n) for n in range(2000, 2500)), (-1, -2), (-2, -3), (-3, -1)]
+    links = [
+        *pairwise(chain),
+        *((2500, n) for n in range(2000, 2500)),
+        (-1, -2),
+        (-2, -3),
+        (-3, -1),
+    ]
     expected = [(n, 0) for n in chain] + [(n, 2000) for n in range(2000, 2501)]
     expected += [(n, -3) for n in (-1, -2, -3)]
     assert bag(connected_components(frame(spark, "a long, b long", links * 2))) == bag(expected)
@@ -188,7 +196,9 @@ def test_reach_takes_the_shortest_chain_and_then_the_lowest_origin(spark, random
                 found[node] = min(found.get(node, (hops, hubs[hub])), (hops, hubs[hub]))
         offers = sorted(((found[n], hub) for hub, n in memberships if n in found), reverse=True)
         hubs = {hub: origin for (_, origin), hub in offers}
-    actual = reach(frame(spark, "hub int, node int", memberships), frame(spark, "hub int", zip(sources)))
+    actual = reach(
+        frame(spark, "hub int, node int", memberships), frame(spark, "hub int", zip(sources))
+    )
     assert bag(actual.select("node", "hops", "origin")) == bag((n, *at) for n, at in found.items())
 
 
@@ -233,7 +243,9 @@ def test_nearest_text_does_not_depend_on_how_buckets_split(spark, random, bucket
         distance, match = min(others)
         if distance <= 2:
             expected.append((number, match, distance))
-    table = frame(spark, "id int, block string, text string", [(n, *t) for n, t in enumerate(texts)])
+    table = frame(
+        spark, "id int, block string, text string", [(n, *t) for n, t in enumerate(texts)]
+    )
     assert bag(nearest_within_two_edits(stage(table), bucket_size)) == bag(expected)
 
 
@@ -259,7 +271,10 @@ def test_positions_of_a_shifting_list(spark, random, max_fanout):
 def test_strongest_overlaps_are_exact(large_spark, random):
     weights = dict(zip("abcdefgh", [1, 1, 2, 3, 3, 5, 8, 9], strict=True))
     items = {
-        number: (random.choice(["hot", *"pqrstuv"] + ["hot"] * 5), set(scribble(random, "abcdefgh", 4)))
+        number: (
+            random.choice(["hot", *"pqrstuv"] + ["hot"] * 5),
+            set(scribble(random, "abcdefgh", 4)),
+        )
         for number in range(150)
     }
     expected = []
@@ -270,11 +285,13 @@ def test_strongest_overlaps_are_exact(large_spark, random):
         del by_owner[owner]
         best = sorted(map(max, by_owner.values()), reverse=True)[:3]
         whole = sum(weights[word] for word in own) or 1
-        expected += [(number, n, other, shared / whole) for n, (shared, other) in enumerate(best, 1)]
+        expected += [
+            (number, n, other, shared / whole) for n, (shared, other) in enumerate(best, 1)
+        ]
     table = frame(
         large_spark,
         "id long, owner string, keywords array<struct<word: string, weight: long>>",
         [(n, owner, [(w, weights[w]) for w in sorted(own)]) for n, (owner, own) in items.items()],
     )
-    actual = strongest_overlaps(table, 3).select("id", "place", "match_id", "score")
+    actual = strongest_overlaps(table, 3, 4).select("id", "place", "match_id", "score")
     assert bag(actual) == bag(expected)

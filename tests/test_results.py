@@ -31,7 +31,7 @@ WITH_SQL = [name for name in JOBS if statement_of(name)]
 
 @pytest.fixture(scope="module")
 def results(request, spark):
-    """The result and plan of each selected job. Jobs this small mostly wait, so several run at once."""
+    """Each selected job's result and plan. Jobs this small mostly wait, so several run at once."""
 
     def run(name, folder, settings):
         session = spark.newSession()
@@ -40,7 +40,9 @@ def results(request, spark):
         result = JOBS[name](session, folder)
         return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     pool = ThreadPoolExecutor(6)
     yield {
         (name, data): pool.submit(run, name, request.getfixturevalue(data), SETTINGS[data])

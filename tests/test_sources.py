@@ -31,7 +31,9 @@ def test_a_failed_write_publishes_nothing(spark, out):
     output = Output(spark, out)
     output.publish({"a": spark.range(3)})
     with pytest.raises(Exception, match="stopped"):
-        output.publish({"a": spark.range(9), "b": spark.range(1).where(F.raise_error("stopped").isNull())})
+        output.publish(
+            {"a": spark.range(9), "b": spark.range(1).where(F.raise_error("stopped").isNull())}
+        )
     assert output.latest().number == 1
     assert output.latest().read("a").count() == 3
 
@@ -46,9 +48,11 @@ def test_other_files_in_an_output_folder_are_left_alone(spark, tmp_path):
     assert mine.read_text() == "keep"
 
 
-@pytest.mark.parametrize("size", [10, 20_000], ids=["changes outweigh table", "table outweighs changes"])
+@pytest.mark.parametrize(
+    "size", [10, 20_000], ids=["changes outweigh table", "table outweighs changes"]
+)
 def test_merges_survive_being_folded(spark, out, monkeypatch, size):
-    monkeypatch.setattr(outputs, "MAX_CHANGE_FOLDERS", 2)
+    monkeypatch.setattr(outputs, "FOLD_EVERY", 2)
     output = Output(spark, out)
     first = output.publish({"t": spark.range(size).withColumn("step", F.lit(0))})
     expected = dict.fromkeys(range(size), 0)
@@ -56,16 +60,27 @@ def test_merges_survive_being_folded(spark, out, monkeypatch, size):
     for step, (upserts, deletes) in enumerate(steps, 1):
         rows = frame(spark, "id long, step int", [(key, step) for key in upserts])
         version = output.publish({"t": Merge(["id"], rows, frame(spark, "id long", zip(deletes)))})
-        expected = {k: v for k, v in expected.items() if k not in deletes} | dict.fromkeys(upserts, step)
+        expected = {k: v for k, v in expected.items() if k not in deletes}
+        expected |= dict.fromkeys(upserts, step)
         assert bag(version.read("t")) == bag(expected.items())
         assert len(version.tables["t"].changes) <= 2
     assert (version.tables["t"].folders == first.tables["t"].folders) == (size > 10)
 
 
+def test_appends_survive_being_folded(spark, out, monkeypatch):
+    monkeypatch.setattr(outputs, "FOLD_EVERY", 2)
+    for count in range(1, 7):
+        version = Output(spark, out).publish({"t": Append(spark.range(count - 1, count))})
+        assert len(version.tables["t"].folders) == count.bit_count()
+    assert bag(version.read("t")) == bag(zip(range(6)))
+
+
 def test_json_keeps_nulls_and_empty_texts(spark, out):
     rows = [("", None), ("007", 'a\n"b" 🙏')]
     written = Output(spark, out).publish({"t": AsJson(frame(spark, "a string, b string", rows))})
-    lines = [line for file in Path(out).glob("t/*/*.json") for line in file.read_bytes().splitlines()]
+    lines = [
+        line for file in Path(out).glob("t/*/*.json") for line in file.read_bytes().splitlines()
+    ]
     assert bag(tuple(json.loads(line).values()) for line in lines) == bag(rows)
     assert bag(written.read("t")) == bag(rows)
 
@@ -103,5 +118,6 @@ def test_default_settings_yield_to_the_session_and_leave_no_trace(spark):
     session = spark.newSession()
     session.conf.set("mine", "own")
     with default_settings(session, {"mine": "default", "spark.sql.ansi.enabled": "false"}):
-        assert (session.conf.get("mine"), session.conf.get("spark.sql.ansi.enabled")) == ("own", "false")
+        assert session.conf.get("mine") == "own"
+        assert session.conf.get("spark.sql.ansi.enabled") == "false"
     assert (session.conf.get("mine"), session.conf.get("spark.sql.ansi.enabled")) == ("own", "true")

@@ -1,6 +1,8 @@
 """Batch boundaries, repeats, late rows and stops must not change what a stream publishes."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from random import Random
 
 import pytest
@@ -35,35 +37,48 @@ def three_batches(rows: list[tuple], in_order: bool) -> list[list[tuple]]:
     ]
 
 
-def stop_once(monkeypatch, *, published: bool) -> None:
-    """Make the next batch fail just before, or just after, its version becomes visible."""
-    add_file = SharedPath.add_file
-
-    def stop(*arguments):
-        monkeypatch.undo()
-        if published:
-            add_file(*arguments)
-        raise OSError("stopped")
-
-    monkeypatch.setattr(SharedPath, "add_file", stop)
-
-
-@pytest.mark.parametrize(("name", "logs"), (ANY_ORDER | SEQ_ORDER).items())
-def test_result_survives_stops_and_repeats(spark, awkward, awkward_dir, tmp_path, out, monkeypatch, name, logs):
-    def run():
-        return JOBS[name](spark, awkward_dir, out, inbox_dir=str(tmp_path / "inbox"))
-
-    for number in range(3):
-        for log in logs:
-            batch = three_batches(awkward[log], name in SEQ_ORDER)[number]
-            write_file(tmp_path / "inbox" / log / f"{number}.parquet", log, batch)
-        if number:
-            stop_once(monkeypatch, published=number == 1)
-            with pytest.raises(StreamingQueryException, match="stopped"):
-                run()
-        result = run()
-    assert bag(result) == bag(run_sql(getattr(sql, name.upper()), awkward_dir))
-    assert Output(spark, out).latest().number == 4
+@pytest.fixture(scope="module")
+def interrupted(spark, awkward, awkward_dir, tmp_path_factory):
+    """Each job's result after three batches, and its number of versions.
+
+    The second batch fails just after its version has become visible, and the third just before.
+    """
+    add_file, stops = SharedPath.add_file, {}
+
+    def add_file_or_stop(folder, *arguments):
+        stop = stops.pop(folder.uri, None)
+        if stop != "before":
+            add_file(folder, *arguments)
+        if stop:
+            raise OSError("stopped")
+
+    def follow(name, logs, folder):
+        out, inbox = str(folder / "out"), folder / "inbox"
+        run = partial(JOBS[name], spark.newSession(), awkward_dir, out, inbox_dir=str(inbox))
+        for number, stop in enumerate([None, "after", "before"]):
+            for log in logs:
+                batch = three_batches(awkward[log], name in SEQ_ORDER)[number]
+                write_file(inbox / log / f"{number}.parquet", log, batch)
+            if stop:
+                stops[f"{out}/_versions"] = stop
+                with pytest.raises(StreamingQueryException, match="stopped"):
+                    run()
+            result = run()
+        return bag(result), Output(spark, out).latest().number
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor() as pool:
+        patch.setattr(SharedPath, "add_file", add_file_or_stop)
+        return {
+            name: pool.submit(follow, name, logs, tmp_path_factory.mktemp(name))
+            for name, logs in (ANY_ORDER | SEQ_ORDER).items()
+        }
+
+
+@pytest.mark.parametrize("name", ANY_ORDER | SEQ_ORDER)
+def test_result_survives_stops_and_repeats(interrupted, awkward_dir, name):
+    result, n_versions = interrupted[name].result()
+    assert result == bag(run_sql(getattr(sql, name.upper()), awkward_dir))
+    assert n_versions == 4
 
 
 def test_replaying_the_log_twice_applies_it_once(spark, awkward, awkward_dir, out):

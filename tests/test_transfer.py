@@ -15,7 +15,9 @@ from tests.support.tables import bag, frame, rows_of
 def test_importing_the_same_lines_again_changes_no_row(spark, awkward_dir, out, job):
     first = rows_of(job(spark, awkward_dir, out))
     assert {row[-1] for row in first} == {"inserted", "updated", "unchanged"}
-    assert bag(job(spark, [out, awkward_dir], out)) == bag((*row[:-1], "unchanged") for row in first)
+    assert bag(job(spark, [out, awkward_dir], out)) == bag(
+        (*row[:-1], "unchanged") for row in first
+    )
 
 
 def test_rejected_lines_are_kept_and_the_counter_moves_on(spark, awkward, awkward_dir, out):

@@ -24,13 +24,23 @@ JOBS = {
         lambda caller, body: ("create", caller, None, body),
         ["incidents", "incident_counter"],
     ),
-    delete_incidents: ("delete_requests", lambda *request: ("delete", *request, None), ["incidents"]),
-    apply_changes: ("change_log", lambda *request: request, ["ongs", "incidents", "incident_counter"]),
+    delete_incidents: (
+        "delete_requests",
+        lambda *request: ("delete", *request, None),
+        ["incidents"],
+    ),
+    apply_changes: (
+        "change_log",
+        lambda *request: request,
+        ["ongs", "incidents", "incident_counter"],
+    ),
 }
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_published_tables_equal_the_service_also_after_a_rerun(spark, awkward, awkward_dir, out, job):
+def test_published_tables_equal_the_service_also_after_a_rerun(
+    spark, awkward, awkward_dir, out, job
+):
     log, as_change, names = JOBS[job]
     service = Service(awkward).apply([(*row[:2], *as_change(*row[2:])) for row in awkward[log]])
     statuses = {seq: status for seq, _, status, *_ in service.outcomes}
