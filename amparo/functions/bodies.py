@@ -20,9 +20,9 @@ _STRICT = {
     "maxNestingDepth": _UNLIMITED,
 }
 
-# JSON tokens: the inside of a string, and a number with a fraction or an exponent.
+# JSON tokens: the inside of a string, and a number that is not simply an integer.
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
-_FRACTION = r"-?[0-9]++[.eE][0-9.eE+-]++"
+_FRACTION = r"(?:-?[0-9]++[.eE][0-9.eE+-]++|-0)"
 _NEXT_FRACTION = rf'\G((?:"{_STRING_CONTENT}"|(?!{_FRACTION})(?:[0-9]++|[^"]))*+)({_FRACTION})'
 
 # The JSON type of a value, by its first character. Strings are marked with "s" beforehand.

@@ -9,7 +9,7 @@ from amparo.operators.running import Measure, Slices, numbered, running
 from amparo.sources.workspace import stage
 
 # Each step narrows a read's range of ids at most this many times, at one column apiece.
-MAX_FANOUT = 64
+MAX_FANOUT = 24
 
 
 def members_at(members: DataFrame, reads: DataFrame, max_fanout: int = MAX_FANOUT) -> DataFrame:

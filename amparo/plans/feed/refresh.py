@@ -19,7 +19,7 @@ def feed_changes(changes: Changes) -> DataFrame:
     """
     stored = changes.before
     posted = with_owner(changes.new_incidents, stored.ongs.unionByName(changes.new_ongs))
-    adopted = changes.deletes.remove_from(with_owner(stored.incidents, changes.new_ongs))
+    adopted = changes.deletes.remove_from(stage(with_owner(stored.incidents, changes.new_ongs)))
     added = posted.unionByName(adopted)
     removed = with_owner(stored.incidents.join(changes.deleted, "id", "left_semi"), stored.ongs)
     return added.withColumn("action", F.lit("added")).unionByName(

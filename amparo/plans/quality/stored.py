@@ -10,7 +10,6 @@ from pyspark.sql.types import DecimalType
 from amparo.functions.contacts import email_verdict
 from amparo.functions.findings import those_that_apply
 from amparo.operators.lookup import lookup
-from amparo.plans.feed.pages import with_owner
 from amparo.schemas import MAX_CHARS
 from amparo.sources.outputs import Output
 from amparo.sources.tables import DataDir, read_table, read_tables, stack_tables
@@ -53,14 +52,22 @@ def migration_verdicts(ongs: DataFrame, incidents: DataFrame) -> tuple[DataFrame
     def too_long(table: str) -> Column:
         return reduce(or_, [F.length(name) > limit for name, limit in MAX_CHARS[table].items()])
 
+    # Few owners are at fault, so their list can usually be broadcast where all could not.
+    fault = F.when(F.isnull("refused"), "no_owner").when(F.col("refused"), "owner_refused")
+    owners = ongs.select(F.col("id").alias("ong_id"), too_long("ongs").alias("refused"))
+    faulty_owners = stage(
+        incidents.select("ong_id")
+        .distinct()
+        .join(owners, "ong_id", "left")
+        .select("ong_id", fault.alias("fault"))
+        .dropna()
+    )
     verdict = (
         F.when(too_long("incidents"), "too_long")
         .when(F.col("value").try_cast(DECLARED_MONEY).isNull(), "value_overflow")
-        .when(F.isnull("owner_refused"), "no_owner")
-        .when(F.col("owner_refused"), "owner_refused")
-        .otherwise("loadable")
+        .otherwise(F.coalesce("fault", F.lit("loadable")))
     )
-    owned = with_owner(incidents, ongs, [too_long("ongs").alias("owner_refused")], "left")
+    owned = lookup(incidents, faulty_owners, "ong_id", "left", spread_by="id")
     return (
         ongs.withColumn("verdict", F.when(too_long("ongs"), "too_long").otherwise("loadable")),
         owned.select(*incidents.columns, verdict.alias("verdict")),

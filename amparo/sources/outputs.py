@@ -81,8 +81,10 @@ class TableFiles:
         if not self.changes:
             return rows
         changes = self.read_changes(root, self.changes)
+        # Unlike an anti join, this lets a reader's lookup of a few keys filter the rows first.
         return (
-            rows.join(changes, self.key, "left_anti")
+            rows.join(changes.select(*self.key, _VERSION), self.key, "left")
+            .where(F.isnull(_VERSION))
             .select(rows.columns)
             .unionByName(changes.where(~F.col(_DELETED)).select(rows.columns))
         )

@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tests.support.tables import bag, frame
 
 
 def local(uri: str) -> Path:
-    return Path(uri.removeprefix("file://"))
+    return Path(urlparse(uri).path)
 
 
 def test_a_new_version_replaces_named_tables_and_keeps_the_rest(spark, out):
@@ -67,6 +68,16 @@ def test_merges_survive_being_folded(spark, out, monkeypatch, size):
     assert (version.tables["t"].folders == first.tables["t"].folders) == (size > 10)
 
 
+def test_a_lookup_of_few_keys_filters_a_table_before_its_changes_are_applied(spark, out):
+    output = Output(spark, out)
+    output.publish({"t": spark.range(100)})
+    table = output.publish({"t": Merge(["id"], spark.range(100, 110), spark.range(2))}).read("t")
+    found = table.join(F.broadcast(spark.range(4)), "id", "left_semi")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join LeftOuter") < plan.index("Join LeftSemi")
+    assert bag(found) == bag([(2,), (3,)])
+
+
 def test_appends_survive_being_folded(spark, out, monkeypatch):
     monkeypatch.setattr(outputs, "FOLD_EVERY", 2)
     for count in range(1, 7):
@@ -101,7 +112,7 @@ def test_staged_rows_lie_in_the_shared_folder_until_their_scope_ends(spark):
         (staged,) = concurrently(spark, lambda: stage(spark.range(1)))
         passing = local(staged.inputFiles()[0])
         assert passing.exists()
-    assert lasting.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+    assert lasting.is_relative_to(local(shared_folder(spark).uri))
     assert lasting.exists()
     assert not passing.exists()
 

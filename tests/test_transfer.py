@@ -76,3 +76,10 @@ def test_the_rehearsal_runs_again_after_a_stop(spark, small_dir, out):
     CatalogTables(spark, "stopped_", out).create()
     observed = table_lifecycle(spark, small_dir, prefix="stopped_")
     assert bag(observed.select("rows_created", "exists_after_drop")) == bag([(0, False)] * 11)
+
+
+def test_the_rehearsal_drops_no_table_of_others(spark, small_dir):
+    spark.range(3).write.saveAsTable("theirs_ongs")
+    with pytest.raises(ValueError, match="someone else"):
+        table_lifecycle(spark, small_dir, prefix="theirs_")
+    assert spark.table("theirs_ongs").count() == 3
