@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from amparo.schemas import MONEY, MONEY_TOTAL
 
-NO_BREAK_SPACE = " "
+NO_BREAK_SPACE = "\u00a0"
 
 # A number with optional sign and decimal point, without and with an exponent.
 _DIGITS = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"

@@ -14,7 +14,7 @@ def micros(span: timedelta) -> int:
 
 
 def floor_div(number: Column, divisor: int | Column) -> Column:
-    """Integer division that rounds down and never goes through floating point."""
+    """Floor division that never goes through floating point."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
 
 

@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 from amparo.session import shuffle_partitions
 from amparo.sources.sizes import fits_in_broadcast
 
-# A stream's hot keys cannot be counted in advance, so every key is split this many ways.
-STREAM_FANOUT = 16
-
 # A hot key's parts are hashed to tasks; making them smaller than a task evens out the collisions.
 PARTS_PER_TASK = 4
 
@@ -30,8 +27,8 @@ def lookup(
 
     * a table within the broadcast threshold is broadcast, and ``rows`` are not shuffled;
     * if instead the rows' keys are within it, they filter the table before it is shuffled;
-    * otherwise each hot key is salted in proportion to its rows. ``spread_by`` picks a
-      row's task, and should differ between rows with the same key.
+    * otherwise each hot key is salted in proportion to its rows. ``spread_by`` picks a row's task,
+      and should differ between rows with the same key.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
@@ -40,46 +37,39 @@ def lookup(
         table = table.select(keys)
     if fits_in_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    if rows.isStreaming:
-        rows, table = (side.withColumn("_fanout", F.lit(STREAM_FANOUT)) for side in (rows, table))
-        return _salted_join(rows, table, keys, how, spread_by)
     if fits_in_broadcast(rows.select(keys)):
         wanted = F.broadcast(rows.select(keys).distinct())
         return rows.join(table.join(wanted, keys, "left_semi"), keys, how)
-    hot = _hot_keys(rows, keys)
+    key_types = dict(rows.select(keys).dtypes)
+    hot = _hot_keys(rows, key_types)
     if hot is None:
         return rows.join(table, keys, how)
-    rows, table = (_with_fanout(side, keys, hot) for side in (rows, table))
-    return _salted_join(rows, table, keys, how, spread_by)
+    salted, copies = (_with_fanout(side, key_types, hot) for side in (rows, table))
+    salted = salted.withColumn("_salt", F.pmod(F.xxhash64(spread_by), "_fanout") + 1)
+    copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(1), "_fanout")))
+    return salted.drop("_fanout").join(copies.drop("_fanout"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _key_hash(keys: list[str]) -> Column:
-    """Equal for keys that join, even if one side has them in a wider integer type."""
-    return F.xxhash64(*[F.col(key).cast("string") for key in keys]).alias("_key_hash")
+def _key_hash(side: DataFrame, keys: dict[str, str]) -> Column:
+    """A hash of the keys as the given types, so that keys which join agree on it."""
+    types = dict(side.dtypes)
+    typed = [key if types[key] == kind else F.col(key).try_cast(kind) for key, kind in keys.items()]
+    return F.xxhash64(*typed).alias("_key_hash")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+def _hot_keys(rows: DataFrame, keys: dict[str, str]) -> DataFrame | None:
     """The keys that hold more than one part of the rows: always fewer than there are parts."""
     parts = PARTS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    counts = rows.groupBy(_key_hash(keys)).count()
+    counts = rows.groupBy(_key_hash(rows, keys)).count()
     share = counts.agg(F.sum("count") / parts).scalar()
     fanouts = counts.select("_key_hash", F.ceil(F.col("count") / share).alias("_fanout"))
     hot = [row.asDict() for row in fanouts.where("_fanout > 1").collect()]
     return rows.sparkSession.createDataFrame(pa.Table.from_pylist(hot)) if hot else None
 
 
-def _with_fanout(side: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
+def _with_fanout(side: DataFrame, keys: dict[str, str], hot: DataFrame) -> DataFrame:
     return (
-        side.select("*", _key_hash(keys))
+        side.select("*", _key_hash(side, keys))
         .join(F.broadcast(hot), "_key_hash", "left")
         .select(*side.columns, F.coalesce("_fanout", F.lit(1)).alias("_fanout"))
     )
-
-
-def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str, spread_by: str | Column
-) -> DataFrame:
-    fanout = F.col("_fanout").cast("long")
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), fanout) + 1)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(1), fanout)))
-    return salted.drop("_fanout").join(copies.drop("_fanout"), [*keys, "_salt"], how).drop("_salt")

@@ -22,49 +22,50 @@ def strongest_overlaps(items: DataFrame, count: int, max_keywords: int) -> DataF
     keyword that an item may have.
     """
     items = items.withColumn("profile", F.array_join("keywords.word", " "))
-    offers = (
-        _by_subset(items, max_keywords)
-        .groupBy("shared", "owner")
-        .agg(F.max("id").alias("id"))
+    profiles = _by_subset(items.select("profile", "keywords").distinct(), max_keywords)
+    best = _best_matches(profiles, _leaders(_by_subset(items, max_keywords), count + 1), count + 1)
+    own_weight = F.aggregate("keywords.weight", F.lit(0).cast("long"), lambda a, b: a + b)
+    foreign = F.filter("matches", lambda match: match["match_owner"] != F.col("owner"))
+    chosen = F.posexplode(F.slice(foreign, 1, count)).alias("index", "match")
+    score = F.zeroifnull(F.try_divide("match.weight", "own_weight"))
+    return (
+        lookup(items.withColumn("own_weight", own_weight), best, "profile", spread_by="id")
+        .select("id", "own_weight", chosen)
+        .select("id", (F.col("index") + 1).alias("place"), "match.*", score.alias("score"))
+        .drop("weight")
     )
-    leaders = (
-        first_per_group(offers, ["shared"], [F.desc("id")], count + 1)
+
+
+def _leaders(filed: DataFrame, n_owners: int) -> DataFrame:
+    """For each subset that several owners have, the highest id of each of the leading owners."""
+    offers = filed.groupBy("shared", "owner").agg(F.max("id").alias("id"))
+    return (
+        first_per_group(offers, ["shared"], [F.desc("id")], n_owners)
         .groupBy("shared")
         .agg(F.collect_list(F.struct("id", "owner")).alias("leaders"))
         .where(F.size("leaders") > 1)
     )
 
+
+def _best_matches(profiles: DataFrame, leaders: DataFrame, n_owners: int) -> DataFrame:
+    """For each set of keywords, the best match of each of the best owners, best first."""
+
     def as_match(leader: Column) -> Column:
         return F.struct(
             "weight", leader["id"].alias("match_id"), leader["owner"].alias("match_owner"), "shared"
         )
 
     def add_if_new_owner(kept: Column, match: Column) -> Column:
-        done = (F.size(kept) > count) | F.array_contains(kept["match_owner"], match["match_owner"])
-        return F.when(done, kept).otherwise(F.array_append(kept, match))
+        seen = F.array_contains(kept["match_owner"], match["match_owner"])
+        wanted = (F.size(kept) < n_owners) & ~seen
+        return F.when(wanted, F.array_append(kept, match)).otherwise(kept)
 
-    asked = _by_subset(items.select("profile", "keywords").distinct(), max_keywords)
-    best = (
-        lookup(asked, leaders, "shared", spread_by="profile")
+    best = F.aggregate(F.sort_array("matches", False), F.slice("matches", 1, 0), add_if_new_owner)
+    return (
+        lookup(profiles, leaders, "shared", spread_by="profile")
         .groupBy("profile")
         .agg(F.flatten(F.collect_list(F.transform("leaders", as_match))).alias("matches"))
-        .withColumn(
-            "matches",
-            F.aggregate(F.sort_array("matches", False), F.slice("matches", 1, 0), add_if_new_owner),
-        )
-    )
-    foreign = F.filter("matches", lambda match: match["match_owner"] != F.col("owner"))
-    own_weight = F.aggregate(
-        "keywords.weight", F.lit(0).cast("long"), lambda total, one: total + one
-    )
-    score = F.zeroifnull(F.try_divide("match.weight", "own_weight"))
-    return (
-        lookup(items.withColumn("own_weight", own_weight), best, "profile", spread_by="id")
-        .select(
-            "id", "own_weight", F.posexplode(F.slice(foreign, 1, count)).alias("index", "match")
-        )
-        .select("id", (F.col("index") + 1).alias("place"), "match.*", score.alias("score"))
-        .drop("weight")
+        .withColumn("matches", best)
     )
 
 

@@ -50,7 +50,7 @@ class Slices:
         count = count or min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES)
         quantiles = [place / count for place in range(1, count)]
         cuts = rows.approxQuantile(column, quantiles, min(0.01, 1 / count)) if quantiles else []
-        return cls(tuple(sorted(set(cuts))))
+        return cls(tuple(sorted(set(filter(math.isfinite, cuts)))))
 
     def label(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """Add the number of each row's slice, which never falls as the column rises."""

@@ -12,6 +12,8 @@ from amparo.sources.outputs import Output
 from amparo.sources.tables import DataDir
 from amparo.sources.workspace import stage
 
+DAILY_COUNTS = ("n_registered", "n_created", "n_deleted", "n_refused")
+
 
 def history(changes: Changes) -> DataFrame:
     """Every incident that ever existed, with the requests that created and deleted it, if any."""
@@ -33,29 +35,34 @@ def incident_history(
     return Output(spark, output_dir).publish({"history": rows}).read("history")
 
 
+def daily_writes(changes: Changes) -> DataFrame:
+    """For each UTC ``day`` with requests, their number by outcome and the ``net_value`` opened."""
+    day, status = utc_day(F.col("requested_at")).alias("day"), F.col("status")
+    received = changes.requests.groupBy(day).agg(
+        F.count("*").alias("n_requests"),
+        F.count_if(status == "registered").alias("n_registered"),
+        F.count_if(status == "created").alias("n_created"),
+        F.sum(F.when(status == "created", F.col("value"))).alias("opened"),
+    )
+    deleted = changes.deleted.groupBy(day).agg(
+        F.count("*").alias("n_deleted"), F.sum("value").alias("closed")
+    )
+    return (
+        received.join(deleted, "day", "left")
+        .fillna(0, ["n_deleted"])
+        .withColumn("n_refused", F.expr("n_requests - n_registered - n_created - n_deleted"))
+        .withColumn("net_value", F.zeroifnull("opened") - F.zeroifnull("closed"))
+        .select("day", *DAILY_COUNTS, "net_value")
+    )
+
+
 def daily_backlog(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Report each day's writes by their outcome, with the cases and money open at its end.
 
     A request counts on the UTC date on which it was made, however late it arrived.
     """
     changes = load_changes(spark, data_dir, with_ongs=False)
-    day = utc_day(F.col("requested_at")).alias("day")
-    status = F.col("status")
-    removals = changes.deleted.select(day, F.lit("deleted").alias("status"), -F.col("value"))
-    # A delete that took effect appears twice: as a request without a status, and as a removal.
-    busy_days = stage(
-        changes.requests.select(day, "status", "value")
-        .union(removals)
-        .groupBy("day")
-        .agg(
-            F.count_if(~status.eqNullSafe("deleted")).alias("n_requests"),
-            *[
-                F.count_if(status == done).alias(f"n_{done}")
-                for done in ("registered", "created", "deleted")
-            ],
-            F.sum(F.when(status.isin("created", "deleted"), F.col("value"))).alias("net_value"),
-        )
-    )
+    busy_days = stage(daily_writes(changes))
     calendar = busy_days.agg(
         F.sequence(F.unix_date(F.min("day")), F.unix_date(F.max("day"))).alias("days")
     ).select(F.explode(F.transform("days", F.date_from_unix_date)).alias("day"))
@@ -67,13 +74,10 @@ def daily_backlog(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
     return (
         calendar.join(busy_days, "day", "left")
-        .fillna(0, ["n_requests", "n_registered", "n_created", "n_deleted"])
+        .fillna(0, DAILY_COUNTS)
         .select(
             "day",
-            "n_registered",
-            "n_created",
-            "n_deleted",
-            F.expr("n_requests - n_registered - n_created - n_deleted").alias("n_refused"),
+            *DAILY_COUNTS,
             balance(F.count("*"), F.col("n_created") - F.col("n_deleted")).alias("open_count"),
             as_total(balance(as_total(F.sum("value")), F.col("net_value"))).alias("open_value"),
         )

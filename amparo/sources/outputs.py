@@ -76,31 +76,30 @@ class TableFiles:
     n_merges: int = 0
     key: list[str] = field(default_factory=list)
 
-    def read(self, root: SharedPath) -> DataFrame:
-        rows = self.read_rows(root, self.folders)
+    def read(self, root: SharedPath, only: DataFrame | None = None) -> DataFrame:
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if only is None else rows.join(only, only.columns, "left_semi")
+
+        columns = StructType.fromJson(self.schema).names
+        rows = wanted(self.read_rows(root, self.folders))
         if not self.changes:
-            return rows
-        changes = self.read_changes(root, self.changes)
-        # Unlike an anti join, this lets a reader's lookup of a few keys filter the rows first.
-        return (
-            rows.join(changes.select(*self.key, _VERSION), self.key, "left")
-            .where(F.isnull(_VERSION))
-            .select(rows.columns)
-            .unionByName(changes.where(~F.col(_DELETED)).select(rows.columns))
-        )
+            return rows.select(columns)
+        changes = wanted(self.read_changes(root, self.changes))
+        upserted = _last_changes(changes, self.key).where(~F.col(_DELETED)).select(columns)
+        return rows.join(changes, self.key, "left_anti").select(columns).unionByName(upserted)
 
     def read_rows(self, root: SharedPath, folders: list[str]) -> DataFrame:
         return _load(root, folders, StructType.fromJson(self.schema), self.format)
 
     def read_changes(self, root: SharedPath, folders: list[str]) -> DataFrame:
-        """The last change to each key in the given folders of changes."""
         schema = StructType.fromJson(self.schema)
         schema.add(_DELETED, BooleanType()).add(_VERSION, LongType())
-        changes = _load(root, folders, schema, "parquet")
-        if len(folders) == 1:
-            return changes
-        recency = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_VERSION)))
-        return changes.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
+        return _load(root, folders, schema, "parquet")
+
+
+def _last_changes(changes: DataFrame, key: list[str]) -> DataFrame:
+    recency = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(_VERSION)))
+    return changes.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
 
 
 def _load(root: SharedPath, folders: list[str], schema: StructType, file_format: str) -> DataFrame:
@@ -117,9 +116,18 @@ class Version:
     tables: dict[str, TableFiles] = field(default_factory=dict)
     marks: dict = field(default_factory=dict)
 
-    def read(self, name: str) -> DataFrame:
-        """A table as of this version, read with the schema that it was written with."""
-        return self.tables[name].read(self.root)
+    def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
+        """A table as of this version, read with the schema that it was written with.
+
+        ``only`` restricts it to the distinct values of some key columns. That happens before its
+        changes are applied, so looking up a few keys shuffles nothing large.
+        """
+        return self.tables[name].read(self.root, only)
+
+    def folders(self, name: str) -> list[str]:
+        """Where the files of a table lie, for readers and clean-ups outside Spark."""
+        table = self.tables[name]
+        return [(self.root / folder).uri for folder in table.folders + table.changes]
 
 
 def _manifest_name(number: int) -> str:
@@ -199,7 +207,8 @@ class _TableWriter:
 
     def _append(self, table: TableFiles, rows: DataFrame) -> TableFiles:
         count = table.n_appends + 1
-        folders = self._fold([*table.folders, self._save(rows)], count, table.read_rows)
+        read = partial(table.read_rows, self.previous.root)
+        folders = self._fold([*table.folders, self._save(rows)], count, read)
         return replace(table, folders=folders, n_appends=count)
 
     def _merge(self, table: TableFiles, merge: Merge) -> TableFiles:
@@ -216,15 +225,18 @@ class _TableWriter:
             weight = estimated_bytes(table.read_changes(root, folders))
             if weight >= estimated_bytes(table.read_rows(root, table.folders)):
                 return self._replace(replace(table, changes=folders).read(root))
-        return replace(table, changes=self._fold(folders, table.n_merges, table.read_changes))
+
+        def read(newest: list[str]) -> DataFrame:
+            return _last_changes(table.read_changes(root, newest), table.key)
+
+        return replace(table, changes=self._fold(folders, table.n_merges, read))
 
     def _fold(
-        self, folders: list[str], count: int, read: Callable[[SharedPath, list[str]], DataFrame]
+        self, folders: list[str], count: int, read: Callable[[list[str]], DataFrame]
     ) -> list[str]:
         """Fold the newest folders after write number ``count``, as a counter carries its digits."""
         while count % FOLD_EVERY == 0:
-            newest = read(self.previous.root, folders[-FOLD_EVERY:])
-            folders = [*folders[:-FOLD_EVERY], self._save(newest)]
+            folders = [*folders[:-FOLD_EVERY], self._save(read(folders[-FOLD_EVERY:]))]
             count //= FOLD_EVERY
         return folders
 

@@ -18,11 +18,13 @@ ANY_AGE = "36500d"
 class Inbox:
     root: SharedPath
 
-    def stream(self, log: str) -> DataFrame:
+    def stream(self, log: str, max_batch_bytes: int | None = None) -> DataFrame:
         """The rows of a log's files as they arrive, read with its declared schema."""
         folder = self.root / log
         folder.make_folder()
         reader = self.root.spark.readStream.schema(SCHEMAS[log])
+        if max_batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
         return reader.options(recursiveFileLookup=True, maxFileAge=ANY_AGE).parquet(folder.uri)
 
     def deliver(self, log: str, files: SharedPath) -> None:

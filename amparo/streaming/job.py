@@ -17,6 +17,9 @@ from amparo.streaming.inbox import Inbox
 
 REPLAY_BATCHES = 3
 
+# A larger backlog is worked off in several batches, so that a stop loses little work.
+MAX_BATCH_BYTES = 256 * 2**30
+
 # State grows with the log, so it is kept on disk and checkpointed by its changes.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -43,6 +46,8 @@ class StreamJob(ABC):
 
     logs: ClassVar[tuple[str, ...]]
     output_mode: ClassVar[str] = "append"
+    # The files of one delivery are in no order, so a job that needs one must take them together.
+    needs_order: ClassVar[bool] = False
 
     def __init__(
         self,
@@ -81,7 +86,8 @@ class StreamJob(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep running with a batch ``every`` interval."""
         self._current()
-        rows = self.transform(*map(self.inbox.stream, self.logs))
+        limit = None if self.needs_order else MAX_BATCH_BYTES
+        rows = self.transform(*[self.inbox.stream(log, limit) for log in self.logs])
         with default_settings(self.spark, self._settings()):
             return (
                 rows.writeStream.outputMode(self.output_mode)
@@ -120,15 +126,9 @@ class StreamJob(ABC):
             current = self.output.latest()
             query = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             published = current.marks.get("batch", -1)
-            if current.marks.get("query", query) != query or number not in (
-                published,
-                published + 1,
-            ):
-                raise RuntimeError(
-                    f"the checkpoint does not match the tables in {current.root.uri}"
-                )
+            same_query = current.marks.get("query", query) == query
+            if not same_query or number not in (published, published + 1):
+                raise RuntimeError(f"{current.root.uri}: the checkpoint does not match the tables")
             if number > published:
-                update = self.apply(batch, current)
-                self.output.publish(
-                    update.writes, {**update.marks, "query": query, "batch": number}
-                )
+                writes, marks = self.apply(batch, current)
+                self.output.publish(writes, {**marks, "query": query, "batch": number})

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amparo.functions.times import millis_between
@@ -13,37 +13,43 @@ from amparo.sources.outputs import Append, Merge, Version
 from amparo.sources.tables import DataDir, stack_tables
 from amparo.sources.workspace import stage
 from amparo.streaming.job import StreamJob, Update
+from amparo.streaming.totals import new_totals
 
-GUESSING_WINDOW = "10 minutes"
-GUESSING_SLIDE = "5 minutes"
+GUESSING_WINDOW = timedelta(minutes=10)
+GUESSING_SLIDE = timedelta(minutes=5)
 MIN_FAILURES = 10
 
 FOLLOW_UP_WITHIN = timedelta(minutes=5)
 
 
 class GuessingStream(StreamJob):
-    """Counts attempts per device in sliding windows. Counts only grow, so no alert is withdrawn."""
+    """Counts attempts per device in sliding windows. Counts only grow, so no alert is withdrawn.
+
+    The state is every seq. The counts are kept in a table, so that each batch can look up just its
+    own logins; a join within the stream would shuffle all organisations every time.
+    """
 
     logs = ("logins",)
-    output_mode = "update"
+    key = ["device", "window_start"]
 
     def initial(self) -> Update:
-        alerts = self.empty("device string, window_start timestamp, n_failed bigint, n_ok bigint")
-        return Update({"alerts": alerts})
+        counts = self.empty("device string, window_start timestamp, n_failed bigint, n_ok bigint")
+        return Update({"windows": counts, "alerts": counts})
 
     def transform(self, logins: DataFrame) -> DataFrame:
-        attempts = logins.dropna(subset="device").dropDuplicates(["seq"])
-        succeeded = F.col("registered")
-        return (
-            with_registered(attempts, self.table("ongs"), "login")
-            .groupBy("device", F.window("requested_at", GUESSING_WINDOW, GUESSING_SLIDE))
-            .agg(F.count_if(~succeeded).alias("n_failed"), F.count_if(succeeded).alias("n_ok"))
-            .where(F.col("n_failed") >= MIN_FAILURES)
-            .select("device", F.col("window.start").alias("window_start"), "n_failed", "n_ok")
-        )
+        return logins.dropna(subset="device").dropDuplicates(["seq"])
 
     def apply(self, batch: DataFrame, current: Version) -> Update:
-        return Update({"alerts": Merge(["device", "window_start"], batch)})
+        length, slide = (f"{span.seconds} seconds" for span in (GUESSING_WINDOW, GUESSING_SLIDE))
+        attempts = with_registered(batch, self.table("ongs"), "login").select(
+            "device",
+            F.window("requested_at", length, slide).start.alias("window_start"),
+            (~F.col("registered")).cast("long").alias("n_failed"),
+            F.col("registered").cast("long").alias("n_ok"),
+        )
+        windows = stage(new_totals(current, "windows", attempts, self.key))
+        alerts = windows.where(F.col("n_failed") >= MIN_FAILURES)
+        return Update({"windows": Merge(self.key, windows), "alerts": Merge(self.key, alerts)})
 
 
 class FollowUpStream(StreamJob):
@@ -56,6 +62,8 @@ class FollowUpStream(StreamJob):
 
     logs = ("logins", "read_requests")
     sender = ["device", "ong_id"]
+    # The seq alone is unique. With the time in the key, a filter on it skips old changes too.
+    key = ["seq", "requested_at"]
 
     def initial(self) -> Update:
         request = "seq bigint, requested_at timestamp, device string, ong_id string"
@@ -73,22 +81,23 @@ class FollowUpStream(StreamJob):
         ).dropna()
 
     def apply(self, batch: DataFrame, current: Version) -> Update:
-        in_reach = F.col("requested_at").between(
-            *time_range(batch, "requested_at", FOLLOW_UP_WITHIN)
-        )
-
         def arrived(kind: str) -> DataFrame:
             return batch.where(F.col("table_name") == kind).drop("table_name")
 
-        def known(table: str, partners: DataFrame) -> DataFrame:
+        def known(table: str, in_reach: Column, partners: DataFrame) -> DataFrame:
             senders = partners.select(self.sender).distinct()
             rows = current.read(table).where(in_reach).select(partners.columns)
             return lookup(rows, senders, self.sender, "left_semi", spread_by="seq")
 
+        # A login is matched anew only if all that could follow it lies within the range read.
+        earliest, latest = time_range(batch, "requested_at", FOLLOW_UP_WITHIN)
+        could_follow = F.col("requested_at").between(earliest, latest)
+        could_precede = F.col("requested_at").between(earliest, latest - F.lit(FOLLOW_UP_WITHIN))
+
         profiles = arrived("profiles")
         logins = only_registered(arrived("logins"), self.table("ongs"), "ong_id")
-        logins = stage(logins.unionByName(known("followups", profiles)).distinct())
-        candidates = profiles.unionByName(known("profile_requests", logins))
+        logins = stage(logins.unionByName(known("followups", could_precede, profiles)).distinct())
+        candidates = profiles.unionByName(known("profile_requests", could_follow, logins))
         matched = nearest_request(logins, candidates, self.sender, FOLLOW_UP_WITHIN, forward=True)
         followups = matched.select(
             *profiles.columns,
@@ -97,7 +106,7 @@ class FollowUpStream(StreamJob):
         )
         return Update(
             {
-                "followups": Merge(["seq"], followups),
+                "followups": Merge(self.key, followups),
                 "profile_requests": Append(profiles.distinct()),
             }
         )

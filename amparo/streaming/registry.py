@@ -4,8 +4,6 @@ In the change log, new requests arrive in seq order. The highest seq applied so
 that is needed to tell a new request from a repeat, and it is published together with the tables.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +16,8 @@ from amparo.plans.writes.submissions import invalid, read_cases
 from amparo.schemas import OWNER_CONTACTS, SCHEMAS
 from amparo.sources.outputs import Append, Merge, Version
 from amparo.sources.tables import DataDir
-from amparo.sources.workspace import stage
 from amparo.streaming.job import StreamJob, Update
+from amparo.streaming.totals import new_totals, sum_by
 
 
 def _is_new(current: Version) -> Column:
@@ -27,6 +25,11 @@ def _is_new(current: Version) -> Column:
     return F.lit(True) if last_seq is None else F.col("seq") > last_seq
 
 
+def _target_ids(batch: DataFrame) -> DataFrame:
+    """The only stored incidents on which a batch's outcome depends."""
+    return batch.select(F.col("incident_id").alias("id")).distinct()
+
+
 def _progress(changes: Changes) -> dict:
     last_seq = changes.requests.agg(F.max("seq")).first()[0]
     return {} if last_seq is None else {"last_seq": last_seq, "last_id": changes.after.last_id}
@@ -36,6 +39,7 @@ class RegistryStream(StreamJob):
     """Applies the change log to the registry. A batch writes only the rows that it changes."""
 
     logs = ("change_log",)
+    needs_order = True
 
     def __init__(self, *arguments, seed: str = DEFAULT_SEED, **options):
         super().__init__(*arguments, **options)
@@ -51,7 +55,8 @@ class RegistryStream(StreamJob):
         return Update(tables, {"last_seq": None, "last_id": stored.last_id})
 
     def apply(self, batch: DataFrame, current: Version) -> Update:
-        before = Registry(current.read("incidents"), current.marks["last_id"], current.read("ongs"))
+        targets = current.read("incidents", only=_target_ids(batch))
+        before = Registry(targets, current.marks["last_id"], current.read("ongs"))
         changes = Changes.of(batch.where(_is_new(current)), before, self.seed)
         outcomes, quarantine = changes.outcomes, invalid(changes.requests, batch.columns)
         if "outcomes" in current.tables:
@@ -59,7 +64,7 @@ class RegistryStream(StreamJob):
             outcomes = outcomes.unionByName(strays.select("seq", "op", "status"), True)
             quarantine = quarantine.unionByName(strays)
         writes = {
-            "ongs": Merge(["id"], changes.new_ongs),
+            "ongs": Append(changes.new_ongs),
             "incidents": Merge(["id"], changes.new_incidents, changes.deleted),
             "incident_counter": counter_table(self.spark, changes.after.last_id),
             "outcomes": Append(outcomes),
@@ -78,26 +83,26 @@ class OwnerTotalsStream(StreamJob):
     """Keeps totals per owner, and of the open incidents only what a delete needs to know."""
 
     logs = ("change_log",)
+    needs_order = True
+    key = ["ong_id"]
 
     def initial(self) -> Update:
         stored = Registry.load(self.spark, self.data_dir, with_ongs=False)
         incidents = stored.incidents.select("id", "ong_id", "value")
-        tables = {"open_incidents": incidents, "totals": _sum_up(_movements(incidents, opened=1))}
+        totals = sum_by(_movements(incidents, opened=1), self.key)
+        tables = {"open_incidents": incidents, "totals": totals}
         return Update(tables, {"last_seq": None, "last_id": stored.last_id})
 
     def apply(self, batch: DataFrame, current: Version) -> Update:
-        before = Registry(current.read("open_incidents"), current.marks["last_id"])
+        targets = current.read("open_incidents", only=_target_ids(batch))
+        before = Registry(targets, current.marks["last_id"])
         changes = Changes.of(batch.where(_is_new(current)), before, keep_texts=False)
-        moved = stage(
-            _sum_up(
-                _movements(changes.created, created=1, opened=1),
-                _movements(changes.deleted, deleted=1, opened=-1),
-            )
+        movements = _movements(changes.created, created=1, opened=1).unionByName(
+            _movements(changes.deleted, deleted=1, opened=-1)
         )
-        so_far = lookup(current.read("totals"), moved, "ong_id", "left_semi", spread_by="ong_id")
         writes = {
             "open_incidents": Merge(["id"], changes.new_incidents, changes.deleted),
-            "totals": Merge(["ong_id"], _sum_up(so_far, moved)),
+            "totals": Merge(self.key, new_totals(current, "totals", movements, self.key)),
         }
         return Update(writes, _progress(changes))
 
@@ -110,16 +115,10 @@ def _movements(
         F.lit(created).alias("n_created"),
         F.lit(deleted).alias("n_deleted"),
         F.lit(opened).alias("open_count"),
-        (F.col("value") * opened).alias("open_value"),
+        as_total(F.col("value") * opened).alias("open_value"),
     )
 
 
-def _sum_up(*movements: DataFrame) -> DataFrame:
-    counts = [F.sum(name).alias(name) for name in ("n_created", "n_deleted", "open_count")]
-    by_owner = reduce(DataFrame.unionByName, movements).groupBy("ong_id")
-    return by_owner.agg(*counts, as_total(F.sum("open_value")).alias("open_value"))
-
-
 class AnnouncementStream(StreamJob):
     """Announces valid cases. Submissions arrive in any order, so every seq is remembered."""
 

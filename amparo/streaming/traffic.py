@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amparo.functions.times import utc_hour
-from amparo.operators.lookup import lookup
 from amparo.operators.timelines import merge_spans, time_range
 from amparo.schemas import READ_ROUTES, WRITE_OPS
 from amparo.sources.outputs import Merge, Version
@@ -79,11 +78,9 @@ class VisitStream(StreamJob):
 
     def apply(self, batch: DataFrame, current: Version) -> Update:
         earliest, latest = time_range(batch, "started_at", VISIT_GAP)
-        nearby = current.read("visits").where(
-            (F.col("ended_at") >= earliest) & (F.col("started_at") <= latest)
-        )
+        nearby = (F.col("ended_at") >= earliest) & (F.col("started_at") <= latest)
         devices = batch.select("device").distinct()
-        touched = stage(lookup(nearby, devices, "device", "left_semi", spread_by="started_at"))
+        touched = stage(current.read("visits", only=devices).where(nearby))
         merged = stage(merge_spans(touched.unionByName(batch), ["device"], VISIT_GAP, self.counts))
         superseded = touched.join(merged, self.key, "left_anti")
         return Update({"visits": Merge(self.key, merged, superseded)})

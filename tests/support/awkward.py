@@ -19,19 +19,19 @@ LAST_ID = 2**60 + 5
 
 ODD_IDS = ["00000001", "12e45678", "", "abc", "abc ", "ABC", "abd", "aab", "null", "çã🙏"]
 UNKNOWN_IDS = ["0A1B2C3D", " 0a1b2c3d", "0a1b2c3", "0a1b2c3dd", "1", "ab", "abe", "ca🙏", "f" * 300]
-NAMES = ["Patas", " PATAS ", "Pátas", "Pátas", "Patos", "Gatos", "Pata", "P", "", " ", "🐾x"]
+NAMES = ["Patas", " PATAS ", "Pátas", "Pa\u0301tas", "Patos", "Gatos", "Pata", "P", "", " ", "🐾x"]
 NAMES += ["Casa d'Água", 'Rede "Maré"\n', "x" * 255, "x" * 256, "💚" * 255, "Raízes", "Raizes SA"]
-PLACES = [("São Paulo", "SP"), (" sao paulo", "sp "), ("São Paulo", "SP"), ("Belém", "PA")]
+PLACES = [("São Paulo", "SP"), (" sao paulo", "sp "), ("Sa\u0303o Paulo", "SP"), ("Belém", "PA")]
 PLACES += [("Belém", "PB"), ("", "SP"), ("Recife", ""), ("", ""), ("Recife", "Pernambuco")]
 EMAILS = ["a@b", " A@B ", "", "no-at", "a@-x.example", "a@x.example\n", "é@x.example", "a@x..y"]
 PHONES = ["+55 11 91234-5678", "(11) 91234-5678", "5511912345", "0000000000", "", "123", "٠١٢"]
-TITLES = ["Ração", " RAÇÃO\t", "ração", "", "Filhotes", "racaofilhotes", "t" * 256]
+TITLES = ["Ração", " RAÇÃO\t", "rac\u0327a\u0303o", "", "Filhotes", "racaofilhotes", "t" * 256]
 DESCRIPTIONS = ["para filhotes", "para\r\n filhotes ", "ração,FILHOTES_ração", "filhotes2", ""]
-DESCRIPTIONS += ['"\\ 🙏 \x00', "longo " * 7000 + "ração filhotes"]
+DESCRIPTIONS += ['"\\ 🙏\u2028\x00', "longo " * 7000 + "ração filhotes"]
 VALUES = ["120", "120", "120", "0", "-5", "0.01", "2.40", "6000", "6000.01", "999999.99", "1000000"]
 VALUES += ["-1000000", "9999999999999999.99", "1234.5"]
 GOOD_AMOUNTS = ["7", " 1e3 ", ".5", "5.", "-5", "+0.125", "1.500", "9999999999999999.994"]
-BAD_AMOUNTS = ["12,50", "R$ 1.500", "-R$ 1.234,5", "R$  1", "1.23,4", "NaN", "", "1e30", "\t5"]
+BAD_AMOUNTS = ["12,50", "R$ 1.500", "-R$\u00a01.234,5", "R$  1", "1.23,4", "NaN", "", "1e30", "\t5"]
 BROKEN_BODIES = [None, "", "null", "{", "{'title':'t'}", '{"a":1,}', '{"a":NaN}', "[{}]", "{} {}"]
 PAGES = [None, None, "1", "2", "02", "3", "7", "20", "24", "30", "9" * 18, "9" * 19, "0", " 2", ""]
 

@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from decimal import Decimal
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -16,6 +17,7 @@ from amparo.plans.learning.themes import incident_themes, with_theme
 from amparo.plans.learning.traffic import forecast_feed_traffic
 from amparo.plans.learning.withdrawals import predict_withdrawal
 from amparo.plans.security.suspicion import score_suspicious_ongs
+from amparo.session import concurrently
 from amparo.sources.outputs import Output
 from amparo.sources.tables import read_table
 from tests.support.tables import at, bag, rows_of, sql_rows, write_tables
@@ -76,10 +78,12 @@ def test_held_out_deletes_influence_no_score(spark, awkward, awkward_dir, tmp_pa
 @pytest.mark.parametrize("title", ["", "same words"])
 def test_next_to_nothing_to_learn_from(spark, tmp_path, ids, title):
     data = write_tables(tmp_path, incidents=[(n, title, "", Decimal(20), "owner") for n in ids])
-    amounts = [row.suggested_value for row in suggest_amount(spark, data).collect()]
-    assert amounts == pytest.approx([20 if 1 in ids else 1] * len(ids))
-    assert predict_withdrawal(spark, data).where("score BETWEEN 0 AND 0.5").count() == len(ids)
-    assert len({row.theme for row in incident_themes(spark, data).collect()}) == 1
+    jobs = (suggest_amount, predict_withdrawal, incident_themes)
+    amounts, scores, themes = concurrently(spark, *[partial(job, spark, data) for job in jobs])
+    suggested = [row.suggested_value for row in amounts.collect()]
+    assert suggested == pytest.approx([20 if 1 in ids else 1] * len(ids))
+    assert scores.where("score BETWEEN 0 AND 0.5").count() == len(ids)
+    assert len({row.theme for row in themes.collect()}) == 1
 
 
 def test_forecast_beats_the_mean(spark, samples, out):

@@ -71,10 +71,10 @@ def test_merges_survive_being_folded(spark, out, monkeypatch, size):
 def test_a_lookup_of_few_keys_filters_a_table_before_its_changes_are_applied(spark, out):
     output = Output(spark, out)
     output.publish({"t": spark.range(100)})
-    table = output.publish({"t": Merge(["id"], spark.range(100, 110), spark.range(2))}).read("t")
-    found = table.join(F.broadcast(spark.range(4)), "id", "left_semi")
+    version = output.publish({"t": Merge(["id"], spark.range(100, 110), spark.range(2))})
+    found = version.read("t", only=spark.range(4))
     plan = found._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.index("Join LeftOuter") < plan.index("Join LeftSemi")
+    assert plan.index("Join LeftAnti") < plan.index("Join LeftSemi")
     assert bag(found) == bag([(2,), (3,)])
 
 
@@ -89,9 +89,9 @@ def test_appends_survive_being_folded(spark, out, monkeypatch):
 def test_json_keeps_nulls_and_empty_texts(spark, out):
     rows = [("", None), ("007", 'a\n"b" 🙏')]
     written = Output(spark, out).publish({"t": AsJson(frame(spark, "a string, b string", rows))})
-    lines = [
-        line for file in Path(out).glob("t/*/*.json") for line in file.read_bytes().splitlines()
-    ]
+    (folder,) = written.folders("t")
+    files = local(folder).glob("*.json")
+    lines = [line for file in files for line in file.read_bytes().splitlines()]
     assert bag(tuple(json.loads(line).values()) for line in lines) == bag(rows)
     assert bag(written.read("t")) == bag(rows)
 

@@ -12,8 +12,10 @@ from amparo.jobs import JOBS
 from amparo.sources.files import SharedPath
 from amparo.sources.outputs import Output
 from amparo.streaming import sql
+from amparo.streaming.logins import stream_login_followups
 from amparo.streaming.registry import stream_changes, stream_new_incidents
 from amparo.streaming.traffic import RouteTrafficStream, VisitStream, stream_visits
+from tests.support.awkward import HOT
 from tests.support.service import Service
 from tests.support.tables import at, bag, rows_of, run_sql, write_file
 
@@ -131,6 +133,15 @@ def test_a_late_read_unites_two_visits(spark, empty_dir, tmp_path, out):
     assert visits() == [(at(minutes=-30), 4)]
 
 
+def test_a_late_profile_request_undoes_no_later_match(spark, awkward_dir, tmp_path, out):
+    write_file(tmp_path / "logins" / "0.parquet", "logins", [(0, at(minutes=4), "device", HOT)])
+    for minute, match in [(8, 8), (0, 8), (9, 8), (5, 5)]:
+        read = (minute, at(minutes=minute), "device", "profile", HOT, None)
+        write_file(tmp_path / "read_requests" / f"{minute}.parquet", "read_requests", [read])
+        followups = stream_login_followups(spark, awkward_dir, out, inbox_dir=str(tmp_path))
+        assert rows_of(followups) == [(0, HOT, match, (match - 4) * 60_000)]
+
+
 def test_a_job_can_keep_running(spark, empty_dir, tmp_path, out):
     job = RouteTrafficStream(spark, empty_dir, out, str(tmp_path))
     query = job.start(every="100 milliseconds")
@@ -143,6 +154,15 @@ def test_a_job_can_keep_running(spark, empty_dir, tmp_path, out):
         query.stop()
 
 
+def test_a_backlog_is_worked_off_in_several_batches(spark, empty_dir, tmp_path, out, monkeypatch):
+    monkeypatch.setattr("amparo.streaming.job.MAX_BATCH_BYTES", 1)
+    for minute in (1, 2, 3):
+        deliver_reads(tmp_path, minute, 0)
+    version = RouteTrafficStream(spark, empty_dir, out, str(tmp_path)).run()
+    assert version.marks["batch"] == 2
+    assert rows_of(version.read("traffic")) == [(at(), "other", 4)]
+
+
 def test_a_file_is_read_however_old_it_is(spark, empty_dir, tmp_path, out):
     job = RouteTrafficStream(spark, empty_dir, out, str(tmp_path))
     deliver_reads(tmp_path, 1)
