@@ -1,6 +1,6 @@
 """The batch jobs, by subject.
 
 A job is a function of ``(spark, data_dir)`` that reads its tables, publishes what it makes and
-returns its result. Its logic stands beside it as plain functions from DataFrames to DataFrames.
+returns its result. Steps that jobs share stand beside them, as functions of DataFrames.
 Where a subject has an ``sql`` module, that states the results in DuckDB's SQL for the tests.
 """

@@ -7,20 +7,21 @@ a page counts all incidents, orphans included, and so can exceed the feed's leng
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from amparo.functions.paging import PAGE_SIZE, check_page, page_of, slot_of
 from amparo.operators.lookup import lookup
 from amparo.operators.running import Slices, numbered
 from amparo.schemas import INCIDENT_COLUMNS, OWNER_CONTACTS
+from amparo.session import shuffle_partitions
 from amparo.sources.outputs import AsJson, Output
 from amparo.sources.tables import DataDir, read_tables
 
 FEED_COLUMNS = (*INCIDENT_COLUMNS, *OWNER_CONTACTS)
 
-# A top-k sends every task's rows up to the page through one task. Deeper pages are numbered.
-MAX_TOP_K_PAGE = 100
+# A top-k gathers every task's rows up to the page in one place, so deeper pages are numbered.
+MAX_TOP_K_PAGE = 10
 
 
 def with_owner(
@@ -66,17 +67,33 @@ def one_page(incidents: DataFrame, ongs: DataFrame, page: int = 1) -> DataFrame:
     """
     check_page(page)
     keys = incidents.select("id", "ong_id")
-    if page <= MAX_TOP_K_PAGE:
-        keys = in_feed(keys, ongs).orderBy("id").offset((page - 1) * PAGE_SIZE).limit(PAGE_SIZE)
-    else:
-        keys = paged_feed(keys, ongs, ()).where(F.col("page") == min(page, sys.maxsize))
-    found = keys.collect()
+    found = _early_page(keys, ongs, page) if page <= MAX_TOP_K_PAGE else None
+    if found is None:
+        found = paged_feed(keys, ongs, ()).where(F.col("page") == min(page, sys.maxsize)).collect()
     return with_owner(
-        incidents.where(F.col("id").isin([row.id for row in found])),
-        ongs.where(F.col("id").isin([row.ong_id for row in found])),
+        incidents.where(F.col("id").isin([row.id for row in found])), _owners_of(found, ongs)
     )
 
 
+def _early_page(keys: DataFrame, ongs: DataFrame, page: int) -> list[Row] | None:
+    """Look for a page among the oldest incidents, which takes neither a join nor a shuffle.
+
+    None if too many of them are orphans to tell.
+    """
+    stop = page * PAGE_SIZE
+    n_oldest = 3 * stop + 20
+    tasks = shuffle_partitions(keys.sparkSession)
+    oldest = keys.coalesce(tasks).orderBy("id").limit(n_oldest).collect()
+    registered = {row.id for row in _owners_of(oldest, ongs).select("id").collect()}
+    feed = [row for row in oldest if row.ong_id in registered]
+    certain = len(feed) >= stop or len(oldest) < n_oldest
+    return feed[stop - PAGE_SIZE : stop] if certain else None
+
+
+def _owners_of(keys: list[Row], ongs: DataFrame) -> DataFrame:
+    return ongs.where(F.col("id").isin(sorted({row.ong_id for row in keys})))
+
+
 def incident_feed(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List every case that the public can see, with its owner's contacts."""
     return with_owner(*read_tables(spark, data_dir, "incidents", "ongs"))
@@ -92,7 +109,10 @@ def feed_page_with_total(spark: SparkSession, data_dir: DataDir, *, page: int =
 def paginate_feed(
     spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
-    """Give every row of the feed its page and slot. Publishes the table ``feed``."""
+    """Give every row of the feed its page and slot.
+
+    Publishes the table ``feed``.
+    """
     feed = paged_feed(*read_tables(spark, data_dir, "incidents", "ongs"))
     return Output(spark, output_dir).publish({"feed": feed}).read("feed")
 

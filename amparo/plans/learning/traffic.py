@@ -47,9 +47,8 @@ def with_forecast(hours: DataFrame) -> DataFrame:
     one row per calendar hour, so the windows stay small however large the log is.
     """
     known = F.avg(F.when(~F.col("test"), F.col("actual")))
-    by_weekday, by_hour = (
-        known.over(Window.partitionBy(key)) for key in ("weekday", "hour_of_day")
-    )
+    by_weekday = F.coalesce(known.over(Window.partitionBy("weekday")), "baseline")
+    by_hour = known.over(Window.partitionBy("hour_of_day"))
     return hours.withColumn("baseline", F.zeroifnull(hours.agg(known).scalar())).withColumn(
         "forecast", F.zeroifnull(F.try_divide(by_weekday * by_hour, "baseline"))
     )

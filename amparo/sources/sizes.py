@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+# Less input than this is not worth a task of its own.
+MIN_BYTES_PER_TASK = 128 * 1024
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate. It follows file sizes, and runs no job."""
@@ -15,6 +18,7 @@ def fits_in_broadcast(rows: DataFrame) -> bool:
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan of few files over all cores before costly row work. Others stay unshuffled."""
+    """Spread a small scan over the cores before costly row work. A large one is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if fits_in_broadcast(scan) else scan
+    tasks = min(cores, estimated_bytes(scan) // MIN_BYTES_PER_TASK)
+    return scan.repartition(tasks) if tasks > 1 and fits_in_broadcast(scan) else scan

@@ -22,6 +22,15 @@ def test_any_page_is_its_slice_of_the_feed(spark, awkward, awkward_dir, monkeypa
         assert rows_of(feed_page_with_total(spark, awkward_dir, page=page)) == expected
 
 
+@pytest.mark.parametrize("n_orphans", [30, 31, 200])
+def test_the_first_page_is_found_behind_any_number_of_orphans(spark, tmp_path, n_orphans):
+    owners = ["nobody"] * n_orphans + ["owner"] * 7
+    incidents = [(number, "t", "d", Decimal(1), owner) for number, owner in enumerate(owners)]
+    data = write_tables(tmp_path, ongs=[("owner", "", "", "", "", "")], incidents=incidents[::-1])
+    page = feed_page_with_total(spark, data).select("id", "total_count")
+    assert rows_of(page) == [(n_orphans + slot, len(owners)) for slot in range(5)]
+
+
 def test_a_page_is_fetched_by_filters_that_reach_the_scans(spark, small_dir):
     plan = feed_page_with_total(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "FileScan" in line and "struct<>" not in line]

@@ -105,6 +105,12 @@ def test_forecast_covers_the_last_week_and_does_not_peek(spark, tmp_path):
     ]
 
 
+def test_forecast_treats_an_unseen_weekday_as_an_average_one(spark, tmp_path):
+    reads = [(day, at(days=day), None, "incidents", None, None) for day in (0, 7)]
+    forecast = forecast_feed_traffic(spark, write_tables(tmp_path, read_requests=reads))
+    assert sum(row.forecast for row in forecast.collect()) == pytest.approx(7)
+
+
 def test_forecast_without_history_is_zero(spark, tmp_path):
     data = write_tables(tmp_path, read_requests=[(1, at(), None, "incidents", None, None)])
     assert bag(forecast_feed_traffic(spark, data).select("forecast")) == bag([(0.0,)] * 168)
