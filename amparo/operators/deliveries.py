@@ -1,6 +1,11 @@
 """From deliveries to requests. A log repeats a row whenever a request is delivered again."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_DELIVERIES = "_deliveries"
 
 
 def distinct_requests(log: DataFrame, *columns: Column | str) -> DataFrame:
@@ -10,3 +15,21 @@ def distinct_requests(log: DataFrame, *columns: Column | str) -> DataFrame:
     shuffle, and only the columns asked for go through it.
     """
     return log.select("seq", *columns).distinct()
+
+
+def count_deliveries(stream: DataFrame, key: Sequence[str] = ("seq",)) -> DataFrame:
+    """Add rows to each batch of a stream that tell how often its requests have ever been delivered.
+
+    Together with ``new_requests`` this does the work of ``dropDuplicates``, which in a stream would
+    send all copies of a request to one task. The state is one count per request.
+    """
+    counts = stream.groupBy(*key).agg(F.count("*").alias(_DELIVERIES))
+    return stream.unionByName(counts, allowMissingColumns=True)
+
+
+def new_requests(batch: DataFrame, key: Sequence[str] = ("seq",)) -> DataFrame:
+    """From a batch of ``count_deliveries``, once each request that has all its deliveries in it."""
+    ever = batch.where(F.isnotnull(_DELIVERIES)).select(*key, _DELIVERIES)
+    rows = batch.where(F.isnull(_DELIVERIES)).drop(_DELIVERIES)
+    now = rows.groupBy(rows.columns).agg(F.count("*").alias(_DELIVERIES))
+    return now.join(ever, ever.columns, "left_semi").select(rows.columns)

@@ -45,7 +45,6 @@ class StreamJob(ABC):
     """
 
     logs: ClassVar[tuple[str, ...]]
-    output_mode: ClassVar[str] = "append"
     # The files of one delivery are in no order, so a job that needs one must take them together.
     needs_order: ClassVar[bool] = False
 
@@ -90,7 +89,7 @@ class StreamJob(ABC):
         rows = self.transform(*[self.inbox.stream(log, limit) for log in self.logs])
         with default_settings(self.spark, self._settings()):
             return (
-                rows.writeStream.outputMode(self.output_mode)
+                rows.writeStream.outputMode("update")
                 .option("checkpointLocation", (self.output.root / "_checkpoint").uri)
                 .trigger(**({"processingTime": every} if every else {"availableNow": True}))
                 .foreachBatch(self._publish_batch)

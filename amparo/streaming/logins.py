@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amparo.functions.times import millis_between
+from amparo.operators.deliveries import count_deliveries, new_requests
 from amparo.operators.lookup import lookup
 from amparo.operators.timelines import nearest_request, time_range
 from amparo.plans.owners.logins import only_registered, with_registered
@@ -25,8 +26,8 @@ FOLLOW_UP_WITHIN = timedelta(minutes=5)
 class GuessingStream(StreamJob):
     """Counts attempts per device in sliding windows. Counts only grow, so no alert is withdrawn.
 
-    The state is every seq. The counts are kept in a table, so that each batch can look up just its
-    own logins; a join within the stream would shuffle all organisations every time.
+    The windows are kept in a table, so that each batch can look up just its own logins. A join
+    within the stream would shuffle all organisations every time.
     """
 
     logs = ("logins",)
@@ -37,11 +38,12 @@ class GuessingStream(StreamJob):
         return Update({"windows": counts, "alerts": counts})
 
     def transform(self, logins: DataFrame) -> DataFrame:
-        return logins.dropna(subset="device").dropDuplicates(["seq"])
+        return count_deliveries(logins.dropna(subset="device"))
 
     def apply(self, batch: DataFrame, current: Version) -> Update:
         length, slide = (f"{span.seconds} seconds" for span in (GUESSING_WINDOW, GUESSING_SLIDE))
-        attempts = with_registered(batch, self.table("ongs"), "login").select(
+        logins = stage(new_requests(batch))
+        attempts = with_registered(logins, self.table("ongs"), "login").select(
             "device",
             F.window("requested_at", length, slide).start.alias("window_start"),
             (~F.col("registered")).cast("long").alias("n_failed"),

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amparo.functions.money import as_total
+from amparo.operators.deliveries import count_deliveries, new_requests
 from amparo.operators.lookup import lookup
 from amparo.plans.feed.pages import with_owner
 from amparo.plans.writes.changes import Changes
@@ -16,6 +17,7 @@ from amparo.plans.writes.submissions import invalid, read_cases
 from amparo.schemas import OWNER_CONTACTS, SCHEMAS
 from amparo.sources.outputs import Append, Merge, Version
 from amparo.sources.tables import DataDir
+from amparo.sources.workspace import stage
 from amparo.streaming.job import StreamJob, Update
 from amparo.streaming.totals import new_totals, sum_by
 
@@ -126,14 +128,13 @@ class AnnouncementStream(StreamJob):
 
     def initial(self) -> Update:
         no_submissions = self.empty(SCHEMAS["incident_submissions"].toDDL())
-        return self._announce(self.transform(no_submissions))
+        return self._announce(read_cases(no_submissions))
 
     def transform(self, submissions: DataFrame) -> DataFrame:
-        cases = read_cases(submissions.dropDuplicates(["seq"]))
-        return cases.select(*submissions.columns, "title", "value", "status")
+        return count_deliveries(submissions)
 
     def apply(self, batch: DataFrame, current: Version) -> Update:
-        return self._announce(batch)
+        return self._announce(stage(read_cases(new_requests(batch)).drop("description")))
 
     def _announce(self, cases: DataFrame) -> Update:
         contacts = [*OWNER_CONTACTS, F.lit(True).alias("known")]

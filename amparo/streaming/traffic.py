@@ -6,21 +6,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amparo.functions.times import utc_hour
+from amparo.operators.deliveries import count_deliveries, new_requests
 from amparo.operators.timelines import merge_spans, time_range
 from amparo.schemas import READ_ROUTES, WRITE_OPS
 from amparo.sources.outputs import Merge, Version
 from amparo.sources.tables import DataDir, stack_tables
 from amparo.sources.workspace import stage
 from amparo.streaming.job import StreamJob, Update
+from amparo.streaming.totals import new_totals
 
 VISIT_GAP = timedelta(minutes=30)
 
 
 class RouteTrafficStream(StreamJob):
-    """Counts requests per route and hour. The state is every seq, and one count per result row."""
+    """Counts requests per route and hour. Each log has its own series of seq."""
 
     logs = ("change_log", "logins", "read_requests")
-    output_mode = "update"
+    request = ["table_name", "seq"]
+    key = ["hour_start", "route"]
 
     def initial(self) -> Update:
         return Update(
@@ -37,15 +40,12 @@ class RouteTrafficStream(StreamJob):
             log: stream.select("seq", hour, route.alias("route"))
             for log, stream, route in zip(self.logs, streams, routes, strict=True)
         }
-        return (
-            stack_tables(deliveries)
-            .dropDuplicates(["table_name", "seq"])
-            .groupBy("hour_start", "route")
-            .agg(F.count("*").alias("n_requests"))
-        )
+        return count_deliveries(stack_tables(deliveries), self.request)
 
     def apply(self, batch: DataFrame, current: Version) -> Update:
-        return Update({"traffic": Merge(["hour_start", "route"], batch)})
+        requests = new_requests(batch, self.request).select(*self.key, F.lit(1).alias("n_requests"))
+        hours = new_totals(current, "traffic", requests, self.key)
+        return Update({"traffic": Merge(self.key, hours)})
 
 
 class VisitStream(StreamJob):
@@ -74,14 +74,15 @@ class VisitStream(StreamJob):
             F.col("route").eqNullSafe("incidents").cast("long").alias("n_feed"),
             F.col("route").eqNullSafe("profile").cast("long").alias("n_profile"),
         )
-        return single_reads.dropDuplicates(["seq"]).drop("seq")
+        return count_deliveries(single_reads)
 
     def apply(self, batch: DataFrame, current: Version) -> Update:
-        earliest, latest = time_range(batch, "started_at", VISIT_GAP)
+        reads = stage(new_requests(batch).drop("seq"))
+        earliest, latest = time_range(reads, "started_at", VISIT_GAP)
         nearby = (F.col("ended_at") >= earliest) & (F.col("started_at") <= latest)
-        devices = batch.select("device").distinct()
+        devices = reads.select("device").distinct()
         touched = stage(current.read("visits", only=devices).where(nearby))
-        merged = stage(merge_spans(touched.unionByName(batch), ["device"], VISIT_GAP, self.counts))
+        merged = stage(merge_spans(touched.unionByName(reads), ["device"], VISIT_GAP, self.counts))
         superseded = touched.join(merged, self.key, "left_anti")
         return Update({"visits": Merge(self.key, merged, superseded)})
 
