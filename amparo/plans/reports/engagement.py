@@ -38,7 +38,9 @@ def onboarding_funnel(
     They are counted by the week in which the change log registers them.
     """
     changes = load_changes(spark, data_dir, seed)
-    logins = read_table(spark, data_dir, "logins").withColumnRenamed("login", "ong_id")
+    logins = distinct_requests(
+        read_table(spark, data_dir, "logins"), F.col("login").alias("ong_id")
+    )
     steps = {"n_logged_in": logins, "n_posted": changes.created, "n_deleted": changes.deleted}
     reached = changes.registered.select(
         F.col("id").alias("ong_id"),

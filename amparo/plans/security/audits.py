@@ -67,8 +67,9 @@ def exposed_id_logins(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     that list, if this is at most an hour older.
     """
     logins, reads, ongs = read_tables(spark, data_dir, "logins", "read_requests", "ongs")
-    successful = only_registered(logins.dropna(subset="device"), ongs, "login")
-    first = stage(first_per_group(successful, ["device", "login"], ["requested_at", "seq"]))
+    attempts = logins.dropna(subset=["device", "login"])
+    first_attempts = first_per_group(attempts, ["device", "login"], ["requested_at", "seq"])
+    first = stage(only_registered(first_attempts, ongs, "login"))
     listings = reads.where("route = 'ongs' AND device IS NOT NULL")
     return (
         nearest_request(first, listings, ["device"], LISTING_WITHIN, forward=False)

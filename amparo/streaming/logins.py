@@ -59,7 +59,7 @@ class FollowUpStream(StreamJob):
 
     A join of the two streams would pair every login with every request of its device. Instead a
     batch runs an as-of join for its new logins, and for the known ones that its profile requests
-    could follow. A repeat gives the same match again, so nothing needs to be deduplicated.
+    could follow. A repeat gives the same match again, so no seq has to be remembered.
     """
 
     logs = ("logins", "read_requests")
@@ -84,7 +84,7 @@ class FollowUpStream(StreamJob):
 
     def apply(self, batch: DataFrame, current: Version) -> Update:
         def arrived(kind: str) -> DataFrame:
-            return batch.where(F.col("table_name") == kind).drop("table_name")
+            return batch.where(F.col("table_name") == kind).drop("table_name").distinct()
 
         def known(table: str, in_reach: Column, partners: DataFrame) -> DataFrame:
             senders = partners.select(self.sender).distinct()
@@ -109,7 +109,7 @@ class FollowUpStream(StreamJob):
         return Update(
             {
                 "followups": Merge(self.key, followups),
-                "profile_requests": Append(profiles.distinct()),
+                "profile_requests": Append(profiles),
             }
         )
 
