@@ -103,11 +103,8 @@ def nearest_within_two_edits(texts: DataFrame, bucket_size: int = BUCKET_SIZE) -
         entries = _split_in_three(lookup(divisible, cuts, "bucket", spread_by="id"))
 
     searchable.append(_split_by_characters(reduce(DataFrame.unionByName, exhausted)))
-    entries = reduce(
-        DataFrame.unionByName, [
-            part.select("bucket", "id", "text", "probes") for part in searchable
-        ]
-    )
+    parts = [part.select("bucket", "id", "text", "probes") for part in searchable]
+    entries = reduce(DataFrame.unionByName, parts)
     members = entries.where("NOT probes").select(
         "bucket", F.col("id").alias("match_id"), F.col("text").alias("match_text")
     )

@@ -110,6 +110,7 @@ def approx_heavy_callers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
             F.call_function("approx_top_k_accumulate", F.col("caller"), tracked).alias("sketch"),
             F.count("*").alias("n_total"),
         )
+        # Unlike a global aggregate, this gives no row, and so no empty sketch, without callers.
         .groupBy(F.lit("all"))
         .agg(
             F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),

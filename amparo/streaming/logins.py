@@ -106,12 +106,8 @@ class FollowUpStream(StreamJob):
             F.col("match_seq").alias("profile_seq"),
             millis_between(F.col("requested_at"), F.col("match_at")).alias("delay_ms"),
         )
-        return Update(
-            {
-                "followups": Merge(self.key, followups),
-                "profile_requests": Append(profiles),
-            }
-        )
+        writes = {"followups": Merge(self.key, followups), "profile_requests": Append(profiles)}
+        return Update(writes)
 
 
 def stream_login_guessing(

@@ -63,7 +63,8 @@ class RegistryStream(StreamJob):
         outcomes, quarantine = changes.outcomes, invalid(changes.requests, batch.columns)
         if "outcomes" in current.tables:
             strays = _out_of_order(batch.where(~_is_new(current)), current.read("outcomes"))
-            outcomes = outcomes.unionByName(strays.select("seq", "op", "status"), True)
+            answers = strays.select("seq", "op", "status")
+            outcomes = outcomes.unionByName(answers, allowMissingColumns=True)
             quarantine = quarantine.unionByName(strays)
         writes = {
             "ongs": Append(changes.new_ongs),

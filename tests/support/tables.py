@@ -33,7 +33,7 @@ def frame(spark: SparkSession, columns: str | StructType, rows) -> DataFrame:
 
 def write_file(path: Path, table: str, rows) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(rows, SCHEMAS[table]), path)
+    pq.write_table(_arrow(rows, SCHEMAS[table]), path, row_group_size=30_000)
 
 
 def write_tables(folder: Path, **tables) -> str:

@@ -69,7 +69,9 @@ def test_heavy_callers_stand_out_from_a_long_tail(spark, awkward, tmp_path):
     counts = Counter(callers + [row[3] for row in awkward["change_log"] if row[3] is not None])
     total = counts.total()
     data = write_tables(tmp_path, read_requests=reads, change_log=awkward["change_log"])
-    result = rows_of(approx_heavy_callers(spark, data))
+    many_tasks = spark.newSession()
+    many_tasks.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    result = rows_of(approx_heavy_callers(many_tasks, data))
     assert {row[0] for row in result} >= {c for c, n in counts.items() if n >= 0.001 * total}
     for caller, n_estimated, n_total in result:
         assert counts[caller] >= 0.0005 * total
