@@ -29,6 +29,8 @@ def lookup(
     * if instead the rows' keys are within it, they filter the table before it is shuffled;
     * otherwise each hot key is salted in proportion to its rows. ``spread_by`` picks a row's task,
       and should differ between rows with the same key. So collapse a log's copies first.
+
+    Sizes follow those of the files read, so ``stage`` a side whose rows an ``explode`` multiplies.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")

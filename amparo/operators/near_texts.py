@@ -41,16 +41,19 @@ def within_one_edit(typed: DataFrame, known: DataFrame) -> DataFrame:
         return F.array_distinct(F.transform(places, lambda at: F.concat(F.lit(tag), without(at))))
 
     replaced = F.transform(places, lambda at: F.concat_ws(":", at, without(at)))
-    index = (
+    longest = known.agg(F.max(F.length("text"))).scalar()
+    patterns = F.concat(whole("="), whole("-"), shortened("="), replaced)
+    probes = stage(
+        typed.where(F.length(text) <= longest + 1).select(
+            "text", F.posexplode(patterns).alias("kind", "pattern")
+        )
+    )
+    index = stage(
         known.withColumn("pattern", F.explode(F.concat(whole("="), shortened("-"), replaced)))
+        .join(probes.select("pattern").distinct(), "pattern", "left_semi")
         .groupBy("pattern")
         .agg(F.count("*").alias("n_candidates"), F.min("text").alias("candidate"))
     )
-    longest = known.agg(F.max(F.length("text"))).scalar()
-    patterns = F.concat(whole("="), whole("-"), shortened("="), replaced)
-    probes = typed.where(F.length(text) <= longest + 1).select(
-        "text", F.posexplode(patterns).alias("kind", "pattern")
-    )
     exact = F.bool_or(F.col("kind") == 0)
     return (
         lookup(probes, index, "pattern", spread_by="text")

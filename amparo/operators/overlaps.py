@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from amparo.operators.lookup import lookup
 from amparo.operators.running import first_per_group
+from amparo.sources.workspace import stage
 
 
 def strongest_overlaps(items: DataFrame, count: int, max_keywords: int) -> DataFrame:
@@ -22,8 +23,10 @@ def strongest_overlaps(items: DataFrame, count: int, max_keywords: int) -> DataF
     keyword that an item may have.
     """
     items = items.withColumn("profile", F.array_join("keywords.word", " "))
-    profiles = _by_subset(items.select("profile", "keywords").distinct(), max_keywords)
-    best = _best_matches(profiles, _leaders(_by_subset(items, max_keywords), count + 1), count + 1)
+    subsets = _by_subset(items.select("profile", "keywords").distinct(), max_keywords)
+    profiles = stage(subsets.select("profile", "shared", "weight"))
+    leaders = stage(_leaders(_by_subset(items, max_keywords), count + 1))
+    best = _best_matches(profiles, leaders, count + 1)
     own_weight = F.aggregate("keywords.weight", F.lit(0).cast("long"), lambda a, b: a + b)
     foreign = F.filter("matches", lambda match: match["match_owner"] != F.col("owner"))
     chosen = F.posexplode(F.slice(foreign, 1, count)).alias("index", "match")

@@ -11,7 +11,6 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,16 +52,20 @@ class Slices:
         return cls(tuple(sorted(set(filter(math.isfinite, cuts)))))
 
     def label(self, rows: DataFrame, column: str, name: str) -> DataFrame:
-        """Add the number of each row's slice, which never falls as the column rises."""
-        if not self.cuts:
-            return rows.withColumn(name, F.lit(0))
-        splits = [-math.inf, *self.cuts, math.inf]
-        place = F.coalesce(F.col(column).cast("double"), F.lit(-math.inf))
-        return (
-            Bucketizer(splits=splits, inputCol="_place", outputCol=name)
-            .transform(rows.withColumn("_place", place))
-            .select(*rows.columns, F.col(name).cast("int").alias(name))
-        )
+        """Add the number of each row's slice, which never falls as the column rises.
+
+        This is a binary search with one projection per step, so it stays in generated code.
+        """
+        depth = len(self.cuts).bit_length()
+        cuts = [f"{float(cut)!r}D" for cut in self.cuts] + ["NULL"] * (2**depth - len(self.cuts))
+        steps = ["0 AS _step0"]
+        for step in range(depth):
+            stride = 2 ** (depth - step)
+            middle = f"array({', '.join(cuts[stride // 2 - 1 :: stride])})[_step{step}]"
+            upper_half = f"IF(double(`{column}`) >= {middle}, 1, 0)"
+            steps.append(f"2 * _step{step} + {upper_half} AS _step{step + 1}")
+        found = F.col(f"_step{depth}").alias(name)
+        return rows.selectExpr("*", *steps).select(*rows.columns, found)
 
 
 def running(

@@ -13,12 +13,21 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_in_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a small scan over the cores before costly row work. A large one is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, estimated_bytes(scan) // MIN_BYTES_PER_TASK)
-    return scan.repartition(tasks) if tasks > 1 and fits_in_broadcast(scan) else scan
+    """Spread a small scan over the cores before costly row work. A large one is not shuffled.
+
+    A scan within ``spark.sql.files.maxPartitionBytes`` may be a single Parquet row group, which
+    only one task can read.
+    """
+    size = estimated_bytes(scan)
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // MIN_BYTES_PER_TASK)
+    small = size <= _settings(scan).filesMaxPartitionBytes()
+    return scan.repartition(tasks) if small and tasks > 1 else scan
+
+
+def _settings(rows: DataFrame):
+    """The session's SQL settings, which give sizes in bytes however they were spelled."""
+    return rows.sparkSession._jsparkSession.sessionState().conf()

@@ -78,7 +78,9 @@ class RegistryStream(StreamJob):
 
 def _out_of_order(earlier: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Requests that look like repeats but were never answered. It is too late to apply them."""
-    unseen = lookup(earlier.distinct(), outcomes, "seq", "left_anti", spread_by="seq")
+    # Repeats are mostly recent, and this bound lets the scan skip the files of older outcomes.
+    recent = outcomes.where(F.col("seq") >= earlier.agg(F.min("seq")).scalar())
+    unseen = lookup(earlier.distinct(), recent, "seq", "left_anti", spread_by="seq")
     return unseen.withColumn("status", F.lit("out_of_order"))
 
 
