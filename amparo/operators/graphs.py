@@ -1,14 +1,19 @@
 """Following chains of links of any length. Every step is staged, so plans do not grow."""
 
-from functools import reduce
-from itertools import count
+from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import count, repeat
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from amparo.operators.lookup import lookup
+from amparo.session import concurrently
 from amparo.sources.workspace import stage
 
+# Around a ring, walks could double for ever. No chain is longer than two to this power.
+MAX_SHORTCUT_LEVEL = 30
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each linked ``node`` its ``component``: the lowest node connected to it.
@@ -59,32 +64,70 @@ def _contract(edges: DataFrame, heads: DataFrame) -> DataFrame:
 
 
 def reach(memberships: DataFrame, sources: DataFrame) -> DataFrame:
-    """Breadth-first search over nodes that are linked by sharing a hub.
+    """Shortest chains between nodes that are linked by sharing a hub.
 
     ``memberships`` has distinct ``(hub, node)`` pairs and ``sources`` has distinct hubs. Returns
     each reached ``node`` with its ``hops``, 1 for a member of a source, and the lowest ``origin``
-    among the sources that near. The search passes through the hubs, so a hub with n members costs
-    n rows and not n² links. It takes one step per hop and writes only the frontier.
+    among the sources that near.
+
+    In each step the nodes whose answer has improved pass it on through their hubs, so a hub with n
+    members costs n rows and not n² links. Answers also travel over shortcuts that double in length
+    with each step, so an unbranched chain takes a logarithmic number of steps. A shortcut stands
+    for a real walk, and the search ends only when nothing improves, so the result is exact.
     """
+    spark = memberships.sparkSession
     memberships = memberships.toDF("hub", "node")
-    origins = sources.toDF("hub").withColumn("origin", F.col("hub"))
-    layers = [stage(_pass_origin(memberships, origins, "hub", "node"))]
+    origins = sources.toDF("hub").selectExpr("hub", "0L AS hops", "hub AS origin")
+    found = _best_offers(_offers(memberships, origins, "hub", "node", F.lit(1)))
 
     # A hub with a single member leads nowhere, and most hubs are like that.
     shared = memberships.groupBy("hub").count().where("count > 1")
     bridges = stage(lookup(memberships, shared, "hub", "left_semi", spread_by="node"))
-    while not layers[-1].isEmpty():
-        hubs = stage(_pass_origin(bridges, layers[-1], "node", "hub"))
-        # Links go both ways, so a neighbour that was seen before lies in the last two layers.
-        seen = reduce(DataFrame.unionByName, layers[-2:])
-        neighbours = _pass_origin(bridges, hubs, "hub", "node")
-        layers.append(stage(neighbours.join(seen, "node", "left_anti")))
-    return reduce(
-        DataFrame.unionByName,
-        [layer.withColumn("hops", F.lit(hops)) for hops, layer in enumerate(layers, 1)],
+    longer_shortcuts = partial(next, _shortcuts(bridges))
+    while not (frontier := found.where("improved")).isEmpty():
+        to_hubs = partial(_best_offers, _offers(bridges, frontier, "node", "hub", F.lit(0)))
+        hubs, shortcuts = concurrently(spark, to_hubs, longer_shortcuts)
+        stepped = _offers(bridges, hubs, "hub", "node", F.lit(1))
+        jumped = _offers(shortcuts, found, "node", "end", F.col("length"))
+        found = _best_offers(found.withColumn("improved", F.lit(False)), stepped, jumped)
+    return found.select("node", "origin", F.col("hops").cast("int").alias("hops"))
+
+
+def _offers(links: DataFrame, known: DataFrame, start: str, end: str, length: Column) -> DataFrame:
+    """The answer that each link offers its ``end``, given the one ``known`` at its ``start``."""
+    return lookup(links, known, start, spread_by=end).select(
+        end, (F.col("hops") + length).alias("hops"), "origin", F.lit(True).alias("improved")
     )
 
 
-def _pass_origin(memberships: DataFrame, frontier: DataFrame, side: str, other: str) -> DataFrame:
-    touched = lookup(memberships, frontier, side, spread_by=other)
-    return touched.groupBy(other).agg(F.min("origin").alias("origin"))
+def _best_offers(*offers: DataFrame) -> DataFrame:
+    """The best offer to each value of the first column. An equal one improves nothing."""
+    receiver = offers[0].columns[0]
+    best = F.min(F.struct("hops", "origin", "improved")).alias("best")
+    chosen = reduce(DataFrame.union, offers).groupBy(receiver).agg(best)
+    return stage(chosen.select(receiver, "best.*"))
+
+
+def _shortcuts(bridges: DataFrame) -> Iterator[DataFrame]:
+    """Ever more walks ``(node, end, length)``: first those of 2 hops, then also of 4, and so on."""
+    walks, levels = _bypass(bridges), []
+    for level in range(1, MAX_SHORTCUT_LEVEL + 1):
+        walks = stage(_bypass(walks))
+        levels.append(walks.withColumn("length", F.lit(2**level)))
+        shortcuts, exhausted = reduce(DataFrame.union, levels), walks.isEmpty()
+        yield shortcuts
+        if exhausted:
+            break
+    yield from repeat(shortcuts)
+
+
+def _bypass(links: DataFrame) -> DataFrame:
+    """Wherever just two distinct links start at one place, link their ends, both ways."""
+    return (
+        links.toDF("start", "end")
+        .groupBy("start")
+        .agg(F.min("end").alias("a"), F.max("end").alias("b"), F.count("*").alias("n_links"))
+        .where("n_links = 2")
+        .selectExpr("stack(2, a, b, b, a) AS (node, end)")
+        .distinct()
+    )

@@ -1,19 +1,30 @@
 """Each operator against brute force, on inputs with hot keys and heavy ties."""
 
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import accumulate, count, pairwise, product
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from amparo.operators import graphs
 from amparo.operators.graphs import connected_components, reach
 from amparo.operators.keys import issue_keys
 from amparo.operators.lookup import lookup
 from amparo.operators.near_texts import nearest_within_two_edits, within_one_edit
 from amparo.operators.overlaps import strongest_overlaps
-from amparo.operators.running import Measure, Slices, first_per_group, numbered, ranked, running
+from amparo.operators.running import (
+    MAX_SLICES,
+    Measure,
+    Slices,
+    first_per_group,
+    numbered,
+    ranked,
+    running,
+)
 from amparo.operators.shifting_list import members_at
 from amparo.operators.timelines import merge_spans, nearest_request, next_request_within
 from amparo.sources.sizes import estimated_bytes
@@ -108,6 +119,14 @@ def test_running_measures(spark, random, descending, slices):
     assert bag(actual) == bag(expected)
 
 
+@pytest.mark.parametrize("n_cuts", [0, 1, 2, 7, 8, MAX_SLICES - 1])
+def test_a_slice_counts_the_cuts_up_to_its_value(spark, n_cuts):
+    cuts = tuple(2.0 * place for place in range(n_cuts))
+    values = spark.range(-2, 2 * n_cuts + 2).selectExpr("nullif(id, -2) AS value")
+    expected = [(None, 0), *((n, bisect_right(cuts, n)) for n in range(-1, 2 * n_cuts + 2))]
+    assert bag(Slices(cuts).label(values, "value", "slice")) == bag(expected)
+
+
 def test_ties_share_a_rank(large_spark, random):
     values = [random.choice([0, random.randint(-20, 20)]) for _ in range(200)]
     rows = frame(large_spark, "id long, value long", enumerate(values))
@@ -202,6 +221,21 @@ def test_reach_takes_the_shortest_chain_and_then_the_lowest_origin(spark, random
     assert bag(actual.select("node", "hops", "origin")) == bag((n, *at) for n, at in found.items())
 
 
+def test_reach_follows_a_long_chain_and_a_ring_in_few_steps(spark, random, monkeypatch):
+    chain, ring = random.sample(range(1001), 1001), [*range(2000, 2301), 2000]
+    links = [*pairwise(chain), *pairwise(ring)]
+    memberships = [(hub, node) for hub, ends in enumerate(links) for node in ends]
+    memberships += [(-1, chain[0]), (-2, chain[-1]), (-3, ring[0])]
+    expected = [(node, *min((n + 1, -1), (1001 - n, -2))) for n, node in enumerate(chain)]
+    expected += [(node, min(n, 301 - n) + 1, -3) for n, node in enumerate(ring[:-1])]
+    steps = Mock(wraps=graphs.concurrently)
+    monkeypatch.setattr(graphs, "concurrently", steps)
+    sources = frame(spark, "hub int", zip([-1, -2, -3]))
+    actual = reach(frame(spark, "hub int, node int", memberships), sources)
+    assert bag(actual.select("node", "hops", "origin")) == bag(expected)
+    assert steps.call_count <= 12
+
+
 def edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
