@@ -8,26 +8,32 @@ import inspect
 from collections.abc import Callable, Sequence
 
 from amparo.jobs import JOBS
+from amparo.plans.transfer.extracts import create_registry, extract_database
 from amparo.session import build_session
 from amparo.sources.outputs import Output
 
+# The jobs read a data folder, and the other commands make one.
+COMMANDS = {**JOBS, "create_registry": create_registry, "extract_database": extract_database}
+
 
 def _add_job(commands, name: str, job: Callable) -> None:
     description = inspect.getdoc(job)
     parser = commands.add_parser(name, help=description.splitlines()[0], description=description)
-    parser.add_argument(
-        "--data",
-        dest="data_dir",
-        action="append",
-        required=True,
-        metavar="FOLDER",
-        help="where the tables are; if repeated, the first folder that has a table wins",
-    )
+    parameters = inspect.signature(job).parameters
+    if "data_dir" in parameters:
+        parser.add_argument(
+            "--data",
+            dest="data_dir",
+            action="append",
+            required=True,
+            metavar="FOLDER",
+            help="where the tables are; if repeated, the first folder that has a table wins",
+        )
     parser.add_argument(
         "--result-dir", help="publish the returned rows here, as the table 'result'"
     )
     parser.add_argument("--show", type=int, default=20, help="how many returned rows to print")
-    for parameter in inspect.signature(job).parameters.values():
+    for parameter in parameters.values():
         default = parameter.default
         if default is not parameter.empty:
             parser.add_argument(
@@ -43,7 +49,7 @@ def _add_job(commands, name: str, job: Callable) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="amparo", description="Run a job on the registry.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in COMMANDS.items():
         _add_job(commands, name, job)
     return parser
 
@@ -52,7 +58,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     name, result_dir, show = (options.pop(key) for key in ("job", "result_dir", "show"))
     spark = build_session(f"amparo {name}")
-    result = JOBS[name](spark, **options)
+    result = COMMANDS[name](spark, **options)
     if result_dir:
         result = Output(spark, result_dir).publish({"result": result}).read("result")
     if show:

@@ -7,6 +7,7 @@ from amparo.plans.estimates.sketches import (
 )
 from amparo.plans.feed.pages import (
     count_incidents,
+    feed_page,
     feed_page_with_total,
     incident_feed,
     paginate_feed,
@@ -26,7 +27,13 @@ from amparo.plans.matching.incidents import repeated_incidents, suggest_orphan_o
 from amparo.plans.matching.ongs import merge_duplicate_ongs, similar_ong_names
 from amparo.plans.owners.logins import resolve_logins
 from amparo.plans.owners.lookups import lookup_incident_owner, lookup_ong_name, scan_incidents
-from amparo.plans.owners.profiles import exclude_incidents, profile_incidents, profile_report
+from amparo.plans.owners.profiles import (
+    exclude_incidents,
+    format_brl,
+    profile_incidents,
+    profile_report,
+    publish_profiles,
+)
 from amparo.plans.quality.amounts import amount_outliers
 from amparo.plans.quality.deliveries import log_delivery_audit
 from amparo.plans.quality.extracts import check_not_null, check_primary_key, coerce_value
@@ -47,7 +54,12 @@ from amparo.plans.security.audits import exposed_id_logins, forbidden_delete_aud
 from amparo.plans.security.automation import delete_sweeps, find_crawlers
 from amparo.plans.security.rotation import rotate_ong_ids
 from amparo.plans.security.suspicion import score_suspicious_ongs
-from amparo.plans.transfer.exports import database_roundtrip, list_ongs, table_lifecycle
+from amparo.plans.transfer.exports import (
+    database_roundtrip,
+    export_json,
+    list_ongs,
+    table_lifecycle,
+)
 from amparo.plans.transfer.extracts import import_incidents, import_ongs
 from amparo.plans.writes.batches import (
     apply_changes,
@@ -55,7 +67,13 @@ from amparo.plans.writes.batches import (
     delete_incidents,
     register_ongs,
 )
-from amparo.plans.writes.previews import authorize_deletes, ingest_incidents_json, ingest_ongs_json
+from amparo.plans.writes.previews import (
+    assign_incident_ids,
+    assign_ong_ids,
+    authorize_deletes,
+    ingest_incidents_json,
+    ingest_ongs_json,
+)
 from amparo.streaming.logins import stream_login_followups, stream_login_guessing
 from amparo.streaming.registry import stream_changes, stream_new_incidents, stream_owner_totals
 from amparo.streaming.traffic import stream_route_traffic, stream_visits
@@ -64,6 +82,7 @@ JOBS = {
     job.__name__: job
     for job in (
         incident_feed,
+        feed_page,
         feed_page_with_total,
         paginate_feed,
         publish_feed_pages,
@@ -77,7 +96,9 @@ JOBS = {
         lookup_ong_name,
         lookup_incident_owner,
         profile_incidents,
+        publish_profiles,
         profile_report,
+        format_brl,
         exclude_incidents,
         register_ongs,
         create_incidents,
@@ -85,8 +106,11 @@ JOBS = {
         apply_changes,
         ingest_ongs_json,
         ingest_incidents_json,
+        assign_ong_ids,
+        assign_incident_ids,
         authorize_deletes,
         list_ongs,
+        export_json,
         database_roundtrip,
         table_lifecycle,
         import_ongs,

@@ -99,6 +99,19 @@ def incident_feed(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return with_owner(*read_tables(spark, data_dir, "incidents", "ongs"))
 
 
+def feed_page(
+    spark: SparkSession, data_dir: DataDir, *, page: int = 1, after: int | None = None
+) -> DataFrame:
+    """Return one page of the public feed, counted from its start or from ``after`` an incident id.
+
+    A reader who passes the last id seen misses no case when older ones are deleted meanwhile, and
+    pays no more for a deep page than for the first.
+    """
+    incidents, ongs = read_tables(spark, data_dir, "incidents", "ongs")
+    ahead = incidents if after is None else incidents.where(F.col("id") > after)
+    return one_page(ahead, ongs, page).orderBy("id").limit(PAGE_SIZE)
+
+
 def feed_page_with_total(spark: SparkSession, data_dir: DataDir, *, page: int = 1) -> DataFrame:
     """Return one page of the public feed together with the total count."""
     incidents, ongs = read_tables(spark, data_dir, "incidents", "ongs")

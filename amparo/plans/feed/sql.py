@@ -25,6 +25,8 @@ feed_requests AS (
 
 INCIDENT_FEED = f"WITH {FEED} SELECT * FROM feed"
 
+FEED_PAGE = f"WITH {FEED} SELECT * FROM feed ORDER BY id LIMIT 5"
+
 FEED_PAGE_WITH_TOTAL = f"""
 WITH {FEED}
 SELECT *, (SELECT count(*) FROM incidents) AS total_count FROM feed ORDER BY id LIMIT 5

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amparo.functions.money import format_reais
+from amparo.functions.times import floor_div
 from amparo.operators.lookup import lookup
 from amparo.operators.running import Slices, numbered
 from amparo.plans.feed.pages import with_owner
 from amparo.schemas import INCIDENT_COLUMNS
 from amparo.sources.outputs import AsJson, Output
-from amparo.sources.tables import DataDir, read_tables
+from amparo.sources.tables import DataDir, read_table, read_tables
 
 
 def incidents_of(incidents: DataFrame, callers: DataFrame) -> DataFrame:
@@ -47,6 +48,36 @@ def profile_incidents(
     return Output(spark, output_dir).publish({"profiles": AsJson(profiles)}).read("profiles")
 
 
+def publish_profiles(
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, *, part_size: int = 100
+) -> DataFrame:
+    """Publish every owner's cases as the bare JSON array that the service returns for a profile.
+
+    An owner with more than ``part_size`` cases gets several numbered parts, in ascending id, so no
+    document grows with its owner. The table ``profiles`` holds one line per part, and the result
+    describes them as read back.
+    """
+    if part_size < 1:
+        raise ValueError(f"a part holds at least one case, not {part_size}")
+    lines = numbered(read_table(spark, data_dir, "incidents"), "line_no", "id", ["ong_id"])
+    part = (floor_div(F.col("line_no") - 1, part_size) + 1).alias("part")
+    cases = F.sort_array(F.collect_list(F.struct(*INCIDENT_COLUMNS))).alias("incidents")
+    parts = lines.groupBy("ong_id", part).agg(cases)
+    written = Output(spark, output_dir).publish({"profiles": AsJson(parts)}).read("profiles")
+    return written.select(
+        "ong_id",
+        "part",
+        F.size("incidents").alias("n_rows"),
+        F.to_json("incidents").alias("document"),
+    )
+
+
+def format_brl(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Write every stored amount, also an orphan's, as Brazilian currency."""
+    value_text = format_reais(F.col("value")).alias("value_text")
+    return read_table(spark, data_dir, "incidents").select("id", "value", value_text)
+
+
 def profile_report(
     spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:

@@ -9,12 +9,16 @@ PROFILE_INCIDENTS = """
 SELECT * FROM incidents WHERE ong_id IN (SELECT caller FROM read_requests WHERE route = 'profile')
 """
 
-PROFILE_REPORT = """
+_IN_REAIS = """
+if(value < 0, '-', '') || 'R$' || chr(160)
+    || replace(format('{:,}', trunc(abs(value))::BIGINT), ',', '.')
+    || ',' || right(value::VARCHAR, 2)"""
+
+FORMAT_BRL = f"SELECT id, value, {_IN_REAIS} AS value_text FROM incidents"
+
+PROFILE_REPORT = f"""
 SELECT i.id, ong_id, name, row_number() OVER (PARTITION BY ong_id ORDER BY i.id) AS line_no,
-       title, description,
-       if(value < 0, '-', '') || 'R$' || chr(160)
-           || replace(format('{:,}', trunc(abs(value))::BIGINT), ',', '.')
-           || ',' || right(value::VARCHAR, 2) AS value_text
+       title, description, {_IN_REAIS} AS value_text
 FROM incidents i JOIN ongs o ON o.id = i.ong_id
 """
 

@@ -1,4 +1,4 @@
-"""Loading overlapping, unchecked database extracts into the registry."""
+"""Taking unchecked extracts of a database, and loading overlapping ones into the registry."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,9 +7,10 @@ from amparo.functions.findings import null_columns
 from amparo.functions.money import parse_amount
 from amparo.operators.running import first_per_group
 from amparo.plans.writes.registry import counter_table, highest_id
-from amparo.schemas import INCIDENT_COLUMNS, ONG_COLUMNS
+from amparo.schemas import INCIDENT_COLUMNS, ONG_COLUMNS, SCHEMAS
+from amparo.sources.database import Database
 from amparo.sources.outputs import Output
-from amparo.sources.tables import DataDir, read_tables
+from amparo.sources.tables import DataDir, empty_table, read_tables, stack_tables
 
 
 def upsert_lines(stored: DataFrame, lines: DataFrame) -> DataFrame:
@@ -43,6 +44,51 @@ def _sift(lines: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
     return lines.where(reason.isNull()), rejected
 
 
+def _publish_and_count(output: Output, tables: dict[str, DataFrame]) -> DataFrame:
+    version = output.publish(tables)
+    n_rows = F.count("*").alias("n_rows")
+    return stack_tables({name: version.read(name).agg(n_rows) for name in tables})
+
+
+def create_registry(spark: SparkSession, output_dir: str | None = None) -> DataFrame:
+    """Start an empty registry, to import extracts into or to apply requests to.
+
+    Publishes ``ongs``, ``incidents`` and ``incident_counter``. Refuses an output that is in use.
+    """
+    output = Output(spark, output_dir)
+    if output.latest().tables:
+        raise ValueError(f"{output.root.uri} already holds tables")
+    tables = {name: empty_table(spark, SCHEMAS[name].toDDL()) for name in ("ongs", "incidents")}
+    return _publish_and_count(output, {**tables, "incident_counter": counter_table(spark, 0)})
+
+
+def extract_database(
+    spark: SparkSession,
+    output_dir: str | None = None,
+    *,
+    url: str | None = None,
+    prefix: str = "",
+    connections: int = 8,
+) -> DataFrame:
+    """Copy a running service's two tables out of its database, as they are.
+
+    Reads ``<prefix>ongs`` and ``<prefix>incidents``, each over several ``connections``, and changes
+    nothing there. Publishes ``ong_extracts`` and ``incident_extracts`` for the jobs that check and
+    import them. Returns the number of lines in each.
+    """
+    database = Database.configured(spark, url, connections=connections)
+    sources = {
+        "ong_extracts": (prefix + "ongs", database.hex_cuts()),
+        "incident_extracts": (prefix + "incidents", database.even_cuts(prefix + "incidents", "id")),
+    }
+    line_no = F.monotonically_increasing_id().alias("line_no")
+    extracts = {
+        name: database.read(table, SCHEMAS[name][1:], "id", cuts).select(line_no, "*")
+        for name, (table, cuts) in sources.items()
+    }
+    return _publish_and_count(Output(spark, output_dir), extracts)
+
+
 def import_ongs(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Insert or update organisations from the newest complete extract line of each.
 

@@ -31,6 +31,8 @@ DATABASE_ROUNDTRIP = """
 SELECT i.*, o.* EXCLUDE (id) FROM incidents i LEFT JOIN ongs o ON o.id = i.ong_id
 """
 
+EXPORT_JSON = DATABASE_ROUNDTRIP
+
 TABLE_LIFECYCLE = """
 WITH tables(table_name, names, types, n_rows) AS (
     SELECT 'ongs', ['id', 'name', 'email', 'whatsapp', 'city', 'uf'],

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from amparo.operators.deliveries import distinct_requests
 from amparo.plans.writes.deletes import Deletes
-from amparo.plans.writes.submissions import read_cases, read_registrations
+from amparo.plans.writes.registry import DEFAULT_SEED, Registry, issue_incident_ids, issue_ong_ids
+from amparo.plans.writes.submissions import (
+    accepted_cases,
+    accepted_registrations,
+    read_cases,
+    read_registrations,
+    stage_requests,
+)
 from amparo.schemas import INCIDENT_FIELDS, ONG_FIELDS
 from amparo.sources.tables import DataDir, read_table, read_tables
 
@@ -26,6 +33,30 @@ def ingest_incidents_json(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return distinct_requests(cases, *INCIDENT_FIELDS, "value_text", owner, _valid("created"))
 
 
+def assign_ong_ids(
+    spark: SparkSession, data_dir: DataDir, *, seed: str = DEFAULT_SEED
+) -> DataFrame:
+    """Preview the key of each valid registration, and how many orphans it would come to own."""
+    submissions, ongs, incidents = read_tables(
+        spark, data_dir, "ong_submissions", "ongs", "incidents"
+    )
+    requests = stage_requests(submissions, read_registrations, keep_texts=False)
+    owned = incidents.groupBy(F.col("ong_id").alias("id")).count()
+    return (
+        issue_ong_ids(accepted_registrations(requests), ongs, seed)
+        .join(owned, "id", "left")
+        .select("seq", "id", F.zeroifnull("count").alias("n_adopted"))
+    )
+
+
+def assign_incident_ids(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Preview the id that each valid case submission would get from the key counter."""
+    submissions = read_table(spark, data_dir, "incident_submissions")
+    requests = stage_requests(submissions, read_cases, keep_texts=False)
+    last_id = Registry.load(spark, data_dir, with_ongs=False).last_id
+    return issue_incident_ids(accepted_cases(requests), last_id).select("seq", "id", "ong_id")
+
+
 def authorize_deletes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Preview a batch of deletes per target: its owner, the request that succeeds, and the rest."""
     requests, incidents = read_tables(spark, data_dir, "delete_requests", "incidents")

@@ -170,6 +170,15 @@ SELECT seq, title, description, value, value_text, caller AS ong_id, status = 'c
 FROM requests
 """
 
+ASSIGN_ONG_IDS = f"""
+WITH RECURSIVE {REGISTRATION_LOG}, {REQUESTS}, {REGISTERED}
+SELECT seq, g.id, count(i.id) AS n_adopted
+FROM registered g LEFT JOIN incidents i ON i.ong_id = g.id
+GROUP BY seq, g.id
+"""
+
+ASSIGN_INCIDENT_IDS = f"WITH {CASE_LOG}, {REQUESTS}, {CREATED} SELECT seq, id, ong_id FROM created"
+
 AUTHORIZE_DELETES = f"""
 SELECT incident_id, max(owner) AS owner, max(seq) FILTER (status = 'deleted') AS deleted_seq,
        count(*) FILTER (status = 'forbidden') AS n_forbidden,

@@ -47,7 +47,9 @@ class Database:
     def write(self, table: str, rows: DataFrame) -> int:
         """Create or replace ``table`` with columns wide enough for ``rows``, and count them."""
         texts = [name for name, kind in rows.dtypes if kind == "string"]
-        n_rows, *widths = rows.agg(F.count("*"), *[F.max(F.octet_length(c)) for c in texts]).first()
+        # Spark sends a null as the large-object type, which not every VARCHAR column accepts.
+        needed = [F.max(F.nvl(F.octet_length(name), F.lit(MAX_VARCHAR + 1))) for name in texts]
+        n_rows, *widths = rows.agg(F.count("*"), *needed).first()
         varchars = ", ".join(
             f"{name} VARCHAR({width or 1})"
             for name, width in zip(texts, widths, strict=True)
@@ -68,10 +70,24 @@ class Database:
         ranges = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(bounds)]
         if bounds:
             ranges += [f"{column} < {bounds[0]} OR {column} IS NULL", f"{column} >= {bounds[-1]}"]
-        options = {"fetchsize": "10000", **self.properties}
+        # Some databases keep text in a numeric column, so each is fetched as the type asked for.
+        options = {"fetchsize": "10000", "customSchema": schema.toDDL(), **self.properties}
         rows = self.spark.read.jdbc(self.url, table, predicates=ranges or None, properties=options)
         return rows.to(schema)
 
+    def even_cuts(self, table: str, key: str) -> list[int]:
+        """Cuts that give each connection an equal part of the span of a numeric ``key``."""
+        column = self._quoted(key)
+        span = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}) span"
+        ends = self.spark.read.jdbc(self.url, span, properties=dict(self.properties)).first()
+        lowest, highest = (int(end or 0) for end in ends)
+        parts = self.connections
+        return sorted({lowest + (highest - lowest) * part // parts for part in range(1, parts)})
+
+    def hex_cuts(self) -> list[str]:
+        """Cuts that give each connection an equal part of uniformly spread hex keys."""
+        return [f"{0x10000 * part // self.connections:04x}" for part in range(1, self.connections)]
+
     def _quoted(self, column: str) -> str:
         dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
         return dialects.get(self.url).quoteIdentifier(column)

@@ -11,6 +11,9 @@ from amparo.schemas import SCHEMAS
 from amparo.sources.files import SharedPath
 from amparo.sources.outputs import Output
 
+# JSON files hold one object per line. A line that does not fit the schema fails the read.
+FILE_FORMATS = ("parquet", "json")
+
 DataDir = str | PathLike | Sequence[str | PathLike]
 
 
@@ -20,15 +23,16 @@ def data_folders(data_dir: DataDir) -> list[str]:
 
 
 def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, or the table of that name that a job published there.
+    """Read ``<name>.parquet`` or ``<name>.json``, or the table that a job published by that name.
 
     Given several folders, the first that has the table wins. That is how one job reads the
     registry that another has updated, together with the untouched logs.
     """
     for folder in data_folders(data_dir):
-        path = SharedPath(spark, folder) / f"{name}.parquet"
-        if path.exists():
-            return spark.read.schema(SCHEMAS[name]).parquet(path.uri)
+        for file_format in FILE_FORMATS:
+            path = SharedPath(spark, folder) / f"{name}.{file_format}"
+            if path.exists():
+                return spark.read.load(path.uri, file_format, SCHEMAS[name], mode="FAILFAST")
         version = Output(spark, folder).latest()
         if name in version.tables:
             return version.read(name).to(SCHEMAS[name])
@@ -40,6 +44,12 @@ def read_tables(spark: SparkSession, data_dir: DataDir, *names: str) -> list[Dat
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def empty_table(spark: SparkSession, columns: str) -> DataFrame:
+    """No rows, with columns given as in ``id bigint, name string``."""
+    row = F.lit(None).cast(f"struct<{columns}>").alias("row")
+    return spark.range(0).select(row).select("row.*")
+
+
 def stack_tables(parts: Mapping[str, DataFrame]) -> DataFrame:
     """Like-shaped rows from several tables, each led by its ``table_name``."""
     labelled = [rows.select(F.lit(name).alias("table_name"), "*") for name, rows in parts.items()]

@@ -1,4 +1,6 @@
-"""The folder in which request files arrive: ``<inbox>/<log name>/**/*.parquet``."""
+"""The folder in which request files arrive: at any depth under ``<inbox>/<log name>/``."""
+
+from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -9,14 +11,26 @@ from pyspark.sql import DataFrame
 from amparo.operators.running import Slices
 from amparo.schemas import SCHEMAS
 from amparo.sources.files import OwnFolder, SharedPath, unique_name
+from amparo.sources.tables import FILE_FORMATS
 
 # By default Spark passes over a file that is a week older than the newest it has seen.
 ANY_AGE = "36500d"
 
+FORMAT_SETTING = "spark.amparo.inbox.format"
+
 
 @dataclass(frozen=True)
 class Inbox:
     root: SharedPath
+    file_format: str = "parquet"
+
+    @classmethod
+    def configured(cls, root: SharedPath) -> Inbox:
+        """An inbox that others fill, with files of the format that the session names."""
+        file_format = root.spark.conf.get(FORMAT_SETTING, cls.file_format)
+        if file_format not in FILE_FORMATS:
+            raise ValueError(f"{FORMAT_SETTING} must be one of {FILE_FORMATS}, not {file_format!r}")
+        return cls(root, file_format)
 
     def stream(self, log: str, max_batch_bytes: int | None = None) -> DataFrame:
         """The rows of a log's files as they arrive, read with its declared schema."""
@@ -25,7 +39,8 @@ class Inbox:
         reader = self.root.spark.readStream.schema(SCHEMAS[log])
         if max_batch_bytes:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-        return reader.options(recursiveFileLookup=True, maxFileAge=ANY_AGE).parquet(folder.uri)
+        reader = reader.options(recursiveFileLookup=True, maxFileAge=ANY_AGE, mode="FAILFAST")
+        return reader.load(folder.uri, self.file_format)
 
     def deliver(self, log: str, files: SharedPath) -> None:
         """Move a finished folder of files in, so that one batch sees all of them."""

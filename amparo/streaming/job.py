@@ -5,13 +5,12 @@ from collections.abc import Mapping
 from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from amparo.session import default_settings, runs_in_one_process
 from amparo.sources.files import SharedPath
 from amparo.sources.outputs import Output, Version, Write
-from amparo.sources.tables import DataDir, read_table
+from amparo.sources.tables import DataDir, empty_table, read_table
 from amparo.sources.workspace import scratch_scope, stage
 from amparo.streaming.inbox import Inbox
 
@@ -59,8 +58,10 @@ class StreamJob(ABC):
         self.data_dir = data_dir
         self.output = Output(spark, output_dir)
         self.replays = inbox_dir is None
-        root = self.output.root / "_inbox" if self.replays else SharedPath(spark, str(inbox_dir))
-        self.inbox = Inbox(root)
+        if self.replays:
+            self.inbox = Inbox(self.output.root / "_inbox")
+        else:
+            self.inbox = Inbox.configured(SharedPath(spark, str(inbox_dir)))
 
     @abstractmethod
     def initial(self) -> Update:
@@ -79,8 +80,7 @@ class StreamJob(ABC):
         return read_table(self.spark, self.data_dir, name)
 
     def empty(self, columns: str) -> DataFrame:
-        row = F.lit(None).cast(f"struct<{columns}>").alias("row")
-        return self.spark.range(0).select(row).select("row.*")
+        return empty_table(self.spark, columns)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep running with a batch ``every`` interval."""

@@ -1,5 +1,6 @@
 """Writing small tables, and reading results as plain values."""
 
+import json
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -36,6 +37,12 @@ def write_file(path: Path, table: str, rows) -> None:
     pq.write_table(_arrow(rows, SCHEMAS[table]), path, row_group_size=30_000)
 
 
+def write_json_lines(path: Path, table: str, rows) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    objects = (dict(zip(SCHEMAS[table].names, row, strict=True)) for row in rows)
+    path.write_text("".join(json.dumps(fields, default=str) + "\n" for fields in objects))
+
+
 def write_tables(folder: Path, **tables) -> str:
     """A data folder with the given rows. The other tables are there, and empty."""
     for name in SCHEMAS:

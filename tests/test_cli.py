@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from amparo.cli import build_parser, main
+from amparo.cli import COMMANDS, build_parser, main
 from amparo.jobs import JOBS
 from amparo.plans.feed.sql import INCIDENT_FEED
 from amparo.sources.outputs import Output
@@ -23,6 +23,11 @@ def test_a_job_that_publishes_must_be_told_where(capsys):
     assert "--output-dir" in capsys.readouterr().err
 
 
+def test_a_command_that_makes_a_data_folder_needs_none(spark, out):
+    main(["create_registry", "--output-dir", out, "--show", "0"])
+    assert Output(spark, out).latest().tables.keys() == {"ongs", "incidents", "incident_counter"}
+
+
 def test_every_job_accepts_its_parsed_options():
     parser = build_parser()
     for name, job in JOBS.items():
@@ -35,4 +40,4 @@ def test_every_job_accepts_its_parsed_options():
 
 def test_the_readme_lists_every_job():
     readme = (Path(__file__).parent.parent / "README.md").read_text()
-    assert [name for name in JOBS if f"`{name}`" not in readme] == []
+    assert [name for name in COMMANDS if f"`{name}`" not in readme] == []

@@ -4,7 +4,12 @@ from decimal import Decimal
 import pytest
 
 from amparo.plans.feed import pages, sql
-from amparo.plans.feed.pages import FEED_COLUMNS, feed_page_with_total, publish_feed_pages
+from amparo.plans.feed.pages import (
+    FEED_COLUMNS,
+    feed_page,
+    feed_page_with_total,
+    publish_feed_pages,
+)
 from amparo.plans.feed.refresh import merge_feed_changes, refresh_feed
 from amparo.plans.feed.search import search_feed
 from amparo.sources.outputs import Output
@@ -31,6 +36,13 @@ def test_the_first_page_is_found_behind_any_number_of_orphans(spark, tmp_path, n
     assert rows_of(page) == [(n_orphans + slot, len(owners)) for slot in range(5)]
 
 
+def test_a_page_can_start_after_the_last_id_seen(spark, awkward_dir):
+    feed = sorted(sql_rows(sql.INCIDENT_FEED, awkward_dir))
+    for seen in (1, 62, len(feed) - 1, len(feed)):
+        page = feed_page(spark, awkward_dir, after=feed[seen - 1][0])
+        assert rows_of(page) == feed[seen : seen + 5]
+
+
 def test_a_page_is_fetched_by_filters_that_reach_the_scans(spark, small_dir):
     plan = feed_page_with_total(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "FileScan" in line and "struct<>" not in line]

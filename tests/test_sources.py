@@ -12,7 +12,7 @@ from amparo.sources import outputs, workspace
 from amparo.sources.outputs import Append, AsJson, Merge, Output
 from amparo.sources.tables import read_table
 from amparo.sources.workspace import scratch_scope, shared_folder, stage
-from tests.support.tables import bag, frame
+from tests.support.tables import bag, frame, write_json_lines
 
 
 def local(uri: str) -> Path:
@@ -106,6 +106,18 @@ def test_the_first_folder_that_has_a_table_wins(spark, out, awkward, awkward_dir
         read_table(spark, out, "logins")
 
 
+@pytest.mark.parametrize("table", ["ongs", "incidents", "change_log"])
+def test_a_table_can_be_given_as_json_lines(spark, awkward, tmp_path, table):
+    write_json_lines(tmp_path / f"{table}.json", table, awkward[table])
+    assert bag(read_table(spark, tmp_path, table)) == bag(awkward[table])
+
+
+def test_a_broken_json_line_fails_the_read(spark, tmp_path):
+    (tmp_path / "incident_counter.json").write_text('{"last_id": 1}\n{"last_id": "many"}\n')
+    with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
+        read_table(spark, tmp_path, "incident_counter").collect()
+
+
 def test_staged_rows_lie_in_the_shared_folder_until_their_scope_ends(spark):
     lasting = local(stage(spark.range(1)).inputFiles()[0])
     with scratch_scope(spark):

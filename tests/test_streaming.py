@@ -12,12 +12,13 @@ from amparo.jobs import JOBS
 from amparo.sources.files import SharedPath
 from amparo.sources.outputs import Output
 from amparo.streaming import sql
+from amparo.streaming.inbox import FORMAT_SETTING
 from amparo.streaming.logins import stream_login_followups
 from amparo.streaming.registry import stream_changes, stream_new_incidents
 from amparo.streaming.traffic import RouteTrafficStream, VisitStream, stream_visits
 from tests.support.awkward import HOT
 from tests.support.service import Service
-from tests.support.tables import at, bag, rows_of, run_sql, write_file
+from tests.support.tables import at, bag, rows_of, run_sql, write_file, write_json_lines
 
 ANY_ORDER = {
     "stream_new_incidents": ["incident_submissions"],
@@ -93,6 +94,15 @@ def test_replaying_the_log_twice_applies_it_once(spark, awkward, awkward_dir, ou
     assert bag(version.read("outcomes")) == bag(service.outcomes)
 
 
+def test_requests_can_arrive_as_json_lines(spark, awkward, awkward_dir, tmp_path, out):
+    session = spark.newSession()
+    session.conf.set(FORMAT_SETTING, "json")
+    write_json_lines(tmp_path / "change_log" / "0.json", "change_log", awkward["change_log"])
+    stream_changes(session, awkward_dir, out, inbox_dir=str(tmp_path))
+    service = Service(awkward).apply(awkward["change_log"])
+    assert bag(Output(spark, out).latest().read("outcomes")) == bag(service.outcomes)
+
+
 def test_a_write_that_arrives_out_of_order_is_quarantined_once(spark, empty_dir, tmp_path, out):
     case = '{"title": "t", "description": "d", "value": 1}'
     for number, seqs in enumerate([[5], [3, 5], [3, 7]]):

@@ -1,11 +1,22 @@
 import pytest
 
-from amparo.plans.transfer.exports import database_roundtrip, list_ongs, table_lifecycle
-from amparo.plans.transfer.extracts import import_incidents, import_ongs
+from amparo.plans.transfer.exports import (
+    database_roundtrip,
+    export_json,
+    list_ongs,
+    table_lifecycle,
+)
+from amparo.plans.transfer.extracts import (
+    create_registry,
+    extract_database,
+    import_incidents,
+    import_ongs,
+)
 from amparo.schemas import SCHEMAS
 from amparo.sources.catalog import CatalogTables, ConstraintViolation
 from amparo.sources.database import URL_SETTING, Database
 from amparo.sources.outputs import Output
+from amparo.sources.tables import read_table
 from tests.support.awkward import LAST_ID
 from tests.support.service import read_amount
 from tests.support.tables import bag, frame, rows_of
@@ -40,6 +51,43 @@ def test_exporting_again_leaves_no_row_twice(spark, awkward, awkward_dir, out):
         assert database_roundtrip(spark, awkward_dir).count() == len(awkward["incidents"])
 
 
+def test_a_json_backup_is_a_whole_data_folder(spark, awkward, awkward_dir, out):
+    export_json(spark, awkward_dir, out)
+    for table in ("ongs", "incidents", "incident_counter"):
+        assert bag(read_table(spark, out, table)) == bag(awkward[table])
+
+
+@pytest.mark.parametrize("data", ["awkward_dir", "empty_dir"])
+def test_a_database_moves_whole_into_a_new_registry(request, spark, tmp_path, out, data):
+    source, extracts = request.getfixturevalue(data), str(tmp_path / "extracts")
+    imports = {"ongs": import_ongs, "incidents": import_incidents}
+    for table in imports:
+        Database.configured(spark).write(f"live_{table}", read_table(spark, source, table))
+    extract_database(spark, extracts, prefix="live_", connections=3)
+    create_registry(spark, out)
+    for table, job in imports.items():
+        job(spark, [out, extracts], out)
+    for table in imports:
+        assert bag(read_table(spark, out, table)) == bag(read_table(spark, source, table))
+    with pytest.raises(ValueError, match="already holds"):
+        create_registry(spark, out)
+
+
+def test_an_extract_keeps_what_the_database_holds(spark, awkward, out):
+    tables = {"ong_extracts": "dirty_ongs", "incident_extracts": "dirty_incidents"}
+    # A database row has its primary key, whatever else it lacks.
+    held = {name: [line for line in awkward[name] if line[1] is not None] for name in tables}
+    for name, table in tables.items():
+        rows = frame(spark, SCHEMAS[name], held[name]).drop("line_no")
+        Database.configured(spark).write(table, rows)
+    counts = extract_database(spark, out, prefix="dirty_")
+    assert bag(counts) == bag((name, len(held[name])) for name in tables)
+    for name in tables:
+        lines = rows_of(read_table(spark, out, name))
+        assert bag(line[1:] for line in lines) == bag(line[1:] for line in held[name])
+        assert len({line[0] for line in lines}) == len(lines)
+
+
 def test_a_database_that_loses_rows_fails_the_job(spark, awkward_dir, monkeypatch):
     read = Database.read
     monkeypatch.setattr(Database, "read", lambda *arguments: read(*arguments).limit(3))
