@@ -16,6 +16,7 @@ from amparo.plans.feed.pages import (
 from amparo.plans.feed.refresh import refresh_feed
 from amparo.plans.feed.requests import answer_feed_requests, incident_impressions
 from amparo.plans.feed.search import search_feed
+from amparo.plans.history.drift import feed_paging_drift
 from amparo.plans.history.lifetimes import daily_backlog, incident_history, incident_id_gaps
 from amparo.plans.history.replay import replay_feed_pages, replay_service
 from amparo.plans.learning.amounts import suggest_amount
@@ -141,6 +142,7 @@ JOBS = {
         incident_id_gaps,
         replay_service,
         replay_feed_pages,
+        feed_paging_drift,
         forbidden_delete_audit,
         exposed_id_logins,
         guessing_reach,

@@ -78,18 +78,19 @@ def reach(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     spark = memberships.sparkSession
     memberships = memberships.toDF("hub", "node")
     origins = sources.toDF("hub").selectExpr("hub", "0L AS hops", "hub AS origin")
-    found = _best_offers(_offers(memberships, origins, "hub", "node", F.lit(1)))
+    found = stage(_best_offers(_offers(memberships, origins, "hub", "node", F.lit(1))))
 
     # A hub with a single member leads nowhere, and most hubs are like that.
     shared = memberships.groupBy("hub").count().where("count > 1")
     bridges = stage(lookup(memberships, shared, "hub", "left_semi", spread_by="node"))
     longer_shortcuts = partial(next, _shortcuts(bridges))
+    shortcuts = longer_shortcuts()
     while not (frontier := found.where("improved")).isEmpty():
-        to_hubs = partial(_best_offers, _offers(bridges, frontier, "node", "hub", F.lit(0)))
-        hubs, shortcuts = concurrently(spark, to_hubs, longer_shortcuts)
+        hubs = _best_offers(_offers(bridges, frontier, "node", "hub", F.lit(0)))
         stepped = _offers(bridges, hubs, "hub", "node", F.lit(1))
         jumped = _offers(shortcuts, found, "node", "end", F.col("length"))
-        found = _best_offers(found.withColumn("improved", F.lit(False)), stepped, jumped)
+        best = _best_offers(found.withColumn("improved", F.lit(False)), stepped, jumped)
+        found, shortcuts = concurrently(spark, partial(stage, best), longer_shortcuts)
     return found.select("node", "origin", F.col("hops").cast("int").alias("hops"))
 
 
@@ -104,8 +105,7 @@ def _best_offers(*offers: DataFrame) -> DataFrame:
     """The best offer to each value of the first column. An equal one improves nothing."""
     receiver = offers[0].columns[0]
     best = F.min(F.struct("hops", "origin", "improved")).alias("best")
-    chosen = reduce(DataFrame.union, offers).groupBy(receiver).agg(best)
-    return stage(chosen.select(receiver, "best.*"))
+    return reduce(DataFrame.union, offers).groupBy(receiver).agg(best).select(receiver, "best.*")
 
 
 def _shortcuts(bridges: DataFrame) -> Iterator[DataFrame]:

@@ -25,7 +25,9 @@ def strongest_overlaps(items: DataFrame, count: int, max_keywords: int) -> DataF
     items = items.withColumn("profile", F.array_join("keywords.word", " "))
     subsets = _by_subset(items.select("profile", "keywords").distinct(), max_keywords)
     profiles = stage(subsets.select("profile", "shared", "weight"))
-    leaders = stage(_leaders(_by_subset(items, max_keywords), count + 1))
+    # An item that does not lead among those with just the same keywords leads under no subset.
+    contenders = _leading(items, "keywords", count + 1)
+    leaders = stage(_leaders(_by_subset(contenders, max_keywords), count + 1))
     best = _best_matches(profiles, leaders, count + 1)
     own_weight = F.aggregate("keywords.weight", F.lit(0).cast("long"), lambda a, b: a + b)
     foreign = F.filter("matches", lambda match: match["match_owner"] != F.col("owner"))
@@ -39,11 +41,16 @@ def strongest_overlaps(items: DataFrame, count: int, max_keywords: int) -> DataF
     )
 
 
+def _leading(items: DataFrame, group: str, n_owners: int) -> DataFrame:
+    """In each group, the highest id of each of the owners whose ids are highest."""
+    offers = items.groupBy(group, "owner").agg(F.max("id").alias("id"))
+    return first_per_group(offers, [group], [F.desc("id")], n_owners)
+
+
 def _leaders(filed: DataFrame, n_owners: int) -> DataFrame:
     """For each subset that several owners have, the highest id of each of the leading owners."""
-    offers = filed.groupBy("shared", "owner").agg(F.max("id").alias("id"))
     return (
-        first_per_group(offers, ["shared"], [F.desc("id")], n_owners)
+        _leading(filed, "shared", n_owners)
         .groupBy("shared")
         .agg(F.collect_list(F.struct("id", "owner")).alias("leaders"))
         .where(F.size("leaders") > 1)

@@ -79,6 +79,32 @@ WITH RECURSIVE {REPLAYED_PAGES}
 SELECT seq, page, coalesce(array_to_string(ids, ','), '') AS incident_ids FROM replayed
 """
 
+FEED_PAGING_DRIFT = f"""
+WITH RECURSIVE {CHANGES}, {FEED_REQUESTS},
+turns AS MATERIALIZED (
+    SELECT seq, device, lag(seq) OVER own AS previous_seq, page
+    FROM feed_requests WHERE page IS NOT NULL AND device IS NOT NULL
+    WINDOW own AS (PARTITION BY device ORDER BY seq)
+    QUALIFY page = lag(page) OVER own + 1
+),
+presence AS (
+    SELECT t.seq, h.id, greatest(created_seq, o.seq) AS entered,
+           coalesce(entered < previous_seq AND previous_seq <= deleted_seq, true) AS was_in,
+           coalesce(entered < t.seq AND t.seq <= deleted_seq, true) AS is_in
+    FROM turns t, history h JOIN final_ongs o ON o.id = h.ong_id
+),
+moves AS (
+    SELECT seq, (count_if(was_in) OVER by_id + 4) // 5 AS old_page,
+           (count_if(is_in) OVER by_id + 4) // 5 AS new_page
+    FROM presence
+    WINDOW by_id AS (PARTITION BY seq ORDER BY id)
+    QUALIFY was_in AND is_in
+)
+SELECT t.*, count(*) FILTER (old_page = page AND new_page < page)::INT AS n_missed,
+       count(*) FILTER (old_page = page - 1 AND new_page = page)::INT AS n_repeated
+FROM turns t LEFT JOIN moves USING (seq) GROUP BY ALL
+"""
+
 INCIDENT_ID_GAPS = """
 WITH ids AS (SELECT id FROM incidents WHERE id > 0 UNION ALL SELECT 0),
 gaps AS (

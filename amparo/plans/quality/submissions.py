@@ -21,17 +21,16 @@ Rule = tuple[Column, str, str]
 
 
 def field_usage(submissions: DataFrame, used: Sequence[str]) -> DataFrame:
-    """Count the well-formed requests by top-level field and JSON type."""
-    members = F.reverse(body_members(F.col("body")))
-    last_of_its_name = F.filter(
-        "members",
-        lambda member, index: F.array_position("members.field", member.field) == index + 1,
+    """Count the well-formed requests by top-level field and JSON type. A name's last use counts."""
+    shapes = (
+        distinct_requests(submissions, body_members(F.col("body")).alias("members"))
+        .groupBy("members")
+        .agg(F.min("seq").alias("shape"), F.count("*").alias("count"))
     )
     return (
-        distinct_requests(submissions, members.alias("members"))
-        .groupBy("members")
-        .count()
-        .select(F.inline(last_of_its_name), "count")
+        shapes.select("shape", "count", F.posexplode("members").alias("place", "member"))
+        .groupBy("shape", "count", "member.field")
+        .agg(F.max_by("member.json_type", "place").alias("json_type"))
         .groupBy("field", "json_type")
         .agg(F.sum("count").alias("n_requests"))
         .withColumn("used", F.col("field").isin(*used))

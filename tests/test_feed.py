@@ -12,9 +12,10 @@ from amparo.plans.feed.pages import (
 )
 from amparo.plans.feed.refresh import merge_feed_changes, refresh_feed
 from amparo.plans.feed.search import search_feed
+from amparo.plans.history.drift import feed_paging_drift
 from amparo.sources.outputs import Output
-from tests.support.service import Service
-from tests.support.tables import bag, rows_of, sql_rows, write_tables
+from tests.support.service import Service, key
+from tests.support.tables import at, bag, rows_of, sql_rows, write_tables
 
 
 @pytest.mark.parametrize("top_k_pages", [0, 100], ids=["numbered", "top-k"])
@@ -91,3 +92,19 @@ def test_the_merged_feed_equals_one_built_anew(spark, awkward, awkward_dir, tmp_
     assert bag(output.latest().read("feed")) == expected
     again = merge_feed_changes(output, output.latest().read("feed_changes"))
     assert bag(again.read("feed")) == expected
+
+
+def test_deletes_hide_cases_from_a_reader_and_adopted_orphans_repeat_them(spark, tmp_path):
+    owners = [key(21), *["owner"] * 17]
+    registration = json.dumps(dict.fromkeys(("name", "email", "whatsapp", "city", "uf"), ""))
+    deletes = [(10 + target, at(), "delete", "owner", target, None) for target in (1, 2, 3, 7)]
+    data = write_tables(
+        tmp_path,
+        ongs=[("owner", "", "", "", "", "")],
+        incidents=[(number, "t", "d", Decimal(1), owner) for number, owner in enumerate(owners)],
+        change_log=[*deletes, (21, at(), "register", None, None, registration)],
+        read_requests=[(10 * n, at(), "reader", "incidents", None, str(n)) for n in (1, 2, 3, 5)],
+    )
+    # Cases 6, 8 and 9 slide onto the first page, and later the orphan pushes case 14 on a page.
+    expected = [(20, "reader", 10, 2, 3, 0), (30, "reader", 20, 3, 0, 1)]
+    assert bag(feed_paging_drift(spark, data)) == bag(expected)
