@@ -8,6 +8,7 @@ from amparo.operators.deliveries import distinct_requests
 from amparo.operators.lookup import lookup
 from amparo.plans.feed.pages import paged_feed, total_count
 from amparo.sources.tables import DataDir, read_tables
+from amparo.sources.workspace import stage
 
 
 def feed_requests(reads: DataFrame, *columns: str) -> DataFrame:
@@ -22,10 +23,14 @@ def answer_feed_requests(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     The status is ``ok``, ``past_end`` with an empty list, or ``invalid_page`` with nothing else.
     """
     reads, incidents, ongs = read_tables(spark, data_dir, "read_requests", "incidents", "ongs")
-    pages = paged_feed(incidents, ongs, ()).groupBy("page").agg(id_list(F.col("id")).alias("ids"))
+    requests = feed_requests(reads)
+    # Readers ask for few of the pages, and only those are put together.
+    wanted = requests.select("page").distinct()
+    shown = paged_feed(incidents, ongs, ()).join(wanted, "page", "left_semi")
+    pages = stage(shown.groupBy("page").agg(id_list(F.col("id")).alias("ids")))
     valid = F.col("page").isNotNull()
     status = F.when(~valid, "invalid_page").when(F.col("ids").isNull(), "past_end").otherwise("ok")
-    return lookup(feed_requests(reads), pages, "page", "left", spread_by="seq").select(
+    return lookup(requests, pages, "page", "left", spread_by="seq").select(
         "seq",
         status.alias("status"),
         "page",

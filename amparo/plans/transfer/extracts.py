@@ -10,14 +10,24 @@ from amparo.plans.writes.registry import counter_table, highest_id
 from amparo.schemas import INCIDENT_COLUMNS, ONG_COLUMNS, SCHEMAS
 from amparo.sources.database import Database
 from amparo.sources.outputs import Output
+from amparo.sources.sizes import fits_in_broadcast
 from amparo.sources.tables import DataDir, empty_table, read_tables, stack_tables
 
 
 def upsert_lines(stored: DataFrame, lines: DataFrame) -> DataFrame:
     """Merge the newest line of each ``id`` into a table. Nothing is deleted.
 
-    Each row's ``action`` tells whether it was ``inserted``, ``updated`` or is ``unchanged``.
+    Each row's ``action`` tells whether it was ``inserted``, ``updated`` or is ``unchanged``. If the
+    lines' ids are few enough to broadcast, the rows without a line are not shuffled.
     """
+    if not fits_in_broadcast(lines.select("id")):
+        return _merge_newest(stored, lines)
+    ids = F.broadcast(lines.select("id").distinct())
+    untouched = stored.join(ids, "id", "left_anti").withColumn("action", F.lit("unchanged"))
+    return untouched.unionByName(_merge_newest(stored.join(ids, "id", "left_semi"), lines))
+
+
+def _merge_newest(stored: DataFrame, lines: DataFrame) -> DataFrame:
     content = F.struct(*[name for name in stored.columns if name != "id"])
     newest = first_per_group(lines, ["id"], [F.desc("line_no")])
     action = (

@@ -1,6 +1,7 @@
 import pytest
 
 from amparo.plans.transfer.exports import (
+    copy_through,
     database_roundtrip,
     export_json,
     list_ongs,
@@ -17,6 +18,7 @@ from amparo.sources.catalog import CatalogTables, ConstraintViolation
 from amparo.sources.database import URL_SETTING, Database
 from amparo.sources.outputs import Output
 from amparo.sources.tables import read_table
+from amparo.sources.workspace import stage
 from tests.support.awkward import LAST_ID
 from tests.support.service import read_amount
 from tests.support.tables import bag, frame, rows_of
@@ -95,6 +97,20 @@ def test_a_database_that_loses_rows_fails_the_job(spark, awkward_dir, monkeypatc
         database_roundtrip(spark, awkward_dir, connections=1)
 
 
+def test_rows_that_a_repeated_task_inserted_twice_are_exported_anew(spark, monkeypatch):
+    write, surplus = Database.write, [spark.range(2)]
+
+    def write_with_a_repeat(database, table, rows):
+        n_rows = write(database, table, rows)
+        if surplus:
+            surplus.pop().write.jdbc(database.url, table, "append")
+        return n_rows
+
+    monkeypatch.setattr(Database, "write", write_with_a_repeat)
+    copy = copy_through(Database.configured(spark), "repeated", stage(spark.range(9)))
+    assert bag(copy) == bag(zip(range(9)))
+
+
 def test_a_cluster_needs_the_address_of_a_database(spark, monkeypatch):
     session = spark.newSession()
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
