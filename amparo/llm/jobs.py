@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from amparo.llm import bpe, neighbours
 from amparo.llm.frames import whole_text
 from amparo.llm.languages import identify_languages, learn_languages
+from amparo.llm.lines import deduplicate_lines
 from amparo.llm.mixing import Level, mix_sources
+from amparo.llm.near_duplicates import near_duplicate_classes
 from amparo.llm.shards import assign_shards
+from amparo.llm.substrings import remove_repeated_passages
 from amparo.llm.token_counts import count_tokens
 from amparo.llm.vocabulary import read_vocabulary
 from amparo.sources.sizes import use_all_cores
@@ -65,6 +68,25 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(texts, filters).drop("text")
 
 
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return every document's text without the later copies of repeated runs of lines."""
+    return deduplicate_lines(read_documents(spark, data_dir).select("doc_id", "text"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the id of the first one in its class of near duplicates, which is kept."""
+    classes = near_duplicate_classes(read_documents(spark, data_dir))
+    return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
+
+
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's words in passages that an earlier one has, and digest the other words."""
+    cleaned = remove_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text"))
+    single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\x09-\x0D]", " "))
+    digest = _sha256(single_spaced).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
 def nearest_embeddings(
     spark: SparkSession, data_dir: str, count: int = 20, query_every: int = 20
 ) -> DataFrame:
