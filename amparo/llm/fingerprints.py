@@ -42,7 +42,7 @@ def build_lexicon(docs: DataFrame, min_idf: float = 2.0, max_idf: float = 9.0) -
     limit bounds the lexicon by e ** ``max_idf`` times the terms of an average text, at any scale.
     """
     idf = F.log(F.lit(docs.count()) / F.col("count"))
-    uses = docs.select(F.explode(F.array_distinct(_words(whole_text()))).alias("word"))
+    uses = docs.select(F.explode(_terms()).alias("word"))
     counts = uses.where("word != ''").groupBy(F.xxhash64("word").alias("term")).count()
     terms = settle(counts.where(idf.between(min_idf, max_idf)).select("term"))
     return Lexicon(terms, terms.count())
@@ -58,19 +58,6 @@ def fingerprint(
     of itself, so it matches only its copies. Rows that are equal in ``by`` and text give one row;
     ``by`` may hold nulls. Fingerprints compare only under the same lexicon and seed.
     """
-    texts = docs.select(F.struct(*by).alias("row"), whole_text().alias("text"))
-    uses = texts.select("row", F.xxhash64("text").alias("content"), _words("text").alias("words"))
-    uses = uses.select("row", "content", F.explode("words").alias("word"))
-    uses = uses.select("row", "content", F.xxhash64("word").alias("term"))
-    codes = lexicon.terms.select("term", F.hash(F.lit(seed), "term").alias("code"))
-    if lexicon.size <= MAX_BROADCAST_TERMS:
-        coded = uses.join(F.broadcast(codes), "term", "left")
-    else:
-        codes = codes.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        uses = uses.withColumn("salt", F.pmod(F.hash("row"), SALTS))
-        coded = uses.join(codes.hint("merge"), ["term", "salt"], "left")
-    kept = coded.groupBy("row", "content").agg(F.sort_array(F.collect_set("code")).alias("codes"))
-
     whole = F.when(F.size("codes") > 0, F.xxhash64("codes")).otherwise(F.col("content"))
     subsets = [
         ((1 << halvings) - 1) << chain * HALVINGS
@@ -81,6 +68,7 @@ def fingerprint(
         F.lit(subsets), lambda bits: F.filter("codes", lambda code: code.bitwiseAND(bits) == 0)
     )
     signatures = F.concat_ws(_SEPARATOR, F.hex(whole), F.transform(members, _short_signature))
+    kept = _sorted_terms(docs, lexicon, by, seed)
     return kept.select("row.*", F.lower(signatures).alias("fingerprint"))
 
 
@@ -96,9 +84,38 @@ def likeness(first: Column, second: Column) -> Column:
     return F.try_divide(F.array_size(F.array_remove(verdicts, False)), F.array_size(verdicts))
 
 
-def _words(text: Column | str) -> Column:
-    """The text's terms in order. An empty string may stand first and last, so there is always one."""
-    return F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+")
+def _sorted_terms(docs: DataFrame, lexicon: Lexicon, by: Sequence[str], seed: int) -> DataFrame:
+    """Each ``row`` of ``by``, a hash of its ``content`` and the ``codes`` of its lexicon terms.
+
+    Only a text's first term carries the row, so that the many others stay narrow.
+    """
+    row = F.struct(*by)
+    texts = docs.select(
+        row.alias("row"),
+        F.xxhash64(F.to_json(row)).alias("owner"),
+        F.xxhash64(whole_text()).alias("content"),
+        _terms().alias("terms"),
+    )
+    uses = texts.select("row", "owner", "content", F.posexplode("terms")).selectExpr(
+        "IF(pos = 0, row, NULL) AS row", "owner", "content", "xxhash64(col) AS term"
+    )
+    codes = lexicon.terms.select("term", F.hash(F.lit(seed), "term").alias("code"))
+    if lexicon.size <= MAX_BROADCAST_TERMS:
+        coded = uses.join(F.broadcast(codes), "term", "left")
+    else:
+        codes = codes.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        uses = uses.withColumn("salt", F.pmod("owner", SALTS))
+        coded = uses.join(codes.hint("merge"), ["term", "salt"], "left")
+    return (
+        coded.where("code IS NOT NULL OR row IS NOT NULL")
+        .groupBy("owner", "content")
+        .agg(F.first("row", True).alias("row"), F.sort_array(F.collect_set("code")).alias("codes"))
+    )
+
+
+def _terms() -> Column:
+    """The text's distinct terms. The empty string may be among them, so there is always one."""
+    return F.array_distinct(F.split(F.lower(whole_text()), r"[^\p{L}\p{M}\p{N}]+"))
 
 
 def _short_signature(codes: Column) -> Column:
