@@ -1,14 +1,16 @@
 """Reading raw request bodies as strict JSON.
 
-Left alone, ``from_json`` accepts single quotes, NaN and anything after the first value, and reads
-fractions as doubles. A request is judged more strictly, and an amount must keep every cent.
+Left alone, ``from_json`` accepts single quotes, NaN and anything after the first value, refuses
+very long names, and passes fractions through doubles. A request is judged by the JSON grammar
+alone, and must keep every digit. So a body with more than strings and integers is cut into its
+members here.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from amparo.schemas import TEXT, record
 
@@ -18,67 +20,122 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "maxNumLen": _UNLIMITED,
     "maxNestingDepth": _UNLIMITED,
+    "maxStringLen": _UNLIMITED,
 }
 
-# JSON tokens: the inside of a string, and a number that is not simply an integer.
-_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
-_FRACTION = r"(?:-?[0-9]++[.eE][0-9.eE+-]++|-0)"
-_NEXT_FRACTION = rf'\G((?:"{_STRING_CONTENT}"|(?!{_FRACTION})(?:[0-9]++|[^"]))*+)({_FRACTION})'
+# Spark's parser refuses longer names, and no option lifts this limit.
+_MAX_NAME_LENGTH = 50_000
+
+_NEXT_VALID_STRING = r'\G([^"]*+)"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_UP_TO_PUNCTUATION = r'\G(?:"(?:[^"\\]++|\\.)*+"|[^"\[\]{},:]++)*+.'
+_NESTING_OR_FRACTION = r'"\s*+:\s*+(?:[\[{]|-0|-?[0-9]++[.eE])'
+
+# The JSON type of a value by its first character; any other starts a number.
+_TYPE_BY_INITIAL = {
+    '"': "string",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
+    "[": "array",
+    "{": "object",
+}
+
+
+def parse_body(body: Column, fields: Sequence[str]) -> Column:
+    """A struct with ``fields`` as text, or null unless the body is one strict JSON object.
+
+    Names are case-sensitive and the last of a repeated name counts. An absent field is null. A
+    value that is no string becomes its JSON text, exactly as it was sent.
+    """
+    plain = (F.octet_length(body) <= _MAX_NAME_LENGTH) & ~body.rlike(_NESTING_OR_FRACTION)
+
+    def texts_of(members: Column) -> Column:
+        def text_of(name: Column) -> Column:
+            last = F.try_element_at(F.filter(members, lambda m: m["field"] == name), F.lit(-1))
+            return _let(last["sent"], _text_of)
+
+        return F.transform(F.lit(list(fields)), text_of)
+
+    def as_struct(texts: Column) -> Column:
+        return F.struct(*[texts[place].alias(name) for place, name in enumerate(fields)])
+
+    as_sent = _let(_let(_members(body), texts_of), as_struct)
+    parsed = _sole_object(body, record(**dict.fromkeys(fields, TEXT)))
+    return F.get(F.transform(parsed, lambda own: F.when(plain, own).otherwise(as_sent)), 0)
+
+
+def body_members(body: Column) -> Column:
+    """The ``field`` and ``json_type`` of every top-level member, in the order sent.
+
+    Repeated names are all listed. Null unless the body is one strict JSON object.
+    """
+    types = F.create_map(*[F.lit(text) for pair in _TYPE_BY_INITIAL.items() for text in pair])
+
+    def describe(member: Column) -> Column:
+        kind = F.coalesce(F.try_element_at(types, member["sent"].substr(1, 1)), F.lit("number"))
+        return F.struct(member["field"].alias("field"), kind.alias("json_type"))
 
-# The JSON type of a value, by its first character. Strings are marked with "s" beforehand.
-_TYPE_BY_INITIAL = {"s": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
+    is_object = F.size(_sole_object(body, record(seal=TEXT))) == 1
+    return F.when(is_object, F.transform(_members(body), describe))
 
 
 def _sole_object(body: Column, schema: StructType) -> Column:
     """An array with the parsed body if that is exactly one JSON object; else empty or null.
 
     The body is parsed as the first element of a list that ends in its own hash. The parser finds
-    the hash in second place only if the body is one whole value with nothing after it.
+    the hash in second place only if the body is one whole value with nothing after it. A body that
+    could hold too long a name is only checked, with all its valid strings emptied.
     """
+    short = F.octet_length(body) <= _MAX_NAME_LENGTH
+    checked = F.when(short, body).otherwise(F.regexp_replace(body, _NEXT_VALID_STRING, '$1""'))
     marker = schema.names[0]
     seal = F.xxhash64(body).cast("string")
-    sealed = F.concat(F.lit("["), body, F.lit(f',{{"{marker}":"'), seal, F.lit('"}]'))
+    sealed = F.concat(F.lit("["), checked, F.lit(f',{{"{marker}":"'), seal, F.lit('"}]'))
     parsed = F.from_json(F.when(body.rlike(r"\A\s*\{"), sealed), ArrayType(schema), _STRICT)
     whole = F.filter(F.array(parsed), lambda values: F.get(values, 1)[marker] == seal)
     return F.transform(whole, lambda values: values[0])
 
 
-def parse_body(body: Column, fields: Sequence[str]) -> Column:
-    """A struct with ``fields`` as text, or null unless the body is one strict JSON object.
+def _members(body: Column) -> Column:
+    """Each top-level ``field`` of a valid object, with its value as it was ``sent``.
 
-    Names are case-sensitive and the last of a repeated name counts. An absent field is null.
-    Numbers keep the digits that were sent; arrays and objects become compact JSON text.
+    The body is cut after every bracket, comma and colon outside strings. A name or a value ends
+    with each such piece that leaves no inner bracket open and does not close one.
     """
-    schema = record(**dict.fromkeys(fields, TEXT))
-    has_fraction = body.rlike(rf":\s*+{_FRACTION}")
-    quoted = F.from_json(F.regexp_replace(body, _NEXT_FRACTION, '$1"$2"'), schema, _STRICT)
 
-    def scalars_from_quoted(plain: Column, exact: Column) -> Column:
-        def value(name: str) -> Column:
-            return F.when(plain[name].rlike(r"\A[\[{]"), plain[name]).otherwise(exact[name])
+    def advance(so_far: Column, piece: Column) -> Column:
+        sign, depth, place = piece.substr(-1, 1), so_far["depth"], so_far["place"] + 1
+        ends_part = (depth == 1) & sign.isin(":", ",", "}")
+        step = F.when(sign.isin("[", "{"), 1).when(sign.isin("]", "}"), -1).otherwise(0)
+        ends = F.when(ends_part, F.concat(so_far["ends"], F.array(place))).otherwise(so_far["ends"])
+        return F.struct((depth + step).alias("depth"), place.alias("place"), ends.alias("ends"))
 
-        return F.struct(*[value(name).alias(name) for name in fields])
+    def members_of(pieces: Column) -> Column:
+        def between(ends: Column) -> Column:
+            def part(number: Column) -> Column:
+                own = F.slice(pieces, ends[number] + 1, ends[number + 1] - ends[number])
+                text = F.regexp_replace(F.array_join(own, ""), r".\z", "")
+                return F.trim(text, F.lit(" \t\r\n"))
 
-    def with_exact_numbers(plain: Column) -> Column:
-        reread = F.zip_with(F.array(plain), F.array(quoted), scalars_from_quoted)[0]
-        return F.when(has_fraction, reread).otherwise(plain)
+            def member(_: Column, number: Column) -> Column:
+                name = _let(part(2 * number), _text_of)
+                return F.struct(name.alias("field"), part(2 * number + 1).alias("sent"))
 
-    return F.get(F.transform(_sole_object(body, schema), with_exact_numbers), 0)
+            return F.transform(F.array_repeat(F.lit(0), F.shiftright(F.size(ends) - 1, 1)), member)
 
+        start = F.expr("named_struct('depth', 0, 'place', 0, 'ends', array(1))")
+        return F.aggregate(pieces, start, advance, lambda final: between(final["ends"]))
 
-def body_members(body: Column) -> Column:
-    """The ``field`` and ``json_type`` of every top-level member, in the order sent.
+    return _let(F.regexp_extract_all(body, F.lit(_UP_TO_PUNCTUATION), 0), members_of)
 
-    Repeated names are all listed. Null unless the body is one strict JSON object.
-    """
-    marked = F.regexp_replace(body, f'"({_STRING_CONTENT})"', '"s$1"')
-    members = F.map_entries(F.from_json(marked, MapType(TEXT, TEXT), _STRICT))
-    types = F.create_map(*[F.lit(text) for pair in _TYPE_BY_INITIAL.items() for text in pair])
 
-    def describe(member: Column) -> Column:
-        known = F.try_element_at(types, member["value"].substr(1, 1))
-        kind = F.when(member["value"].isNull(), "null").otherwise(F.nvl(known, F.lit("number")))
-        return F.struct(F.substr(member["key"], F.lit(2)).alias("field"), kind.alias("json_type"))
+def _text_of(sent: Column) -> Column:
+    """The content of a JSON string, null for null, and any other value as it is."""
+    listed = F.concat(F.lit("["), sent, F.lit("]"))
+    content = F.get(F.from_json(listed, ArrayType(TEXT), _STRICT), 0)
+    return F.when(sent.startswith('"'), content).when(sent != "null", sent)
 
-    is_object = F.size(_sole_object(body, record(seal=TEXT))) == 1
-    return F.when(is_object, F.transform(members, describe))
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)

@@ -33,6 +33,7 @@ VALUES += ["-1000000", "9999999999999999.99", "1234.5"]
 GOOD_AMOUNTS = ["7", " 1e3 ", ".5", "5.", "-5", "+0.125", "1.500", "9999999999999999.994"]
 BAD_AMOUNTS = ["12,50", "R$ 1.500", "-R$\u00a01.234,5", "R$  1", "1.23,4", "NaN", "", "1e30", "\t5"]
 BROKEN_BODIES = [None, "", "null", "{", "{'title':'t'}", '{"a":1,}', '{"a":NaN}', "[{}]", "{} {}"]
+NOT_TEXTS = [None, 12, True, [1], {"a": "b"}]
 PAGES = [None, None, "1", "2", "02", "3", "7", "20", "24", "30", "9" * 18, "9" * 19, "0", " 2", ""]
 
 # Each limit that a job applies to a gap, and a microsecond more.
@@ -90,7 +91,7 @@ class _Maker:
                 self.pick(BROKEN_BODIES),
                 json.dumps(fields) + self.pick([" x", "}", ",{}", "\n"]),
                 json.dumps({**others, name.title(): "x", "id": 1, "meta": {name: [1]}, "": None}),
-                json.dumps({**fields, name: self.pick([None, 12, True, [1], {"a": "b"}])}),
+                json.dumps({**fields, name: self.pick(NOT_TEXTS)}, separators=(",", ":")),
                 json.dumps(fields)[:-1] + f', "{name}": {self.pick(["null", "3"])}}}',
             ]
         )

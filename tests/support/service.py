@@ -22,13 +22,13 @@ def read_body(body: str | None, *fields: str) -> list[str | None] | None:
         return None
     if not isinstance(parsed, dict):
         return None
-    as_sent = json.loads(body, parse_float=str, parse_int=str)
-    return [
-        as_sent.get(name)
-        if isinstance(as_sent.get(name), str | None)
-        else json.dumps(parsed[name], separators=(",", ":"), ensure_ascii=False)
-        for name in fields
-    ]
+    decoder, sent, rest = json.JSONDecoder(), {}, body.strip()
+    while parsed and rest != "}":
+        name, end = decoder.raw_decode(rest := rest[1:].lstrip())
+        value, end = decoder.raw_decode(rest := rest[end:].lstrip()[1:].lstrip())
+        sent[name] = value if isinstance(value, str | None) else rest[:end]
+        rest = rest[end:].lstrip()
+    return list(map(sent.get, fields))
 
 
 def read_amount(text: str) -> Decimal | None:
@@ -65,6 +65,17 @@ class Service:
         rows = {"ongs": self.ongs, "incidents": self.incidents}
         return [(self.last_id,)] if name == "incident_counter" else list(rows[name].values())
 
+    def feed(self) -> list[int]:
+        return sorted(number for number, row in self.incidents.items() if row[-1] in self.ongs)
+
+    def rows_found(self, route: str, subject: str | None) -> int:
+        return {
+            "sessions": subject in self.ongs,
+            "ongs": len(self.ongs),
+            "incidents": len(self.incidents),
+            "profile": sum(row[-1] == subject for row in self.incidents.values()),
+        }[route]
+
     def _register(self, seq, body) -> dict:
         fields = read_body(body, "name", "email", "whatsapp", "city", "uf")
         if fields is None or None in fields:

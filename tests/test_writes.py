@@ -94,6 +94,33 @@ def test_a_delete_sees_only_what_came_before_it(spark, tmp_path, out):
     assert rows_of(count_incidents(spark, [out, data])) == [(1, 0, 1, 0)]
 
 
+def test_long_names_are_ignored_and_nested_numbers_keep_their_digits(spark, tmp_path, out):
+    nested = "[12345678901234567890.12, 1e400]"
+    rest = '"description": "", "value": 1, "email": "", "whatsapp": "", "city": "", "uf": ""}'
+    bodies = {
+        1: f'{{"{"n" * 50_001}": 0, "name": "plain", "title": "plain", {rest}',
+        2: f'{{"name": {nested}, "title": {nested}, {rest}',
+    }
+    data = write_tables(
+        tmp_path,
+        ong_submissions=[(seq, at(), body) for seq, body in bodies.items()],
+        incident_submissions=[(seq, at(), "owner", body) for seq, body in bodies.items()],
+        change_log=[
+            (seq + shift, at(), op, "owner", None, body)
+            for shift, op in ((0, "register"), (2, "create"))
+            for seq, body in bodies.items()
+        ],
+    )
+    ongs, incidents = [("f19a6773", "plain"), (key(2), nested)], [(1, "plain"), (2, nested)]
+    assert bag(register_ongs(spark, data).select("id", "name")) == bag(ongs)
+    assert bag(create_incidents(spark, data).select("id", "title")) == bag(incidents)
+    statuses = apply_changes(spark, data, out).select("status")
+    assert bag(statuses) == bag(zip(["registered", "created"] * 2))
+    version = Output(spark, out).latest()
+    assert bag(version.read("ongs").select("id", "name")) == bag(ongs)
+    assert bag(version.read("incidents").select("id", "title")) == bag(incidents)
+
+
 def test_a_job_refuses_to_read_its_own_output(spark, awkward_dir, out):
     with pytest.raises(ValueError, match="twice"):
         apply_changes(spark, [out + "/", awkward_dir], out)
