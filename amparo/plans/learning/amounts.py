@@ -1,13 +1,12 @@
 """Suggesting an amount from a case's text.
 
-A cost is a quantity times a price, so its logarithm is linear in the logarithm of the quantity and
-in the words that name the goods. A ridge regression learns both.
+A cost is a quantity times a price, so its logarithm is a sum of terms for the size of the quantity
+and for the words that name the goods. A ridge regression learns both.
 """
 
 import math
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,19 +26,21 @@ from amparo.sources.workspace import stage
 
 # Suggestions stay within what an amount can be, whatever a text says.
 LOWEST_AMOUNT, HIGHEST_AMOUNT = 0.01, 1e16
-HIGHEST_QUANTITY = 1e6
+
+# Numbers fall into classes of size, this many for each power of ten.
+SIZES_PER_DECADE = 5
 
 
 def amount_features(incidents: DataFrame) -> DataFrame:
-    """Replace the texts by their ``words`` and by the first number, taken for the quantity."""
-    number = F.regexp_extract(case_text(), "[0-9]+", 0).try_cast("double")
-    quantity = F.least(F.greatest(number, F.lit(1.0)), F.lit(HIGHEST_QUANTITY))
-    return incidents.select(
-        "*",
-        case_tokens(),
-        F.log(quantity).alias("log_quantity"),
-        number.isNull().alias("no_quantity"),
-    ).drop("title", "description")
+    """Replace the texts by their ``words``, with one more for the place and size of each number."""
+
+    def size_of(digits: Column, place: Column) -> Column:
+        decades = F.length(digits) + F.log10(F.concat(F.lit("."), digits).cast("double"))
+        return F.concat_ws("#", place, F.round(SIZES_PER_DECADE * decades))
+
+    numbers = F.regexp_extract_all(case_text(), F.lit("[1-9][0-9]*"), 0)
+    tokens = F.array_union(case_tokens(), F.transform(numbers, size_of))
+    return incidents.withColumn("words", tokens).drop("title", "description")
 
 
 def fit_amounts(features: DataFrame) -> PipelineModel | None:
@@ -47,11 +48,10 @@ def fit_amounts(features: DataFrame) -> PipelineModel | None:
     n_cases = features.count()
     if not n_cases:
         return None
-    stages = [
-        word_vectorizer(),
-        VectorAssembler(inputCols=["present", "log_quantity", "no_quantity"], outputCol="features"),
-        LinearRegression(solver="normal", regParam=5 / n_cases, standardization=False),
-    ]
+    ridge = LinearRegression(
+        solver="l-bfgs", regParam=3 / n_cases, standardization=False, maxIter=50
+    )
+    stages = [word_vectorizer(), ridge]
     return Pipeline(stages=stages).fit(features.withColumn("label", F.log("value")))
 
 

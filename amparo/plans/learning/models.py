@@ -1,20 +1,18 @@
 """What the learning jobs share: the held-out split, the words of a case, and saved models."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from amparo.functions.text import case_text, fold
+from amparo.functions.text import case_text, words
 from amparo.sources.files import unique_name
 from amparo.sources.outputs import Output
 
-# Models know the most common words. One in a smaller share of the cases, such as the name of a
-# village, says too little about the others to be learned from.
-VOCABULARY_SIZE = 2000
-MIN_WORD_SHARE = 0.002
+# Every word is hashed to one of this many features, so a model's size does not depend on the data.
+FEATURES = 2**16
 
-# Every case has this word, so that even empty texts give a vocabulary and a vector.
+# Every case has this word, so that even an empty text gives a vector.
 ANY_CASE = "*"
 
 HELD_OUT_EVERY = 5
@@ -25,21 +23,14 @@ def held_out() -> Column:
     return (F.col("id") % HELD_OUT_EVERY == 0).alias("held_out")
 
 
-def content_words(text: Column) -> Column:
-    """A text's distinct folded words, without numbers and one- or two-letter words."""
-    return F.array_distinct(F.regexp_extract_all(fold(text), F.lit(r"\p{L}{3,}"), 0))
-
-
 def case_tokens() -> Column:
-    """What ``word_vectorizer`` reads of a case."""
-    return F.array_append(content_words(case_text()), ANY_CASE).alias("words")
+    """What ``word_vectorizer`` reads of a case: all its distinct words and numbers, folded."""
+    return F.array_append(F.array_distinct(words(case_text())), ANY_CASE).alias("words")
 
 
-def word_vectorizer() -> CountVectorizer:
-    """The first stage of every model: from ``words`` to a vector of which are ``present``."""
-    return CountVectorizer(
-        inputCol="words", outputCol="present", vocabSize=VOCABULARY_SIZE, minDF=MIN_WORD_SHARE
-    )
+def word_vectorizer() -> HashingTF:
+    """The first stage of every model: from ``words`` to the ``features`` that are present."""
+    return HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True)
 
 
 def save_model(output: Output, model: PipelineModel | None) -> dict:

@@ -1,22 +1,26 @@
 """Sorting cases into themes that are learned from which words occur together.
 
-One pass over the cases gives the correlations between the vocabulary's words. Clustering that
-matrix, whose size does not depend on the number of cases, gives each theme a few anchor words. The
-cases that use anchors then teach a naive Bayes model the rest of each theme's words. Compared with
-k-means over the cases, this reads them a few times instead of dozens, and does not depend on a
-lucky start or on how the rows are partitioned.
+A few passes over the cases find the directions in which the correlations between words are
+strongest, without forming their matrix. Clustering the words along these gives each its affinity to
+a theme. The words of each case then vote, and all cases teach a naive Bayes model. Compared with
+k-means over the cases, this depends neither on a lucky start nor on how the rows are partitioned.
 """
 
+import sys
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from amparo.operators.running import first_per_group
 from amparo.plans.learning.models import (
     ANY_CASE,
+    FEATURES,
     case_tokens,
     load_model,
     save_model,
@@ -27,55 +31,112 @@ from amparo.sources.sizes import use_all_cores
 from amparo.sources.tables import DataDir, read_table
 from amparo.sources.workspace import stage
 
-ANCHORS_PER_THEME = 20
 TYPICAL_WORDS = 10
-RESTARTS, ITERATIONS = 100, 15
+
+# The passes of the subspace iteration, and the further directions that hasten its convergence.
+PASSES, SPARE_DIRECTIONS = 6, 16
+
+# Added to each word's variance, so that a few rare words that always occur together make no theme.
+DAMPING = 3e-5
+
+RESTARTS, ITERATIONS = 50, 15
+
+# Tasks carry the code that they run, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def anchor_words(correlations: np.ndarray, n_themes: int) -> list[np.ndarray]:
-    """The indices of each theme's most central words, by spectral clustering.
+def word_directions(cases: DataFrame, n_cases: int, count: int) -> np.ndarray:
+    """Every feature's place along the ``count`` leading eigenvectors of the damped correlations.
+
+    Cases count as unit vectors of the features ``present``, so that a long text weighs like any
+    other.
+    """
+    means, squares = _sums_by_feature(cases, lambda _, unit: np.c_[unit, unit**2]).T / n_cases
+    scale = ((squares > 0) / np.sqrt(squares - means**2 + DAMPING))[:, None]
+    images = np.random.default_rng(0).normal(size=(FEATURES, count + SPARE_DIRECTIONS))
+    for _ in range(PASSES):
+        basis = np.linalg.qr(images)[0]
+        shared = cases.sparkSession.sparkContext.broadcast(scale * basis)
+        products = _sums_by_feature(
+            cases, lambda present, unit: _sums_by_case(present, shared.value) * unit[:, None] ** 2
+        )
+        images = scale * (products / n_cases - np.outer(means, means @ (scale * basis)))
+    strengths, rotation = np.linalg.eigh(basis.T @ images)
+    return (basis @ rotation * np.sqrt(strengths.clip(0)) * (scale > 0))[:, -count:]
+
+
+def word_affinities(directions: np.ndarray, n_themes: int) -> np.ndarray:
+    """How strongly each feature speaks for each theme, by clustering their ``directions``.
 
     The leading eigenvectors contrast the themes, so a theme's words point the same way in them, and
     words that all themes share stay near the origin.
     """
-    strengths, directions = np.linalg.eigh(np.nan_to_num(correlations))
-    words = (directions * np.sqrt(strengths.clip(0)))[:, -max(1, n_themes - 1) :]
-    random = np.random.default_rng(0)
+    words, random = directions[directions.any(axis=1)], np.random.default_rng(0)
+    lengths = np.square(words).sum(axis=1)
+    if not lengths.sum():
+        return np.zeros((len(directions), 1))
 
     def cluster() -> np.ndarray:
-        centres = random.permutation(words)[:n_themes]
+        centres = random.choice(words, n_themes, p=lengths / lengths.sum())
         for _ in range(ITERATIONS):
-            affinity = words @ centres.T / np.linalg.norm(centres, axis=1).clip(1e-12)
-            centres = np.eye(len(centres))[affinity.argmax(axis=1)].T @ words
-        return affinity
+            axes = centres.T / np.linalg.norm(centres, axis=1).clip(1e-12)
+            centres = np.eye(n_themes)[(words @ axes).argmax(axis=1)].T @ words
+        return axes
 
-    best = max((cluster() for _ in range(RESTARTS)), key=lambda found: found.max(axis=1).sum())
-    by_affinity = np.argsort(-best.max(axis=1), kind="stable")
-    themes = best.argmax(axis=1)[by_affinity]
-    return [by_affinity[themes == theme][:ANCHORS_PER_THEME] for theme in dict.fromkeys(themes)]
+    starts = (cluster() for _ in range(RESTARTS))
+    return directions @ max(starts, key=lambda axes: (words @ axes).max(axis=1).sum())
 
 
 def fit_themes(cases: DataFrame, n_themes: int) -> PipelineModel | None:
     """Learn themes from the cases' ``words``; no model from fewer than two cases."""
-    if cases.count() < 2:
+    n_cases = cases.count()
+    if n_cases < 2:
         return None
-    vectorizer = word_vectorizer().fit(cases)
-    vectors = vectorizer.transform(cases)
-    correlations = Correlation.corr(vectors, "present").first()[0].toArray()
-    vocabulary = np.array(vectorizer.vocabulary)
-    hits = [
-        F.size(F.array_intersect("words", F.lit(vocabulary[anchors].tolist())))
-        for anchors in anchor_words(correlations, n_themes)
-    ]
-    examples = (
-        vectors.withColumn("hits", F.array(*hits))
-        .withColumn("label", F.array_position("hits", F.array_max("hits")) - 1)
-        .withColumn("confidence", F.array_max("hits"))
-    )
-    classifier = NaiveBayes(featuresCol="present", weightCol="confidence").fit(examples)
+    vectorizer = word_vectorizer()
+    indices = F.unwrap_udt("features")["indices"].alias("present")
+    vectors = stage(vectorizer.transform(cases).select("features", indices))
+    directions = word_directions(vectors, n_cases, n_themes)
+    affinities = cases.sparkSession.sparkContext.broadcast(word_affinities(directions, n_themes))
+
+    @F.arrow_udf("long")
+    def vote(present: pa.Array) -> pa.Array:
+        return pa.array(_sums_by_case(present, affinities.value).argmax(axis=1))
+
+    classifier = NaiveBayes(smoothing=0.1).fit(vectors.withColumn("label", vote("present")))
     return PipelineModel([vectorizer, classifier])
 
 
+def _sums_by_case(present: pa.Array, table: np.ndarray) -> np.ndarray:
+    """For each case, the sum of the rows of ``table`` that belong to its features."""
+    starts = present.offsets.to_numpy()
+    return np.add.reduceat(table[present.flatten().to_numpy()], starts[:-1] - starts[0])
+
+
+def _sums_by_feature(
+    cases: DataFrame, values_of: Callable[[pa.Array, np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """For each feature, the sum of a row of values over the cases that have it.
+
+    ``values_of`` gets a batch's features and one over the root of their number. Each task adds up
+    its own cases, so what is shuffled and collected is bounded by the number of features.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((1, FEATURES))
+        for batch in batches:
+            sizes = batch["present"].value_lengths().to_numpy()
+            features, values = batch["present"].flatten(), values_of(batch["present"], sizes**-0.5)
+            sums = sums + [np.bincount(features, own.repeat(sizes), FEATURES) for own in values.T]
+        axes, features = np.nonzero(np.broadcast_to(sums.any(axis=0), sums.shape))
+        yield pa.record_batch({"feature": features, "axis": axes, "part": sums[axes, features]})
+
+    parts = cases.select("present").mapInArrow(add_up, "feature long, axis long, part double")
+    features, axes, sums = map(np.array, parts.groupBy("feature", "axis").sum("part").toArrow())
+    table = np.zeros((FEATURES, axes.max(initial=0) + 1))
+    table[features, axes] = sums
+    return table
+
+
 def with_theme(cases: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Add the ``theme`` of each case's ``words``. Without a model it is 0."""
     if model is None:

@@ -2,7 +2,6 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +20,16 @@ from amparo.sources.sizes import use_all_cores
 from amparo.sources.tables import DataDir, read_tables
 from amparo.sources.workspace import stage
 
+# An amount is described by the steps of size that it reaches, this many for each power of ten.
+STEPS_PER_DECADE = 4
+
 
 def withdrawal_features(incidents: DataFrame) -> DataFrame:
-    """Replace the texts by their ``words``, and add the order of magnitude of the amount."""
-    log_value = F.log1p(F.greatest("value", F.lit(0))).alias("log_value")
-    no_value = (F.col("value") <= 0).alias("no_value")
-    return incidents.select("*", case_tokens(), log_value, no_value).drop("title", "description")
+    """Replace the texts by their ``words``, with one more for each step that the amount reaches."""
+    reached = F.ceil(STEPS_PER_DECADE * F.log10(F.greatest("value", F.lit(0)) + 1))
+    steps = F.transform(F.sequence(F.lit(0), reached), lambda step: F.format_string("$%d", step))
+    tokens = F.concat(case_tokens(), steps)
+    return incidents.withColumn("words", tokens).drop("title", "description")
 
 
 def fit_withdrawals(features: DataFrame) -> PipelineModel | None:
@@ -34,13 +37,10 @@ def fit_withdrawals(features: DataFrame) -> PipelineModel | None:
     n_cases = features.count()
     if not n_cases:
         return None
-    stages = [
-        word_vectorizer(),
-        VectorAssembler(inputCols=["present", "log_value", "no_value"], outputCol="features"),
-        LogisticRegression(
-            family="binomial", regParam=30 / n_cases, standardization=False, maxIter=30
-        ),
-    ]
+    regression = LogisticRegression(
+        family="binomial", regParam=30 / n_cases, standardization=False, maxIter=30
+    )
+    stages = [word_vectorizer(), regression]
     return Pipeline(stages=stages).fit(
         features.withColumn("label", F.col("withdrawn").cast("double"))
     )

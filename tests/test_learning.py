@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 from functools import partial
 from itertools import pairwise
+from random import Random
 
 import numpy as np
 import pytest
@@ -86,6 +87,25 @@ def test_next_to_nothing_to_learn_from(spark, tmp_path, ids, title):
     assert len({row.theme for row in themes.collect()}) == 1
 
 
+def test_a_rare_short_word_and_a_late_number_move_predictions(spark, tmp_path):
+    def case(number):
+        if number % 601 == 0:
+            return "Ajuda", "precisamos de TV", Decimal(5000)
+        quantity = 10 ** (7 + number % 3) + number
+        return "Ajuda", f"há 2 anos precisamos de {quantity}", Decimal(quantity // 10**6)
+
+    data = write_tables(
+        tmp_path,
+        incidents=[(number, *case(number), "owner") for number in range(12_000)],
+        delete_requests=[(number, at(), "owner", number) for number in range(0, 12_000, 601)],
+    )
+    amounts = dict(rows_of(suggest_amount(spark, data).select("id", "suggested_value")))
+    assert amounts[0] > 2000
+    assert [amounts[n] for n in (15, 10, 5)] == pytest.approx([10, 100, 1000], rel=0.1)
+    scores = dict(rows_of(predict_withdrawal(spark, data).select("id", "score")))
+    assert scores[0] > 3 * scores[5]
+
+
 def test_forecast_beats_the_mean(spark, samples, out):
     week = forecast_feed_traffic(spark, str(samples / "sf0.1"), out).toPandas()
     error, baseline = quality(spark, out)
@@ -162,6 +182,25 @@ def test_related_cases_ask_for_like_things(spark, medium_dir):
     assert likeness(related) >= 3 * likeness(pairwise(titles))
 
 
+def test_a_match_is_found_whose_only_shared_words_come_last(spark, tmp_path):
+    random, common = Random(0), [f"w{n}" for n in range(300)]
+    cases = [(random.choice(common), " ".join(random.sample(common, 12))) for _ in range(2000)]
+    cases += [("Ração", "para cães")] * 1500
+    for name in "xy":
+        cases.append((name, " ".join(f"{name}{n}" for n in range(3000)) + " pá TV"))
+    data = write_tables(
+        tmp_path,
+        ongs=[(str(owner), "", "", "", "", "") for owner in range(97)],
+        incidents=[(n, *case, Decimal(1), str(n % 97)) for n, case in enumerate(cases)],
+    )
+    found = related_incidents(spark, data)
+    planted = found.where("id >= 3500 AND score > 0").select("id", "slot", "related_id")
+    assert bag(planted) == bag([(3500, 1, 3501), (3501, 1, 3500)])
+    crowd = rows_of(found.where("id BETWEEN 2000 AND 3499").select("related_id", "score"))
+    assert [score for _, score in crowd] == pytest.approx([1] * 7500)
+    assert len({related for related, _ in crowd}) > 1400
+
+
 def test_planted_offenders_lead_the_moderators_list(large_spark, tmp_path):
     # The organisations, their contacts and their misdeeds are made up.
     ids = [f"ong{number:02}" for number in range(60)]
