@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import count, repeat
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,53 +72,80 @@ def reach(memberships: DataFrame, sources: DataFrame) -> DataFrame:
 
     In each step the nodes whose answer has improved pass it on through their hubs, so a hub with n
     members costs n rows and not n² links. Answers also travel over shortcuts that double in length
-    with each step, so an unbranched chain takes a logarithmic number of steps. A shortcut stands
-    for a real walk, and the search ends only when nothing improves, so the result is exact.
+    with each step, so a chain takes a logarithmic number of steps. Dead ends would hide chains, so
+    they are left out of the search and served after it. A shortcut stands for a real walk, and the
+    search ends only when nothing improves, so the result is exact.
     """
-    spark = memberships.sparkSession
     memberships = memberships.toDF("hub", "node")
     origins = sources.toDF("hub").selectExpr("hub", "0L AS hops", "hub AS origin")
-    found = stage(_best_offers(_offers(memberships, origins, "hub", "node", F.lit(1))))
-
-    # A hub with a single member leads nowhere, and most hubs are like that.
-    shared = memberships.groupBy("hub").count().where("count > 1")
-    bridges = stage(lookup(memberships, shared, "hub", "left_semi", spread_by="node"))
-    longer_shortcuts = partial(next, _shortcuts(bridges))
-    shortcuts = longer_shortcuts()
-    while not (frontier := found.where("improved")).isEmpty():
-        hubs = _best_offers(_offers(bridges, frontier, "node", "hub", F.lit(0)))
-        stepped = _offers(bridges, hubs, "hub", "node", F.lit(1))
-        jumped = _offers(shortcuts, found, "node", "end", F.col("length"))
-        best = _best_offers(found.withColumn("improved", F.lit(False)), stepped, jumped)
-        found, shortcuts = concurrently(spark, partial(stage, best), longer_shortcuts)
+    members = stage(_best_offers(_offers(memberships, origins, "hub", "node", F.lit(1))))
+    bridges = _leading_on(memberships, "hub", "node")
+    core = _leading_on(_leading_on(bridges, "node", "hub"), "hub", "node")
+    found = _search(core, stage(_best_offers(members, _through_hubs(bridges, members))))
+    found = _best_offers(found, _through_hubs(bridges, found))
     return found.select("node", "origin", F.col("hops").cast("int").alias("hops"))
 
 
+def _leading_on(memberships: DataFrame, end: str, other_end: str) -> DataFrame:
+    """The memberships whose ``end`` has at least one more."""
+    shared = stage(memberships.groupBy(end).count().where("count > 1"))
+    kept = lookup(memberships, shared, end, "left_semi", spread_by=other_end)
+    return stage(kept.select("hub", "node"))
+
+
+def _search(memberships: DataFrame, frontier: DataFrame) -> DataFrame:
+    """Every answer that was a node's best at some step. A step writes only its improvements."""
+    longer_shortcuts = partial(next, _shortcuts(memberships), None)
+    found, older, newest = frontier, [], longer_shortcuts()
+    while not frontier.isEmpty():
+        offers = [_through_hubs(memberships, frontier)]
+        if older:
+            offers.append(_over_shortcuts(reduce(DataFrame.union, older), frontier))
+        if newest is not None:
+            offers.append(_over_shortcuts(newest, found))
+            older.append(newest)
+        better = partial(stage, _improvements(_best_offers(*offers), found))
+        frontier, newest = concurrently(memberships.sparkSession, better, longer_shortcuts)
+        found = found.union(frontier)
+    return found
+
+
+def _through_hubs(memberships: DataFrame, known: DataFrame) -> DataFrame:
+    hubs = _best_offers(_offers(memberships, known, "node", "hub", F.lit(0)))
+    return _offers(memberships, hubs, "hub", "node", F.lit(1))
+
+
+def _over_shortcuts(shortcuts: DataFrame, known: DataFrame) -> DataFrame:
+    return _offers(shortcuts, known, "node", "end", F.col("length"))
+
+
+def _improvements(offers: DataFrame, found: DataFrame) -> DataFrame:
+    as_good = F.expr("held.node = new.node AND (held.hops, held.origin) <= (new.hops, new.origin)")
+    held = found.join(offers, "node", "left_semi")
+    return offers.alias("new").join(held.alias("held"), as_good, "left_anti")
+
+
 def _offers(links: DataFrame, known: DataFrame, start: str, end: str, length: Column) -> DataFrame:
     """The answer that each link offers its ``end``, given the one ``known`` at its ``start``."""
-    return lookup(links, known, start, spread_by=end).select(
-        end, (F.col("hops") + length).alias("hops"), "origin", F.lit(True).alias("improved")
-    )
+    offered = lookup(links, known, start, spread_by=end)
+    return offered.select(end, (F.col("hops") + length).alias("hops"), "origin")
 
 
 def _best_offers(*offers: DataFrame) -> DataFrame:
-    """The best offer to each value of the first column. An equal one improves nothing."""
+    """The best offer to each value of the first column."""
     receiver = offers[0].columns[0]
-    best = F.min(F.struct("hops", "origin", "improved")).alias("best")
+    best = F.min(F.struct("hops", "origin")).alias("best")
     return reduce(DataFrame.union, offers).groupBy(receiver).agg(best).select(receiver, "best.*")
 
 
 def _shortcuts(bridges: DataFrame) -> Iterator[DataFrame]:
-    """Ever more walks ``(node, end, length)``: first those of 2 hops, then also of 4, and so on."""
-    walks, levels = _bypass(bridges), []
+    """Ever longer walks ``(node, end, length)``: first those of 2 hops, then of 4, and so on."""
+    walks = _bypass(bridges)
     for level in range(1, MAX_SHORTCUT_LEVEL + 1):
         walks = stage(_bypass(walks))
-        levels.append(walks.withColumn("length", F.lit(2**level)))
-        shortcuts, exhausted = reduce(DataFrame.union, levels), walks.isEmpty()
-        yield shortcuts
-        if exhausted:
-            break
-    yield from repeat(shortcuts)
+        if walks.isEmpty():
+            return
+        yield walks.withColumn("length", F.lit(2**level))
 
 
 def _bypass(links: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def lookup(
     * otherwise each hot key is salted in proportion to its rows. ``spread_by`` picks a row's task,
       and should differ between rows with the same key. So collapse a log's copies first.
 
-    Sizes follow those of the files read, so ``stage`` a side whose rows an ``explode`` multiplies.
+    A side that looks small is measured before it is broadcast, so ``stage`` a costly one.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
@@ -41,15 +41,21 @@ def lookup(
         return rows.join(F.broadcast(table), keys, how)
     if fits_in_broadcast(rows.select(keys)):
         wanted = F.broadcast(rows.select(keys).distinct())
-        return rows.join(table.join(wanted, keys, "left_semi"), keys, how)
+        return _shuffled_join(rows, table.join(wanted, keys, "left_semi"), keys, how)
     key_types = dict(rows.select(keys).dtypes)
     hot = _hot_keys(rows, key_types)
     if hot is None:
-        return rows.join(table, keys, how)
+        return _shuffled_join(rows, table, keys, how)
     salted, copies = (_with_fanout(side, key_types, hot) for side in (rows, table))
     salted = salted.withColumn("_salt", F.pmod(F.xxhash64(spread_by), "_fanout") + 1)
     copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(1), "_fanout")))
-    return salted.drop("_fanout").join(copies.drop("_fanout"), [*keys, "_salt"], how).drop("_salt")
+    joined = _shuffled_join(salted.drop("_fanout"), copies.drop("_fanout"), [*keys, "_salt"], how)
+    return joined.drop("_salt")
+
+
+def _shuffled_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Without the hint, Spark would still broadcast a side whose files are small."""
+    return rows.join(table.hint("merge"), keys, how)
 
 
 def _key_hash(side: DataFrame, keys: dict[str, str]) -> Column:

@@ -1,19 +1,35 @@
-"""What Spark knows about a table's size before reading it."""
+"""How large a table is, by estimate and by measurement."""
 
 from pyspark.sql import DataFrame
 
 # Less input than this is not worth a task of its own.
 MIN_BYTES_PER_TASK = 128 * 1024
 
+# In memory, a row's header and each of its fields take this much, besides what a field points to.
+FIELD_BYTES = 8
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate. It follows file sizes, and runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def measured_bytes(rows: DataFrame) -> int:
+    """About how much memory ``rows`` take, counted by one task. Meant for what looks small."""
+    sizes = [str(FIELD_BYTES * (len(rows.columns) + 1))]
+    for name, kind in rows.dtypes:
+        if kind.startswith(("string", "binary", "array", "struct", "map")):
+            sizes.append(f"coalesce(octet_length(string(`{name}`)), 0L)")
+    return rows.coalesce(1).selectExpr(f"sum({' + '.join(sizes)})").collect()[0][0] or 0
+
+
 def fits_in_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
+    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Files can be a thousand times smaller than their rows, so an estimate that fits is confirmed.
+    """
+    threshold = _settings(rows).autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= threshold and measured_bytes(rows) <= threshold
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """Each operator against brute force, on inputs with hot keys and heavy ties."""
 
 from bisect import bisect_right
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import timedelta
 from itertools import accumulate, count, pairwise, product
 from random import Random
 from unittest.mock import Mock
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,6 @@ from amparo.operators.graphs import connected_components, reach
 from amparo.operators.keys import issue_keys
 from amparo.operators.lookup import lookup
 from amparo.operators.near_texts import nearest_within_two_edits, within_one_edit
-from amparo.operators.overlaps import strongest_overlaps
 from amparo.operators.running import (
     MAX_SLICES,
     Measure,
@@ -26,8 +26,9 @@ from amparo.operators.running import (
     running,
 )
 from amparo.operators.shifting_list import members_at
+from amparo.operators.similar_items import most_similar
 from amparo.operators.timelines import merge_spans, nearest_request, next_request_within
-from amparo.sources.sizes import estimated_bytes
+from amparo.sources.sizes import estimated_bytes, fits_in_broadcast, measured_bytes
 from amparo.sources.workspace import stage
 from tests.support.service import key
 from tests.support.tables import at, bag, frame, rows_of
@@ -68,7 +69,7 @@ def test_lookup_equals_a_plain_join(spark, how, broadcast):
     session = spark.newSession()
     rows = frame(session, "id long, key int", enumerate([7] * 30 + [None] * 20 + [-1, 1, 2, 2]))
     table = session.range(2000).selectExpr("id AS key", "id * 2 AS twice")
-    threshold = {"table": 2**30, "keys": estimated_bytes(rows), "nothing": -1}[broadcast]
+    threshold = {"table": 2**30, "keys": measured_bytes(rows), "nothing": -1}[broadcast]
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", str(threshold))
     assert bag(lookup(rows, table, "key", how, spread_by="id")) == bag(rows.join(table, "key", how))
 
@@ -80,6 +81,16 @@ def test_lookup_spreads_a_hot_key(wide_spark, hot):
     assert largest_task_share(joined) < 0.15
 
 
+def test_a_table_that_only_compresses_well_is_not_broadcast(wide_spark):
+    wide_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "200000")
+    table = stage(wide_spark.range(20_000).selectExpr("id AS key", "repeat('name', 500) AS name"))
+    assert estimated_bytes(table) < 200_000 and measured_bytes(table) > 40_000_000
+    assert fits_in_broadcast(table.where("key < 10")) and not fits_in_broadcast(table)
+    joined = lookup(stage(half_hot(wide_spark, 0)), table, "key", spread_by="id")
+    assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    assert largest_task_share(joined.select("id")) < 0.15
+
+
 @pytest.mark.parametrize("groups", [[], ["key"]])
 def test_numbering_spreads_a_hot_group(wide_spark, groups):
     assert largest_task_share(numbered(half_hot(wide_spark, 0), "n", "id", groups)) < 0.15
@@ -236,6 +247,23 @@ def test_reach_follows_a_long_chain_and_a_ring_in_few_steps(spark, random, monke
     assert steps.call_count <= 12
 
 
+def test_side_nodes_do_not_slow_reach_down(spark, random, monkeypatch):
+    chain = random.sample(range(201), 201)
+    memberships = [(hub, n) for hub in range(200) for n in (*chain[hub : hub + 2], 1000 + hub)]
+    memberships.append((-1, 1000))
+    hops, layer = {}, {1000}
+    for distance in count(1):
+        hops |= dict.fromkeys(layer, distance)
+        hubs = {hub for hub, node in memberships if node in layer}
+        if not (layer := {node for hub, node in memberships if hub in hubs} - hops.keys()):
+            break
+    steps = Mock(wraps=graphs.concurrently)
+    monkeypatch.setattr(graphs, "concurrently", steps)
+    actual = reach(frame(spark, "hub int, node int", memberships), frame(spark, "hub int", [(-1,)]))
+    assert bag(actual.select("node", "hops")) == bag(hops.items())
+    assert max(hops.values()) == 201 and steps.call_count <= 12
+
+
 def edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
@@ -302,30 +330,27 @@ def test_positions_of_a_shifting_list(spark, random, max_fanout):
     assert bag(actual) == bag(expected)
 
 
-def test_strongest_overlaps_are_exact(large_spark, random):
-    weights = dict(zip("abcdefgh", [1, 1, 2, 3, 3, 5, 8, 9], strict=True))
-    items = {
-        number: (
-            random.choice(["hot", *"pqrstuv"] + ["hot"] * 5),
-            set(scribble(random, "abcdefgh", 4)),
-        )
-        for number in range(150)
-    }
-    expected = []
-    for number, (owner, own) in items.items():
-        by_owner = defaultdict(list)
-        for other, (other_owner, theirs) in items.items():
-            by_owner[other_owner].append((sum(weights[word] for word in own & theirs), other))
-        del by_owner[owner]
-        best = sorted(map(max, by_owner.values()), reverse=True)[:3]
-        whole = sum(weights[word] for word in own) or 1
-        expected += [
-            (number, n, other, shared / whole) for n, (shared, other) in enumerate(best, 1)
-        ]
-    table = frame(
+@pytest.mark.parametrize("block_items, share_of_best", [(1000, 1), (40, 0.9)])
+def test_similar_items_are_nearly_the_best(large_spark, random, block_items, share_of_best):
+    owners = [random.choice(["hot", f"owner{random.randrange(60)}"]) for _ in range(900)]
+    vectors = np.zeros((900, 300), int)
+    for vector in vectors[1:]:
+        topic = 10 * random.randrange(30)
+        for feature in (*random.sample(range(topic, topic + 10), 5), random.randrange(300)):
+            vector[feature] = 1 + feature % 4
+    norms = np.linalg.norm(vectors, axis=1)
+    cosines = vectors @ vectors.T / np.outer(norms, norms).clip(1)
+    hashes = np.array([random.getrandbits(63) for _ in range(300)])
+    items = frame(
         large_spark,
-        "id long, owner string, keywords array<struct<word: string, weight: long>>",
-        [(n, owner, [(w, weights[w]) for w in sorted(own)]) for n, (owner, own) in items.items()],
+        "id long, owner string, features array<long>, weights array<int>, norm double",
+        [(n, owners[n], hashes[v > 0], v[v > 0].tolist(), norms[n]) for n, v in enumerate(vectors)],
     )
-    actual = strongest_overlaps(table, 3, 4).select("id", "place", "match_id", "score")
-    assert bag(actual) == bag(expected)
+    found = most_similar(stage(items), 3, block_items).orderBy("id", "place").collect()
+    assert [(row.id, row.place) for row in found] == list(product(range(900), (1, 2, 3)))
+    assert len({(row.id, row.match_owner) for row in found} - set(enumerate(owners))) == len(found)
+    assert [row.score for row in found] == pytest.approx([cosines[r.id, r.match_id] for r in found])
+
+    owned = [np.array(owners) == owner for owner in set(owners)]
+    best = np.sort([cosines[:, own].max(axis=1) * ~own for own in owned], axis=0)[-3:].sum()
+    assert sum(row.score for row in found) >= share_of_best * best - 1e-6
