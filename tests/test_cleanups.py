@@ -81,3 +81,14 @@ def test_rotation_keeps_published_ids_and_is_otherwise_unpredictable(spark, awkw
     assert resumed[HOT] == "11111111"
     assert rotate(out) == resumed
     assert not rotate(None).items() & resumed.items()
+
+
+def test_the_rotation_secret_appears_in_no_plan(spark, small_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.ui.explainMode", "extended")
+    # The secret is made up for the test.
+    rotate_ong_ids(session, small_dir, secret="sesame").collect()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = session._jsparkSession.sharedState().statusStore().executionsList().takeRight(60)
+    plans = str([executions.apply(n).physicalPlanDescription() for n in range(executions.size())])
+    assert "old_id" in plans and "sha2" in plans and "sesame" not in plans
