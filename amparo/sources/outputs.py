@@ -8,7 +8,7 @@ midway leaves the previous version readable, and nothing is ever overwritten::
     incidents/0000000001-<token>/part-*.parquet
     incidents/0000000002-<token>/part-*.parquet
 
-An output folder takes one writer at a time.
+An output folder takes one writer at a time. See ``retention`` for the folders of old versions.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql.types import BooleanType, LongType, StructType
 
 from amparo.session import concurrently
 from amparo.sources.files import SharedPath, unique_name
+from amparo.sources.retention import Retention
 from amparo.sources.sizes import estimated_bytes
 from amparo.sources.workspace import WRITE_OPTIONS, shared_folder
 
@@ -31,6 +32,10 @@ from amparo.sources.workspace import WRITE_OPTIONS, shared_folder
 # both the number of folders and the number of times that a row is rewritten grow logarithmically.
 FOLD_EVERY = 16
 
+# A lookup that touches more partitions than this reads all of them.
+MAX_LISTED_PARTITIONS = 10_000
+
+_PARTITION = "_partition"
 _VERSION = "_version"
 _DELETED = "_deleted"
 
@@ -42,6 +47,14 @@ class AsJson:
     rows: DataFrame
 
 
+@dataclass(frozen=True)
+class Partitioned:
+    """Replace a table by ``rows``. It is kept split ``by`` an SQL integer made from its key."""
+
+    rows: DataFrame
+    by: str
+
+
 @dataclass(frozen=True)
 class Append:
     """Add ``rows`` to a table without rewriting it."""
@@ -61,7 +74,7 @@ class Merge:
     deletes: DataFrame | None = None
 
 
-Write = DataFrame | AsJson | Append | Merge
+Write = DataFrame | AsJson | Partitioned | Append | Merge
 
 
 @dataclass(frozen=True)
@@ -75,10 +88,19 @@ class TableFiles:
     changes: list[str] = field(default_factory=list)
     n_merges: int = 0
     key: list[str] = field(default_factory=list)
+    partition_by: str | None = None
 
     def read(self, root: SharedPath, only: DataFrame | None = None) -> DataFrame:
+        touched = F.lit(True)
+        if only is not None and self.partition_by:
+            found = only.selectExpr(self.partition_by).distinct().take(MAX_LISTED_PARTITIONS + 1)
+            if len(found) <= MAX_LISTED_PARTITIONS:
+                touched = F.col(_PARTITION).isin([row[0] for row in found])
+
         def wanted(rows: DataFrame) -> DataFrame:
-            return rows if only is None else rows.join(only, only.columns, "left_semi")
+            if only is None:
+                return rows
+            return rows.where(touched).join(only, only.columns, "left_semi")
 
         columns = StructType.fromJson(self.schema).names
         rows = wanted(self.read_rows(root, self.folders))
@@ -89,12 +111,19 @@ class TableFiles:
         return rows.join(changes, self.key, "left_anti").select(columns).unionByName(upserted)
 
     def read_rows(self, root: SharedPath, folders: list[str]) -> DataFrame:
-        return _load(root, folders, StructType.fromJson(self.schema), self.format)
+        return self._load(root, folders, StructType.fromJson(self.schema))
 
     def read_changes(self, root: SharedPath, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(self.schema)
         schema.add(_DELETED, BooleanType()).add(_VERSION, LongType())
-        return _load(root, folders, schema, "parquet")
+        return self._load(root, folders, schema)
+
+    def _load(self, root: SharedPath, folders: list[str], schema: StructType) -> DataFrame:
+        if self.partition_by:
+            schema.add(_PARTITION, LongType())
+        # The second option lets several folders each have partitions of their own.
+        reader = root.spark.read.options(mode="FAILFAST", ignoreInvalidPartitionPaths=True)
+        return reader.load([(root / folder).uri for folder in folders], self.format, schema)
 
 
 def _last_changes(changes: DataFrame, key: list[str]) -> DataFrame:
@@ -102,11 +131,6 @@ def _last_changes(changes: DataFrame, key: list[str]) -> DataFrame:
     return changes.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
 
 
-def _load(root: SharedPath, folders: list[str], schema: StructType, file_format: str) -> DataFrame:
-    reader = root.spark.read.schema(schema).option("mode", "FAILFAST")
-    return reader.load([(root / folder).uri for folder in folders], file_format)
-
-
 @dataclass(frozen=True)
 class Version:
     """One consistent state of an output. ``marks`` records how far the job had come."""
@@ -120,7 +144,8 @@ class Version:
         """A table as of this version, read with the schema that it was written with.
 
         ``only`` restricts it to the distinct values of some key columns. That happens before its
-        changes are applied, so looking up a few keys shuffles nothing large.
+        changes are applied, so looking up a few keys shuffles nothing large. Of a partitioned
+        table, only the partitions of those keys are read.
         """
         return self.tables[name].read(self.root, only)
 
@@ -145,6 +170,7 @@ class Output:
             self.root = SharedPath(spark, str(folder))
         self._manifests = self.root / "_versions"
         self._newest_seen = 0
+        self._retention = Retention(self.root)
 
     def latest(self) -> Version:
         """The newest complete version; number 0, without tables, if there is none."""
@@ -167,9 +193,14 @@ class Output:
         """
         previous = self.latest()
         steps = [
-            partial(_TableWriter(previous, name).write, write) for name, write in writes.items()
+            partial(_TableWriter(previous, name, self._retention).write, write)
+            for name, write in writes.items()
         ]
-        written = concurrently(self.spark, *steps)
+        try:
+            written = concurrently(self.spark, *steps)
+        except Exception:
+            self._retention.abandon(previous.number + 1)
+            raise
         version = Version(
             self.root,
             previous.number + 1,
@@ -182,6 +213,12 @@ class Output:
             "tables": {name: asdict(table) for name, table in version.tables.items()},
         }
         self._manifests.add_file(_manifest_name(version.number), json.dumps(manifest))
+
+        listed = {name for own in version.tables.values() for name in own.folders + own.changes}
+        self._retention.expire(version.number, listed)
+        for name, write in writes.items():
+            if isinstance(write, AsJson):
+                self._retention.set_aside(name, listed)
         return version
 
 
@@ -191,6 +228,7 @@ class _TableWriter:
 
     previous: Version
     name: str
+    retention: Retention
 
     def write(self, write: Write) -> TableFiles:
         table = self.previous.tables.get(self.name)
@@ -200,15 +238,20 @@ class _TableWriter:
             return self._merge(table, write)
         if isinstance(write, AsJson):
             return self._replace(write.rows, "json")
+        if isinstance(write, Partitioned):
+            return self._replace(write.rows, by=write.by)
         return self._replace(write if isinstance(write, DataFrame) else write.rows)
 
-    def _replace(self, rows: DataFrame, file_format: str = "parquet") -> TableFiles:
-        return TableFiles(rows.schema.jsonValue(), file_format, [self._save(rows, file_format)])
+    def _replace(
+        self, rows: DataFrame, file_format: str = "parquet", by: str | None = None
+    ) -> TableFiles:
+        table = TableFiles(rows.schema.jsonValue(), file_format, [], partition_by=by)
+        return replace(table, folders=[self._save(table, rows)])
 
     def _append(self, table: TableFiles, rows: DataFrame) -> TableFiles:
         count = table.n_appends + 1
         read = partial(table.read_rows, self.previous.root)
-        folders = self._fold([*table.folders, self._save(rows)], count, read)
+        folders = self._fold(table, [*table.folders, self._save(table, rows)], count, read)
         return replace(table, folders=folders, n_appends=count)
 
     def _merge(self, table: TableFiles, merge: Merge) -> TableFiles:
@@ -218,30 +261,39 @@ class _TableWriter:
             changes = changes.unionByName(deletes, allowMissingColumns=True)
         changes = changes.withColumn(_VERSION, F.lit(self.previous.number + 1).cast("long"))
         table = replace(table, key=list(merge.key), n_merges=table.n_merges + 1)
-        folders = [*table.changes, self._save(changes)]
+        folders = [*table.changes, self._save(table, changes)]
 
         root = self.previous.root
         if table.n_merges % FOLD_EVERY == 0:
             weight = estimated_bytes(table.read_changes(root, folders))
             if weight >= estimated_bytes(table.read_rows(root, table.folders)):
-                return self._replace(replace(table, changes=folders).read(root))
+                merged = replace(table, changes=folders).read(root)
+                return self._replace(merged, by=table.partition_by)
 
         def read(newest: list[str]) -> DataFrame:
             return _last_changes(table.read_changes(root, newest), table.key)
 
-        return replace(table, changes=self._fold(folders, table.n_merges, read))
+        return replace(table, changes=self._fold(table, folders, table.n_merges, read))
 
     def _fold(
-        self, folders: list[str], count: int, read: Callable[[list[str]], DataFrame]
+        self,
+        table: TableFiles,
+        folders: list[str],
+        count: int,
+        read: Callable[[list[str]], DataFrame],
     ) -> list[str]:
         """Fold the newest folders after write number ``count``, as a counter carries its digits."""
         while count % FOLD_EVERY == 0:
-            folders = [*folders[:-FOLD_EVERY], self._save(read(folders[-FOLD_EVERY:]))]
+            folders = [*folders[:-FOLD_EVERY], self._save(table, read(folders[-FOLD_EVERY:]))]
             count //= FOLD_EVERY
         return folders
 
-    def _save(self, rows: DataFrame, file_format: str = "parquet") -> str:
-        folder = unique_name(f"{self.name}/{self.previous.number + 1:010d}")
-        writer = rows.write.options(ignoreNullFields=False, **WRITE_OPTIONS)
-        writer.save((self.previous.root / folder).uri, file_format)
+    def _save(self, table: TableFiles, rows: DataFrame) -> str:
+        folder = self.retention.new_folder(self.name, self.previous.number + 1)
+        writer = rows.write
+        if table.partition_by:
+            rows = rows.withColumn(_PARTITION, F.expr(table.partition_by))
+            writer = rows.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
+        writer = writer.options(ignoreNullFields=False, **WRITE_OPTIONS)
+        writer.save((self.previous.root / folder).uri, table.format, "append")
         return folder

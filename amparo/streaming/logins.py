@@ -10,7 +10,7 @@ from amparo.operators.deliveries import count_deliveries, new_requests
 from amparo.operators.lookup import lookup
 from amparo.operators.timelines import nearest_request, time_range
 from amparo.plans.owners.logins import only_registered, with_registered
-from amparo.sources.outputs import Append, Merge, Version
+from amparo.sources.outputs import Append, Merge, Partitioned, Version
 from amparo.sources.tables import DataDir, stack_tables
 from amparo.sources.workspace import stage
 from amparo.streaming.job import StreamJob, Update
@@ -26,8 +26,8 @@ FOLLOW_UP_WITHIN = timedelta(minutes=5)
 class GuessingStream(StreamJob):
     """Counts attempts per device in sliding windows. Counts only grow, so no alert is withdrawn.
 
-    The windows are kept in a table, so that each batch can look up just its own logins. A join
-    within the stream would shuffle all organisations every time.
+    The windows are kept in a table by day, so that each batch reads just the days of its own
+    logins. A join within the stream would shuffle all organisations every time.
     """
 
     logs = ("logins",)
@@ -35,7 +35,8 @@ class GuessingStream(StreamJob):
 
     def initial(self) -> Update:
         counts = self.empty("device string, window_start timestamp, n_failed bigint, n_ok bigint")
-        return Update({"windows": counts, "alerts": counts})
+        by_day = Partitioned(counts, "unix_seconds(window_start) DIV 86400")
+        return Update({"windows": by_day, "alerts": counts})
 
     def transform(self, logins: DataFrame) -> DataFrame:
         return count_deliveries(logins.dropna(subset="device"))

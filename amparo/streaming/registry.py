@@ -15,12 +15,19 @@ from amparo.plans.writes.changes import Changes
 from amparo.plans.writes.registry import DEFAULT_SEED, Registry, counter_table
 from amparo.plans.writes.submissions import invalid, read_cases
 from amparo.schemas import OWNER_CONTACTS, SCHEMAS
-from amparo.sources.outputs import Append, Merge, Version
+from amparo.sources.outputs import Append, Merge, Partitioned, Version
 from amparo.sources.tables import DataDir
 from amparo.sources.workspace import stage
 from amparo.streaming.job import StreamJob, Update
 from amparo.streaming.totals import new_totals, sum_by
 
+# Incidents are stored by ranges of ids, and a batch reads only those that its deletes aim at.
+IDS_PER_PARTITION = 2**24
+
+
+def _by_id_range(incidents: DataFrame) -> Partitioned:
+    return Partitioned(incidents, f"id DIV {IDS_PER_PARTITION}")
+
 
 def _is_new(current: Version) -> Column:
     last_seq = current.marks["last_seq"]
@@ -51,7 +58,7 @@ class RegistryStream(StreamJob):
         stored = Registry.load(self.spark, self.data_dir)
         tables = {
             "ongs": stored.ongs,
-            "incidents": stored.incidents,
+            "incidents": _by_id_range(stored.incidents),
             "incident_counter": counter_table(self.spark, stored.last_id),
         }
         return Update(tables, {"last_seq": None, "last_id": stored.last_id})
@@ -95,7 +102,8 @@ class OwnerTotalsStream(StreamJob):
         stored = Registry.load(self.spark, self.data_dir, with_ongs=False)
         incidents = stored.incidents.select("id", "ong_id", "value")
         totals = sum_by(_movements(incidents, opened=1), self.key)
-        tables = {"open_incidents": incidents, "totals": totals}
+        seen = self.empty("seq bigint")
+        tables = {"open_incidents": _by_id_range(incidents), "totals": totals, "seen": seen}
         return Update(tables, {"last_seq": None, "last_id": stored.last_id})
 
     def apply(self, batch: DataFrame, current: Version) -> Update:
@@ -105,9 +113,12 @@ class OwnerTotalsStream(StreamJob):
         movements = _movements(changes.created, created=1, opened=1).unionByName(
             _movements(changes.deleted, deleted=1, opened=-1)
         )
+        strays = stage(_out_of_order(batch.where(~_is_new(current)), current.read("seen")))
         writes = {
             "open_incidents": Merge(["id"], changes.new_incidents, changes.deleted),
             "totals": Merge(self.key, new_totals(current, "totals", movements, self.key)),
+            "seen": Append(changes.requests.select("seq").union(strays.select("seq"))),
+            "quarantine": Append(strays),
         }
         return Update(writes, _progress(changes))
 
@@ -185,7 +196,7 @@ def stream_owner_totals(
     """Keep each owner's open cases and money needed current as creates and deletes arrive.
 
     Each batch updates the owners that it touches in ``totals``. An owner's row stays when its last
-    case goes.
+    case goes. A new request that arrives after a higher seq goes to ``quarantine``.
     """
     return OwnerTotalsStream(spark, data_dir, output_dir, inbox_dir).run().read("totals")
 

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from amparo.session import concurrently, default_settings
-from amparo.sources import outputs, workspace
-from amparo.sources.outputs import Append, AsJson, Merge, Output
+from amparo.sources import outputs, retention, workspace
+from amparo.sources.outputs import Append, AsJson, Merge, Output, Partitioned
 from amparo.sources.tables import read_table
 from amparo.sources.workspace import scratch_scope, shared_folder, stage
 from tests.support.tables import bag, frame, write_json_lines
@@ -37,6 +37,39 @@ def test_a_failed_write_publishes_nothing(spark, out):
         )
     assert output.latest().number == 1
     assert output.latest().read("a").count() == 3
+    assert len(list(Path(out, "a").iterdir())) == 1
+
+
+def test_a_long_run_removes_its_own_superseded_folders_and_no_others(spark, out, monkeypatch):
+    monkeypatch.setattr(retention, "GRACE_VERSIONS", 1)
+    earlier_run = Output(spark, out).publish({"a": spark.range(1)})
+    output = Output(spark, out)
+    versions = [output.publish({"a": spark.range(1), "kept": spark.range(1)})]
+    versions += [output.publish({"a": spark.range(1)}) for _ in range(3)]
+    left = [local(version.folders("a")[0]).exists() for version in (earlier_run, *versions)]
+    assert left == [True, False, False, True, True]
+    assert versions[-1].read("kept").count() == 1
+
+
+def test_an_earlier_export_is_set_aside_and_foreign_files_stay(spark, tmp_path):
+    mine = tmp_path / "t" / "0000000001-mine"
+    mine.mkdir(parents=True)
+    for _ in range(2):
+        version = Output(spark, str(tmp_path)).publish({"t": AsJson(spark.range(1))})
+    assert set((tmp_path / "t").iterdir()) == {mine, local(version.folders("t")[0])}
+    assert list((tmp_path / retention.SUPERSEDED / "t").rglob("*.json"))
+
+
+def test_a_partitioned_table_keeps_its_layout_through_folds(spark, out, monkeypatch):
+    monkeypatch.setattr(outputs, "FOLD_EVERY", 2)
+    output = Output(spark, out)
+    output.publish({"t": Partitioned(spark.range(0), "id DIV 10")})
+    for start in (-20, 0, 20):
+        merge = Merge(["id"], spark.range(start, start + 20), spark.range(start - 1, start))
+        version = output.publish({"t": merge})
+    assert bag(version.read("t")) == bag(zip(set(range(-20, 40)) - {-1, 19}))
+    assert bag(version.read("t", only=spark.range(18, 21))) == bag(zip([18, 20]))
+    assert all("/_partition=" in file for file in version.read("t").inputFiles())
 
 
 def test_other_files_in_an_output_folder_are_left_alone(spark, tmp_path):

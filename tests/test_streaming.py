@@ -1,6 +1,7 @@
 """Batch boundaries, repeats, late rows and stops must not change what a stream publishes."""
 
 import os
+import re
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from random import Random
@@ -10,11 +11,11 @@ from pyspark.errors import StreamingQueryException
 
 from amparo.jobs import JOBS
 from amparo.sources.files import SharedPath
-from amparo.sources.outputs import Output
+from amparo.sources.outputs import Output, Version
 from amparo.streaming import sql
 from amparo.streaming.inbox import FORMAT_SETTING
 from amparo.streaming.logins import stream_login_followups
-from amparo.streaming.registry import stream_changes, stream_new_incidents
+from amparo.streaming.registry import stream_changes, stream_new_incidents, stream_owner_totals
 from amparo.streaming.traffic import RouteTrafficStream, VisitStream, stream_visits
 from tests.support.awkward import HOT
 from tests.support.service import Service
@@ -115,6 +116,49 @@ def test_a_write_that_arrives_out_of_order_is_quarantined_once(spark, empty_dir,
     assert rows_of(version.read("quarantine").select("seq", "body")) == [(3, case)]
 
 
+def test_totals_quarantine_a_write_that_arrives_out_of_order(spark, empty_dir, tmp_path, out):
+    case = '{"title": "t", "description": "d", "value": 1}'
+    for number, seqs in enumerate([[5], [3, 5], [3, 7]]):
+        rows = [(seq, at(), "create", "owner", None, case) for seq in seqs]
+        write_file(tmp_path / "change_log" / f"{number}.parquet", "change_log", rows)
+        totals = stream_owner_totals(spark, empty_dir, out, inbox_dir=str(tmp_path))
+    assert rows_of(totals) == [("owner", 2, 0, 2, 2)]
+    quarantine = Output(spark, out).latest().read("quarantine")
+    assert rows_of(quarantine.select("seq", "body", "status")) == [(3, case, "out_of_order")]
+
+
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("stream_changes", "incidents"),
+        ("stream_owner_totals", "open_incidents"),
+        ("stream_login_guessing", "windows"),
+    ],
+)
+def test_a_batch_scans_only_its_own_partitions(
+    spark, awkward_dir, tmp_path, monkeypatch, name, table
+):
+    read, filters = Version.read, []
+
+    def read_and_note(version, wanted, only=None):
+        rows = read(version, wanted, only)
+        if wanted == table and only is not None:
+            plan = rows._jdf.queryExecution().sparkPlan().toString()
+            scans = re.findall(rf"file:([^],]*/{table}/[^],]*).*?PartitionFilters: \[(.*?)]", plan)
+            filters.extend(pushed for folder, pushed in scans if os.listdir(folder))
+        return rows
+
+    monkeypatch.setattr(Version, "read", read_and_note)
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    for seq in (1, 2):
+        delete, login = (seq, at(), "delete", HOT, 0, None), (seq, at(days=seq), "device", "guess")
+        write_file(tmp_path / "change_log" / f"{seq}.parquet", "change_log", [delete])
+        write_file(tmp_path / "logins" / f"{seq}.parquet", "logins", [login])
+        JOBS[name](session, awkward_dir, str(tmp_path / "out"), inbox_dir=str(tmp_path))
+    assert filters and all("_partition" in pushed for pushed in filters)
+
+
 def test_every_submission_is_announced_or_quarantined(spark, awkward, awkward_dir, out):
     announced = stream_new_incidents(spark, awkward_dir, out).select("seq")
     quarantine = Output(spark, out).latest().read("quarantine")
