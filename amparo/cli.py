@@ -8,12 +8,14 @@ import inspect
 from collections.abc import Callable, Sequence
 
 from amparo.jobs import JOBS
+from amparo.plans.transfer.databases import migrate_database, push_registry
 from amparo.plans.transfer.extracts import create_registry, extract_database
 from amparo.session import build_session
 from amparo.sources.outputs import Output
 
-# The jobs read a data folder, and the other commands make one.
-COMMANDS = {**JOBS, "create_registry": create_registry, "extract_database": extract_database}
+# The jobs need only a data folder. The other commands make one, or need a filled database.
+_OTHER_COMMANDS = (create_registry, extract_database, migrate_database, push_registry)
+COMMANDS = JOBS | {command.__name__: command for command in _OTHER_COMMANDS}
 
 
 def _add_job(commands, name: str, job: Callable) -> None:

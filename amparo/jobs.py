@@ -53,15 +53,18 @@ from amparo.plans.reports.funding import (
 )
 from amparo.plans.security.audits import exposed_id_logins, forbidden_delete_audit, guessing_reach
 from amparo.plans.security.automation import delete_sweeps, find_crawlers
+from amparo.plans.security.repairs import undo_hijacked_writes
 from amparo.plans.security.rotation import rotate_ong_ids
 from amparo.plans.security.suspicion import score_suspicious_ongs
+from amparo.plans.transfer.archive import archive_request_logs
+from amparo.plans.transfer.databases import sync_database
 from amparo.plans.transfer.exports import (
     database_roundtrip,
     export_json,
     list_ongs,
     table_lifecycle,
 )
-from amparo.plans.transfer.extracts import import_incidents, import_ongs
+from amparo.plans.transfer.extracts import import_incidents, import_ongs, reconcile_extracts
 from amparo.plans.writes.batches import (
     apply_changes,
     create_incidents,
@@ -116,6 +119,9 @@ JOBS = {
         table_lifecycle,
         import_ongs,
         import_incidents,
+        reconcile_extracts,
+        sync_database,
+        archive_request_logs,
         amount_outliers,
         log_delivery_audit,
         check_not_null,
@@ -149,6 +155,7 @@ JOBS = {
         delete_sweeps,
         find_crawlers,
         rotate_ong_ids,
+        undo_hijacked_writes,
         score_suspicious_ongs,
         approx_active_devices,
         approx_amount_quantiles,

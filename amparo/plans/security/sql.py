@@ -1,6 +1,7 @@
 """The audits' results in DuckDB's SQL. The tests compare the jobs with these statements."""
 
 from amparo.plans.feed.sql import FEED_REQUESTS
+from amparo.plans.writes.sql import INCIDENT_CHANGES
 
 FORBIDDEN_DELETE_AUDIT = """
 SELECT caller, caller IN (SELECT id FROM ongs) AS registered, count(*) AS n_requests,
@@ -25,6 +26,15 @@ WHERE route = 'ongs'
 QUALIFY row_number() OVER (PARTITION BY l.seq ORDER BY r.requested_at DESC, r.seq DESC) = 1
 """
 
+UNDO_HIJACKED_WRITES = f"""
+WITH {INCIDENT_CHANGES},
+takeovers AS (SELECT ong_id, min(seq) AS login_seq FROM ({EXPOSED_ID_LOGINS}) GROUP BY ong_id)
+SELECT id, if(deleted_seq IS NULL, 'removed', 'restored') AS action, title, description, value,
+       ong_id, login_seq, coalesce(deleted_seq, created_seq) AS request_seq
+FROM history JOIN takeovers USING (ong_id)
+WHERE coalesce(created_seq > login_seq, false) <> coalesce(deleted_seq > login_seq, false)
+"""
+
 GUESSING_REACH = """
 WITH RECURSIVE tried AS (
     SELECT DISTINCT device, login, id FROM logins LEFT JOIN ongs ON id = login

@@ -54,22 +54,36 @@ def _sift(lines: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
     return lines.where(reason.isNull()), rejected
 
 
+def _sift_ongs(extracts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return _sift(extracts, _missing(ONG_COLUMNS))
+
+
+def _sift_incidents(extracts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The accepted lines have their ``value`` as money."""
+    amount = parse_amount(F.col("value"))
+    lines, rejected = _sift(extracts, _missing(INCIDENT_COLUMNS).when(amount.isNull(), "bad value"))
+    return lines.withColumn("value", amount), rejected
+
+
 def _publish_and_count(output: Output, tables: dict[str, DataFrame]) -> DataFrame:
     version = output.publish(tables)
     n_rows = F.count("*").alias("n_rows")
     return stack_tables({name: version.read(name).agg(n_rows) for name in tables})
 
 
-def create_registry(spark: SparkSession, output_dir: str | None = None) -> DataFrame:
+def create_registry(
+    spark: SparkSession, output_dir: str | None = None, *, last_id: int = 0
+) -> DataFrame:
     """Start an empty registry, to import extracts into or to apply requests to.
 
-    Publishes ``ongs``, ``incidents`` and ``incident_counter``. Refuses an output that is in use.
+    New incidents get ids above ``last_id``. Publishes ``ongs``, ``incidents`` and
+    ``incident_counter``. Refuses an output that is in use.
     """
     output = Output(spark, output_dir)
     if output.latest().tables:
         raise ValueError(f"{output.root.uri} already holds tables")
     tables = {name: empty_table(spark, SCHEMAS[name].toDDL()) for name in ("ongs", "incidents")}
-    return _publish_and_count(output, {**tables, "incident_counter": counter_table(spark, 0)})
+    return _publish_and_count(output, {**tables, "incident_counter": counter_table(spark, last_id)})
 
 
 def extract_database(
@@ -105,7 +119,7 @@ def import_ongs(spark: SparkSession, data_dir: DataDir, output_dir: str | None =
     Publishes ``ongs``, with what happened to each row, and the ``quarantine`` of other lines.
     """
     extracts, ongs = read_tables(spark, data_dir, "ong_extracts", "ongs")
-    lines, rejected = _sift(extracts, _missing(ONG_COLUMNS))
+    lines, rejected = _sift_ongs(extracts)
     tables = {"ongs": upsert_lines(ongs, lines), "quarantine": rejected}
     return Output(spark, output_dir).publish(tables).read("ongs")
 
@@ -121,12 +135,46 @@ def import_incidents(
     extracts, incidents, counter = read_tables(
         spark, data_dir, "incident_extracts", "incidents", "incident_counter"
     )
-    amount = parse_amount(F.col("value"))
-    lines, rejected = _sift(extracts, _missing(INCIDENT_COLUMNS).when(amount.isNull(), "bad value"))
+    lines, rejected = _sift_incidents(extracts)
     last_id = highest_id(counter.union(incidents.select("id")).union(lines.select("id")))
     tables = {
-        "incidents": upsert_lines(incidents, lines.withColumn("value", amount)),
+        "incidents": upsert_lines(incidents, lines),
         "incident_counter": counter_table(spark, last_id),
         "quarantine": rejected,
     }
     return Output(spark, output_dir).publish(tables).read("incidents")
+
+
+def reconcile_extracts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Show what an import of the extracts would overwrite, with one row for each differing column.
+
+    Texts compare exactly, and amounts after rounding to cents. Nothing is written.
+    """
+    ongs, ong_lines, incidents, incident_lines = read_tables(
+        spark, data_dir, "ongs", "ong_extracts", "incidents", "incident_extracts"
+    )
+    return stack_tables(
+        {
+            "ongs": _differences(ongs, _sift_ongs(ong_lines)[0]),
+            "incidents": _differences(incidents, _sift_incidents(incident_lines)[0]),
+        }
+    )
+
+
+def _differences(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    newest = first_per_group(lines, ["id"], [F.desc("line_no")])
+    cells = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            "line_no",
+            F.col(f"old.{name}").cast("string").alias("stored_value"),
+            F.col(f"new.{name}").cast("string").alias("extract_value"),
+        )
+        for name in stored.drop("id").columns
+    ]
+    return (
+        stored.alias("old")
+        .join(newest.alias("new").hint("merge"), "id")
+        .select(F.col("id").cast("string").alias("row_id"), F.inline(F.array(*cells)))
+        .where("stored_value != extract_value")
+    )

@@ -1,6 +1,6 @@
 """The transfer jobs' results in DuckDB's SQL. The tests compare the jobs with these statements."""
 
-from amparo.plans.writes.sql import AMOUNT
+from amparo.plans.writes.sql import AMOUNT, CHANGES
 
 # Merges a table of valid lines into one called stored.
 _UPSERT = """
@@ -25,6 +25,53 @@ typed AS (
 ),
 lines AS (SELECT * FROM typed WHERE COLUMNS(*) IS NOT NULL), {_UPSERT}"""
 
+RECONCILE_EXTRACTS = f"""
+WITH typed AS (
+    SELECT line_no, id, title, description, {AMOUNT} AS value, ong_id
+    FROM (SELECT * RENAME (value AS value_text) FROM incident_extracts)
+),
+lines AS (
+    SELECT 'ongs' AS table_name, * FROM ong_extracts WHERE COLUMNS(*) IS NOT NULL
+    UNION ALL BY NAME
+    SELECT 'incidents' AS table_name, * FROM typed WHERE COLUMNS(*) IS NOT NULL
+),
+stored AS (
+    SELECT 'ongs' AS table_name, * FROM ongs
+    UNION ALL BY NAME
+    SELECT 'incidents' AS table_name, * FROM incidents
+),
+newest AS (SELECT * FROM lines QUALIFY line_no = max(line_no) OVER (PARTITION BY table_name, id))
+SELECT table_name, id AS row_id, column_name, line_no, stored_value, extract_value
+FROM (UNPIVOT stored ON COLUMNS(* EXCLUDE (table_name, id))::VARCHAR
+      INTO NAME column_name VALUE stored_value)
+JOIN (UNPIVOT newest ON COLUMNS(* EXCLUDE (table_name, id, line_no))::VARCHAR
+      INTO NAME column_name VALUE extract_value) USING (table_name, id, column_name)
+WHERE stored_value <> extract_value
+"""
+
+SYNC_DATABASE = f"""
+WITH RECURSIVE {CHANGES}
+SELECT 'ongs' AS table_name, id AS row_id, if(seq IS NULL, 'unchanged', 'inserted') AS action,
+       name, email, whatsapp, city, uf
+FROM final_ongs
+UNION ALL BY NAME
+SELECT 'incidents' AS table_name, id::VARCHAR AS row_id,
+       if(f.id IS NULL, 'deleted', if(i.id IS NULL, 'inserted', 'unchanged')) AS action,
+       f.title, f.description, f.value, f.ong_id
+FROM incidents i FULL JOIN final_incidents f USING (id)
+"""
+
+ARCHIVE_REQUEST_LOGS = """
+SELECT table_name, seq, make_timestamp(epoch_us(requested_at))::DATE AS day,
+       count(*) AS n_deliveries, * EXCLUDE (table_name, seq)
+FROM (
+    SELECT 'change_log' AS table_name, * FROM change_log
+    UNION ALL BY NAME SELECT 'logins' AS table_name, * FROM logins
+    UNION ALL BY NAME SELECT 'read_requests' AS table_name, * FROM read_requests
+)
+GROUP BY ALL
+"""
+
 LIST_ONGS = "SELECT * FROM ongs"
 
 DATABASE_ROUNDTRIP = """

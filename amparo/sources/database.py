@@ -7,18 +7,26 @@ from dataclasses import dataclass, field
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructField, StructType
 
+from amparo.schemas import TEXT
 from amparo.session import runs_in_one_process
+from amparo.sources.workspace import stage
 
 URL_SETTING = "spark.amparo.database.url"
 
 # The database that ships with Spark. It lives in this process and opens no port.
 EMBEDDED_URL = "jdbc:derby:memory:amparo;create=true"
 
-# Texts of more bytes than this need the database's large-object type instead of VARCHAR.
-MAX_VARCHAR = 4000
+# Texts get the database's unlimited type, which not every database can index. So keys get this one.
+TEXT_KEY_TYPE = "VARCHAR(4000)"
+
+# A task whose executor is lost just after its commit runs again, and inserts its rows twice. The
+# table is then exported anew.
+EXPORT_ATTEMPTS = 3
+
+_KEY_LENGTH = "key_length"
 
 
 @dataclass(frozen=True)
@@ -44,22 +52,86 @@ class Database:
         )
         return cls(spark, EMBEDDED_URL, **options)
 
-    def write(self, table: str, rows: DataFrame) -> int:
-        """Create or replace ``table`` with columns wide enough for ``rows``, and count them."""
-        texts = [name for name, kind in rows.dtypes if kind == "string"]
-        # Spark sends a null as the large-object type, which not every VARCHAR column accepts.
-        needed = [F.max(F.nvl(F.octet_length(name), F.lit(MAX_VARCHAR + 1))) for name in texts]
-        n_rows, *widths = rows.agg(F.count("*"), *needed).first()
-        varchars = ", ".join(
-            f"{name} VARCHAR({width or 1})"
-            for name, width in zip(texts, widths, strict=True)
-            if (width or 0) <= MAX_VARCHAR
-        )
+    def export(self, table: str, rows: DataFrame) -> None:
+        """Replace ``table`` by ``rows``, with every column required and the first as primary key.
+
+        The types follow from the schema alone. The key is added last, which is faster than keeping
+        its index up to date row by row. Fails if the table does not end up with as many rows.
+        """
+        key, n_rows = rows.schema[0], rows.count()
+        required = StructType([StructField(own.name, own.dataType, False) for own in rows.schema])
+        no_rows = self.spark.createDataFrame(to_arrow_schema(required).empty_table(), required)
+        options = dict(self.properties)
+        if key.dataType == TEXT:
+            options["createTableColumnTypes"] = f"{key.name} {TEXT_KEY_TYPE}"
+        for _ in range(EXPORT_ATTEMPTS):
+            no_rows.write.jdbc(self.url, table, "overwrite", options)
+            self.append(table, rows)
+            if (n_held := self.count(table)) <= n_rows:
+                break
+        if n_held != n_rows:
+            raise RuntimeError(f"{table} holds {n_held} of {n_rows} exported rows")
+
+        columns = self._key_columns(key)
+        if _KEY_LENGTH in columns:
+            length = f"INT GENERATED ALWAYS AS (LENGTH({columns[0]})) NOT NULL"
+            self.execute(f"ALTER TABLE {table} ADD COLUMN {_KEY_LENGTH} {length}")
+        self.execute(f"ALTER TABLE {table} ADD PRIMARY KEY ({', '.join(columns)})")
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Insert ``rows`` over several connections, creating a plain ``table`` if there is none."""
         options = {"batchsize": "10000", "numPartitions": str(self.connections), **self.properties}
-        if varchars:
-            options["createTableColumnTypes"] = varchars
-        rows.write.jdbc(self.url, table, "overwrite", options)
-        return n_rows
+        rows.write.jdbc(self.url, table, "append", options)
+
+    def prepare_changes(self, table: str, deleted: DataFrame, inserted: DataFrame) -> list[str]:
+        """Load keys to delete and rows to insert beside an exported ``table``.
+
+        Returns the statements that apply both and drop the side tables.
+        """
+        gone, new = f"{table}_sync_deleted", f"{table}_sync_inserted"
+        self.export(gone, deleted)
+        self.export(new, inserted)
+        keys = self._key_columns(deleted.schema[0])
+        same = " AND ".join(f"{gone}.{key} = {table}.{key}" for key in keys)
+        columns = ", ".join(map(self._quoted, inserted.columns))
+        return [
+            f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {gone} WHERE {same})",
+            f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {new}",
+            f"DROP TABLE {gone}",
+            f"DROP TABLE {new}",
+        ]
+
+    def execute(self, *statements: str) -> None:
+        """Run statements that return no rows, as one transaction."""
+        properties = self.spark._jvm.java.util.Properties()
+        properties.update(self.properties)
+        connection = self.spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
+    def numbers(self, query: str) -> list[int]:
+        """The integers in the first row that ``query`` returns, with 0 for each that is missing."""
+        rows = self.spark.read.jdbc(self.url, f"({query}) asked", properties=dict(self.properties))
+        return [int(number or 0) for number in rows.first() or [0] * len(rows.columns)]
+
+    def count(self, table: str) -> int:
+        """The number of rows, as the database itself counts them."""
+        return self.numbers(f"SELECT COUNT(*) AS n_rows FROM {table}")[0]
+
+    def fetch(self, table: str, schema: StructType, cuts: Sequence[int] = ()) -> DataFrame:
+        """Stage all of ``table``, read by ranges of its first column. Fails if rows are missing."""
+        key = schema[0]
+        cuts = self.hex_cuts() if key.dataType == TEXT else cuts or self.even_cuts(table, key.name)
+        rows = stage(self.read(table, schema, key.name, cuts))
+        if (n_read := rows.count()) != (n_held := self.count(table)):
+            raise RuntimeError(f"{table} returned {n_read} of its {n_held} rows")
+        return rows
 
     def read(
         self, table: str, schema: StructType, key: str, cuts: Sequence[int | str]
@@ -78,9 +150,8 @@ class Database:
     def even_cuts(self, table: str, key: str) -> list[int]:
         """Cuts that give each connection an equal part of the span of a numeric ``key``."""
         column = self._quoted(key)
-        span = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}) span"
-        ends = self.spark.read.jdbc(self.url, span, properties=dict(self.properties)).first()
-        lowest, highest = (int(end or 0) for end in ends)
+        span = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}"
+        lowest, highest = self.numbers(span)
         parts = self.connections
         return sorted({lowest + (highest - lowest) * part // parts for part in range(1, parts)})
 
@@ -88,6 +159,11 @@ class Database:
         """Cuts that give each connection an equal part of uniformly spread hex keys."""
         return [f"{0x10000 * part // self.connections:04x}" for part in range(1, self.connections)]
 
+    def _key_columns(self, key: StructField) -> list[str]:
+        """Derby compares texts as if padded with spaces, so there a key includes its length."""
+        padded = key.dataType == TEXT and self.url.startswith("jdbc:derby:")
+        return [self._quoted(key.name), *[_KEY_LENGTH] * padded]
+
     def _quoted(self, column: str) -> str:
         dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
         return dialects.get(self.url).quoteIdentifier(column)

@@ -1,7 +1,7 @@
 """Reading the registry's tables and request logs with their declared schemas."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +51,6 @@ def empty_table(spark: SparkSession, columns: str) -> DataFrame:
 
 
 def stack_tables(parts: Mapping[str, DataFrame]) -> DataFrame:
-    """Like-shaped rows from several tables, each led by its ``table_name``."""
+    """The rows of several tables, each led by its ``table_name``. Missing columns are null."""
     labelled = [rows.select(F.lit(name).alias("table_name"), "*") for name, rows in parts.items()]
-    return reduce(DataFrame.unionByName, labelled)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)

@@ -1,3 +1,6 @@
+from decimal import Decimal
+from pathlib import Path
+
 import pytest
 
 from amparo.plans.transfer.exports import (
@@ -12,6 +15,7 @@ from amparo.plans.transfer.extracts import (
     extract_database,
     import_incidents,
     import_ongs,
+    reconcile_extracts,
 )
 from amparo.schemas import SCHEMAS
 from amparo.sources.catalog import CatalogTables, ConstraintViolation
@@ -21,7 +25,7 @@ from amparo.sources.tables import read_table
 from amparo.sources.workspace import stage
 from tests.support.awkward import LAST_ID
 from tests.support.service import read_amount
-from tests.support.tables import bag, frame, rows_of
+from tests.support.tables import bag, frame, rows_of, write_tables
 
 
 @pytest.mark.parametrize("job", [import_ongs, import_incidents])
@@ -51,6 +55,40 @@ def test_exporting_again_leaves_no_row_twice(spark, awkward, awkward_dir, out):
     for _ in range(2):
         assert bag(list_ongs(spark, awkward_dir, out)) == bag(awkward["ongs"])
         assert database_roundtrip(spark, awkward_dir).count() == len(awkward["incidents"])
+    lines = [line for file in Path(out, "ongs").rglob("*.json") for line in file.open("rb")]
+    assert len(lines) == len(awkward["ongs"])
+
+
+def test_extracts_differ_exactly_where_an_import_updates(spark, awkward_dir):
+    differing = reconcile_extracts(spark, awkward_dir).select("table_name", "row_id")
+    assert set(rows_of(differing)) == {
+        (table, str(row.id))
+        for table, job in (("ongs", import_ongs), ("incidents", import_incidents))
+        for row in job(spark, awkward_dir).where("action = 'updated'").collect()
+    }
+
+
+def test_amounts_are_reconciled_as_money_and_texts_exactly(spark, tmp_path):
+    data = write_tables(
+        tmp_path,
+        incidents=[(n, "t", "d", Decimal(5), "o") for n in (1, 2)],
+        incident_extracts=[
+            (1, 1, "superseded", "d", "5", "o"),
+            (2, 1, "t ", "d", "4.999", "o"),
+            (3, 1, "rejected", "d", "5,00", "o"),
+            (4, 2, "t", "d", "-0.001", "o"),
+            (5, 3, "not stored", "d", "5", "o"),
+        ],
+    )
+    assert bag(reconcile_extracts(spark, data)) == bag(
+        [("incidents", "1", "title", 2, "t", "t "), ("incidents", "2", "value", 4, "5.00", "0.00")]
+    )
+
+
+def test_a_new_registry_can_start_above_ids_that_were_deleted(spark, small_dir, out):
+    create_registry(spark, out, last_id=2**40)
+    import_incidents(spark, [out, small_dir], out)
+    assert rows_of(read_table(spark, out, "incident_counter")) == [(2**40,)]
 
 
 def test_a_json_backup_is_a_whole_data_folder(spark, awkward, awkward_dir, out):
@@ -64,7 +102,7 @@ def test_a_database_moves_whole_into_a_new_registry(request, spark, tmp_path, ou
     source, extracts = request.getfixturevalue(data), str(tmp_path / "extracts")
     imports = {"ongs": import_ongs, "incidents": import_incidents}
     for table in imports:
-        Database.configured(spark).write(f"live_{table}", read_table(spark, source, table))
+        Database.configured(spark).export(f"live_{table}", read_table(spark, source, table))
     extract_database(spark, extracts, prefix="live_", connections=3)
     create_registry(spark, out)
     for table, job in imports.items():
@@ -81,7 +119,8 @@ def test_an_extract_keeps_what_the_database_holds(spark, awkward, out):
     held = {name: [line for line in awkward[name] if line[1] is not None] for name in tables}
     for name, table in tables.items():
         rows = frame(spark, SCHEMAS[name], held[name]).drop("line_no")
-        Database.configured(spark).write(table, rows)
+        key_type = {"createTableColumnTypes": "id VARCHAR(500)"} if name == "ong_extracts" else {}
+        Database.configured(spark, properties=key_type).append(table, rows)
     counts = extract_database(spark, out, prefix="dirty_")
     assert bag(counts) == bag((name, len(held[name])) for name in tables)
     for name in tables:
@@ -98,15 +137,12 @@ def test_a_database_that_loses_rows_fails_the_job(spark, awkward_dir, monkeypatc
 
 
 def test_rows_that_a_repeated_task_inserted_twice_are_exported_anew(spark, monkeypatch):
-    write, surplus = Database.write, [spark.range(2)]
+    append, surplus = Database.append, [spark.range(2)]
 
-    def write_with_a_repeat(database, table, rows):
-        n_rows = write(database, table, rows)
-        if surplus:
-            surplus.pop().write.jdbc(database.url, table, "append")
-        return n_rows
+    def append_with_a_repeat(database, table, rows):
+        append(database, table, rows.union(surplus.pop()) if surplus else rows)
 
-    monkeypatch.setattr(Database, "write", write_with_a_repeat)
+    monkeypatch.setattr(Database, "append", append_with_a_repeat)
     copy = copy_through(Database.configured(spark), "repeated", stage(spark.range(9)))
     assert bag(copy) == bag(zip(range(9)))
 
