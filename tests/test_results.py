@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
+import pyarrow as pa
 import pytest
 
 from amparo.jobs import JOBS
@@ -29,6 +30,11 @@ def statement_of(name: str) -> str | None:
 WITH_SQL = [name for name in JOBS if statement_of(name)]
 
 
+def columns_of(table: pa.Table) -> list[tuple[str, str]]:
+    """Each column's name and type. An instant is the same in whichever zone it is shown."""
+    return [(field.name, re.sub("tz=[^]]*", "tz", str(field.type))) for field in table.schema]
+
+
 @pytest.fixture(scope="module")
 def results(request, spark):
     """Each selected job's result and plan. Jobs this small mostly wait, so several run at once."""
@@ -56,7 +62,7 @@ def results(request, spark):
 def test_result_equals_its_sql(request, results, name, data):
     actual, _ = results[name, data].result()
     expected = run_sql(statement_of(name), request.getfixturevalue(data))
-    assert actual.column_names == expected.column_names
+    assert columns_of(actual) == columns_of(expected)
     assert bag(actual) == bag(expected)
     assert data != "awkward_dir" or expected.num_rows, "the tables give this job nothing to find"
 
