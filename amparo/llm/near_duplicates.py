@@ -1,29 +1,29 @@
 """Classes of near-duplicate documents, from banded ProbMinHash signatures and exact verification.
 
 1. Documents with the same weighted shingles collapse into one, so copies cost nothing further.
-2. Documents that agree on a band of their signatures share a bucket.
-3. Each member of a bucket is compared with the bucket's most typical one, and the links are closed
-   into classes. That settles a crowd of near copies with one comparison each.
-4. Where a bucket still holds several classes, the members outside its largest class meet the others,
-   block by block. So no bucket is capped and no link within one is lost.
-
-A pair is formed only if its signatures and an exact upper bound both allow it, and it becomes a link
-only if the similarity of its whole texts reaches the threshold.
+2. Documents that agree on a band of their signatures share a bucket. Its most typical member leads
+   it, and the buckets of one leader together form its *circle*.
+3. Each leader is compared with its circle, and the links are closed into classes. That settles a
+   crowd of near copies with one comparison each.
+4. Where a circle still holds several classes, the members outside its largest class are compared
+   with the others. So no bucket is capped and no link within one is lost.
+
+Comparisons run in tiles of bounded size, which return links and never pairs. Two documents are
+linked only if the exact similarity of their whole texts reaches the threshold.
 """
 
 import math
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amparo.llm.arrays import GOLDEN, mix, owners_of
 from amparo.llm.batches import Columns, map_batches
 from amparo.llm.frames import DOC_TYPE, attach, identified_texts, join_counted, settle
-from amparo.llm.probminhash import Shingles, signatures, similarity
+from amparo.llm.probminhash import Shingles, signatures, similarity, upper_bounds
 from amparo.operators.graphs import connected_components
 
 REGISTERS = 192
@@ -34,8 +34,9 @@ MAX_MISS_CHANCE = 1e-4
 # A pair is not verified if its estimate lies this many standard errors below the threshold.
 ESTIMATE_MARGIN = 5
 
-# A crowded bucket is searched in blocks of about this many members.
-BLOCK_MEMBERS = 256
+# Each side of a tile holds about this much text. Even the shortest text counts as MEMBER_BYTES.
+BLOCK_BYTES = 2**21
+MEMBER_BYTES = 1024
 
 # For estimates, this many bits of each register are kept, one plane of 64-bit words for each.
 _PLANES = 4
@@ -46,9 +47,10 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, width: int =
     """Each row's ``doc_id`` with its ``class_id``: the smallest id that a chain of links reaches.
 
     Two documents are linked if their shingles of ``width`` words have a probability Jaccard
-    similarity of at least ``threshold``. Case and white space do not count, and null, empty and blank
-    texts are copies of each other. Rows without an id take no part. Rows equal in id and text are one
-    document, and each gets its result; those that share only the id are different documents.
+    similarity of at least ``threshold``. Case and white space do not count, and null, empty and
+    blank texts are copies of each other. Rows without an id take no part. Rows equal in id and text
+    are one document, and each gets its result; those that share only the id are different
+    documents.
     """
     return _classes(docs, threshold, width).selectExpr("doc.doc_id", "root.doc_id AS class_id")
 
@@ -74,10 +76,8 @@ def _classes(docs: DataFrame, threshold: float, width: int) -> DataFrame:
     sharing = settle(_shared_buckets(contents))
     suspects = contents.select("doc", "planes").join(sharing.hint("merge"), "doc", "left_semi")
     suspects = settle(texts.join(suspects.hint("merge"), "doc").dropDuplicates(["doc"]))
-    traits = suspects.select("doc", "planes").join(_private_odds(suspects, width).hint("merge"), "doc", "left")
-    traits = traits.fillna(0.0, "odds").where(F.col("odds") <= _max_odds(threshold))
-    members = settle(sharing.join(traits.hint("merge"), "doc"))
-    roots = _linked(members, suspects.select("doc", "text"), threshold, width)
+    circles = settle(_circles(sharing, suspects, threshold, width))
+    roots = _linked(circles, suspects, threshold, width)
 
     rooted = contents.join(roots.hint("merge"), "doc", "left")
     rooted = settle(rooted.select("digest", "size", F.coalesce("root", "doc").alias("root")))
@@ -86,7 +86,7 @@ def _classes(docs: DataFrame, threshold: float, width: int) -> DataFrame:
 
 def _sketches(texts: DataFrame, threshold: float, width: int) -> DataFrame:
     """Each text's ``digest`` of its weighted shingles, its ``buckets`` and its bit ``planes``."""
-    band = band_length(threshold)
+    band, salts = band_length(threshold), np.arange(REGISTERS, dtype=np.uint64) * GOLDEN
 
     def sketch(docs: pa.Array, texts: pa.Array) -> Columns:
         shingles = Shingles.of(texts, width)
@@ -94,7 +94,7 @@ def _sketches(texts: DataFrame, threshold: float, width: int) -> DataFrame:
             xxhash.xxh3_128_digest(own.hashes.tobytes() + own.counts.tobytes())
             for own in shingles.split()
         ]
-        values = mix(signatures(shingles, REGISTERS) + np.arange(REGISTERS, dtype=np.uint64) * GOLDEN)
+        values = mix(signatures(shingles, REGISTERS) + salts)
         buckets = values.reshape(len(texts), -1, band).sum(axis=2).view(np.int64)
         bits = np.hstack([(values >> plane & 1).astype(np.uint8) for plane in range(_PLANES)])
         return [docs, digests, list(buckets), list(np.packbits(bits, axis=1).view(np.int64))]
@@ -119,15 +119,14 @@ def _shared_buckets(contents: DataFrame) -> DataFrame:
 def _private_odds(suspects: DataFrame, width: int) -> DataFrame:
     """The weight of the shingles that no other suspect has, over that of a document's other ones.
 
-    A pair's similarity is at most 1 / (1 + the sum of both ``odds``). That rules out documents which
-    only share a passage, however many they are, without comparing any two.
+    A pair's similarity is at most 1 / (1 + the sum of both ``odds``). That rules out documents
+    which only share a passage, however many they are, without comparing any two.
     """
 
     def shares(docs: pa.Array, texts: pa.Array) -> Columns:
         shingles = Shingles.of(texts, width)
-        owners, weights = owners_of(np.diff(shingles.offsets)), shingles.weights
-        share = weights / np.bincount(owners, weights)[owners]
-        return [*(x.take(owners) for x in docs.flatten()), shingles.hashes.view(np.int64), share]
+        owners = docs.take(owners_of(np.diff(shingles.offsets)))
+        return [*owners.flatten(), shingles.hashes.view(np.int64), shingles.shares]
 
     schema = "doc_id bigint, content bigint, shingle bigint, share double"
     only_use = [F.min(name).alias(name) for name in ("doc_id", "content", "share")]
@@ -141,87 +140,97 @@ def _private_odds(suspects: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _max_odds(threshold: float) -> float:
-    return 1 / threshold - 1 + _ROUNDING
+def _circles(sharing: DataFrame, suspects: DataFrame, threshold: float, width: int) -> DataFrame:
+    """Each ``leader`` with every ``doc`` of its buckets, itself included, and that one's ``bytes``.
 
-
-def _plausible(threshold: float) -> Column:
-    """Whether the members ``one`` and ``other`` may be linked, by the bound and by the estimate."""
-    words = REGISTERS // 64
-    differences = [
-        F.col("one.planes")[place].bitwiseXOR(F.col("other.planes")[place])
-        for place in range(_PLANES * words)
-    ]
-    unequal = sum(F.bit_count(reduce(Column.bitwiseOR, differences[w::words])) for w in range(words))
-    chance = (1 - threshold) * (1 - 2**-_PLANES)
-    most_unequal = REGISTERS * chance + ESTIMATE_MARGIN * math.sqrt(REGISTERS * chance * (1 - chance))
-    odds = F.col("one.odds") + F.col("other.odds")
-    return (odds <= _max_odds(threshold)) & (unequal <= math.ceil(most_unequal))
+    A leader has the lowest odds in its bucket, so a member that cannot be like it is like no other.
+    """
+    sizes = suspects.select("doc", (F.octet_length("text") + MEMBER_BYTES).alias("bytes"))
+    traits = sizes.join(_private_odds(suspects, width).hint("merge"), "doc", "left")
+    members = settle(sharing.join(traits.fillna(0.0, "odds").hint("merge"), "doc"))
+    first = F.min(F.struct("odds", "doc")).alias("first")
+    leaders = settle(members.groupBy("bucket").agg(first, F.count("*").alias("size")))
+    return (
+        join_counted(members, leaders, ["bucket"], F.col("doc"))
+        .where(F.col("odds") + F.col("first.odds") <= 1 / threshold - 1 + _ROUNDING)
+        .selectExpr("first.doc AS leader", "doc", "bytes")
+        .distinct()
+    )
 
 
-def _linked(members: DataFrame, texts: DataFrame, threshold: float, width: int) -> DataFrame:
+def _linked(circles: DataFrame, suspects: DataFrame, threshold: float, width: int) -> DataFrame:
     """Each linked ``doc`` with its ``root``, the first document of its class."""
-    member = F.struct("odds", "doc", "planes")
-    leaders = members.groupBy("bucket").agg(F.min(member).alias("other"), F.count("*").alias("size"))
-    led = join_counted(members, settle(leaders.where("size > 1")), ["bucket"], F.col("doc"))
-    followers = settle(
-        led.where("doc != other.doc").select("bucket", "doc", member.alias("one"), "other")
-    )
-    links = _verified(followers.where(_plausible(threshold)), texts, threshold, width)
+    seats = circles.selectExpr("*", "doc AS root", "doc = leader AS seeks", "NOT seeks AS sought")
+    links = _links(seats, suspects, threshold, width)
     roots = settle(connected_components(links).toDF("doc", "root"))
 
-    classed = followers.join(roots.hint("merge"), "doc", "left")
-    classed = classed.select("bucket", "one", F.coalesce("root", "doc").alias("root"))
-    more = settle(_verified(_pairs_across_classes(classed, threshold), texts, threshold, width))
-    if more.isEmpty():
-        return roots
-    return connected_components(more.union(roots.where("doc != root"))).toDF("doc", "root")
-
-
-def _pairs_across_classes(classed: DataFrame, threshold: float) -> DataFrame:
-    """The plausible pairs of members that share a bucket but not yet a class."""
+    followers = circles.where("doc != leader").join(roots.hint("merge"), "doc", "left")
+    followers = settle(followers.withColumn("root", F.coalesce("root", "doc")))
     mixed = settle(
-        classed.groupBy("bucket", "root")
+        followers.groupBy("leader", "root")
         .count()
-        .groupBy("bucket")
+        .groupBy("leader")
         .agg(F.sum("count").alias("size"), F.max(F.struct("count", "root")).alias("largest"))
         .where("largest.count < size")
     )
-    members = settle(
-        join_counted(classed, mixed, ["bucket"], F.col("one.doc")).selectExpr(
-            "bucket",
-            "one",
-            "IF(root = largest.root, NULL, root) AS minor_root",
-            f"int(ceil(size / {BLOCK_MEMBERS})) AS blocks",
-        )
+    seats = join_counted(followers, mixed, ["leader"], F.col("doc")).selectExpr(
+        *followers.columns, "root != largest.root AS seeks", "true AS sought"
     )
-    seeking = members.where("minor_root IS NOT NULL").selectExpr(
-        "bucket", "one", "minor_root", "explode(sequence(0, blocks - 1)) AS block"
+    more = settle(_links(settle(seats), suspects, threshold, width))
+    if more.isEmpty():
+        return roots
+    return connected_components(more.union(roots.where("doc != root"))).toDF("doc", "root")
+
+
+def _links(seats: DataFrame, suspects: DataFrame, threshold: float, width: int) -> DataFrame:
+    """Compare each member that ``seeks`` with those ``sought`` in its circle, of another ``root``.
+
+    The former are hashed to rows and the latter to columns, and each row meets each column in a
+    tile.
+    """
+    grids = seats.groupBy("leader").agg(
+        F.count("*").alias("size"),
+        F.expr(f"ceil(sum(bytes) FILTER (WHERE seeks) / {BLOCK_BYTES}) AS n_rows"),
+        F.expr(f"ceil(sum(bytes) FILTER (WHERE sought) / {BLOCK_BYTES}) AS n_columns"),
     )
-    sought = members.selectExpr(
-        "bucket", "one AS other", "minor_root AS other_root", "pmod(hash(one.doc), blocks) AS block"
+    tiles = (
+        join_counted(seats, settle(grids.dropna()), ["leader"], F.col("doc"))
+        .join(suspects.hint("merge"), "doc")
+        .withColumn("seeking", F.explode(F.lit([True, False])))
+        .where("IF(seeking, seeks, sought)")
+        .selectExpr("*", "explode(sequence(0, IF(seeking, n_columns, n_rows) - 1)) AS across")
+        .selectExpr(
+            "leader",
+            "IF(seeking, pmod(xxhash64(doc), n_rows), across) AS row",
+            "IF(seeking, across, pmod(xxhash64(doc), n_columns)) AS column",
+            *("seeking", "doc", "root", "planes", "text"),
+        )
     )
-    return (
-        seeking.join(sought.hint("merge"), ["bucket", "block"])
-        .where("other_root IS NULL OR other_root < minor_root")
-        .where(_plausible(threshold))
+    return tiles.groupBy("leader", "row", "column").applyInArrow(
+        lambda tile: _links_in_tile(tile, threshold, width), f"one {DOC_TYPE}, other {DOC_TYPE}"
     )
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, threshold: float, width: int) -> DataFrame:
-    """The pairs whose whole texts are similar enough. ``other`` may be in any share of them."""
-    pairs = settle(pairs.selectExpr("one.doc AS one", "other.doc AS other").distinct())
-    uses = pairs.groupBy("other").agg(F.count("*").alias("size"))
-    others = settle(texts.toDF("other", "other_text").join(uses.hint("merge"), "other"))
-    with_texts = (
-        join_counted(pairs, others, ["other"], F.col("one"))
-        .join(texts.toDF("one", "text").hint("merge"), "one")
-        .select("one", "other", "text", "other_text")
+def _links_in_tile(tile: pa.Table, threshold: float, width: int) -> pa.Table:
+    """Just enough links to join the classes that the tile shows to be one: fewer than its rows."""
+    docs, roots, planes, texts = (
+        tile[name].combine_chunks() for name in ("doc", "root", "planes", "text")
     )
-
-    def verify(one: pa.Array, other: pa.Array, *sides: pa.Array) -> Columns:
-        similarities = map(similarity, *(Shingles.of(side, width).split() for side in sides))
-        linked = [value >= threshold - _ROUNDING for value in similarities]
-        return [one.filter(linked), other.filter(linked)]
-
-    return map_batches(with_texts, verify, f"one {DOC_TYPE}, other {DOC_TYPE}")
+    seeking, shingles = tile["seeking"].to_numpy(), Shingles.of(texts, width)
+    singles, shares = shingles.split(), shingles.shares
+    planes = planes.flatten().to_numpy().view(np.uint64).reshape(len(tile), _PLANES, -1)
+    classes = np.unique(np.column_stack(roots.flatten()), axis=0, return_inverse=True)[1].ravel()
+    chance = (1 - threshold) * (1 - 2**-_PLANES)
+    spread = math.sqrt(REGISTERS * chance * (1 - chance))
+    most_unequal = math.ceil(REGISTERS * chance + ESTIMATE_MARGIN * spread)
+
+    links, least = [], threshold - _ROUNDING
+    for one in np.flatnonzero(seeking):
+        unequal = np.bitwise_count(np.bitwise_or.reduce(planes ^ planes[one], axis=1)).sum(axis=1)
+        others = np.flatnonzero(~seeking & (classes != classes[one]) & (unequal <= most_unequal))
+        for other in others[upper_bounds(shingles, shares, one, others) >= least]:
+            if classes[other] != classes[one] and similarity(singles[one], singles[other]) >= least:
+                classes[classes == classes[other]] = classes[one]
+                links.append((one, other))
+    ends = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"one": docs.take(ends[0]), "other": docs.take(ends[1])})

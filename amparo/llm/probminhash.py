@@ -1,8 +1,8 @@
 """Weighted word shingles, their probability Jaccard similarity and its ProbMinHash signature.
 
-In ProbMinHash (Ertl, 2020) every shingle is a Poisson process whose rate is its weight. Each arrival
-falls on a random register, and a register keeps the shingle that arrives first. Two texts agree on a
-register with a chance equal to their probability Jaccard similarity.
+In ProbMinHash (Ertl, 2020) every shingle is a Poisson process whose rate is its weight. Each
+arrival falls on a random register, and a register keeps the shingle that arrives first. Two texts
+agree on a register with a chance equal to their probability Jaccard similarity.
 """
 
 from typing import NamedTuple
@@ -51,13 +51,20 @@ class Shingles(NamedTuple):
         for own in np.split(hashes, offsets[1:-1]):
             own.sort()
         first = run_starts(owners_of(n_shingles), hashes)
-        return cls(hashes[first], np.diff(first, append=len(hashes)), np.searchsorted(first, offsets))
+        counts = np.diff(first, append=len(hashes))
+        return cls(hashes[first], counts, np.searchsorted(first, offsets))
 
     @property
     def weights(self) -> np.ndarray:
         """1 + ln(count), so that one line repeated many times does not outweigh its text."""
         return 1 + np.log(self.counts)
 
+    @property
+    def shares(self) -> np.ndarray:
+        """Each shingle's part of the weight of its text."""
+        owners, weights = owners_of(np.diff(self.offsets)), self.weights
+        return weights / np.bincount(owners, weights)[owners]
+
     def split(self, size: int = 1) -> list["Shingles"]:
         """The same texts in batches of ``size``."""
         groups = (self.offsets[n : n + size + 1] for n in range(0, len(self.offsets) - 1, size))
@@ -75,8 +82,9 @@ def signatures(shingles: Shingles, registers: int) -> np.ndarray:
 def similarity(first: Shingles, second: Shingles) -> float:
     """The exact probability Jaccard similarity of two single texts (Moulton and Jiang, 2018).
 
-    It is the sum over shared shingles i of 1 / sum over all j of max(x[j] / x[i], y[j] / y[i]), which
-    is the plain Jaccard similarity if no shingle repeats. Sorting by x / y settles every maximum.
+    It is the sum over shared shingles i of 1 / sum over all j of max(x[j] / x[i], y[j] / y[i]),
+    which is the plain Jaccard similarity if no shingle repeats. Sorting by x / y settles every
+    maximum.
     """
     _, in_first, in_second = np.intersect1d(first.hashes, second.hashes, True, return_indices=True)
     all_x, all_y = first.weights, second.weights
@@ -87,6 +95,20 @@ def similarity(first: Shingles, second: Shingles) -> float:
     return float(np.sum(1 / (x_above / x + y_below / y)))
 
 
+def upper_bounds(batch: Shingles, shares: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
+    """Bounds on the similarity of text ``one`` to many ``others``, exact if no shingle repeats.
+
+    If what two texts share makes up a and b of their weights, it is at most 1 / (1/a + 1/b - 1).
+    """
+    start, end = batch.offsets[one : one + 2]
+    sizes = batch.offsets[others + 1] - batch.offsets[others]
+    theirs = ranges(batch.offsets[others], sizes)
+    own = start + np.searchsorted(batch.hashes[start : end - 1], batch.hashes[theirs])
+    shared, owners = batch.hashes[own] == batch.hashes[theirs], owners_of(sizes)
+    a, b = (np.bincount(owners, shares[side] * shared, len(others)) for side in (own, theirs))
+    return a * b / np.maximum(a + b - a * b, np.finfo(float).tiny)
+
+
 def _first_arrivals(shingles: Shingles, registers: int) -> np.ndarray:
     """Advance all processes together, by ever more arrivals at a step.
 
@@ -100,8 +122,8 @@ def _first_arrivals(shingles: Shingles, registers: int) -> np.ndarray:
     while len(hashes):
         turns = np.arange(drawn, drawn + max(1, drawn // 2), dtype=np.uint64) + 1
         bits = mix(hashes + turns[:, None] * GOLDEN)
-        waits = -np.log(((bits >> _REGISTER_BITS).view(np.int64) + 0.5) / 2 ** (64 - _REGISTER_BITS))
-        times = clocks + np.cumsum(waits, axis=0) / rates
+        uniform = ((bits >> _REGISTER_BITS).view(np.int64) + 0.5) / 2 ** (64 - _REGISTER_BITS)
+        times = clocks - np.cumsum(np.log(uniform), axis=0) / rates
         choice = bits.view(np.int64) & (2**_REGISTER_BITS - 1)
         cells = texts * registers + (choice * registers >> _REGISTER_BITS)
 

@@ -67,7 +67,7 @@ def test_a_signature_does_not_depend_on_its_batch():
 
 
 def test_crowds_chains_and_shared_passages(large_spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 8)
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 20_000)
     chance, base, road, passage = random.Random(2), words(120, 1), words(400, 2), prose(100, 3)
     crowd = [" ".join(w for w in base if chance.random() > 0.025) for _ in range(120)]
     chain = [" ".join(road[start : start + 104]) for start in range(0, 290, 10)]
@@ -81,10 +81,11 @@ def test_crowds_chains_and_shared_passages(large_spark, monkeypatch):
 
 def test_a_link_is_found_although_its_only_bucket_is_led_by_a_stranger(spark):
     texts = [prose(50, 1), prose(50, 2), prose(51, 2), prose(50, 3)]
-    rows = [(0, (n, 0), 0.0, [0] * 12, text) for n, text in enumerate(texts)]
-    schema = f"bucket bigint, doc {DOC_TYPE}, odds double, planes array<bigint>, text string"
+    rows = [((0, 0), (n, 0), 1, [0] * 12, text) for n, text in enumerate(texts)]
+    schema = f"leader {DOC_TYPE}, doc {DOC_TYPE}, bytes int, planes array<bigint>, text string"
     members = spark.createDataFrame(rows, schema)
-    roots = near_duplicates._linked(members.drop("text"), members.select("doc", "text"), 0.8, 5)
+    circles, suspects = members.drop("planes", "text"), members.drop("leader", "bytes")
+    roots = near_duplicates._linked(circles, suspects, 0.8, 5)
     assert bag(roots.select("doc.doc_id", "root.doc_id").collect()) == bag([(1, 1), (2, 1)])
 
 
