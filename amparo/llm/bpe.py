@@ -1,8 +1,8 @@
 """Byte-pair encoding and decoding of a corpus, without a shuffle.
 
 A sequence of tokens is the encoding of its bytes exactly if every two neighbours are *compatible*:
-their bytes alone would be encoded as that pair. So every prefix of a text has just one possible last
-token, which dynamic programming finds among the tokens that end there.
+their bytes alone would be encoded as that pair. So every prefix of a text has just one possible
+last token, which dynamic programming finds among the tokens that end there.
 """
 
 import math
@@ -36,7 +36,7 @@ class Encoder:
         self._specials = {spelling.encode(): (token,) for spelling, token in specials.items()}
         self._lengths = list(map(len, tokens))
         self._ranks: dict[tuple[int, int], int] = {}
-        # For each token that encoding can yield: the rank of the merge that makes it, and its parts.
+        # For each token that encoding can yield: the rank of its merge, and its two parts.
         self._origins = {t: (-1, t, t) for t, length in enumerate(self._lengths) if length == 1}
         for rank, (left, right, merged) in enumerate(merges):
             if left in self._origins and right in self._origins and self._compatible(left, right):

@@ -1,10 +1,11 @@
 """I-Match document fingerprints with randomised lexicons, in built-in functions only.
 
-The lexicon holds the terms that are neither common nor rare: those within a band of inverse document
-frequency. A document's signature is the hash of its distinct lexicon terms, sorted (Chowdhury et al.,
-2002). One changed term changes that hash, so random subsets of the lexicon give further signatures,
-which survive the edits that miss them (Kołcz, Chowdhury and Alspector, 2004). Here each subset is
-half of the one before, so that some suit short texts and light edits, and others long or heavy ones.
+The lexicon holds the terms that are neither common nor rare: those within a band of inverse
+document frequency. A document's signature is the hash of its distinct lexicon terms, sorted
+(Chowdhury et al., 2002). One changed term changes that hash, so random subsets of the lexicon give
+further signatures, which survive the edits that miss them (Kołcz, Chowdhury and Alspector, 2004).
+Here each subset is half of the one before, so that some suit short texts and light edits, and
+others long or heavy ones.
 """
 
 from collections.abc import Sequence
@@ -54,9 +55,9 @@ def fingerprint(
     """The columns ``by`` and the ``fingerprint`` of each text: its signatures, joined by dashes.
 
     The first signature covers the whole lexicon. The others are empty where the text has no term of
-    their subset. A text with no lexicon term at all, such as a null or empty one, is signed by a hash
-    of itself, so it matches only its copies. Rows that are equal in ``by`` and text give one row;
-    ``by`` may hold nulls. Fingerprints compare only under the same lexicon and seed.
+    their subset. A text with no lexicon term at all, such as a null or empty one, is signed by a
+    hash of itself, so it matches only its copies. Rows that are equal in ``by`` and text give one
+    row; ``by`` may hold nulls. Fingerprints compare only under the same lexicon and seed.
     """
     whole = F.when(F.size("codes") > 0, F.xxhash64("codes")).otherwise(F.col("content"))
     subsets = [
@@ -119,4 +120,5 @@ def _terms() -> Column:
 
 
 def _short_signature(codes: Column) -> Column:
-    return F.when(F.size(codes) > 0, F.hex(F.shiftrightunsigned(F.xxhash64(codes), 32))).otherwise("")
+    signature = F.hex(F.shiftrightunsigned(F.xxhash64(codes), 32))
+    return F.when(F.size(codes) > 0, signature).otherwise("")

@@ -74,13 +74,13 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document the id of the first one in its class of near duplicates, which is kept."""
+    """Give every document its class of near duplicates, named after the one that is kept."""
     classes = near_duplicate_classes(read_documents(spark, data_dir))
     return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each document's words in passages that an earlier one has, and digest the other words."""
+    """Count each document's words in passages that an earlier one has, and digest the rest."""
     cleaned = remove_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text"))
     single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\x09-\x0D]", " "))
     digest = _sha256(single_spaced).alias("kept_sha256")
@@ -125,7 +125,7 @@ def shard_manifest(
 def training_mixture(
     spark: SparkSession, data_dir: str, budget: int | None = None, seed: int = 0
 ) -> DataFrame:
-    """List the documents to read in each epoch so that ``budget`` words have the default mixture."""
+    """List what to read in each epoch so that ``budget`` words have the default mixture."""
     levels = default_mixture()
     mixed = mix_sources(read_documents(spark, data_dir), levels, budget, seed=seed)
     domain = levels[0].value().alias("domain")

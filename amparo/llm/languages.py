@@ -1,9 +1,9 @@
 """Language identification with bit-sliced Bloom filters of character n-grams.
 
 Every language has a Bloom filter of its n-grams. All filters share their hash functions and are
-stored by slot, one bit per language, so a few reads return the mask of all languages that contain an
-n-gram. A text belongs to the language that contains the largest share of its n-grams, once the hits
-that the filter's false positives explain are taken off.
+stored by slot, one bit per language, so a few reads return the mask of all languages that contain
+an n-gram. A text belongs to the language that contains the largest share of its n-grams, once the
+hits that the filter's false positives explain are taken off.
 """
 
 import sys
@@ -54,13 +54,14 @@ def learn_languages(
     """Fill the filters from ``text`` and ``lang``. Rows that lack either teach nothing.
 
     A language with more rows than ``texts_per_language`` is learned from about that many, chosen by
-    a hash of the text. Equal texts count once. A language contains the n-grams that it uses at least
-    ``min_relative_rate`` times as often as any other does, which keeps out quotations and wrong
-    labels.
+    a hash of the text. Equal texts count once. A language contains the n-grams that it uses at
+    least ``min_relative_rate`` times as often as any other does, which keeps out quotations and
+    wrong labels.
     """
-    examples = labelled.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
+    examples = labelled.select(F.col("lang").cast("string"), whole_text()).toDF("lang", "text")
     examples = examples.where("lang IS NOT NULL AND text != ''")
-    sizes = examples.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
+    sizes = examples.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    sizes = sizes.take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} different values of lang")
     languages = [size["lang"] for size in sizes]
@@ -80,8 +81,8 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """Add ``lang_pred``, and as ``score`` the share of the text's n-grams in that language.
 
     Only ``text`` is read. A null text, one without a letter, and any text if no language was
-    learned, is ``und`` with score 0. A tie goes to the language with more labelled rows, then to the
-    first by name. Each row is judged by itself, so repeated rows stay.
+    learned, is ``und`` with score 0. A tie goes to the language with more labelled rows, then to
+    the first by name. Each row is judged by itself, so repeated rows stay.
     """
     shared = docs.sparkSession.sparkContext.broadcast((filters.masks, *_alphabet()))
     names, chance = np.array([*filters.languages, UNDETERMINED]), filters.false_positives

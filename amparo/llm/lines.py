@@ -21,12 +21,12 @@ def deduplicate_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFr
     """Delete from ``text`` every repeated run, and add ``n_lines`` and ``n_removed``.
 
     Lines lie between line feeds and compare exactly. A run of them is repeated if it has at least
-    ``min_chars`` characters and also starts earlier in the document or in one with a smaller id. Runs
-    are judged on the input, so the first copy of every line stays.
+    ``min_chars`` characters and also starts earlier in the document or in one with a smaller id.
+    Runs are judged on the input, so the first copy of every line stays.
 
     A null or empty text has no lines and stays as it is; one that loses every line becomes empty.
-    Rows without an id take no part and stay unchanged. Rows equal in id and text are one document and
-    get the same result; those that share only the id are ordered by a hash of their text.
+    Rows without an id take no part and stay unchanged. Rows equal in id and text are one document
+    and get the same result; those that share only the id are ordered by a hash of their text.
     """
     runs = repeated_runs(docs, min_chars).groupBy("doc")
     marked, found = attach(docs, settle(runs.agg(F.collect_list(F.array("start", "length")))))
@@ -69,7 +69,7 @@ def repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
 
 
 def _stretches(docs: DataFrame) -> DataFrame:
-    """The maximal runs of lines that each occur twice or more, as ids and lengths of those lines."""
+    """The maximal runs of lines that each occur twice or more, with the lines' ids and lengths."""
     split = F.posexplode(F.when(F.col("text") != "", F.split("text", "\n")))
     lines = identified_texts(docs).select("doc", split.alias("line", "text"))
     lines = settle(lines.select("doc", "line", _digest("text"), F.length("text").alias("chars")))

@@ -58,11 +58,12 @@ def mix_sources(
 
     Returns a document's row once for each ``epoch`` that reads it, with its ``n_tokens`` and the
     ``n_selected`` of them that lie within the budget. These differ only for the last document of a
-    leaf, whose text is still returned whole. ``tokens`` measures a document, in words by default. No
-    document is read more than ``max_epochs`` times, even if the budget then cannot be met.
+    leaf, whose text is still returned whole. ``tokens`` measures a document, in words by default.
+    No document is read more than ``max_epochs`` times, even if the budget then cannot be met.
 
-    A document with no tokens or a null count is never selected. Rows with the same id, text and leaf
-    are one document. A null id is an id like any other, and a null in a level's column is a branch.
+    A document with no tokens or a null count is never selected. Rows with the same id, text and
+    leaf are one document. A null id is an id like any other, and a null in a level's column is a
+    branch.
     """
     if not levels or max_epochs < 1 or (budget or 0) < 0:
         raise ValueError("mixing needs a level, an epoch and a budget that is not negative")
@@ -89,7 +90,7 @@ def mix_sources(
 def leaf_budgets(
     leaves: DataFrame, levels: Sequence[Level], budget: int, max_epochs: int
 ) -> DataFrame:
-    """The whole-numbered ``budget`` of each leaf ``path`` with weight, given its token ``supply``."""
+    """The ``budget`` in whole tokens of each leaf ``path`` with weight, given its ``supply``."""
     for depth, level in enumerate(levels):
         leaves = leaves.where(level.weight_of(F.col("path")[depth]) > 0)
     parents = None

@@ -154,7 +154,7 @@ def _search_block(
         scores = _products(queries, vectors, rows, columns)
         order = np.lexsort((ids[columns], -scores, rows))
         top = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < count]
-        found.append(pa.table([query_ids[rows[top]], ids[columns[top]], scores[top]], schema=schema))
+        found.append(pa.table([query_ids[rows], ids[columns], scores], schema=schema).take(top))
     return pa.concat_tables(found)
 
 

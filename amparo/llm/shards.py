@@ -1,9 +1,9 @@
 """Shards that each match the corpus's mixture, by proportional stratified interleaving.
 
 The rows of each source are shuffled by a seed and ranked. The row of rank r among n stands at the
-fraction (r - 1/2) / n, so sorting by that fraction spreads every source evenly over one sequence, and
-cutting the sequence into equal parts gives the shards. Both rankings run in slices, so no task sorts
-a whole source or shard. Only built-in functions are used.
+fraction (r - 1/2) / n, so sorting by that fraction spreads every source evenly over one sequence,
+and cutting the sequence into equal parts gives the shards. Both rankings run in slices, so no task
+sorts a whole source or shard. Only built-in functions are used.
 """
 
 from collections.abc import Sequence

@@ -5,8 +5,8 @@ document is a path in this graph. Between two junctions, where paths meet, part,
 that pass read the same words: a *unitig*. All windows of a unitig occur in the same places, so they
 are judged as one.
 
-1. Equal windows have the same minimiser, the least hash among their shorter windows. Only edges whose
-   minimiser occurs in two documents can repeat, so only they enter the graph.
+1. Equal windows have the same minimiser, the least hash among their shorter windows. Only edges
+   whose minimiser occurs in two documents can repeat, so only they enter the graph.
 2. Grouping the visits of each node finds the junctions, and a join takes them back to the paths.
 3. The paths are cut there. Each unitig's words are read again at its source coordinates, and only
    unitigs with the same 128-bit digest of those words are copies. So a collision of the graph's
@@ -46,8 +46,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     """Cut repeated passages out of ``text``, and add ``n_words`` and ``n_removed``.
 
     Words are the runs of characters other than ASCII white space, and compare exactly. A word goes,
-    with the white space after it, if it lies among ``window`` consecutive words that a document with a
-    smaller id also has. Windows are judged on the input, and repeats within one document stay.
+    with the white space after it, if it lies among ``window`` consecutive words that a document
+    with a smaller id also has. Windows are judged on the input, and repeats within one document
+    stay.
 
     A null text has no words and becomes empty. Rows without an id take no part and keep their text.
     Rows that share an id do not count against each other, and repeated rows get the same result.
@@ -113,7 +114,7 @@ def _minimisers(hashes: np.ndarray, window: int) -> np.ndarray:
 
 
 def _junction_visits(paths: DataFrame, window: int) -> DataFrame:
-    """For each ``path``, the ``cuts``: its places at nodes that others enter or leave differently."""
+    """For each ``path``, the ``cuts``: its places at nodes that not all visits pass alike."""
 
     def node_visits(ids: pa.Array, texts: pa.Array, stretches: pa.Array) -> Columns:
         walk = _Walk.of(texts, stretches)
@@ -149,7 +150,8 @@ def _unitigs(paths: DataFrame, cuts: DataFrame, window: int) -> DataFrame:
         owners, places = walk.coordinates(starts)
         return [digests, docs.take(owners), places, places + ends - starts]
 
-    marked = paths.join(cuts.hint("merge"), "path", "left").select("doc", "text", "stretches", "cuts")
+    marked = paths.join(cuts.hint("merge"), "path", "left")
+    marked = marked.select("doc", "text", "stretches", "cuts")
     return map_batches(marked, cut, f"digest binary, doc {DOC_TYPE}, start int, end int")
 
 
@@ -190,7 +192,8 @@ def _covered(words: Words, spans: pa.Array) -> np.ndarray:
 def _single_spaced(words: Words) -> tuple[bytes, np.ndarray]:
     """All words, each followed by one space, and where each of them starts."""
     lengths = words.ends - words.starts + 1
-    spelled, offsets = words.data.take(ranges(words.starts, lengths), mode="clip"), offsets_of(lengths)
+    offsets = offsets_of(lengths)
+    spelled = words.data.take(ranges(words.starts, lengths), mode="clip")
     spelled[offsets[1:] - 1] = ord(" ")
     return spelled.tobytes(), offsets
 

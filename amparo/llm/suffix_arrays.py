@@ -26,8 +26,8 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
 
     Every sequence ends in a marker of its own, below all symbols, which is a suffix too. Suffixes
     that tie on their first h symbols are ordered by the ranks of those h symbols further on, which
-    doubles h. A suffix that no longer ties has its final rank and is not written again. Also returns
-    its ``ranks`` after each step, and the symbol ``before`` it.
+    doubles h. A suffix that no longer ties has its final rank and is not written again. Also
+    returns its ``ranks`` after each step, and the symbol ``before`` it.
     """
     entries = F.arrays_zip(
         _terminated().alias("following"),
@@ -44,8 +44,11 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
         tied = steps[-1].where("tied").drop("tied")
         if tied.isEmpty():
             return final
-        ahead = final.union(tied).where(F.col("offset") >= sorted_length)
-        ahead = ahead.selectExpr("sequence", f"offset - {sorted_length} AS offset", "rank AS following")
+        ahead = (
+            final.union(tied)
+            .where(F.col("offset") >= sorted_length)
+            .selectExpr("sequence", f"offset - {sorted_length} AS offset", "rank AS following")
+        )
         steps.append(_refine(tied.join(ahead.hint("merge"), ["sequence", "offset"]), by_rank))
         sorted_length *= 2
 
@@ -54,8 +57,8 @@ def lcp_array(sequences: DataFrame, suffixes: DataFrame) -> DataFrame:
     """Each suffix with its ``rank`` and its ``lcp``: the symbols shared with the one ranked before.
 
     Where both follow the same symbol, the value is one less than that of the longer suffix. So only
-    the other pairs are compared, as far as the doubling saw them tie, which is O(n log n) symbols in
-    all (Kärkkäinen, Manzini and Puglisi, 2009).
+    the other pairs are compared, as far as the doubling saw them tie, which is O(n log n) symbols
+    in all (Kärkkäinen, Manzini and Puglisi, 2009).
     """
     above = suffixes.select((F.col("rank") + 1).alias("rank"), F.struct("*").alias("other"))
     pairs = (
@@ -94,10 +97,10 @@ def lcp_array(sequences: DataFrame, suffixes: DataFrame) -> DataFrame:
 def earlier_matches(sequences: DataFrame, block: int = BLOCK) -> DataFrame:
     """Each suffix with the ``length`` of its longest prefix that also starts earlier, if any does.
 
-    An LCP interval is a range of the array whose suffixes share a prefix. Closing the intervals from
-    the deepest up, the earliest suffix of each goes on to the enclosing one, and the others have
-    found their match. A block passes on only the few intervals that reach across its edges, so one
-    that spans a third of the array is still closed by many tasks.
+    An LCP interval is a range of the array whose suffixes share a prefix. Closing the intervals
+    from the deepest up, the earliest suffix of each goes on to the enclosing one, and the others
+    have found their match. A block passes on only the few intervals that reach across its edges, so
+    one that spans a third of the array is still closed by many tasks.
     """
     entries = settle(lcp_array(sequences, suffix_array(sequences)))
     size, span, levels = entries.count(), 1, []
@@ -117,7 +120,9 @@ def _refine(suffixes: DataFrame, slices: Slices) -> DataFrame:
     """Order each ``rank``'s suffixes by what is ``following``; a rank is where its ties begin."""
     pair, salts = ["rank", "following"], shuffle_partitions(suffixes.sparkSession)
     suffixes = suffixes.withColumn("salt", F.pmod(F.hash("sequence", "offset"), salts))
-    groups = suffixes.groupBy(pair).agg(F.count("*").alias("size"), F.collect_set("salt").alias("salts"))
+    groups = suffixes.groupBy(pair).agg(
+        F.count("*").alias("size"), F.collect_set("salt").alias("salts")
+    )
     counted = {"through": Measure(F.sum, F.col("size"))}
     groups = running(groups, counted, ["following"], ["rank"], slices=slices).selectExpr(
         *pair, "rank + through - size AS refined", "size > 1 AS tied", "explode(salts) AS salt"

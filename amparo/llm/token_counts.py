@@ -76,7 +76,8 @@ def _frequent_pieces(docs: DataFrame, splitter: Callable[[], Splitter], size: in
         return _summary(([column.flatten() for column in batch] for batch in batches), size)
 
     tasks = _SUMMARIES_PER_CORE * docs.sparkSession.sparkContext.defaultParallelism
-    summaries = map_partitions(docs.select(whole_text().alias("text")).coalesce(tasks), summarise, _SUMMARY)
+    texts = docs.select(whole_text().alias("text")).coalesce(tasks)
+    summaries = map_partitions(texts, summarise, _SUMMARY)
     for mergers in (math.isqrt(tasks), 1):
         summaries = map_partitions(summaries.repartition(mergers), merge, _SUMMARY)
     return summaries

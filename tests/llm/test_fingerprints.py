@@ -18,6 +18,8 @@ from tests.llm.support import (
     words,
 )
 
+TERM = regex.compile(r"[\p{L}\p{M}\p{N}]+")
+
 
 def groups(pairs):
     members = defaultdict(set)
@@ -35,7 +37,7 @@ def likeness_to_first(spark, texts):
 
 def test_fingerprints_are_equal_exactly_if_the_terms_within_the_band_are(spark, medium_dir):
     stored = {doc["doc_id"]: doc["text"] for doc in stored_documents(medium_dir)}
-    terms = {n: set(regex.findall(r"[\p{L}\p{M}\p{N}]+", text.lower())) for n, text in stored.items()}
+    terms = {n: set(TERM.findall(text.lower())) for n, text in stored.items()}
     counts = Counter(term for own in terms.values() for term in own)
     band = {term for term, count in counts.items() if 2 <= math.log(len(stored) / count) <= 4}
 

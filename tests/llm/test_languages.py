@@ -23,7 +23,8 @@ def sentence(language, count, seed=0):
     """Words of a made-up language, which has its own syllables."""
     own, chance = random.Random(language), random.Random(f"{language} {seed}")
     syllables = ["".join(own.choices(ALPHABETS[language], k=3)) for _ in range(12)]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(count))
+    words = (chance.choices(syllables, k=chance.randint(1, 3)) for _ in range(count))
+    return " ".join(map("".join, words))
 
 
 @pytest.fixture(scope="module")

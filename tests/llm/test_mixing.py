@@ -22,7 +22,7 @@ LEVELS = [Level("lang", {"en": 3}), Level("source", {"spam": 0})]
 
 def budgets_of(spark, supplies, levels, budget):
     leaves = spark.createDataFrame(list(supplies.items()), "path array<string>, supply bigint")
-    return {tuple(row.path): row.budget for row in leaf_budgets(leaves, levels, budget, 1).collect()}
+    return {tuple(path): own for path, own in leaf_budgets(leaves, levels, budget, 1).collect()}
 
 
 def redistributed(supplies, levels, budget, depth=0):
@@ -31,7 +31,7 @@ def redistributed(supplies, levels, budget, depth=0):
     children, shares = defaultdict(dict), {}
     for path, supply in supplies.items():
         children[path[depth]][path] = supply
-    while waiting := {name: levels[depth].weights.get(name, 1) for name in children - shares.keys()}:
+    while waiting := {n: levels[depth].weights.get(n, 1) for n in children - shares.keys()}:
         rate = (budget - sum(shares.values())) / sum(waiting.values())
         capacities = {name: sum(children[name].values()) for name in waiting}
         short = {name: size for name, size in capacities.items() if size <= rate * waiting[name]}
@@ -51,7 +51,8 @@ def test_a_shortage_goes_to_siblings_before_it_goes_to_other_branches(spark):
 @pytest.mark.parametrize("share", [0, 0.1, 0.8, 2])
 def test_random_trees(spark, share):
     chance, names = random.Random(4), ["a", "b", "c", "d", None]
-    supplies = {tuple(chance.choices(names, k=3)): int(10 ** chance.uniform(1, 6)) for _ in range(70)}
+    paths = (tuple(chance.choices(names, k=3)) for _ in range(70))
+    supplies = {path: int(10 ** chance.uniform(1, 6)) for path in paths}
     levels = [Level("", {name: chance.uniform(0.1, 5) for name in "abc"}) for _ in range(3)]
     budget = int(share * sum(supplies.values()))
     found = budgets_of(spark, supplies, levels, budget)
@@ -83,7 +84,7 @@ def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, rows), "epoch", "path", "budget")
     result = mix_sources(docs, LEVELS, 10**9).collect()
     assert bag((row.doc_id, row.epoch, row.n_selected) for row in result) == bag(
-        (doc_id, epoch, size) for doc_id, size in ((None, 2), (3, 3), (4, 100_000)) for epoch in (0, 1)
+        (n, epoch, size) for n, size in ((None, 2), (3, 3), (4, 100_000)) for epoch in (0, 1)
     )
     assert keeps_clashing_columns(result)
 

@@ -19,7 +19,7 @@ def recall(found, ids, vectors, query_ids, count):
         own = sorted((row for row in found if row.query_id == query), key=lambda row: row["rank"])
         scores = dict(zip(ids, vectors @ vector_of[query]))
         assert [row["rank"] for row in own] == list(range(1, count + 1))
-        assert [row.score for row in own] == pytest.approx([scores[r.vec_id] for r in own], rel=1e-12)
+        assert all(row.score == pytest.approx(scores[row.vec_id], rel=1e-12) for row in own)
         assert own == sorted(own, key=lambda row: (-row.score, row.vec_id))
         best = sorted(scores.keys() - {query}, key=lambda other: -scores[other])[:count]
         hits += len({row.vec_id for row in own} & set(best))
@@ -41,7 +41,7 @@ def test_estimates_are_unbiased_and_their_errors_as_large_as_stated(spark):
     vectors, query = chance.normal(size=(2000, 300)), chance.normal(size=300)
     index = build_index(table(spark, list(enumerate(vectors.tolist()))))
     codes = index.codes.sort("vec_id").select("signs", "scale", "error").collect()
-    signs = np.array([np.unpackbits(np.frombuffer(code.signs, np.uint8)) for code in codes]) * 2.0 - 1
+    signs = np.unpackbits([np.frombuffer(code.signs, np.uint8) for code in codes], 1) * 2.0 - 1
     estimates = signs @ (query @ index.rotation) * [code.scale for code in codes]
     errors = (estimates - (vectors - index.centre) @ query) / np.linalg.norm(query)
     in_units = errors / [code.error for code in codes]

@@ -40,10 +40,10 @@ def test_sources_follow_each_other_by_fractional_rank(corpus):
     assigned = assign_shards(corpus, 7)
     rows = assigned.sort("shard", "slot").collect()
     assert_balanced_and_gapless(rows, 7)
-    turns = [((n + 0.5) / size, source or "") for source, size in SIZES.items() for n in range(size)]
+    turns = [((n + 0.5) / size, name or "") for name, size in SIZES.items() for n in range(size)]
     assert [row.source or "" for row in rows] == [source for _, source in sorted(turns)]
     held = Counter((row.shard, row.source) for row in rows)
-    assert all(abs(held[k, source] - size / 7) < 2 for k in range(7) for source, size in SIZES.items())
+    assert all(abs(held[k, source] - SIZES[source] / 7) < 2 for k in range(7) for source in SIZES)
     assert "Python" not in plan_of(assigned) and "Arrow" not in plan_of(assigned)
 
 

@@ -43,7 +43,8 @@ def test_tangled_graphs(large_spark, window, alphabet):
     ]
     texts += [" ".join(pool[:1] * 200), " ".join(pool[:1] * 300), " ".join(pool[:2] * 30)] * 2
     result = remove_repeated_passages(documents(large_spark, texts).repartition(3), window)
-    found = [(r.n_words, r.n_removed, WORD.findall(r.text)) for r in result.sort("doc_id").collect()]
+    rows = result.sort("doc_id").collect()
+    found = [(row.n_words, row.n_removed, WORD.findall(row.text)) for row in rows]
     assert found == brute_force(texts, window)
 
 
