@@ -1,8 +1,8 @@
 """From raw documents to the token ids of a training mixture.
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all that the stage before it kept. All but
-the last return the columns of their input. Null, empty and very long texts, empty tables and further
-columns of any name are accepted throughout.
+the last return the columns of their input. Null, empty and very long texts, empty tables and
+further columns of any name are accepted throughout.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +17,15 @@ from amparo.llm.mixing import mix_sources
 from amparo.llm.near_duplicates import drop_near_duplicates
 from amparo.llm.vocabulary import read_vocabulary
 
-# Prose scores about 0.95 and a text in two languages about 0.55; noise scores far less.
+# Prose scores about 0.95 and a text in two languages 0.5 or more; one in an unknown script, 0.
 MIN_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents in a language that the labelled ones teach, and set ``lang`` to it.
 
-    Texts without a letter go, null ones too. Repeated rows stay. If no row has a label, none is kept.
+    Texts without a letter go, null ones too. Repeated rows stay. If no row has a label, none is
+    kept.
     """
     judged = identify_languages(_enclosed(docs, "text"), learn_languages(docs))
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
@@ -42,7 +43,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one row of each class of near duplicates, and one for each distinct text without an id."""
+    """Keep one row of each class of near duplicates, and one for each text that has no id."""
     return drop_near_duplicates(docs)
 
 
@@ -72,7 +73,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the stored documents. Each reads its predecessor's result from Parquet."""
+    """Apply all stages to the stored documents. Each result is written and read again."""
     docs = read_documents(spark, sf_dir)
     for _, apply_stage in STAGES[:-1]:
         docs = settle(apply_stage(spark, docs, sf_dir))
@@ -80,7 +81,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _enclosed(docs: DataFrame, *needed: str) -> DataFrame:
-    """The ``needed`` columns, and all but the text in a struct that no result column can replace."""
+    """The ``needed`` columns, and all but the text in a struct, safe from being replaced."""
     return docs.select(*needed, F.struct("*").dropFields("text").alias("row"))
 
 
