@@ -105,10 +105,10 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 @cache
 def _alphabet() -> tuple[np.ndarray, np.ndarray]:
     """Each code point in lower case, or a space unless it is part of words; and the letters."""
-    kinds = np.array([unicodedata.category(chr(point))[0] for point in range(sys.maxunicode + 1)])
+    kinds = np.fromiter(map(unicodedata.category, map(chr, range(sys.maxunicode + 1))), "U1")
     in_words = np.flatnonzero((kinds == "L") | (kinds == "M"))
     folded = np.full(len(kinds), _SPACE, np.uint32)
-    folded[in_words] = [ord(chr(point).lower()[0]) for point in in_words.tolist()]
+    folded[in_words] = np.fromiter((ord(chr(point).lower()[0]) for point in in_words), np.uint32)
     return folded, kinds == "L"
 
 

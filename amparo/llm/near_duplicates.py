@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from amparo.llm.arrays import GOLDEN, mix, owners_of
 from amparo.llm.batches import Columns, map_batches
+from amparo.llm.components import class_roots
 from amparo.llm.frames import DOC_TYPE, attach, identified_texts, join_counted, settle
 from amparo.llm.probminhash import Shingles, signatures, similarity, upper_bounds
-from amparo.operators.graphs import connected_components
 
 REGISTERS = 192
 
@@ -161,8 +161,7 @@ def _circles(sharing: DataFrame, suspects: DataFrame, threshold: float, width: i
 def _linked(circles: DataFrame, suspects: DataFrame, threshold: float, width: int) -> DataFrame:
     """Each linked ``doc`` with its ``root``, the first document of its class."""
     seats = circles.selectExpr("*", "doc AS root", "doc = leader AS seeks", "NOT seeks AS sought")
-    links = _links(seats, suspects, threshold, width)
-    roots = settle(connected_components(links).toDF("doc", "root"))
+    roots = settle(class_roots(_links(seats, suspects, threshold, width)))
 
     followers = circles.where("doc != leader").join(roots.hint("merge"), "doc", "left")
     followers = settle(followers.withColumn("root", F.coalesce("root", "doc")))
@@ -179,7 +178,7 @@ def _linked(circles: DataFrame, suspects: DataFrame, threshold: float, width: in
     more = settle(_links(settle(seats), suspects, threshold, width))
     if more.isEmpty():
         return roots
-    return connected_components(more.union(roots.where("doc != root"))).toDF("doc", "root")
+    return class_roots(more.union(roots.select("root", "doc")))
 
 
 def _links(seats: DataFrame, suspects: DataFrame, threshold: float, width: int) -> DataFrame:

@@ -22,6 +22,7 @@ OTHER, LETTER, NUMBER, BLANK = range(4)
 
 _CONTRACTION = re.compile("'(?:s|t|re|ve|m|ll|d)")
 _SURROGATES = slice(0xD800, 0xE000)
+_BLOCK = 4096
 
 
 @cache
@@ -29,11 +30,12 @@ def character_classes() -> np.ndarray:
     """The class of every code point, by the Unicode version that the tokenizers library knows."""
     points = np.arange(sys.maxunicode + 1, dtype="<u4")
     points[_SURROGATES] = 0
-    everything = points.tobytes().decode("utf-32-le")
     classes = np.full(len(points), OTHER, np.uint8)
     for kind, others in ((LETTER, r"\P{L}+"), (NUMBER, r"\P{N}+"), (BLANK, r"\S+")):
-        for _, (start, end) in Split(Regex(others), "removed").pre_tokenize_str(everything):
-            classes[start:end] = kind
+        runs_of = Split(Regex(others), "removed").pre_tokenize_str
+        for block, kinds in zip(points.reshape(-1, _BLOCK), classes.reshape(-1, _BLOCK)):
+            for _, (start, end) in runs_of(block.tobytes().decode("utf-32-le")):
+                kinds[start:end] = kind
     return classes
 
 

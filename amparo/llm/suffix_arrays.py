@@ -26,8 +26,9 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
 
     Every sequence ends in a marker of its own, below all symbols, which is a suffix too. Suffixes
     that tie on their first h symbols are ordered by the ranks of those h symbols further on, which
-    doubles h. A suffix that no longer ties has its final rank and is not written again. Also
-    returns its ``ranks`` after each step, and the symbol ``before`` it.
+    doubles h. A suffix that no longer ties has its final rank, and is carried along only while a
+    tied one can still reach it. Also returns its ``ranks`` after each step, and the symbol
+    ``before`` it.
     """
     entries = F.arrays_zip(
         _terminated().alias("following"),
@@ -37,20 +38,11 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
     unranked = unranked.selectExpr(
         "sequence", "offset", "entry.*", "0L AS rank", "CAST(array() AS array<bigint>) AS ranks"
     )
-    steps = [_refine(unranked, Slices.of(unranked, "following"))]
-    by_rank, sorted_length = even_slices(sequences, 0, steps[0].count()), 1
-    while True:
-        final = reduce(DataFrame.union, (step.where("NOT tied") for step in steps)).drop("tied")
-        tied = steps[-1].where("tied").drop("tied")
-        if tied.isEmpty():
-            return final
-        ahead = (
-            final.union(tied)
-            .where(F.col("offset") >= sorted_length)
-            .selectExpr("sequence", f"offset - {sorted_length} AS offset", "rank AS following")
-        )
-        steps.append(_refine(tied.join(ahead.hint("merge"), ["sequence", "offset"]), by_rank))
-        sorted_length *= 2
+    steps = [settle(_refine(unranked, Slices.of(unranked, "following")))]
+    by_rank = even_slices(sequences, 0, steps[0].count())
+    while not steps[-1].where("tied").isEmpty():
+        steps.append(settle(_double(steps[-1], 2 ** (len(steps) - 1), by_rank)))
+    return settle(reduce(DataFrame.union, steps).where("NOT tied").drop("tied"))
 
 
 def lcp_array(sequences: DataFrame, suffixes: DataFrame) -> DataFrame:
@@ -116,6 +108,22 @@ def _terminated() -> Column:
     return F.array_append("symbols", -1 - F.col("sequence"))
 
 
+def _double(suffixes: DataFrame, sorted_length: int, slices: Slices) -> DataFrame:
+    """The next step. A suffix that is only carried along has null for ``tied``."""
+    in_order = Window.partitionBy("sequence").orderBy("offset")
+    first_tied = F.min(F.when(F.col("tied"), F.col("offset"))).over(in_order)
+    linked = suffixes.withColumns(
+        {
+            "following": F.max("rank").over(in_order.rangeBetween(sorted_length, sorted_length)),
+            "reachable": F.col("offset") >= first_tied + 2 * sorted_length,
+        }
+    )
+    suffixes = settle(linked)
+    refined = _refine(suffixes.where("tied").drop("tied"), slices)
+    carried = suffixes.where("reachable AND tied IS NOT TRUE").select("sequence", "offset", "rank")
+    return refined.unionByName(carried, allowMissingColumns=True)
+
+
 def _refine(suffixes: DataFrame, slices: Slices) -> DataFrame:
     """Order each ``rank``'s suffixes by what is ``following``; a rank is where its ties begin."""
     pair, salts = ["rank", "following"], shuffle_partitions(suffixes.sparkSession)
@@ -127,15 +135,13 @@ def _refine(suffixes: DataFrame, slices: Slices) -> DataFrame:
     groups = running(groups, counted, ["following"], ["rank"], slices=slices).selectExpr(
         *pair, "rank + through - size AS refined", "size > 1 AS tied", "explode(salts) AS salt"
     )
-    return settle(
-        suffixes.join(groups.hint("merge"), [*pair, "salt"]).selectExpr(
-            "sequence",
-            "offset",
-            "before",
-            "refined AS rank",
-            "array_append(ranks, refined) AS ranks",
-            "tied",
-        )
+    return suffixes.join(groups.hint("merge"), [*pair, "salt"]).selectExpr(
+        "sequence",
+        "offset",
+        "before",
+        "refined AS rank",
+        "array_append(ranks, refined) AS ranks",
+        "tied",
     )
 
 

@@ -1,8 +1,12 @@
 """The shared DataFrame steps."""
 
+import random
+from itertools import pairwise
+
 from pyspark.sql import functions as F
 
-from amparo.llm.frames import join_counted, settle
+from amparo.llm.components import class_roots
+from amparo.llm.frames import DOC_TYPE, join_counted, settle
 
 
 def test_a_hot_group_is_spread_over_the_tasks(spark):
@@ -14,3 +18,15 @@ def test_a_hot_group_is_spread_over_the_tasks(spark):
     joined = join_counted(rows, groups, ["key"], F.col("id"))
     loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 30_000 and max(loads) < 6000
+
+
+def test_classes_close_across_batches(spark):
+    session, chance = spark.newSession(), random.Random(1)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    chain = [(n, 0) for n in chance.sample(range(1000), 1000)]
+    star = [((1999, 0), (1500, n)) for n in range(500)]
+    tangle = [((n, 0), (chance.randrange(2000, n), 0)) for n in [*range(2001, 2300)] * 3]
+    rows = [*pairwise(chain), *star, *tangle]
+    links = session.createDataFrame(rows, f"a {DOC_TYPE}, b {DOC_TYPE}")
+    sizes = class_roots(links).groupBy("root").agg(F.count("*"), F.count_distinct("doc")).collect()
+    assert sorted(sizes) == [((0, 0), 1000, 1000), ((1500, 0), 501, 501), ((2000, 0), 300, 300)]
