@@ -11,38 +11,42 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from amparo.llm.frames import even_slices, settle
-from amparo.operators.running import Measure, Slices, running
+from amparo.llm.frames import settle
+from amparo.operators.running import numbered
 from amparo.session import shuffle_partitions
 
 # Intervals are closed within blocks of this many suffixes, then within as many blocks, and so on.
 BLOCK = 1024
 
-_ENTRY = ("rank", "sequence", "offset", "lcp")
+_SUFFIX = ("sequence", "offset")
+_ENTRY = ("rank", *_SUFFIX, "lcp")
 
 
 def suffix_array(sequences: DataFrame) -> DataFrame:
-    """Each suffix with its ``rank`` in lexicographic order, gapless from 0, by prefix doubling.
+    """Each suffix with its ``rank`` in lexicographic order, gapless from 1, by prefix doubling.
 
-    Every sequence ends in a marker of its own, below all symbols, which is a suffix too. Suffixes
-    that tie on their first h symbols are ordered by the ranks of those h symbols further on, which
-    doubles h. A suffix that no longer ties has its final rank, and is carried along only while a
-    tied one can still reach it. Also returns its ``ranks`` after each step, and the symbol
-    ``before`` it.
+    Every sequence ends in a marker of its own, below all symbols, which is a suffix too. Each step
+    gives the suffixes that tie on their first h symbols one more of their ``names``, in the order
+    of the suffixes h symbols further on, which doubles h. So lists of names compare as the suffixes
+    do. A suffix that no longer ties is carried along only while a tied one can still reach it. Also
+    returns the symbol ``before`` each.
     """
     entries = F.arrays_zip(
         _terminated().alias("following"),
         F.array_prepend("symbols", F.lit(None).cast("long")).alias("before"),
     )
-    unranked = sequences.select("sequence", F.posexplode(entries).alias("offset", "entry"))
-    unranked = unranked.selectExpr(
-        "sequence", "offset", "entry.*", "0L AS rank", "CAST(array() AS array<bigint>) AS ranks"
+    tied = sequences.select("sequence", F.posexplode(entries).alias("offset", "entry")).selectExpr(
+        "sequence", "offset", "entry.*", "CAST(array() AS array<bigint>) AS names"
     )
-    steps = [settle(_refine(unranked, Slices.of(unranked, "following")))]
-    by_rank = even_slices(sequences, 0, steps[0].count())
-    while not steps[-1].where("tied").isEmpty():
-        steps.append(settle(_double(steps[-1], 2 ** (len(steps) - 1), by_rank)))
-    return settle(reduce(DataFrame.union, steps).where("NOT tied").drop("tied"))
+    steps = [settle(_look_ahead(_name(tied), 1))]
+    while not (tied := steps[-1].where("tied").drop("tied")).isEmpty():
+        carried = steps[-1].where("reachable AND tied IS NOT TRUE").select(*_SUFFIX, "names")
+        named = _name(tied).unionByName(carried, allowMissingColumns=True)
+        steps.append(settle(_look_ahead(named, 2 ** len(steps))))
+
+    in_order = reduce(DataFrame.union, steps).where("NOT tied").orderBy("names")
+    in_order = settle(in_order.select(*_SUFFIX, "before", "names", _rising_id().alias("order")))
+    return settle(numbered(in_order, "rank", "order").drop("order"))
 
 
 def lcp_array(sequences: DataFrame, suffixes: DataFrame) -> DataFrame:
@@ -55,13 +59,13 @@ def lcp_array(sequences: DataFrame, suffixes: DataFrame) -> DataFrame:
     above = suffixes.select((F.col("rank") + 1).alias("rank"), F.struct("*").alias("other"))
     pairs = (
         suffixes.join(above.hint("merge"), "rank")
-        .where("ranks[0] = other.ranks[0] AND (before = other.before) IS NOT TRUE")
+        .where("names[0] = other.names[0] AND (before = other.before) IS NOT TRUE")
         .selectExpr(
             "sequence",
             "offset",
             "other.sequence AS other_sequence",
             "other.offset AS other_offset",
-            "size(filter(zip_with(ranks, other.ranks, (a, b) -> a = b), tie -> tie)) AS ties",
+            "size(filter(zip_with(names, other.names, (a, b) -> a = b), tie -> tie)) AS ties",
         )
     )
     symbols = sequences.select("sequence", _terminated().alias("symbols")).hint("merge")
@@ -108,45 +112,45 @@ def _terminated() -> Column:
     return F.array_append("symbols", -1 - F.col("sequence"))
 
 
-def _double(suffixes: DataFrame, sorted_length: int, slices: Slices) -> DataFrame:
-    """The next step. A suffix that is only carried along has null for ``tied``."""
+def _rising_id() -> Column:
+    """After a sort without ties, numbers that keep its order. A retried task gives the same."""
+    return F.monotonically_increasing_id()
+
+
+def _name(suffixes: DataFrame) -> DataFrame:
+    """Add a name for each pair of ``names`` and ``following``, and tell which are still ``tied``.
+
+    Only the distinct pairs are sorted. Each goes back under all the salts that its suffixes have.
+    """
+    pair, salts = ["names", "following"], shuffle_partitions(suffixes.sparkSession)
+    suffixes = suffixes.withColumn("salt", F.pmod(F.hash(*_SUFFIX), salts))
+    pairs = (
+        suffixes.groupBy(pair)
+        .agg((F.count("*") > 1).alias("tied"), F.collect_set("salt").alias("salts"))
+        .orderBy(pair)
+        .withColumn("name", _rising_id())
+        .withColumn("salt", F.explode("salts"))
+    )
+    return suffixes.join(pairs.hint("merge"), [*pair, "salt"]).selectExpr(
+        *_SUFFIX, "before", "array_append(names, name) AS names", "tied"
+    )
+
+
+def _look_ahead(suffixes: DataFrame, distance: int) -> DataFrame:
+    """Add the names ``following`` a tied suffix, and whether a later step can look at a suffix."""
     in_order = Window.partitionBy("sequence").orderBy("offset")
+    ahead = F.first("names").over(in_order.rangeBetween(distance, distance))
     first_tied = F.min(F.when(F.col("tied"), F.col("offset"))).over(in_order)
-    linked = suffixes.withColumns(
+    return suffixes.withColumns(
         {
-            "following": F.max("rank").over(in_order.rangeBetween(sorted_length, sorted_length)),
-            "reachable": F.col("offset") >= first_tied + 2 * sorted_length,
+            "following": F.when(F.col("tied"), ahead),
+            "reachable": F.col("offset") >= first_tied + 2 * distance,
         }
     )
-    suffixes = settle(linked)
-    refined = _refine(suffixes.where("tied").drop("tied"), slices)
-    carried = suffixes.where("reachable AND tied IS NOT TRUE").select("sequence", "offset", "rank")
-    return refined.unionByName(carried, allowMissingColumns=True)
-
-
-def _refine(suffixes: DataFrame, slices: Slices) -> DataFrame:
-    """Order each ``rank``'s suffixes by what is ``following``; a rank is where its ties begin."""
-    pair, salts = ["rank", "following"], shuffle_partitions(suffixes.sparkSession)
-    suffixes = suffixes.withColumn("salt", F.pmod(F.hash("sequence", "offset"), salts))
-    groups = suffixes.groupBy(pair).agg(
-        F.count("*").alias("size"), F.collect_set("salt").alias("salts")
-    )
-    counted = {"through": Measure(F.sum, F.col("size"))}
-    groups = running(groups, counted, ["following"], ["rank"], slices=slices).selectExpr(
-        *pair, "rank + through - size AS refined", "size > 1 AS tied", "explode(salts) AS salt"
-    )
-    return suffixes.join(groups.hint("merge"), [*pair, "salt"]).selectExpr(
-        "sequence",
-        "offset",
-        "before",
-        "refined AS rank",
-        "array_append(ranks, refined) AS ranks",
-        "tied",
-    )
 
 
 def _close_within_blocks(entries: DataFrame, span: int, whole: bool) -> DataFrame:
-    blocks = entries.withColumn("block", F.expr(f"rank DIV {span}")).groupBy("block")
+    blocks = entries.withColumn("block", F.expr(f"(rank - 1) DIV {span}")).groupBy("block")
     schema = "rank bigint, sequence bigint, offset bigint, lcp bigint, matched boolean"
     return blocks.applyInArrow(lambda block: _close_intervals(block, whole), schema)
 

@@ -48,7 +48,7 @@ def test_ranks_lcps_and_earlier_matches(spark):
     ]
     ranked = sorted(suffixes)
     assert bag(lcp_array(sequences, suffix_array(sequences)).collect()) == bag(
-        (rank, number, offset, len(commonprefix([suffix, ranked[rank - 1][0]])))
+        (rank + 1, number, offset, len(commonprefix([suffix, ranked[rank - 1][0]])))
         for rank, (suffix, number, offset) in enumerate(ranked)
     )
     longest = [
