@@ -24,11 +24,14 @@ def whole_text() -> Column:
 
 
 def doc_key(*also: Column) -> Column:
-    """What tells documents apart and orders them: the id, then a hash of the content."""
+    """What tells documents apart and orders them: the id, then a hash of the content.
+
+    It has the type that it will have when read back, so that a join can reuse its partitioning.
+    """
     return F.struct(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.xxhash64(F.coalesce("text", F.lit("")), *also).alias("content"),
-    )
+    ).cast(DOC_TYPE)
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:
