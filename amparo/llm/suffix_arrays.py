@@ -74,12 +74,11 @@ def lcp_array(sequences: DataFrame, suffixes: DataFrame) -> DataFrame:
         .selectExpr("*", "slice(symbols, other_offset + 1, shiftleft(1, ties)) AS theirs")
         .drop("symbols")
         .join(symbols, "sequence")
-        .selectExpr(
-            "sequence",
-            "offset",
-            "zip_with(slice(symbols, offset + 1, size(theirs)), theirs, (a, b) -> a <=> b) AS same",
-            "offset + array_position(same, false) - 1 AS mismatch",
-        )
+        .withColumn("ours", F.expr("slice(symbols, offset + 1, size(theirs))"))
+        .select(*_SUFFIX, F.posexplode(F.arrays_zip("ours", "theirs")))
+        .where("col.ours != col.theirs")
+        .groupBy(*_SUFFIX)
+        .agg((F.col("offset") + F.min("pos")).alias("mismatch"))
     )
     mismatch = F.max("mismatch").over(Window.partitionBy("sequence").orderBy("offset"))
     return (

@@ -98,6 +98,13 @@ def test_odd_rows(spark):
     assert keeps_clashing_columns(result)
 
 
+def test_a_long_document_of_few_distinct_lines_keeps_one_of_each(spark):
+    pool = [word * 3 for word in words(40, 3)]
+    lines = random.Random(6).choices(pool, k=60_000) + pool[:1] * 100
+    (row,) = deduplicate_lines(documents(spark, ["\n".join(lines)])).collect()
+    assert row.text == "\n".join(dict.fromkeys(lines))
+
+
 def test_an_empty_table(spark):
     assert deduplicate_lines(documents(spark, [])).collect() == []
 
