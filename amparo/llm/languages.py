@@ -34,7 +34,7 @@ PROBES = 3
 MAX_LANGUAGES = 512
 
 _SPACE = ord(" ")
-_BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
+_BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 
 
 class LanguageFilters(NamedTuple):
@@ -53,22 +53,23 @@ def learn_languages(
 ) -> LanguageFilters:
     """Fill the filters from ``text`` and ``lang``. Rows that lack either teach nothing.
 
-    A language with more rows than ``texts_per_language`` is learned from about that many, chosen by
-    a hash of the text. Equal texts count once. A language contains the n-grams that it uses at
+    A language with more texts than ``texts_per_language`` is learned from about that many, chosen
+    by a hash of the text. Equal texts count once. A language contains the n-grams that it uses at
     least ``min_relative_rate`` times as often as any other does, which keeps out quotations and
     wrong labels.
     """
     examples = labelled.select(F.col("lang").cast("string"), whole_text()).toDF("lang", "text")
     examples = examples.where("lang IS NOT NULL AND text != ''")
-    sizes = examples.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    sizes = sizes.take(MAX_LANGUAGES + 1)
+    n_texts = F.approx_count_distinct("text").alias("n_texts")
+    sizes = examples.groupBy("lang").agg(F.count("*").alias("n_rows"), n_texts)
+    sizes = sizes.orderBy(F.desc("n_rows"), "lang").take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} different values of lang")
     languages = [size["lang"] for size in sizes]
     masks = np.zeros((-(-len(languages) // 8), 2**SLOT_BITS), np.uint8)
     if languages:
         language = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
-        share = F.lit([texts_per_language / size["count"] for size in sizes])[language]
+        share = F.lit([texts_per_language / size["n_texts"] for size in sizes])[language]
         sample = examples.where(F.pmod(F.xxhash64("text"), 2**52) < share * 2**52)
         sample = sample.select(language.alias("language"), "text").distinct()
         slots = _filled_slots(_typical_grams(sample, min_relative_rate)).toArrow()
@@ -139,16 +140,16 @@ def _popcounts(
     masks: np.ndarray, folded: np.ndarray, lengths: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """How many of each text's n-grams each filter claims, and how many n-grams the text has."""
-    histograms = np.zeros((len(masks), len(lengths) * 256), np.int32)
+    hits, totals = np.zeros((len(masks), len(lengths), 8)), np.zeros((len(lengths), 1))
     for starts, grams in _grams(folded):
-        bins = 256 * owners_of(np.diff(np.searchsorted(starts, offsets_of(lengths))))
-        slots = list(_slots(grams))
-        for plane, histogram in zip(masks, histograms):
+        sizes = np.diff(np.searchsorted(starts, offsets_of(lengths)))
+        bins, slots = 256 * owners_of(sizes), list(_slots(grams))
+        totals[:, 0] += sizes
+        for plane, plane_hits in zip(masks, hits):
             found = np.bitwise_and.reduce([plane.take(slot) for slot in slots])
-            histogram += np.bincount(bins + found, minlength=len(histogram))
-    by_mask = histograms.reshape(len(masks), len(lengths), 256)
-    hits = np.hstack([plane @ _BITS_OF_BYTE.astype(float) for plane in by_mask])
-    return hits, by_mask[0].sum(axis=1, keepdims=True)
+            by_mask = np.bincount(bins + found, minlength=256 * len(lengths))
+            plane_hits += by_mask.reshape(-1, 256) @ _BITS_OF_BYTE
+    return np.hstack(hits), totals
 
 
 def _typical_grams(sample: DataFrame, min_relative_rate: float) -> DataFrame:

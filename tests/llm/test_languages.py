@@ -74,6 +74,13 @@ def test_odd_rows(spark, filters):
     assert keeps_clashing_columns(result) and "Exchange" not in plan_of(judged)
 
 
+def test_copies_do_not_crowd_other_texts_out_of_the_sample(spark):
+    rows = [(0, sentence(0, 60), "copied")] * 3000 + [(n, sentence(1, 60, n)) for n in range(300)]
+    filters = learn_languages(documents(spark, rows), texts_per_language=10)
+    found = predictions(spark, filters, [sentence(0, 20, 1), sentence(1, 20, -1)])
+    assert [row.lang_pred for row in found if row.score > 0.5] == ["copied", "en"]
+
+
 def test_empty_tables(spark, filters):
     assert predictions(spark, filters, []) == []
     nothing_learned = learn_languages(documents(spark, []))
