@@ -23,6 +23,9 @@ from amparo.operators.running import first_per_group
 # Shorter vectors are rotated into this many dimensions; the error falls with the root of the bits.
 MIN_CODE_BITS = 256
 
+# Bounds the broadcast rotation at 128 MB.
+MAX_DIMENSIONS = 4096
+
 # An index block holds about this many bits of code, and a query block this many queries.
 BLOCK_BITS = 2**22
 BLOCK_QUERIES = 1024
@@ -49,6 +52,8 @@ def build_index(vectors: DataFrame, seed: int = 0) -> CodeIndex:
     usable = settle(_usable(vectors))
     size, dimensions = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
     centre = np.zeros(dimensions or 1)
+    if len(centre) > MAX_DIMENSIONS:
+        raise ValueError(f"a vector has more than {MAX_DIMENSIONS} components")
     for axis, total in usable.select(F.posexplode("embedding")).groupBy("pos").sum("col").collect():
         centre[axis] = total / size
     bits = max(MIN_CODE_BITS, 64 * math.ceil(len(centre) / 64))
