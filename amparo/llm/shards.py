@@ -3,7 +3,8 @@
 The rows of each source are shuffled by a seed and ranked. The row of rank r among n stands at the
 fraction (r - 1/2) / n, so sorting by that fraction spreads every source evenly over one sequence,
 and cutting the sequence into equal parts gives the shards. Both rankings run in slices, so no task
-sorts a whole source or shard. Only built-in functions are used.
+sorts a whole source or shard. They read only narrow keys, and the rows are shuffled once, to meet
+their places. Only built-in functions are used.
 """
 
 from collections.abc import Sequence
@@ -28,21 +29,25 @@ def assign_shards(
     if shard_count < 1:
         raise ValueError("shard_count must be at least 1")
     row = F.struct("*")
-    drawn = rows.select(
-        row.alias("row"),
-        F.struct(*strata).alias("stratum"),
-        F.xxhash64(F.lit(seed), row.cast("string")).alias("draw"),
+    drawn = settle(
+        rows.select(
+            row.alias("row"),
+            F.monotonically_increasing_id().alias("id"),
+            F.struct(*strata).alias("stratum"),
+            F.xxhash64(F.lit(seed), row.cast("string")).alias("draw"),
+        )
     )
-    ranked = _ranked(settle(drawn), ["draw"], ["stratum"], even_slices(rows))
-    spread = ranked.selectExpr("row", "stratum", "(rank - 0.5D) / total AS fraction")
+    ranked = _ranked(drawn.drop("row"), ["draw"], ["stratum"], even_slices(rows))
+    spread = ranked.selectExpr("id", "stratum", "(rank - 0.5D) / total AS fraction")
     sequence = _ranked(settle(spread), ["fraction", "stratum"], [], even_slices(rows, 0, 1))
-    placed = sequence.selectExpr(
-        "row",
+    places = sequence.selectExpr(
+        "id",
         f"int((rank - 1) * {shard_count} DIV total) AS shard",
         f"rank - 1 - (shard * total + {shard_count - 1}) DIV {shard_count} AS slot",
     )
     kept = F.col("row").dropFields("shard", "slot").alias("row")
-    return placed.select(kept, "shard", "slot").select("row.*", "shard", "slot")
+    placed = drawn.select("id", kept).join(places.hint("merge"), "id")
+    return placed.select("row.*", "shard", "slot")
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
