@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amparo.llm import bpe
-from amparo.llm.frames import settle
 from amparo.llm.jobs import default_mixture, read_documents
 from amparo.llm.languages import UNDETERMINED, identify_languages, learn_languages
 from amparo.llm.lines import deduplicate_lines
 from amparo.llm.mixing import mix_sources
 from amparo.llm.near_duplicates import drop_near_duplicates
 from amparo.llm.vocabulary import read_vocabulary
+from amparo.sources.files import OwnFolder
+from amparo.sources.workspace import scratch_path, scratch_scope
 
 # Prose scores about 0.95 and a text in two languages 0.5 or more; one in an unknown script, 0.
 MIN_LANGUAGE_SCORE = 0.3
@@ -73,10 +74,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the stored documents. Each result is written and read again."""
-    docs = read_documents(spark, sf_dir)
-    for _, apply_stage in STAGES[:-1]:
-        docs = settle(apply_stage(spark, docs, sf_dir))
+    """Apply all stages to the stored documents.
+
+    Each result is written to the shared folder and read again. The result before it and the
+    intermediate tables are then removed, so at most two copies of the corpus lie there.
+    """
+    docs, results, previous = read_documents(spark, sf_dir), scratch_path(spark, "corpus"), None
+    for name, apply_stage in STAGES[:-1]:
+        folder = OwnFolder(results, name)
+        with scratch_scope(spark):
+            apply_stage(spark, docs, sf_dir).write.parquet(folder.path.uri, "append")
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.parquet(folder.path.uri), folder
     return STAGES[-1][1](spark, docs, sf_dir)
 
 
