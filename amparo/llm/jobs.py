@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amparo.llm import bpe, neighbours
+from amparo.llm.fingerprints import build_lexicon, fingerprint
 from amparo.llm.frames import whole_text
 from amparo.llm.languages import identify_languages, learn_languages
 from amparo.llm.lines import deduplicate_lines
@@ -68,6 +69,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(texts, filters).drop("text")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document a fingerprint by which its copies and edited versions are recognised."""
+    docs = read_documents(spark, data_dir)
+    return fingerprint(docs, build_lexicon(docs))
+
+
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return every document's text without the later copies of repeated runs of lines."""
     return deduplicate_lines(read_documents(spark, data_dir).select("doc_id", "text"))
