@@ -25,10 +25,13 @@ MIN_LANGUAGE_SCORE = 0.3
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents in a language that the labelled ones teach, and set ``lang`` to it.
 
-    Texts without a letter go, null ones too. Repeated rows stay. If no row has a label, none is
-    kept.
+    Texts without a letter go, null ones too, and repeated rows stay. If no text has a label,
+    nothing can be judged and all rows stay as they are.
     """
-    judged = identify_languages(_enclosed(docs, "text"), learn_languages(docs))
+    filters = learn_languages(docs)
+    if not filters.languages:
+        return docs
+    judged = identify_languages(_enclosed(docs, "text"), filters)
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return _restored(judged.where(known), docs, text=F.col("text"), lang=F.col("lang_pred"))
 
