@@ -50,6 +50,11 @@ def test_planted_faults_go_and_clean_documents_stay(spark):
     assert (decoded.text, decoded.lang, decoded.n_chars) == (text, "en", len(text))
 
 
+def test_a_corpus_without_labels_is_not_filtered_by_language(spark):
+    docs = documents(spark, [(1, "some words", None), (2, None, "en")])
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").collect() == docs.collect()
+
+
 def test_an_empty_table(spark, out):
     documents(spark, []).write.parquet(f"{out}/documents.parquet")
     result = corpus_pipeline.run(spark, out)
