@@ -151,9 +151,15 @@ def first_per_group(
 ) -> DataFrame:
     """The first few rows of each group, optionally with their ``place`` from 1.
 
-    Spark applies a limit on a row number before the shuffle too, so a hot group sends at most
-    ``count`` rows from each task.
+    A hot group sends at most ``count`` rows from each task to the one that ranks them. Spark does
+    that by itself for a small count; for a larger one, each task's rows are ranked first.
     """
-    number = F.row_number().over(Window.partitionBy(*partition_by).orderBy(*order_by))
-    first = rows.withColumn(place or "_place", number).where(F.col(place or "_place") <= count)
-    return first.drop("_place")
+
+    def first_of(rows: DataFrame, group: Sequence[str], place: str) -> DataFrame:
+        number = F.row_number().over(Window.partitionBy(*group).orderBy(*order_by))
+        return rows.withColumn(place, number).where(F.col(place) <= count).drop("_place", "_task")
+
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        by_task = rows.withColumn("_task", F.spark_partition_id())
+        rows = first_of(by_task, [*partition_by, "_task"], "_place")
+    return first_of(rows, partition_by, place or "_place")

@@ -102,6 +102,12 @@ def test_first_per_group_limits_before_the_shuffle(spark):
     assert bag(first.where("key = 0")) == bag([(19_998, 0, 1), (19_996, 0, 2)])
 
 
+def test_many_first_rows_are_also_chosen_in_two_steps(spark):
+    first = first_per_group(half_hot(spark, 0), ["key"], ["id"], 1500, "place")
+    assert "_task" in first._jdf.queryExecution().executedPlan().toString()
+    assert bag(first.where("key = 0")) == bag((2 * n, 0, n + 1) for n in range(1500))
+
+
 @pytest.mark.parametrize("descending", [False, True])
 @pytest.mark.parametrize("slices", [None, Slices(()), Slices((-1e30, 0.5, 2.0**62))])
 def test_running_measures(spark, random, descending, slices):
