@@ -4,8 +4,8 @@ The lexicon holds the terms that are neither common nor rare: those within a ban
 document frequency. A document's signature is the hash of its distinct lexicon terms, sorted
 (Chowdhury et al., 2002). One changed term changes that hash, so random subsets of the lexicon give
 further signatures, which survive the edits that miss them (Kołcz, Chowdhury and Alspector, 2004).
-Here each subset is half of the one before, so that some suit short texts and light edits, and
-others long or heavy ones.
+Here they form chains in which each is a quarter of the one before, so that some suit short texts
+and light edits, and others long or heavy ones.
 """
 
 from collections.abc import Sequence
@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from amparo.llm.frames import settle, whole_text
 
-# Each chain of subsets is decided by its own bits of a term's 32-bit code, one bit per halving.
-CHAINS = 4
-HALVINGS = 8
+# There are CHAINS times DEPTH subsets. Each keeps one in THINNING terms of the one before it.
+CHAINS = 8
+DEPTH = 5
+THINNING = 4
 
 # Terms are 8-byte hashes. A larger lexicon than this is joined by a shuffle.
 MAX_BROADCAST_TERMS = 2_000_000
@@ -60,15 +61,8 @@ def fingerprint(
     row; ``by`` may hold nulls. Fingerprints compare only under the same lexicon and seed.
     """
     whole = F.when(F.size("codes") > 0, F.xxhash64("codes")).otherwise(F.col("content"))
-    subsets = [
-        ((1 << halvings) - 1) << chain * HALVINGS
-        for chain in range(CHAINS)
-        for halvings in range(1, HALVINGS + 1)
-    ]
-    members = F.transform(
-        F.lit(subsets), lambda bits: F.filter("codes", lambda code: code.bitwiseAND(bits) == 0)
-    )
-    signatures = F.concat_ws(_SEPARATOR, F.hex(whole), F.transform(members, _short_signature))
+    subsets = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(CHAINS - 1)), _subsets))
+    signatures = F.concat_ws(_SEPARATOR, F.hex(whole), F.transform(subsets, _short_signature))
     kept = _sorted_terms(docs, lexicon, by, seed)
     return kept.select("row.*", F.lower(signatures).alias("fingerprint"))
 
@@ -119,6 +113,18 @@ def _terms() -> Column:
     return F.array_distinct(F.split(F.lower(whole_text()), r"[^\p{L}\p{M}\p{N}]+"))
 
 
+def _subsets(chain: Column) -> Column:
+    """A chain's ever thinner subsets of ``codes``."""
+
+    def thin(subsets: Column, depth: Column) -> Column:
+        last = F.coalesce(F.element_at(subsets, -1), "codes")
+        kept = F.filter(last, lambda code: F.hash(code, chain, depth) % THINNING == 0)
+        return F.concat(subsets, F.array(kept))
+
+    none_yet = F.array(F.lit(None).cast("array<int>"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(DEPTH)), none_yet, thin, F.array_compact)
+
+
 def _short_signature(codes: Column) -> Column:
     signature = F.hex(F.shiftrightunsigned(F.xxhash64(codes), 32))
     return F.when(F.size(codes) > 0, signature).otherwise("")
