@@ -34,9 +34,9 @@ MAX_MISS_CHANCE = 1e-4
 # A pair is not verified if its estimate lies this many standard errors below the threshold.
 ESTIMATE_MARGIN = 5
 
-# Each side of a tile holds about this much text. Even the shortest text counts as MEMBER_BYTES.
+# Each side of a tile holds about this much text. Every text counts for MEMBER_BYTES more.
 BLOCK_BYTES = 2**21
-MEMBER_BYTES = 1024
+MEMBER_BYTES = 2**14
 
 # For estimates, this many bits of each register are kept, one plane of 64-bit words for each.
 _PLANES = 4

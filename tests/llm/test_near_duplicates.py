@@ -67,7 +67,7 @@ def test_a_signature_does_not_depend_on_its_batch():
 
 
 def test_crowds_chains_and_shared_passages(large_spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 9 * near_duplicates.MEMBER_BYTES)
     chance, base, road, passage = random.Random(2), words(120, 1), words(400, 2), prose(100, 3)
     crowd = [" ".join(w for w in base if chance.random() > 0.025) for _ in range(120)]
     chain = [" ".join(road[start : start + 104]) for start in range(0, 290, 10)]
