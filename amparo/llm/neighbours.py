@@ -146,16 +146,16 @@ def _search_block(
         norms = np.linalg.norm(queries, axis=1, keepdims=True).clip(np.finfo(float).tiny)
         others = query_ids[:, None] != ids
         estimates = ((queries / norms @ rotation).astype(np.float32) @ signs.T) * scales
+        bounds = estimates + confidence * errors
 
-        # The exact scores of the best estimates set the mark that the others' bounds must reach.
+        # The exact scores of the best estimates set the mark that a bound must reach. It never lies
+        # above those vectors' own bounds, so they and all their copies are scored.
         best = np.argpartition(np.where(others, -estimates, np.inf), wanted - 1)[:, :wanted]
-        rows = np.arange(len(queries)).repeat(wanted)
-        marks = _products(queries, vectors, rows, best.ravel()).reshape(-1, wanted).min(axis=1)
-        hopeless = estimates + confidence * errors < (marks - queries @ centre)[:, None] / norms
-        hopeless &= errors > 0
-        hopeless[rows, best.ravel()] = False
+        exact = _products(queries, vectors, np.arange(len(queries)).repeat(wanted), best.ravel())
+        exact = (exact.reshape(best.shape) - (queries @ centre)[:, None]) / norms
+        marks = np.minimum(exact, np.take_along_axis(bounds, best, 1)).min(axis=1, keepdims=True)
 
-        rows, columns = np.nonzero(~hopeless & others)
+        rows, columns = np.nonzero(~(bounds < marks) & others)
         scores = _products(queries, vectors, rows, columns)
         order = np.lexsort((ids[columns], -scores, rows))
         top = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < count]

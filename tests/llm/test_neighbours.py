@@ -68,6 +68,12 @@ def test_odd_rows_and_ties(spark):
     ]
 
 
+def test_among_nothing_but_copies_the_smallest_ids_win(spark):
+    vectors = table(spark, [(n, [0.1, 0.7, -0.3]) for n in range(500)])
+    found = search(build_index(vectors), vectors.where("vec_id = 1"), 3).sort("rank")
+    assert [row.vec_id for row in found.collect()] == [0, 2, 3]
+
+
 @pytest.mark.parametrize("size", [0, 1, 3])
 def test_fewer_candidates_than_asked_for(spark, size):
     vectors = table(spark, [(n, [1.0, float(n)]) for n in range(size)])
