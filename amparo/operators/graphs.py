@@ -94,7 +94,7 @@ def _leading_on(memberships: DataFrame, end: str, other_end: str) -> DataFrame:
 
 
 def _search(memberships: DataFrame, frontier: DataFrame) -> DataFrame:
-    """Every answer that was a node's best at some step. A step writes only its improvements."""
+    """Every answer that was a node's best at some step. No step rewrites an earlier one's."""
     longer_shortcuts = partial(next, _shortcuts(memberships), None)
     found, older, newest = frontier, [], longer_shortcuts()
     while not frontier.isEmpty():
@@ -104,14 +104,14 @@ def _search(memberships: DataFrame, frontier: DataFrame) -> DataFrame:
         if newest is not None:
             offers.append(_over_shortcuts(newest, found))
             older.append(newest)
-        better = partial(stage, _improvements(_best_offers(*offers), found))
+        better = partial(_improvements, _best_offers(*offers), found)
         frontier, newest = concurrently(memberships.sparkSession, better, longer_shortcuts)
         found = found.union(frontier)
     return found
 
 
 def _through_hubs(memberships: DataFrame, known: DataFrame) -> DataFrame:
-    hubs = _best_offers(_offers(memberships, known, "node", "hub", F.lit(0)))
+    hubs = stage(_best_offers(_offers(memberships, known, "node", "hub", F.lit(0))))
     return _offers(memberships, hubs, "hub", "node", F.lit(1))
 
 
@@ -120,9 +120,11 @@ def _over_shortcuts(shortcuts: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _improvements(offers: DataFrame, found: DataFrame) -> DataFrame:
-    as_good = F.expr("held.node = new.node AND (held.hops, held.origin) <= (new.hops, new.origin)")
+    """The offers that beat every answer ``found`` for their node, staged."""
+    offers = stage(offers)
     held = found.join(offers, "node", "left_semi")
-    return offers.alias("new").join(held.alias("held"), as_good, "left_anti")
+    as_good = F.expr("held.node = new.node AND (held.hops, held.origin) <= (new.hops, new.origin)")
+    return stage(offers.alias("new").join(held.alias("held"), as_good, "left_anti"))
 
 
 def _offers(links: DataFrame, known: DataFrame, start: str, end: str, length: Column) -> DataFrame:
