@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from amparo.llm.frames import attach, doc_key, even_slices, join_counted, settle, whole_text
 from amparo.operators.running import Measure, running
 
+# Siblings of equal capacity and weight are one kind, and only kinds meet in their parent's task.
+# However many children share n tokens, those of one weight are of fewer than sqrt(2n) kinds.
+_KIND = ("parent", "capacity", "weight")
+
 
 @dataclass(frozen=True)
 class Level:
@@ -101,32 +105,44 @@ def leaf_budgets(
             .withColumn("parent", F.slice("path", 1, depth))
             .withColumn("weight", level.weight_of(F.col("path")[depth]))
         )
+        kinds = nodes.groupBy(*_KIND).agg(F.count("*").alias("size"))
         if parents is None:
-            nodes = nodes.withColumn("shared", F.lit(budget))
+            kinds = kinds.withColumn("shared", F.lit(budget))
         else:
-            nodes = nodes.join(parents.toDF("parent", "shared").hint("merge"), "parent")
-        parents = _divide(nodes)
+            kinds = kinds.join(parents.toDF("parent", "shared").hint("merge"), "parent")
+        parents = _share_alike(nodes, settle(_divide(kinds)))
     return parents
 
 
-def _divide(nodes: DataFrame) -> DataFrame:
-    """Divide each parent's ``shared`` budget among its children, by weight up to their capacity.
+def _divide(kinds: DataFrame) -> DataFrame:
+    """Divide each parent's ``shared`` budget among its kinds of child, by weight up to capacity.
 
     Children run short in the order of capacity per weight. Whichever first few are taken as short,
     the rest of the budget sets a rate per weight for the others, and the true rate is the highest.
     """
-    siblings = Window.partitionBy("parent")
-    in_order = siblings.orderBy(F.col("capacity") / F.col("weight"), "path")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    from_here = siblings.orderBy(F.desc(F.col("capacity") / F.col("weight")), F.desc("path"))
-    left = F.col("shared") - F.sum("capacity").over(so_far) + F.col("capacity")
-    share = F.least("capacity", F.max("rate").over(siblings) * F.col("weight"))
+    room, pull = (F.col(name) * F.col("size") for name in ("capacity", "weight"))
+    siblings, order = Window.partitionBy("parent"), (F.expr("capacity / weight"), *_KIND)
+    in_order, from_here = siblings.orderBy(*order), siblings.orderBy(*map(F.desc, order))
+    left = F.col("shared") - F.sum(room).over(in_order) + room
     whole = F.col("reached") - F.lag("reached", default=0).over(in_order)
     return (
-        nodes.withColumn("rate", left / F.sum("weight").over(from_here))
-        .withColumn("share", share)
-        .withColumn("reached", F.round(F.sum("share").over(so_far)).cast("long"))
-        .select("path", F.least("capacity", whole).alias("budget"))
+        kinds.withColumn("rate", left / F.sum(pull).over(from_here))
+        .withColumn("share", F.least(room, F.max("rate").over(siblings) * pull))
+        .withColumn("reached", F.round(F.sum("share").over(in_order)).cast("long"))
+        .select(*_KIND, "size", F.least(room, whole).alias("budget"))
+    )
+
+
+def _share_alike(nodes: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Split each kind's budget evenly among its nodes. Those drawn first get the odd tokens."""
+    drawn = nodes.withColumn("draw", F.xxhash64("path"))
+    measures = {name: Measure(F.max, F.col(name), whole_group=True) for name in ("size", "budget")}
+    measures["place"] = Measure(F.sum, F.isnotnull("draw").cast("int"))
+    both = drawn.unionByName(kinds, allowMissingColumns=True)
+    return (
+        running(both, measures, ["draw", "path"], _KIND, slices=even_slices(nodes))
+        .where("draw IS NOT NULL")
+        .selectExpr("path", "budget DIV size + int(place <= budget % size) AS budget")
     )
 
 

@@ -60,6 +60,12 @@ def test_random_trees(spark, share):
     assert sum(found.values()) == min(budget, sum(supplies.values()))
 
 
+def test_a_crowd_of_equal_sources_shares_its_budget_to_the_token(large_spark):
+    supplies = {("en", f"host{n}"): 2 + n % 2 * 50 for n in range(20_000)} | {("de", "a"): 10**6}
+    found = budgets_of(large_spark, supplies, LEVELS, 100_004)
+    assert Counter(found.values()) == {2: 10_000, 5: 4997, 6: 5003, 25_001: 1}
+
+
 def test_leaves_read_whole_epochs_and_then_a_seeded_prefix(large_spark):
     rows = [(n, prose(10, n), "en", "rare") for n in range(10)]
     rows += [(n, prose(1 + n % 9, n), "de", "hot") for n in range(10, 900)]
