@@ -1,15 +1,5 @@
-"""Byte-pair encoding and decoding of a corpus, without a shuffle.
+"""Byte-pair encoding and decoding of a corpus, without a shuffle. See ``encoder`` for how."""
 
-A sequence of tokens is the encoding of its bytes exactly if every two neighbours are *compatible*:
-their bytes alone would be encoded as that pair. So every prefix of a text has just one possible
-last token, which dynamic programming finds among the tokens that end there.
-"""
-
-import math
-from collections.abc import Sequence
-from functools import lru_cache
-
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,75 +8,11 @@ from pyspark.sql import functions as F
 
 from amparo.llm.arrays import offsets_of, unpack_bytes
 from amparo.llm.batches import Columns, per_worker, with_computed
+from amparo.llm.encoder import Encoder
 from amparo.llm.frames import whole_text
 from amparo.llm.pretokens import Splitter, character_classes
 from amparo.llm.vocabulary import Vocabulary
 
-# Together these bound a worker's cache of encoded pre-tokens.
-CACHED_PIECES = 2**18
-MAX_CACHED_BYTES = 48
-
-
-class Encoder:
-    """Encodes single pre-tokens, and remembers the most recently used ones."""
-
-    def __init__(
-        self, tokens: list[bytes], merges: list[tuple[int, int, int]], specials: dict[str, int]
-    ):
-        self._specials = {spelling.encode(): (token,) for spelling, token in specials.items()}
-        self._lengths = list(map(len, tokens))
-        self._ranks: dict[tuple[int, int], int] = {}
-        # For each token that encoding can yield: the rank of its merge, and its two parts.
-        self._origins = {t: (-1, t, t) for t, length in enumerate(self._lengths) if length == 1}
-        for rank, (left, right, merged) in enumerate(merges):
-            if left in self._origins and right in self._origins and self._compatible(left, right):
-                self._ranks[left, right] = rank
-                self._origins[merged] = (rank, left, right)
-
-        self._suffixes = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for token in self._origins:
-            self._suffixes.add_word(tokens[token].decode("latin-1"), token)
-        self._suffixes.make_automaton()
-        self._cached = lru_cache(CACHED_PIECES)(self._encode)
-
-    def encode(self, piece: bytes) -> Sequence[int]:
-        """The ids of one pre-token."""
-        return self._cached(piece) if len(piece) <= MAX_CACHED_BYTES else self._encode(piece)
-
-    def _encode(self, piece: bytes) -> Sequence[int]:
-        if piece in self._specials:
-            return self._specials[piece]
-        last_tokens = self._last_tokens(piece)
-        ids, end = [], len(piece) - 1
-        while end >= 0:
-            ids.append(last_tokens[end])
-            end -= self._lengths[ids[-1]]
-        return tuple(reversed(ids))
-
-    def _last_tokens(self, piece: bytes) -> list[int]:
-        """For each byte, the last token in the encoding of the prefix that ends with it."""
-        last = [None] * len(piece)
-        for end, token in self._suffixes.iter(piece.decode("latin-1")):
-            if last[end] is None:
-                before = end - self._lengths[token]
-                if before < 0 or self._compatible(last[before], token):
-                    last[end] = token
-        return last
-
-    def _compatible(self, left: int, right: int) -> bool:
-        """Undo both tokens' merges, latest first, and see that none across the gap comes sooner."""
-        ranks, origins, limit = self._ranks, self._origins, math.inf
-        while ranks.get((left, right), limit) >= limit:
-            left_origin, right_origin = origins[left], origins[right]
-            if left_origin[0] > right_origin[0]:
-                limit, left = left_origin[0], left_origin[2]
-            elif right_origin[0] >= 0:
-                # Of two equal merges the leftmost goes first, which is the one across the gap.
-                limit, right = right_origin[0] + 1, right_origin[1]
-            else:
-                return True
-        return False
-
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace ``text`` by its ``token_ids``, as the tokenizers library gives them.
@@ -101,8 +27,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def token_ids(texts: pa.Array) -> Columns:
         pieces, piece_offsets = splitter().split(texts)
         pieces = pieces.dictionary_encode()
-        distinct = list(map(encoder().encode, pieces.dictionary.to_numpy(zero_copy_only=False)))
-        ids = pa.array(distinct, pa.list_(pa.int32())).take(pieces.indices)
+        ids = encoder().encode(pieces.dictionary).take(pieces.indices)
         return [pa.ListArray.from_arrays(ids.offsets.take(piece_offsets), ids.values)]
 
     return with_computed(docs, [whole_text()], token_ids, "token_ids array<int>", ["text"])

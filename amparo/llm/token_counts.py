@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from amparo.llm.arrays import GOLDEN, mix, offsets_of, read_longs, unpack_bytes
 from amparo.llm.batches import Columns, map_batches, map_partitions, per_worker, with_computed
-from amparo.llm.bpe import Encoder
+from amparo.llm.encoder import Encoder
 from amparo.llm.frames import whole_text
 from amparo.llm.pretokens import Splitter, character_classes
 from amparo.llm.vocabulary import Vocabulary
@@ -42,8 +42,8 @@ def count_tokens(
     splitter = per_worker(spark, Splitter, character_classes(), vocabulary.specials)
     encoder = per_worker(spark, Encoder, *vocabulary)
 
-    def encoded_lengths(pieces: pa.Array) -> list[int]:
-        return list(map(len, map(encoder().encode, pieces.to_numpy(zero_copy_only=False))))
+    def encoded_lengths(pieces: pa.Array) -> np.ndarray:
+        return encoder().encode(pieces).value_lengths().to_numpy()
 
     frequent = map_batches(
         _frequent_pieces(docs, splitter, table_entries).select("pieces"),

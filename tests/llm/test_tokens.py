@@ -5,6 +5,7 @@ import os
 import random
 import sys
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from amparo.llm import bpe, jobs
+from amparo.llm import bpe, encoder, jobs
+from amparo.llm.encoder import Encoder
 from amparo.llm.pretokens import Splitter, character_classes
 from amparo.llm.token_counts import _hash_table, _look_up, count_tokens
 from amparo.llm.vocabulary import DEFAULT_FILE, FOLDER_VARIABLE, read_vocabulary
@@ -42,6 +44,10 @@ ODD_TEXTS = [
     prose(40_000, 0),
 ]
 FRAGMENTS = [*" \n\t 'stdm1.é漢", "re", "ll", "ve", "the", "  ", "<|endoftext|>", "<|"]
+ENCODER_SETTINGS = {
+    "as usual": {"MIN_ABREAST": encoder.MIN_ABREAST},
+    "all abreast, tiny caches": {"MIN_ABREAST": 0, "MEMO_BITS": 4, "CACHED_PIECES": 5},
+}
 
 
 @pytest.fixture(scope="module")
@@ -54,13 +60,17 @@ def library():
     return Tokenizer.from_file(str(Path(os.environ[FOLDER_VARIABLE], DEFAULT_FILE)))
 
 
-@pytest.fixture(scope="module")
-def encode_batch(vocabulary):
-    splitter, encoder = Splitter(character_classes(), vocabulary.specials), bpe.Encoder(*vocabulary)
+@pytest.fixture(scope="module", params=ENCODER_SETTINGS)
+def encode_batch(request, vocabulary):
+    tuned = patch.multiple(encoder, **ENCODER_SETTINGS[request.param])
+    splitter = Splitter(character_classes(), vocabulary.specials)
+    encode_pieces = tuned(lambda: Encoder(*vocabulary))().encode
 
+    @tuned
     def encode(texts):
         pieces, offsets = splitter.split(pa.array(texts, pa.string()))
-        ids = list(map(encoder.encode, pieces.to_pylist()))
+        pieces = pieces.dictionary_encode()
+        ids = encode_pieces(pieces.dictionary).take(pieces.indices).to_pylist()
         return [[n for own in ids[a:b] for n in own] for a, b in zip(offsets, offsets[1:])]
 
     return encode
