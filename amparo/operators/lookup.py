@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from amparo.session import shuffle_partitions
-from amparo.sources.sizes import fits_in_broadcast
+from amparo.sources.sizes import fits_in_broadcast, once_per_table
 
 # A hot key's parts are hashed to tasks; making them smaller than a task evens out the collisions.
 PARTS_PER_TASK = 4
@@ -30,7 +30,8 @@ def lookup(
     * otherwise each hot key is salted in proportion to its rows. ``spread_by`` picks a row's task,
       and should differ between rows with the same key. So collapse a log's copies first.
 
-    A side that looks small is measured before it is broadcast, so ``stage`` a costly one.
+    A side that looks small is measured before it is broadcast, so ``stage`` a costly one. Sizes
+    and hot keys are found once for each DataFrame, however often it is joined.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
@@ -39,13 +40,13 @@ def lookup(
         table = table.select(keys)
     if fits_in_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    if fits_in_broadcast(rows.select(keys)):
+    if fits_in_broadcast(rows, *keys):
         wanted = F.broadcast(rows.select(keys).distinct())
         return _shuffled_join(rows, table.join(wanted, keys, "left_semi"), keys, how)
-    key_types = dict(rows.select(keys).dtypes)
-    hot = _hot_keys(rows, key_types)
+    hot = _hot_keys(rows, PARTS_PER_TASK * shuffle_partitions(rows.sparkSession), *keys)
     if hot is None:
         return _shuffled_join(rows, table, keys, how)
+    key_types = dict(rows.select(keys).dtypes)
     salted, copies = (_with_fanout(side, key_types, hot) for side in (rows, table))
     salted = salted.withColumn("_salt", F.pmod(F.xxhash64(spread_by), "_fanout") + 1)
     copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(1), "_fanout")))
@@ -65,10 +66,10 @@ def _key_hash(side: DataFrame, keys: dict[str, str]) -> Column:
     return F.xxhash64(*typed).alias("_key_hash")
 
 
-def _hot_keys(rows: DataFrame, keys: dict[str, str]) -> DataFrame | None:
+@once_per_table
+def _hot_keys(rows: DataFrame, parts: int, *keys: str) -> DataFrame | None:
     """The keys that hold more than one part of the rows: always fewer than there are parts."""
-    parts = PARTS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    counts = rows.groupBy(_key_hash(rows, keys)).count()
+    counts = rows.groupBy(_key_hash(rows, dict(rows.select(*keys).dtypes))).count()
     share = counts.agg(F.sum("count") / parts).scalar()
     fanouts = counts.select("_key_hash", F.ceil(F.col("count") / share).alias("_fanout"))
     hot = [row.asDict() for row in fanouts.where("_fanout > 1").collect()]

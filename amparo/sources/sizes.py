@@ -1,5 +1,9 @@
 """How large a table is, by estimate and by measurement."""
 
+from collections.abc import Callable
+from functools import wraps
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 
 # Less input than this is not worth a task of its own.
@@ -9,13 +13,29 @@ MIN_BYTES_PER_TASK = 128 * 1024
 FIELD_BYTES = 8
 
 
+def once_per_table(examine: Callable) -> Callable:
+    """Remember what ``examine`` finds out about a DataFrame, for as long as that one is in use."""
+    findings: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
+
+    @wraps(examine)
+    def remembered(rows: DataFrame, *arguments):
+        known = findings.setdefault(rows, {})
+        if arguments not in known:
+            known[arguments] = examine(rows, *arguments)
+        return known[arguments]
+
+    return remembered
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate. It follows file sizes, and runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def measured_bytes(rows: DataFrame) -> int:
+@once_per_table
+def measured_bytes(rows: DataFrame, *columns: str) -> int:
     """About how much memory ``rows`` take, counted by one task. Meant for what looks small."""
+    rows = _only(rows, columns)
     sizes = [str(FIELD_BYTES * (len(rows.columns) + 1))]
     for name, kind in rows.dtypes:
         if kind.startswith(("string", "binary", "array", "struct", "map")):
@@ -23,13 +43,14 @@ def measured_bytes(rows: DataFrame) -> int:
     return rows.coalesce(1).selectExpr(f"sum({' + '.join(sizes)})").collect()[0][0] or 0
 
 
-def fits_in_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``.
+def fits_in_broadcast(rows: DataFrame, *columns: str) -> bool:
+    """Whether ``rows``, or their ``columns``, are within ``spark.sql.autoBroadcastJoinThreshold``.
 
     Files can be a thousand times smaller than their rows, so an estimate that fits is confirmed.
     """
     threshold = _settings(rows).autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold and measured_bytes(rows) <= threshold
+    looks_small = estimated_bytes(_only(rows, columns)) <= threshold
+    return looks_small and measured_bytes(rows, *columns) <= threshold
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
@@ -44,6 +65,10 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(tasks) if small and tasks > 1 else scan
 
 
+def _only(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    return rows.select(*columns) if columns else rows
+
+
 def _settings(rows: DataFrame):
     """The session's SQL settings, which give sizes in bytes however they were spelled."""
     return rows.sparkSession._jsparkSession.sessionState().conf()

@@ -270,6 +270,14 @@ def test_side_nodes_do_not_slow_reach_down(spark, random, monkeypatch):
     assert max(hops.values()) == 201 and steps.call_count <= 12
 
 
+def test_hot_keys_are_counted_once_for_a_table_that_is_joined_again(wide_spark):
+    rows, table = half_hot(wide_spark, 0), wide_spark.range(20_000).toDF("key")
+    first = lookup(rows, table, "key", spread_by="id")
+    rows.groupBy = Mock(side_effect=AssertionError("the keys were counted again"))
+    second = lookup(rows, table, "key", "left", spread_by="id")
+    assert largest_task_share(second) == largest_task_share(first) < 0.2
+
+
 def edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
