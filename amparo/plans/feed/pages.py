@@ -59,6 +59,12 @@ def paged_feed(
     )
 
 
+def feed_with_texts(incidents: DataFrame, ongs: DataFrame) -> DataFrame:
+    """The ``paged_feed`` in full. Only keys are joined and numbered, so the texts move once."""
+    places = paged_feed(incidents.select("id", "ong_id"), ongs).drop("ong_id")
+    return incidents.join(places.hint("merge"), "id").select(*FEED_COLUMNS, "page", "slot")
+
+
 def one_page(incidents: DataFrame, ongs: DataFrame, page: int = 1) -> DataFrame:
     """One page of the feed; no rows past its end.
 
@@ -126,7 +132,7 @@ def paginate_feed(
 
     Publishes the table ``feed``.
     """
-    feed = paged_feed(*read_tables(spark, data_dir, "incidents", "ongs"))
+    feed = feed_with_texts(*read_tables(spark, data_dir, "incidents", "ongs"))
     return Output(spark, output_dir).publish({"feed": feed}).read("feed")
 
 
@@ -140,7 +146,7 @@ def publish_feed_pages(
     """
     incidents, ongs = read_tables(spark, data_dir, "incidents", "ongs")
     pages = (
-        paged_feed(incidents, ongs)
+        feed_with_texts(incidents, ongs)
         .groupBy("page")
         .agg(F.sort_array(F.collect_list(F.struct(*FEED_COLUMNS))).alias("incidents"))
         .select("page", total_count(incidents), "incidents")

@@ -86,8 +86,9 @@ def profile_report(
     Publishes the table ``reports``.
     """
     incidents, ongs = read_tables(spark, data_dir, "incidents", "ongs")
-    owned = with_owner(incidents, ongs, ["name"])
-    lines = numbered(owned, "line_no", "id", ["ong_id"], slices=Slices.of(incidents, "id"))
+    owned = with_owner(incidents.select("id", "ong_id"), ongs, ["name"])
+    places = numbered(owned, "line_no", "id", ["ong_id"], slices=Slices.of(incidents, "id"))
+    lines = incidents.join(places.drop("ong_id").hint("merge"), "id")
     value_text = format_reais(F.col("value")).alias("value_text")
     reports = lines.select("id", "ong_id", "name", "line_no", "title", "description", value_text)
     return Output(spark, output_dir).publish({"reports": reports}).read("reports")

@@ -1,4 +1,5 @@
 import json
+import re
 from decimal import Decimal
 
 import pytest
@@ -8,12 +9,14 @@ from amparo.plans.feed.pages import (
     FEED_COLUMNS,
     feed_page,
     feed_page_with_total,
+    feed_with_texts,
     publish_feed_pages,
 )
 from amparo.plans.feed.refresh import merge_feed_changes, refresh_feed
 from amparo.plans.feed.search import search_feed
 from amparo.plans.history.drift import feed_paging_drift
 from amparo.sources.outputs import Output
+from amparo.sources.tables import read_tables
 from tests.support.service import Service, key
 from tests.support.tables import at, bag, rows_of, sql_rows, write_tables
 
@@ -51,6 +54,13 @@ def test_a_page_is_fetched_by_filters_that_reach_the_scans(spark, small_dir):
     assert all("In(id" in scan or "EqualTo(id" in scan for scan in scans)
 
 
+def test_texts_are_shuffled_once_on_their_way_into_the_feed(large_spark, awkward_dir, capsys):
+    tables = read_tables(large_spark, awkward_dir, "incidents", "ongs")
+    feed_with_texts(*tables).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\n(Input .*)", capsys.readouterr().out)
+    assert sum("description" in columns for columns in shuffled) == 1
+
+
 def test_a_bad_page_is_refused(spark, small_dir):
     with pytest.raises(ValueError, match="at least 1"):
         feed_page_with_total(spark, small_dir, page=0)
