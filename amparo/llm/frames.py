@@ -54,9 +54,11 @@ def settle(rows: DataFrame) -> DataFrame:
         return stage(rows)
 
 
-def even_slices(rows: DataFrame, low: float = -(2**63), high: float = 2**63) -> Slices:
+def even_slices(
+    rows: DataFrame, low: float = -(2**63), high: float = 2**63, *, at_most: int = MAX_SLICES
+) -> Slices:
     """Slices for an order that is known to be uniform, as that of a 64-bit hash is."""
-    count = min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES)
+    count = min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES, at_most)
     return Slices(tuple(low + (high - low) * place / count for place in range(1, count)))
 
 

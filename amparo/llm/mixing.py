@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from amparo.llm.frames import attach, doc_key, even_slices, join_counted, settle, whole_text
-from amparo.operators.running import Measure, running
+from amparo.operators.running import Measure, Slices, running
 
 # Siblings of equal capacity and weight are one kind, and only kinds meet in their parent's task.
 # However many children share n tokens, those of one weight are of fewer than sqrt(2n) kinds.
 _KIND = ("parent", "capacity", "weight")
 
+# A tree is ranked in no more slices than it can fill with this many leaves, to keep plans small.
+LEAVES_PER_SLICE = 1000
+
 
 @dataclass(frozen=True)
 class Level:
@@ -97,7 +100,7 @@ def leaf_budgets(
     """The ``budget`` in whole tokens of each leaf ``path`` with weight, given its ``supply``."""
     for depth, level in enumerate(levels):
         leaves = leaves.where(level.weight_of(F.col("path")[depth]) > 0)
-    parents = None
+    parents, slices = None, even_slices(leaves, at_most=1 + leaves.count() // LEAVES_PER_SLICE)
     for depth, level in enumerate(levels):
         nodes = (
             leaves.groupBy(F.slice("path", 1, depth + 1).alias("path"))
@@ -110,7 +113,7 @@ def leaf_budgets(
             kinds = kinds.withColumn("shared", F.lit(budget))
         else:
             kinds = kinds.join(parents.toDF("parent", "shared").hint("merge"), "parent")
-        parents = _share_alike(nodes, settle(_divide(kinds)))
+        parents = _share_alike(nodes, settle(_divide(kinds)), slices)
     return parents
 
 
@@ -133,14 +136,14 @@ def _divide(kinds: DataFrame) -> DataFrame:
     )
 
 
-def _share_alike(nodes: DataFrame, kinds: DataFrame) -> DataFrame:
+def _share_alike(nodes: DataFrame, kinds: DataFrame, slices: Slices) -> DataFrame:
     """Split each kind's budget evenly among its nodes. Those drawn first get the odd tokens."""
     drawn = nodes.withColumn("draw", F.xxhash64("path"))
     measures = {name: Measure(F.max, F.col(name), whole_group=True) for name in ("size", "budget")}
     measures["place"] = Measure(F.sum, F.isnotnull("draw").cast("int"))
     both = drawn.unionByName(kinds, allowMissingColumns=True)
     return (
-        running(both, measures, ["draw", "path"], _KIND, slices=even_slices(nodes))
+        running(both, measures, ["draw", "path"], _KIND, slices=slices)
         .where("draw IS NOT NULL")
         .selectExpr("path", "budget DIV size + int(place <= budget % size) AS budget")
     )
