@@ -13,32 +13,30 @@ from amparo.llm.batches import Columns, with_computed
 from amparo.llm.frames import attach, identified_texts, join_counted, settle, whole_text
 from amparo.llm.suffix_arrays import earlier_matches
 
-# Shorter runs, such as a blank line, a bracket or "Yes.", repeat by chance.
-MIN_RUN_CHARS = 20
 
-
-def deduplicate_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
+def deduplicate_lines(docs: DataFrame) -> DataFrame:
     """Delete from ``text`` every repeated run, and add ``n_lines`` and ``n_removed``.
 
-    Lines lie between line feeds and compare exactly. A run of them is repeated if it has at least
-    ``min_chars`` characters and also starts earlier in the document or in one with a smaller id.
-    Runs are judged on the input, so the first copy of every line stays.
+    Lines lie between line feeds and compare exactly. A run of them, however short, is repeated if
+    it also starts earlier in the document or in one with a smaller id. Blank lines are layout, and
+    go only as part of a run with text. Runs are judged on the input, so the first copy of every
+    line stays.
 
     A null or empty text has no lines and stays as it is; one that loses every line becomes empty.
     Rows without an id take no part and stay unchanged. Rows equal in id and text are one document
     and get the same result; those that share only the id are ordered by a hash of their text.
     """
-    runs = repeated_runs(docs, min_chars).groupBy("doc")
+    runs = repeated_runs(docs).groupBy("doc")
     marked, found = attach(docs, settle(runs.agg(F.collect_list(F.array("start", "length")))))
     text = F.when(F.col("text").isNotNull(), whole_text())
     schema = "text string, n_lines bigint, n_removed bigint"
     return with_computed(marked, [text, F.col(found)], _delete_runs, schema, [found])
 
 
-def repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
+def repeated_runs(docs: DataFrame) -> DataFrame:
     """The maximal repeated runs: their ``doc``, ``start`` line from 0 and ``length`` in lines."""
-    stretches = settle(_stretches(docs).where(_total("chars") >= min_chars))
-    first = F.min(F.struct("doc", "start", "symbols", "chars")).alias("first")
+    stretches = settle(_stretches(docs).where(F.array_contains("filled", True)))
+    first = F.min(F.struct("doc", "start", "symbols", "filled")).alias("first")
     sequences = settle(
         stretches.groupBy("digest")
         .agg(first, F.count("*").alias("size"))
@@ -62,27 +60,28 @@ def repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
         .withColumn("maximal", end > F.lag(end, default=0).over(in_order))
         .where("maximal")
         .join(sequences.hint("merge"), "sequence")
-        .where(_total(F.slice("chars", F.col("offset") + 1, "length")) >= min_chars)
+        .where(F.array_contains(F.slice("filled", F.col("offset") + 1, "length"), True))
         .selectExpr("doc", "start + offset AS start", "length")
     )
     return whole_copies.union(partial_copies)
 
 
 def _stretches(docs: DataFrame) -> DataFrame:
-    """The maximal runs of lines that each occur twice or more, with the lines' ids and lengths."""
+    """The maximal runs of lines that each occur twice or more, with their ids and which have text."""
     split = F.posexplode(F.when(F.col("text") != "", F.split("text", "\n")))
     lines = identified_texts(docs).select("doc", split.alias("line", "text"))
-    lines = settle(lines.select("doc", "line", _digest("text"), F.length("text").alias("chars")))
+    filled = F.col("text").rlike(r"\S").alias("filled")
+    lines = settle(lines.select("doc", "line", _digest("text"), filled))
     ids = lines.groupBy("digest").agg(F.count("*").alias("size")).where("size > 1")
     ids = settle(ids.withColumn("id", F.monotonically_increasing_id()))
     return (
         join_counted(lines, ids, ["digest"], F.struct("doc", "line"))
         .groupBy("doc")
-        .agg(F.sort_array(F.collect_set(F.struct("line", "id", "chars"))).alias("lines"))
+        .agg(F.sort_array(F.collect_set(F.struct("line", "id", "filled"))).alias("lines"))
         .select("doc", F.posexplode("lines").alias("place", "entry"))
         .groupBy("doc", F.col("entry.line") - F.col("place"))
         .agg(F.sort_array(F.collect_list("entry")).alias("lines"))
-        .selectExpr("doc", "lines[0].line AS start", "lines.id AS symbols", "lines.chars AS chars")
+        .selectExpr("doc", "lines[0].line AS start", "lines.id AS symbols", "lines.filled")
         .select("*", _digest(F.col("symbols").cast("string")))
     )
 
@@ -91,10 +90,6 @@ def _digest(text: Column | str) -> Column:
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32)).alias("digest")
 
 
-def _total(lengths: Column | str) -> Column:
-    return F.aggregate(lengths, F.lit(0), lambda total, length: total + length)
-
-
 def _delete_runs(texts: pa.Array, runs: pa.Array) -> Columns:
     edited, n_lines, n_removed = [], [], []
     for text, found in zip(texts.to_pylist(), runs.to_pylist()):

@@ -1,20 +1,21 @@
 """The exact deduplications in DuckDB's SQL. The tests compare the jobs with these statements."""
 
 # Two copies of a run lie on one diagonal of the table of all pairs of equal lines.
-DOCUMENTS_WITHOUT_REPEATED_LINES = """
+DOCUMENTS_WITHOUT_REPEATED_LINES = r"""
 WITH lines AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents WHERE text <> '')
 ),
 pairs AS (
-    SELECT a.doc_id, a.place, length(line) AS chars, b.doc_id AS other, a.place - b.place AS shift,
+    SELECT a.doc_id, a.place, b.doc_id AS other, a.place - b.place AS shift,
+           regexp_matches(line, '[^\x20\x09-\x0D]') AS filled,
            a.place - row_number() OVER (PARTITION BY a.doc_id, other, shift ORDER BY a.place) AS run
     FROM lines a JOIN lines b USING (line)
     WHERE (b.doc_id, b.place) < (a.doc_id, a.place)
 ),
 repeated AS (
     SELECT DISTINCT doc_id, place, true AS gone FROM pairs
-    QUALIFY sum(chars) OVER (PARTITION BY doc_id, other, shift, run) >= 20
+    QUALIFY bool_or(filled) OVER (PARTITION BY doc_id, other, shift, run)
 ),
 edited AS (
     SELECT doc_id, count(*) AS n_lines, count(gone) AS n_removed,

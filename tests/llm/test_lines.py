@@ -6,7 +6,7 @@ from os.path import commonprefix
 
 from amparo.llm import jobs
 from amparo.llm.frames import settle
-from amparo.llm.lines import MIN_RUN_CHARS, deduplicate_lines
+from amparo.llm.lines import deduplicate_lines
 from amparo.llm.suffix_arrays import earlier_matches, lcp_array, suffix_array
 from tests.llm.support import (
     bag,
@@ -18,7 +18,7 @@ from tests.llm.support import (
 )
 
 
-def brute_force(texts, min_chars):
+def brute_force(texts):
     """For texts in order: what is left of each, its number of lines and how many went."""
     starts, results = defaultdict(list), []
     for text in texts:
@@ -26,7 +26,7 @@ def brute_force(texts, min_chars):
         for place, line in enumerate(lines):
             runs = (commonprefix([lines[place:], other[at:]]) for other, at in starts[line])
             run = max(runs, key=len, default=[])
-            if sum(map(len, run)) >= min_chars:
+            if "".join(run).strip():
                 gone.update(range(place, place + len(run)))
             starts[line].append((lines, place))
         kept = "\n".join(line for place, line in enumerate(lines) if place not in gone)
@@ -59,13 +59,20 @@ def test_ranks_lcps_and_earlier_matches(spark):
     assert bag(found) == bag(match for match in longest if match[2])
 
 
-def test_short_lines_go_only_as_part_of_a_long_run(large_spark):
+def test_repeated_runs_of_any_length_go(large_spark):
     chance = random.Random(5)
     pool = ["", "}", "Yes.", "a middling line", "a line that is long enough alone", *words(6, 1)]
     texts = ["\n".join(chance.choices(pool, k=chance.randint(1, 12))) for _ in range(150)]
     result = deduplicate_lines(documents(large_spark, texts).repartition(3))
     rows = result.orderBy("doc_id").select("text", "n_lines", "n_removed").collect()
-    assert list(map(tuple, rows)) == brute_force(texts, MIN_RUN_CHARS)
+    assert list(map(tuple, rows)) == brute_force(texts)
+
+
+def test_a_short_header_and_footer_stay_once_and_paragraph_breaks_everywhere(spark):
+    bodies = [f"{word} begins\n\n{word} goes on\n \t\n{word} ends" for word in words(60, 4)]
+    texts = [f"*\n{body}\nAll rights reserved" for body in bodies]
+    rows = deduplicate_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.text for row in rows] == [texts[0], *bodies[1:]]
 
 
 def test_odd_rows(spark):
@@ -90,7 +97,7 @@ def test_odd_rows(spark):
             (3, "", 2, 2),
             (4, "twice the very same row", 2, 1),
             (4, "twice the very same row", 2, 1),
-            (5, f"Bye\n{footer} ", 2, 0),
+            (5, f"{footer} ", 2, 1),
             (6, long, 30_001, 1),
             (None, footer, 1, 0),
         ]
@@ -112,4 +119,4 @@ def test_an_empty_table(spark):
 def test_the_job_covers_the_stored_documents(spark, small_dir):
     stored = sorted(stored_documents(small_dir), key=lambda doc: doc["doc_id"])
     rows = jobs.documents_without_repeated_lines(spark, small_dir).orderBy("doc_id").collect()
-    assert [row[1:] for row in rows] == brute_force([doc["text"] for doc in stored], MIN_RUN_CHARS)
+    assert [row[1:] for row in rows] == brute_force([doc["text"] for doc in stored])
