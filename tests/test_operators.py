@@ -344,8 +344,8 @@ def test_positions_of_a_shifting_list(spark, random, max_fanout):
     assert bag(actual) == bag(expected)
 
 
-@pytest.mark.parametrize("block_items, share_of_best", [(1000, 1), (40, 0.9)])
-def test_similar_items_are_nearly_the_best(large_spark, random, block_items, share_of_best):
+@pytest.mark.parametrize("block_items", [1000, 40, 1])
+def test_similar_items_are_the_best(large_spark, random, block_items):
     owners = [random.choice(["hot", f"owner{random.randrange(60)}"]) for _ in range(900)]
     vectors = np.zeros((900, 300), int)
     for vector in vectors[1:]:
@@ -367,4 +367,18 @@ def test_similar_items_are_nearly_the_best(large_spark, random, block_items, sha
 
     owned = [np.array(owners) == owner for owner in set(owners)]
     best = np.sort([cosines[:, own].max(axis=1) * ~own for own in owned], axis=0)[-3:].sum()
-    assert sum(row.score for row in found) >= share_of_best * best - 1e-6
+    assert sum(row.score for row in found) == pytest.approx(best, abs=1e-6)
+
+
+def test_the_best_matches_are_found_within_a_crowd_of_one_signature(spark):
+    norms = [5.0 + n % 100 for n in range(400)]
+    items = frame(
+        spark,
+        "id long, owner string, features array<long>, weights array<int>, norm double",
+        [(n, str(n % 50), [1, 2], [3, 4], norm) for n, norm in enumerate(norms)],
+    )
+    found = most_similar(stage(items), 3, 4).orderBy("id", "place").collect()
+    best = [(n, o) for n in range(400) for o in [o for o in range(4) if o != n % 50][:3]]
+    assert [(row.id, int(row.match_owner)) for row in found] == best
+    cosines = [25 / (norms[n] * norms[o]) for n, o in best]
+    assert [row.score for row in found] == pytest.approx(cosines)
