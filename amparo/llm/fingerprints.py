@@ -38,13 +38,15 @@ class Lexicon(NamedTuple):
 
 
 def build_lexicon(docs: DataFrame, min_idf: float = 2.0, max_idf: float = 9.0) -> Lexicon:
-    """The terms whose ln(rows / rows with the term) lies within the band, over all of ``docs``.
+    """The terms whose ln(texts / texts with the term) lies within the band, over all of ``docs``.
 
-    A term is a run of letters, marks and digits, in lower case. Repeated rows each count. The upper
-    limit bounds the lexicon by e ** ``max_idf`` times the terms of an average text, at any scale.
+    A term is a run of letters, marks and digits, in lower case. Equal texts count once, so copying
+    a text does not make its terms common. The upper limit bounds the lexicon by e ** ``max_idf``
+    times the terms of an average text, at any scale.
     """
-    idf = F.log(F.lit(docs.count()) / F.col("count"))
-    uses = docs.select(F.explode(_terms()).alias("word"))
+    texts = docs.select(whole_text().alias("text"))
+    idf = F.log(F.lit(texts.select(F.xxhash64("text")).distinct().count()) / F.col("count"))
+    uses = texts.distinct().select(F.explode(_terms()).alias("word"))
     counts = uses.where("word != ''").groupBy(F.xxhash64("word").alias("term")).count()
     terms = settle(counts.where(idf.between(min_idf, max_idf)).select("term"))
     return Lexicon(terms, terms.count())
@@ -56,9 +58,10 @@ def fingerprint(
     """The columns ``by`` and the ``fingerprint`` of each text: its signatures, joined by dashes.
 
     The first signature covers the whole lexicon. The others are empty where the text has no term of
-    their subset. A text with no lexicon term at all, such as a null or empty one, is signed by a
-    hash of itself, so it matches only its copies. Rows that are equal in ``by`` and text give one
-    row; ``by`` may hold nulls. Fingerprints compare only under the same lexicon and seed.
+    their subset. A text with no lexicon term is signed in the same way by all its own terms. One
+    with no term at all, such as a null or empty one, is signed by a hash of itself, so it matches
+    only its copies. Rows that are equal in ``by`` and text give one row; ``by`` may hold nulls.
+    Fingerprints compare only under the same lexicon and seed.
     """
     whole = F.when(F.size("codes") > 0, F.xxhash64("codes")).otherwise(F.col("content"))
     subsets = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(CHAINS - 1)), _subsets))
@@ -80,7 +83,7 @@ def likeness(first: Column, second: Column) -> Column:
 
 
 def _sorted_terms(docs: DataFrame, lexicon: Lexicon, by: Sequence[str], seed: int) -> DataFrame:
-    """Each ``row`` of ``by``, a hash of its ``content`` and the ``codes`` of its lexicon terms.
+    """Each ``row`` of ``by``, a hash of its ``content`` and the ``codes`` of the terms that sign it.
 
     Only a text's first term carries the row, so that the many others stay narrow.
     """
@@ -94,17 +97,23 @@ def _sorted_terms(docs: DataFrame, lexicon: Lexicon, by: Sequence[str], seed: in
     uses = texts.select("row", "owner", "content", F.posexplode("terms")).selectExpr(
         "IF(pos = 0, row, NULL) AS row", "owner", "content", "xxhash64(col) AS term"
     )
-    codes = lexicon.terms.select("term", F.hash(F.lit(seed), "term").alias("code"))
+    listed = lexicon.terms.select("term", F.lit(True).alias("listed"))
     if lexicon.size <= MAX_BROADCAST_TERMS:
-        coded = uses.join(F.broadcast(codes), "term", "left")
+        marked = uses.join(F.broadcast(listed), "term", "left")
     else:
-        codes = codes.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        listed = listed.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         uses = uses.withColumn("salt", F.pmod("owner", SALTS))
-        coded = uses.join(codes.hint("merge"), ["term", "salt"], "left")
+        marked = uses.join(listed.hint("merge"), ["term", "salt"], "left")
+    code = F.when(F.col("term") != F.xxhash64(F.lit("")), F.hash(F.lit(seed), "term"))
     return (
-        coded.where("code IS NOT NULL OR row IS NOT NULL")
+        marked.select("row", "owner", "content", "listed", code.alias("code"))
         .groupBy("owner", "content")
-        .agg(F.first("row", True).alias("row"), F.sort_array(F.collect_set("code")).alias("codes"))
+        .agg(
+            F.first("row", True).alias("row"),
+            F.collect_set(F.when(F.col("listed"), F.col("code"))).alias("inside"),
+            F.collect_set(F.when(F.isnull("listed"), F.col("code"))).alias("outside"),
+        )
+        .selectExpr("row", "content", "sort_array(IF(size(inside) > 0, inside, outside)) AS codes")
     )
 
 

@@ -28,9 +28,9 @@ def groups(pairs):
     return sorted(map(sorted, members.values()))
 
 
-def likeness_to_first(spark, texts):
+def likeness_to_first(spark, texts, **band):
     docs = documents(spark, texts)
-    prints = fingerprint(docs, build_lexicon(docs, min_idf=0)).sort("doc_id")
+    prints = fingerprint(docs, build_lexicon(docs, **band)).sort("doc_id")
     first = F.lit(prints.first().fingerprint)
     return [row[0] for row in prints.select(likeness(first, F.col("fingerprint"))).collect()]
 
@@ -38,15 +38,16 @@ def likeness_to_first(spark, texts):
 def test_fingerprints_are_equal_exactly_if_the_terms_within_the_band_are(spark, medium_dir):
     stored = {doc["doc_id"]: doc["text"] for doc in stored_documents(medium_dir)}
     terms = {n: set(TERM.findall(text.lower())) for n, text in stored.items()}
-    counts = Counter(term for own in terms.values() for term in own)
-    band = {term for term, count in counts.items() if 2 <= math.log(len(stored) / count) <= 4}
+    texts = set(stored.values())
+    counts = Counter(term for text in texts for term in set(TERM.findall(text.lower())))
+    band = {term for term, count in counts.items() if 2 <= math.log(len(texts) / count) <= 4}
 
     docs = jobs.read_documents(spark, medium_dir)
     lexicon = build_lexicon(docs, 2, 4)
     prints = fingerprint(docs, lexicon)
     assert lexicon.size == len(band)
     assert groups(prints.collect()) == groups(
-        (n, frozenset(own & band) or stored[n]) for n, own in terms.items()
+        (n, frozenset(own & band or own) or stored[n]) for n, own in terms.items()
     )
     assert not regex.search("Python|Arrow|Pandas", plan_of(prints))
 
@@ -55,11 +56,29 @@ def test_likeness_falls_with_the_size_of_an_edit(spark):
     own = words(3000, 1)
     edited = [" ".join(own[: 3000 - count] + words(count, 2)) for count in (2, 60, 3000)]
     same, light, heavy, unrelated = likeness_to_first(
-        spark, [" ".join(own), ", ".join(reversed(own * 2)).upper(), *edited]
+        spark, [" ".join(own), ", ".join(reversed(own * 2)).upper(), *edited], min_idf=0
     )[1:]
     assert same == 1 and 1 > light > 0.6 > heavy > 0 and unrelated == 0
 
 
+def test_near_copies_match_a_text_whose_copies_are_a_third_of_the_rows(spark):
+    own, others = words(300, 1), [prose(30, seed) for seed in range(2, 60)]
+    text = " ".join(own)
+    near = [", ".join(own).upper() + "!", " ".join([*own[1:], "changed"])]
+    texts = [text, *near, *others, *[text] * 29]
+    _, same, light, *rest = likeness_to_first(spark, texts)
+    assert same == 1 and 1 > light > 0.6 and rest == [0] * 58 + [1] * 29
+    assert build_lexicon(documents(spark, texts)).size == 300 + 1 + 58 * 30
+
+
+def test_a_text_without_lexicon_terms_is_signed_by_its_own(spark):
+    own = words(300, 1)
+    texts = [" ".join(own), ", ".join(own).upper() + "!", " ".join(own[1:]), prose(300, 2)]
+    assert build_lexicon(documents(spark, texts)).size == 0
+    _, same, light, unrelated = likeness_to_first(spark, texts)
+    assert same == 1 and 1 > light > 0.6 and unrelated == 0
+
+
 def test_odd_rows_with_and_without_a_broadcast(large_spark, monkeypatch):
     long = prose(50_000, 1)
     rows = [None, "", "?!", (None, "a b", None, None), (4, "b a"), (4, "b a"), long, f"{long} end"]
