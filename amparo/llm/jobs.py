@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from amparo.llm import bpe, neighbours
 from amparo.llm.fingerprints import build_lexicon, fingerprint
-from amparo.llm.frames import whole_text
+from amparo.llm.frames import settle, whole_text
 from amparo.llm.languages import identify_languages, learn_languages
 from amparo.llm.lines import deduplicate_lines
 from amparo.llm.mixing import Level, mix_sources
@@ -132,9 +132,10 @@ def shard_manifest(
 def training_mixture(
     spark: SparkSession, data_dir: str, budget: int | None = None, seed: int = 0
 ) -> DataFrame:
-    """List what to read in each epoch so that ``budget`` words have the default mixture."""
+    """List what to read in each epoch so that ``budget`` tokens have the default mixture."""
     levels = default_mixture()
-    mixed = mix_sources(read_documents(spark, data_dir), levels, budget, seed=seed)
+    counted = settle(count_tokens(read_documents(spark, data_dir), read_vocabulary()))
+    mixed = mix_sources(counted, levels, budget, tokens=F.col("n_tokens"), seed=seed)
     domain = levels[0].value().alias("domain")
     return mixed.select("doc_id", "epoch", domain, "lang", "source", "n_tokens", "n_selected")
 

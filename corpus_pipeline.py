@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amparo.llm import bpe
+from amparo.llm.frames import settle
 from amparo.llm.jobs import default_mixture, read_documents
 from amparo.llm.languages import UNDETERMINED, identify_languages, learn_languages
 from amparo.llm.lines import deduplicate_lines
 from amparo.llm.mixing import mix_sources
 from amparo.llm.near_duplicates import drop_near_duplicates
+from amparo.llm.token_counts import count_tokens
 from amparo.llm.vocabulary import read_vocabulary
 from amparo.sources.files import OwnFolder
 from amparo.sources.workspace import scratch_path, scratch_scope
@@ -54,10 +56,13 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop and repeat whole documents until they have the default mixture, at about the same size.
 
-    A document comes once for each epoch that reads it. Texts without a word go, and repeated rows
-    count as one. A null language or source is a branch of the mixture like any other.
+    Shares are of the tokens that the last stage emits. A document comes once for each epoch that
+    reads it. Texts without a word go, and repeated rows count as one. A null language or source is
+    a branch of the mixture like any other.
     """
-    mixed = mix_sources(_enclosed(docs, "doc_id", "text", "lang", "source"), default_mixture())
+    texts = _enclosed(docs, "doc_id", "text", "lang", "source").where(F.col("text").rlike(r"\S"))
+    counted = settle(count_tokens(texts, read_vocabulary()))
+    mixed = mix_sources(counted, default_mixture(), tokens=F.col("n_tokens"))
     return _restored(mixed, docs, text=F.col("text"))
 
 

@@ -6,14 +6,14 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from amparo.llm import jobs
+from amparo.llm import bpe, jobs
 from amparo.llm.mixing import Level, leaf_budgets, mix_sources
+from amparo.llm.vocabulary import read_vocabulary
 from tests.llm.support import (
     bag,
     documents,
     keeps_clashing_columns,
     prose,
-    stored_documents,
     with_clashing_columns,
 )
 
@@ -106,7 +106,8 @@ def test_an_empty_table(spark):
 
 
 def test_the_stored_documents_reach_the_default_mixture(spark, medium_dir):
-    total = sum(len(doc["text"].split()) for doc in stored_documents(medium_dir))
+    encoded = bpe.encode(jobs.read_documents(spark, medium_dir), read_vocabulary())
+    total = encoded.agg(F.sum(F.size("token_ids"))).first()[0]
     by_domain = jobs.training_mixture(spark, medium_dir).groupBy("domain").sum("n_selected")
     wanted = {domain: weight * total for domain, weight in jobs.DOMAIN_WEIGHTS.items()}
     assert dict(by_domain.collect()) == pytest.approx(wanted, abs=1)

@@ -2,11 +2,13 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from amparo.llm import bpe
 from amparo.llm.frames import settle
 from amparo.llm.vocabulary import read_vocabulary
-from tests.llm.support import documents, keeps_clashing_columns, with_clashing_columns
+from tests.llm.support import documents, keeps_clashing_columns, prose, with_clashing_columns
 from tests.llm.test_languages import sentence
 
 
@@ -50,6 +52,15 @@ def test_planted_faults_go_and_clean_documents_stay(spark):
     assert (decoded.text, decoded.lang, decoded.n_chars) == (text, "en", len(text))
 
 
+def test_the_mixture_holds_in_the_tokens_that_are_emitted(spark):
+    rows = [(n, "the " * 20, "en") for n in range(400)]
+    rows += [(n, prose(20, n), "es") for n in range(400, 480)]
+    mixed = corpus_pipeline.mix_to_target_weights(spark, documents(spark, rows), "")
+    encoded = corpus_pipeline.encode_tokens(spark, mixed, "")
+    emitted = dict(encoded.groupBy("lang").sum("n_tokens").collect())
+    assert emitted["en"] / emitted["es"] == pytest.approx(2, rel=0.05)
+
+
 def test_a_corpus_without_labels_is_not_filtered_by_language(spark):
     docs = documents(spark, [(1, "some words", None), (2, None, "en")])
     assert corpus_pipeline.keep_known_languages(spark, docs, "").collect() == docs.collect()
