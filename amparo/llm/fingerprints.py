@@ -83,7 +83,7 @@ def likeness(first: Column, second: Column) -> Column:
 
 
 def _sorted_terms(docs: DataFrame, lexicon: Lexicon, by: Sequence[str], seed: int) -> DataFrame:
-    """Each ``row`` of ``by``, a hash of its ``content`` and the ``codes`` of the terms that sign it.
+    """Each ``row`` of ``by``, a hash of its ``content`` and the ``codes`` of its signing terms.
 
     Only a text's first term carries the row, so that the many others stay narrow.
     """

@@ -67,7 +67,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
 
 
 def _stretches(docs: DataFrame) -> DataFrame:
-    """The maximal runs of lines that each occur twice or more, with their ids and which have text."""
+    """The maximal runs of lines that each occur twice or more, with ids and which have text."""
     split = F.posexplode(F.when(F.col("text") != "", F.split("text", "\n")))
     lines = identified_texts(docs).select("doc", split.alias("line", "text"))
     filled = F.col("text").rlike(r"\S").alias("filled")
