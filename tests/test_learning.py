@@ -13,7 +13,7 @@ import pytest
 from amparo.plans.feed.sql import INCIDENT_FEED
 from amparo.plans.learning.amounts import suggest_amount
 from amparo.plans.learning.models import case_tokens, load_model
-from amparo.plans.learning.related import related_incidents
+from amparo.plans.learning.related import case_vectors, related_incidents
 from amparo.plans.learning.themes import incident_themes, with_theme
 from amparo.plans.learning.traffic import forecast_feed_traffic
 from amparo.plans.learning.withdrawals import predict_withdrawal
@@ -21,6 +21,7 @@ from amparo.plans.security.suspicion import score_suspicious_ongs
 from amparo.session import concurrently
 from amparo.sources.outputs import Output
 from amparo.sources.tables import read_table
+from tests.support.disk import peak_disk
 from tests.support.tables import at, bag, rows_of, sql_rows, write_tables
 
 
@@ -201,6 +202,25 @@ def test_a_match_is_found_whose_only_shared_words_come_last(spark, tmp_path):
     assert len({related for related, _ in crowd}) > 1400
 
 
+def test_relating_cases_that_share_many_words_takes_little_disk(spark, tmp_path, out):
+    random, common = Random(0), [f"w{n}" for n in range(300)]
+    cases = [(random.choice(common), " ".join(random.sample(common, 20))) for _ in range(4000)]
+    data = write_tables(
+        tmp_path,
+        ongs=[(str(owner), "", "", "", "", "") for owner in range(97)],
+        incidents=[(n, *case, Decimal(1), str(n % 97)) for n, case in enumerate(cases)],
+    )
+    assert peak_disk(spark, partial(related_incidents, spark, data, out)) < 2500 * len(cases)
+    assert Output(spark, out).latest().read("recommendations").count() == 5 * len(cases)
+
+
+def test_words_beyond_the_common_ones_weigh_the_same(spark, awkward_dir, monkeypatch):
+    incidents = read_table(spark, awkward_dir, "incidents")
+    expected = case_vectors(incidents).orderBy("id").collect()
+    monkeypatch.setattr("amparo.plans.learning.related.COMMON_WORDS", 3)
+    assert case_vectors(incidents).orderBy("id").collect() == expected
+
+
 def test_planted_offenders_lead_the_moderators_list(large_spark, tmp_path):
     # The organisations, their contacts and their misdeeds are made up.
     ids = [f"ong{number:02}" for number in range(60)]

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from amparo.operators import graphs
+from amparo.operators import graphs, similar_items
 from amparo.operators.graphs import connected_components, reach
 from amparo.operators.keys import issue_keys
 from amparo.operators.lookup import lookup
@@ -382,3 +382,30 @@ def test_the_best_matches_are_found_within_a_crowd_of_one_signature(spark):
     assert [(row.id, int(row.match_owner)) for row in found] == best
     cosines = [25 / (norms[n] * norms[o]) for n, o in best]
     assert [row.score for row in found] == pytest.approx(cosines)
+
+
+def test_turns_parts_and_unknown_features_change_no_score(large_spark, random, monkeypatch):
+    monkeypatch.setattr(similar_items, "KNOWN_FEATURES", 20)
+    monkeypatch.setattr(similar_items, "PART_ENTRIES", 200)
+    monkeypatch.setattr(similar_items, "MIN_TURN_ENTRIES", 1)
+    owners = np.array([str(random.randrange(40)) for _ in range(600)])
+    vectors = np.zeros((600, 30), int)
+    for vector in vectors[3:]:
+        for feature in (random.randrange(3), *random.sample(range(30), random.randrange(7))):
+            vector[feature] = random.randint(1, 9)
+    norms = np.sqrt((vectors**2).sum(axis=1) + np.arange(600) % 3)
+    items = frame(
+        large_spark,
+        "id long, owner string, features array<long>, weights array<int>, norm double",
+        [
+            (n, str(owners[n]), np.flatnonzero(v).tolist(), v[v > 0].tolist(), norms[n])
+            for n, v in enumerate(vectors)
+        ],
+    )
+    found = most_similar(stage(items), 3, 8).orderBy("id", "place").collect()
+
+    cosines = vectors @ vectors.T / np.outer(norms, norms).clip(1) * (owners[:, None] != owners)
+    by_owner = np.array([cosines[:, owners == owner].max(axis=1) for owner in set(owners)]).T
+    best = -np.sort(-by_owner)[:, :3].ravel()
+    assert [row.score for row in found] == pytest.approx(best, abs=1e-12)
+    assert [cosines[row.id, row.match_id] for row in found] == pytest.approx(best, abs=1e-12)
